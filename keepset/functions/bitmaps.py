@@ -1,11 +1,15 @@
 """Match one Arrow batch against a small workload with one bit per row."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 
 Clause = tuple[str, float]
 
+# Few enough to be added up in single bytes, and to stay in the CPU cache once unpacked.
+_BITMAPS_PER_SUM = 64
+
 
 class BitmapMatcher:
     """Tests every distinct clause once, then combines the bitmaps: AND by line, OR by query."""
@@ -16,13 +20,14 @@ class BitmapMatcher:
         asked = {clause for _, clauses in lines for clause in clauses}
         self._values = [sorted(value for attr, value in asked if attr == name) for name in names]
 
-        # Bitmap 0 holds for every row. It pads all lines to the same number of clauses.
+        # Bitmap 0 holds for every row, as a line without clauses does.
         in_order = [(name, v) for name, values in zip(names, self._values) for v in values]
         numbers = {clause: number for number, clause in enumerate(in_order, start=1)}
-        longest = max([1, *(len(clauses) for _, clauses in lines)])
-        self._line_clauses = np.zeros((longest, len(lines)), dtype=np.intp)
+        by_place = defaultdict(list)
         for line, (_, clauses) in enumerate(lines):
-            self._line_clauses[: len(clauses), line] = [numbers[clause] for clause in clauses]
+            for place, clause in enumerate(clauses):
+                by_place[place].append((line, numbers[clause]))
+        self._places = [np.array(pairs).T for pairs in by_place.values()]
 
         _, self._first_lines, self._line_queries = np.unique(
             [q_id for q_id, _ in lines], return_index=True, return_inverse=True
@@ -30,20 +35,29 @@ class BitmapMatcher:
         self._further_lines = np.setdiff1d(np.arange(len(lines)), self._first_lines)
 
     def answered(self, cells: np.ndarray) -> np.ndarray:
-        """A queries-by-rows matrix that holds 1 where the row answers the query."""
+        """One packed bitmap per query, with a bit set for each row of ``cells`` that answers it."""
         holds = [np.packbits(np.ones((1, len(cells)), dtype=bool), axis=1)]
         for column, values in zip(cells.T, self._values, strict=True):
             holds.append(np.packbits(np.equal.outer(values, column), axis=1))
         by_clause = np.vstack(holds)
 
-        by_line = by_clause[self._line_clauses[0]]
-        for clauses in self._line_clauses[1:]:
-            by_line &= by_clause[clauses]
+        by_line = by_clause[np.zeros(len(self._line_queries), dtype=np.intp)]
+        for lines, clauses in self._places:
+            by_line[lines] &= by_clause[clauses]
 
         by_query = by_line[self._first_lines]
         for line in self._further_lines:
             by_query[self._line_queries[line]] |= by_line[line]
-        return np.unpackbits(by_query, axis=1, count=len(cells))
+        return by_query
 
     def popularity(self, cells: np.ndarray) -> np.ndarray:
-        return self.answered(cells).sum(axis=0, dtype=np.int32).astype(np.int64)
+        return count_by_row(self.answered(cells), len(cells))
+
+
+def count_by_row(bitmaps: np.ndarray, n_rows: int) -> np.ndarray:
+    """In how many of the packed bitmaps each row's bit is set."""
+    counts = np.zeros(n_rows, dtype=np.int64)
+    for start in range(0, len(bitmaps), _BITMAPS_PER_SUM):
+        bits = np.unpackbits(bitmaps[start : start + _BITMAPS_PER_SUM], axis=1, count=n_rows)
+        counts += bits.sum(axis=0, dtype=np.uint8)
+    return counts

@@ -1,9 +1,21 @@
-"""SQL text for the conditions of a workload line, such as ``col_2=4;col_6=-1.25``."""
+"""SQL text for the conditions of a workload line, such as ``col_2=4;col_6=-1.25``.
 
+Most lines are *plain*: lower-case names, short decimal numbers and nothing else. One pattern
+recognises them, and they skip the clause-by-clause trimming and checking that the others need.
+"""
+
+import re
 from collections.abc import Sequence
 
 from keepset.functions.text import string_literal, to_number, trimmed
 
+_PLAIN_NAME = "[a-z0-9_]+"
+_PLAIN_VALUE = "-?[0-9]{1,20}(?:[.][0-9]{1,20})?"
+
+
+def _is_plain(conds: str, name_pattern: str) -> str:
+    return f"concat({conds}, ';.') RLIKE '^(?:(?:{name_pattern})={_PLAIN_VALUE};){{1,32}}[.]$'"
+
 
 def _tokens(conds: str) -> str:
     return f"split(coalesce({conds}, ''), ';')"
@@ -20,18 +32,38 @@ def written_clauses(conds: str) -> str:
 
 def typed_clauses(conds: str) -> str:
     """``array<struct<attr, value>>`` with lower-case attributes and null for a bad value."""
-    return f"""transform(
-        {written_clauses(conds)},
-        clause -> struct(lower(clause.attr) AS attr, {to_number("clause.value_text")} AS value))"""
+    return f"""CASE
+        WHEN {_is_plain(conds, _PLAIN_NAME)} THEN transform({_tokens(conds)}, token -> struct(
+            substring_index(token, '=', 1) AS attr,
+            double(substring_index(token, '=', -1)) + 0D AS value))
+        ELSE transform({written_clauses(conds)}, clause -> struct(
+            lower(clause.attr) AS attr,
+            {to_number("clause.value_text")} AS value))
+    END"""
+
+
+def clause_set(conds: str) -> str:
+    """The typed clauses, sorted and each once: equal for all lines that mean the same."""
+    return f"sort_array(array_distinct({typed_clauses(conds)}))"
 
 
-def clause_fault(clause: str, columns: Sequence[str]) -> str:
-    """Why a typed clause cannot be run against these columns, or null if it can."""
+def clause_faults(conds: str, columns: Sequence[str]) -> str:
+    """``array<struct<reason, clause_no>>`` for the clauses that cannot be run on ``columns``."""
     known = ", ".join(string_literal(name.lower()) for name in columns)
-    return f"""CASE
-        WHEN {clause}.value IS NULL THEN 'bad_value'
-        WHEN {clause}.attr NOT IN ({known}) THEN 'unknown_attribute'
+    reason = f"""CASE
+        WHEN clause.value IS NULL THEN 'bad_value'
+        WHEN clause.attr NOT IN ({known}) THEN 'unknown_attribute'
     END"""
+    verdicts = f"""transform(
+        {typed_clauses(conds)}, (clause, i) -> struct({reason} AS reason, i + 1 AS clause_no))"""
+    return f"filter({verdicts}, verdict -> verdict.reason IS NOT NULL)"
+
+
+def is_runnable(conds: str, columns: Sequence[str]) -> str:
+    """Whether every clause names one of ``columns`` and gives it a number."""
+    names = [name.lower() for name in columns]
+    plain_names = "|".join(name for name in names if re.fullmatch(_PLAIN_NAME, name))
+    return f"({_is_plain(conds, plain_names)} OR size({clause_faults(conds, columns)}) = 0)"
 
 
 def has_ignored_token(conds: str) -> str:
@@ -41,5 +73,5 @@ def has_ignored_token(conds: str) -> str:
 
 
 def is_contradictory(clauses: str) -> str:
-    """Whether a set of distinct clauses gives one attribute two values."""
+    """Whether a :func:`clause_set` gives one attribute two values."""
     return f"(size(array_distinct({clauses}.attr)) < size({clauses}))"

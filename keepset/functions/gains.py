@@ -6,7 +6,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 
-from keepset.functions.bitmaps import BitmapMatcher
+from keepset.functions.bitmaps import BitmapMatcher, count_by_row
 from keepset.functions.kernels import as_matrix
 
 
@@ -78,10 +78,14 @@ class SetScore:
 
 
 class CoverageGain:
-    """The number of queries that the row answers and no pick does."""
+    """The number of queries that the row answers and no pick does.
 
-    def __init__(self, matcher: BitmapMatcher, rows: Rows):
+    ``pick_answers`` is shared between batches, so that each pick is matched only once.
+    """
+
+    def __init__(self, matcher: BitmapMatcher, pick_answers: dict[int, np.ndarray], rows: Rows):
         self._matcher = matcher
+        self._pick_answers = pick_answers
         self._answers = self._answered(rows)
         self._open = np.ones(len(self._answers), dtype=bool)
         self._gains = rows.pops
@@ -90,8 +94,11 @@ class CoverageGain:
         return self._gains
 
     def add(self, pick: Rows) -> None:
-        closed = self._open & (self._answered(pick)[:, 0] == 1)
-        self._gains = self._gains - self._answers[closed].sum(axis=0)
+        (row_id,) = pick.ids
+        if row_id not in self._pick_answers:
+            self._pick_answers[row_id] = self._answered(pick)[:, 0] > 0
+        closed = self._open & self._pick_answers[row_id]
+        self._gains = self._gains - count_by_row(self._answers[closed], len(self._gains))
         self._open &= ~closed
 
     def _answered(self, rows: Rows) -> np.ndarray:

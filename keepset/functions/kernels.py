@@ -1,60 +1,81 @@
 """NumPy distance helpers for one Arrow batch or one tile."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# Distances are produced in strips of about this many cells, which stay in the CPU cache.
-_STRIP_CELLS = 1 << 17
+# Distances are produced in strips of about this size, which stay in the CPU cache.
+_STRIP_CELLS = 1 << 16
+_STRIP_WIDTH = 2560
 
 # Below this share of a vector's squared length, the matrix product has lost too many digits.
 _CANCELLATION = 1e-4
 
 
+class Strip(NamedTuple):
+    """The ``distances`` from some ``rows`` on the left, and the positions of those that are 0."""
+
+    rows: slice
+    distances: np.ndarray
+    zeros: tuple[np.ndarray, np.ndarray] | None
+
+
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Arrow columns side by side as doubles, with NaN for null."""
     arrays = [column.to_numpy(zero_copy_only=False) for column in columns]
     return np.array(arrays, dtype=np.float64).T
 
 
-def distance_strips(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Euclidean distances from successive slices of ``left`` to all of ``right``.
+def distance_strips(left: np.ndarray, right: np.ndarray) -> Iterator[Strip]:
+    """Euclidean distances from successive rows of ``left`` to all of ``right``.
 
     The bulk is one matrix product. Close pairs are redone from coordinate differences, so equal
-    vectors are at distance exactly 0 and nearly equal ones are not.
+    vectors are at distance exactly 0 and nearly equal ones are not. Strips share one buffer.
     """
     origin = right.mean(axis=0)
     a, b = left - origin, right - origin
-    a_squared, b_squared = (a * a).sum(axis=1), (b * b).sum(axis=1)
+    a_squared, b_squared = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
     a = np.column_stack([-2 * a, a_squared, np.ones(len(a))])
-    b = np.vstack([b.T, np.ones(len(b)), b_squared])
+    b = np.ascontiguousarray(np.vstack([b.T, np.ones(len(b)), b_squared]))
+    doubtful = _CANCELLATION * a_squared
+
     height = max(1, _STRIP_CELLS // len(right))
+    buffer = np.empty((min(height, len(left)), len(right)))
     for start in range(0, len(left), height):
         rows = slice(start, start + height)
-        squared = a[rows] @ b
-        close = np.flatnonzero(squared <= _CANCELLATION * a_squared[rows, None])
-        i, j = np.divmod(close, len(right))
-        squared[i, j] = np.square(left[rows][i] - right[j]).sum(axis=1)
-        yield rows, np.sqrt(squared, out=squared)
+        squared = np.matmul(a[rows], b, out=buffer[: len(a[rows])])
+        zeros = None
+        suspects = np.flatnonzero(squared.min(axis=1) <= doubtful[rows])
+        if len(suspects):
+            close = squared[suspects] <= doubtful[start + suspects, None]
+            which, j = np.divmod(np.flatnonzero(close), len(right))
+            i = suspects[which]
+            squared[i, j] = exact = np.square(left[start + i] - right[j]).sum(axis=1)
+            zeros = start + i[exact == 0], j[exact == 0]
+        yield Strip(rows, np.sqrt(squared, out=squared), zeros)
 
 
 def distance_sums(
     left: np.ndarray, right: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per row of ``left``: the weighted sum of its distances, and the weight not at distance 0."""
-    totals = np.empty(len(left))
+    totals = np.zeros(len(left))
     others = np.full(len(left), weights.sum())
-    for rows, strip in distance_strips(left, right):
-        totals[rows] = strip @ weights
-        i, j = np.divmod(np.flatnonzero(strip == 0), len(right))
-        others[rows] -= np.bincount(i, weights[j], len(strip))
+    n_parts = -(-len(right) // _STRIP_WIDTH)
+    for part, shares in zip(np.array_split(right, n_parts), np.array_split(weights, n_parts)):
+        for strip in distance_strips(left, part):
+            totals[strip.rows] += strip.distances @ shares
+            if strip.zeros:
+                np.subtract.at(others, strip.zeros[0], shares[strip.zeros[1]])
     return totals, others
 
 
 def nearest(left: np.ndarray, right: np.ndarray, decimals: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row of ``left``: the position of its first nearest row in ``right``, and the distance."""
     positions = np.empty(len(left), dtype=np.int64)
-    for rows, strip in distance_strips(left, right):
-        positions[rows] = strip.round(decimals, out=strip).argmin(axis=1)
+    for rows, distances, _ in distance_strips(left, right):
+        distances *= 10**decimals
+        positions[rows] = np.rint(distances, out=distances).argmin(axis=1)
     return positions, np.linalg.norm(left - right[positions], axis=1)

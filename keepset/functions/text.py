@@ -30,8 +30,11 @@ def trimmed(text: str) -> str:
 
 
 def comma_fields(line: str) -> str:
-    """The trimmed fields of a line that is split at every comma."""
-    return f"transform(split({line}, ','), field -> {trimmed('field')})"
+    """The trimmed fields of a line that is split at every comma. Visible ASCII needs no trim."""
+    return f"""CASE
+        WHEN {line} RLIKE '[^!-~]' THEN transform(split({line}, ','), field -> {trimmed("field")})
+        ELSE split({line}, ',')
+    END"""
 
 
 def finite(value: str) -> str:

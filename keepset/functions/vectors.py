@@ -33,7 +33,7 @@ def dot(features: Sequence[str], point: Sequence[float]) -> str:
 
 def squared_distance(left: Iterable[str], right: Iterable[str]) -> str:
     """The squared Euclidean distance between two lists of expressions."""
-    return total(f"({a} - {b}) * ({a} - {b})" for a, b in zip(left, right, strict=True))
+    return total(f"pow({a} - {b}, 2)" for a, b in zip(left, right, strict=True))
 
 
 def squared_distance_to(features: Sequence[str], point: Sequence[float]) -> str:

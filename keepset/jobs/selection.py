@@ -1,14 +1,10 @@
 """The entry point: read a table and a workload, select rows, write them and log the run."""
 
-import logging
 import posixpath
-from collections import defaultdict
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keepset.operators.features import standardize
 from keepset.operators.popularity import score
@@ -21,15 +17,12 @@ from keepset.operators.selection import (
 )
 from keepset.operators.workload import invalid_lines, require_valid
 from keepset.plans.joins import lookup
-from keepset.plans.ranking import ranked_top_rows
 from keepset.plans.storage import cached, checkpoint
 from keepset.schema import check_budget, check_metric, query_columns
 from keepset.sources.run_log import Stopwatch, append_run
 from keepset.sources.sinks import write_csv, write_ordered_csv
 from keepset.sources.tables import read_table, read_workload
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class SelectionRequest:
@@ -102,79 +95,14 @@ def run_selection(spark: SparkSession, request: SelectionRequest) -> SelectionRu
     """
     request.check()
     watch = Stopwatch()
-    run = _select(_read_and_score(spark, request, watch), request)
+    run = select(read_and_score(spark, request, watch), request)
     watch.lap("t_compute")
-    _publish(run.selection, request, watch)
+    publish(run.selection, request, watch)
     return run
 
 
-def run_requests(
-    requests: DataFrame, table_path: str, workload_path: str, output: str
-) -> DataFrame:
-    """Run a queue of requests on one table and workload, each into its own folder in ``output``.
-
-    ``requests`` has ``request_id, method_no, threshold, distance, standardize``, with null for an
-    argument that was not given. The result has ``request_id, status, n_rows, sum_pop, row_ids``.
-    The table is scored once, and requests that differ only in their threshold share one ranking.
-    """
-    spark = requests.sparkSession
-    by_ranking = defaultdict(dict)
-    for row in requests.toLocalIterator():
-        request = SelectionRequest(
-            method=row.method_no,
-            input=table_path,
-            queries=workload_path,
-            threshold=row.threshold,
-            output=f"{output}/method{row.method_no}_request{row.request_id}.csv",
-            quarantine=f"{output}/quarantine",
-        )
-        if row.method_no == 2:
-            distance = "euclidean" if row.distance is None else row.distance
-            request = replace(request, distance=distance, standardize=bool(row.standardize))
-        try:
-            request.check()
-        except ValueError as fault:
-            logger.warning("request %s is rejected: %s", row.request_id, fault)
-        else:
-            by_ranking[request.method, request.distance, request.standardize][row.request_id] = request
-
-    outcomes = [spark.sql("SELECT 0L AS request_id, 0L AS n_rows, 0L AS sum_pop, array(0L) AS row_ids").limit(0)]
-    if by_ranking:
-        watch = Stopwatch()
-        any_request = next(iter(next(iter(by_ranking.values())).values()))
-        with cached(_read_and_score(spark, any_request, watch)) as scored:
-            for group in by_ranking.values():
-                outcomes += _run_shared_ranking(scored, group, watch)
-                watch = Stopwatch()
-    done = reduce(DataFrame.unionByName, outcomes)
-    return requests.join(done, "request_id", "left").selectExpr(
-        "request_id", "if(n_rows IS NULL, 'rejected', 'done') AS status", *done.columns[1:]
-    )
-
-
-def _run_shared_ranking(
-    scored: DataFrame, requests: dict[int, SelectionRequest], watch: Stopwatch
-) -> list[DataFrame]:
-    """Serve requests as beginnings of the longest one's selection. Gives one row for each."""
-    longest = _select(scored, max(requests.values(), key=lambda r: r.threshold)).selection
-    watch.lap("t_compute")
-    outcomes = []
-    for request_id, request in requests.items():
-        picks = ranked_top_rows(longest, request.order(), request.threshold)
-        _publish(picks.drop("rank"), request, watch)
-        watch = Stopwatch()
-        outcomes.append(
-            picks.selectExpr(
-                f"bigint({request_id}) AS request_id",
-                "count(*) AS n_rows",
-                "coalesce(sum(pop), 0) AS sum_pop",
-                "sort_array(collect_list(struct(rank, row_id))).row_id AS row_ids",
-            )
-        )
-    return outcomes
-
-
-def _read_and_score(spark: SparkSession, request: SelectionRequest, watch: Stopwatch) -> DataFrame:
+def read_and_score(spark: SparkSession, request: SelectionRequest, watch: Stopwatch) -> DataFrame:
+    """The request's table with its ``pop``. Invalid workload lines are set aside on the way."""
     table = read_table(spark, request.input, request.encoding)
     workload = read_workload(spark, request.queries, request.encoding)
     if request.strict:
@@ -187,7 +115,7 @@ def _read_and_score(spark: SparkSession, request: SelectionRequest, watch: Stopw
     return scored
 
 
-def _select(scored: DataFrame, request: SelectionRequest) -> SelectionRun:
+def select(scored: DataFrame, request: SelectionRequest) -> SelectionRun:
     """Popularity comes from raw values and z-scores from the whole table; sampling comes last."""
     if request.method == 1:
         return SelectionRun(checkpoint(select_popular(scored, request.threshold)), scored)
@@ -201,7 +129,8 @@ def _select(scored: DataFrame, request: SelectionRequest) -> SelectionRun:
     return SelectionRun(selection, candidates)
 
 
-def _publish(selection: DataFrame, request: SelectionRequest, watch: Stopwatch) -> None:
+def publish(selection: DataFrame, request: SelectionRequest, watch: Stopwatch) -> None:
+    """Write the selection, best row first, and add the run to the log."""
     write_ordered_csv(selection, request.output, request.order(), at_most=request.threshold)
     watch.lap("t_write")
     beside_output = posixpath.dirname(request.output.rstrip("/"))

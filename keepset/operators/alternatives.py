@@ -2,10 +2,11 @@
 
 Listing and de-duplicating (row, query) pairs grows with rows times queries. Instead, a query is
 rewritten by inclusion-exclusion, ``A or B = A + B - (A and B)``, into signed conditions that can
-simply be added up and merged across queries before they ever meet the table.
+simply be added up, and merged across queries before they ever meet the table.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,52 +16,66 @@ from keepset.operators.matching import constrained_columns, with_condition
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint
 
-# A query with more overlapping alternatives could expand to over 4,095 terms.
-_MAX_EXPANDED = 12
+# Queries that could expand to more terms than this are left as they are.
+_MAX_TERMS = 4096
 
 
-def distinct_conditions(
-    lines: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()
-) -> DataFrame:
-    """``keys, q_id, condition, n_lines, n_overlapping`` for each distinct condition of a query.
+class Terms(NamedTuple):
+    """A workload, split so that each part can be counted in the cheapest way.
 
-    ``n_overlapping`` counts the query's conditions. It is null if they all constrain the same
-    columns, as in a list of values, because a row can then satisfy at most one of them.
+    Attributes:
+        single: ``keys, q_id, conds`` of the queries that have one line, as nearly all do.
+        several: ``keys, q_id, condition, sign`` of the others. The signs of the terms that a row
+            satisfies add up to 1 if it answers the query, and to 0 if not. A *long* query, with
+            too many terms, keeps its conditions with a null sign, and its matches have to be
+            de-duplicated.
+        several_ids: ``keys, q_id`` of those others, also if none of their lines can hold.
     """
+
+    single: DataFrame
+    several: DataFrame
+    several_ids: DataFrame
+
+
+def mark_repeated_ids(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``crowded``: null if the query has no other line, true if it has hundreds of texts."""
     query = [*keys, "q_id"]
-    conditions = checkpoint(
-        with_condition(lines, columns)
-        .groupBy(*query, "condition")
-        .agg(F.expr("count(*) AS n_lines"))
-    )
-    overlapping = (
-        conditions.selectExpr(*query, f"xxhash64({constrained_columns(columns)}) AS shape")
-        .groupBy(*query)
-        .agg(F.expr("count(*) AS n_overlapping"), F.expr("min(shape) != max(shape) AS mixed"))
-        .where("mixed")
-        .drop("mixed")
+    # Each distinct text sets one of 64 bits. It takes about 300 texts to set them all.
+    all_bits_set = "bit_or(shiftleft(1L, pmod(hash(conds), 64))) = -1"
+    repeated = (
+        lines.groupBy(*query)
+        .agg(F.expr("count(*) AS n_lines"), F.expr(f"{all_bits_set} AS crowded"))
+        .where("n_lines > 1")
     )
-    return lookup(conditions, overlapping, query, "left")
+    return lookup(lines, repeated.drop("n_lines"), query, "left")
 
 
-def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """``keys, q_id, condition, sign``: the signs of a row's terms add up to 1 for each query it
-    answers, and to 0 for any other.
-
-    A query too long to expand keeps its conditions with a null ``sign``. The caller has to
-    de-duplicate its matches.
-    """
+def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Terms:
+    """Split valid lines into :class:`Terms`. A query is a ``q_id`` within each value of ``keys``."""
     query = [*keys, "q_id"]
-    conditions = distinct_conditions(lines, columns, keys)
-    unchanged = conditions.where(f"n_overlapping IS NULL OR n_overlapping > {_MAX_EXPANDED}")
-    expanded = (
-        conditions.where(f"n_overlapping <= {_MAX_EXPANDED}")
-        .groupBy(*query)
-        .agg(F.expr("collect_list(struct(condition, 1 AS sign)) AS choices"))
-        .selectExpr(*query, f"inline({_inclusion_exclusion('choices', columns)})")
+    lines = mark_repeated_ids(lines.select(*query, "conds"), keys)
+    others = checkpoint(lines.where("crowded IS NOT NULL").distinct())
+
+    # The conditions of a crowded query are never gathered: each stays a group of its own.
+    choices = (
+        with_condition(others, columns)
+        .groupBy(*query, "crowded", F.expr("if(crowded, xxhash64(condition), 0)"))
+        .agg(F.expr("collect_set(struct(condition, 1 AS sign)) AS choices"))
     )
-    return expanded.unionByName(
-        unchanged.selectExpr(*query, "condition", "if(n_overlapping IS NULL, 1, NULL) AS sign")
+    shapes = f"transform(choices, choice -> {constrained_columns('choice.condition', columns)})"
+    # Two conditions on the same columns exclude each other, so a term takes at most one per shape.
+    most_terms = """aggregate(
+        array_distinct(shapes), 1D,
+        (product, shape) -> product * (1 + size(shapes) - size(array_remove(shapes, shape))))"""
+    terms = f"""CASE
+        WHEN crowded OR {most_terms} > {_MAX_TERMS}
+        THEN transform(choices, choice -> struct(choice.condition, int(NULL) AS sign))
+        ELSE {_inclusion_exclusion("choices", columns)}
+    END"""
+    return Terms(
+        single=lines.where("crowded IS NULL").drop("crowded"),
+        several=choices.selectExpr("*", f"{shapes} AS shapes").selectExpr(*query, f"inline({terms})"),
+        several_ids=others.select(*query).distinct(),
     )
 
 

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepset.functions.clauses import is_contradictory
-from keepset.operators.alternatives import distinct_conditions, signed_terms
+from keepset.operators.alternatives import mark_repeated_ids, signed_terms
 from keepset.operators.matching import match, with_condition
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint
@@ -16,15 +15,18 @@ from keepset.schema import query_columns
 def hits(table: DataFrame, lines: DataFrame) -> DataFrame:
     """``row_id, q_id, n_lines`` for each query that a row answers, by ``n_lines`` of its lines.
 
-    Only the hits of queries whose alternatives can overlap are shuffled.
+    Only the hits of queries with several different texts are shuffled.
     """
-    matches = match(table, distinct_conditions(lines, query_columns(table)))
+    texts = lines.groupBy("q_id", "conds").agg(F.expr("count(*) AS _lines"))
+    conditions = with_condition(mark_repeated_ids(texts), query_columns(table))
+    matches = match(table, conditions.drop("conds"))
     merged = (
-        matches.where("n_overlapping IS NOT NULL")
+        matches.where("crowded IS NOT NULL")
         .groupBy("row_id", "q_id")
-        .agg(F.expr("sum(n_lines) AS n_lines"))
+        .agg(F.expr("sum(_lines) AS n_lines"))
     )
-    return matches.where("n_overlapping IS NULL").select(*merged.columns).unionByName(merged)
+    direct = matches.where("crowded IS NULL").selectExpr("row_id", "q_id", "_lines AS n_lines")
+    return direct.unionByName(merged)
 
 
 def answer_counts(
@@ -38,27 +40,33 @@ def answer_counts(
     subsets = {"n_answers": "true", **(subsets or {})}
     flags = [f"{condition} AS {name}" for name, condition in subsets.items()]
     counts = [F.expr(f"count_if({name}) AS {name}") for name in subsets]
+    columns = query_columns(table)
 
-    lines = checkpoint(lines.select("q_id", "clauses"))
-    terms = checkpoint(signed_terms(lines, query_columns(table)))
-    signed = terms.where("sign IS NOT NULL")
-    per_condition = (
-        match(table, signed.select("condition").distinct())
-        .selectExpr("condition", *flags)
-        .groupBy("condition")
-        .agg(*counts)
+    terms = signed_terms(lines, columns)
+    several = checkpoint(terms.several)
+    signed, long_queries = several.where("sign IS NOT NULL"), several.where("sign IS NULL")
+    asked = checkpoint(
+        with_condition(terms.single.select("conds").distinct(), columns)
+        .unionByName(signed.select("condition").distinct(), allowMissingColumns=True)
+        .selectExpr("*", "monotonically_increasing_id() AS _number")
     )
+    matches = match(table, asked.drop("conds")).selectExpr("_number", *flags)
+    counted = checkpoint(matches.groupBy("_number").agg(*counts).join(asked, "_number"))
+
+    by_condition = counted.where("conds IS NULL").select("condition", *subsets)
     shares = (
-        lookup(signed, per_condition, ["condition"])
+        lookup(signed, by_condition, ["condition"])
         .selectExpr("q_id", *(f"sign * {name} AS {name}" for name in subsets))
-        .unionByName(lines.selectExpr("q_id", *(f"0L AS {name}" for name in subsets)))
+        .unionByName(terms.several_ids, allowMissingColumns=True)
     )
-
-    long_queries = terms.where("sign IS NULL")
     if not long_queries.isEmpty():
         answers = match(table, long_queries).selectExpr("q_id", "row_id", *flags).distinct()
         shares = shares.unionByName(answers.groupBy("q_id").agg(*counts))
-    return shares.groupBy("q_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in subsets))
+    summed = shares.groupBy("q_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in subsets))
+
+    by_text = counted.where("conds IS NOT NULL").select("conds", *subsets)
+    direct = lookup(terms.single, by_text, ["conds"], "left").select("q_id", *subsets)
+    return direct.unionByName(summed).fillna(dict.fromkeys(subsets, 0))
 
 
 def query_recall(table: DataFrame, lines: DataFrame, selection: DataFrame) -> DataFrame:
@@ -70,7 +78,6 @@ def query_recall(table: DataFrame, lines: DataFrame, selection: DataFrame) -> Da
 
 def with_answered(lines: DataFrame, table: DataFrame) -> DataFrame:
     """Add ``answered`` to each line: whether at least one row of the table matches it."""
-    asked = lines.where(f"NOT {is_contradictory('clauses')}").select("clauses").distinct()
-    matches = match(table, with_condition(asked, query_columns(table)))
-    answered = matches.selectExpr("clauses", "true AS answered").distinct()
-    return lookup(lines, answered, ["clauses"], "left").fillna({"answered": False})
+    asked = with_condition(lines.select("conds").distinct(), query_columns(table))
+    answered = match(table, asked).selectExpr("conds", "true AS answered").distinct()
+    return lookup(lines, answered, ["conds"], "left").fillna({"answered": False})

@@ -84,7 +84,7 @@ def estimate_popularity(
     rate = n_queries / max(count_ids(workload), 1)
     while rate < 1:
         drawn = workload.where(f"xxhash64({seed}L, q_id) < {int((2 * rate - 1) * 2**63)}")
-        lines = checkpoint(valid_lines(spread(drawn), columns).select("q_id", "clauses"))
+        lines = checkpoint(valid_lines(drawn, columns).select("q_id", "conds"))
         n_drawn = lines.select("q_id").distinct().count()
         if n_drawn >= 0.9 * n_queries:
             # Six standard errors below the estimated number of queries, so never above the true one.
@@ -93,7 +93,7 @@ def estimate_popularity(
             scored = with_popularity(table, lines, columns)
             return scored.selectExpr("row_id", f"bigint({estimate}) AS pop_estimate")
         rate *= n_queries / max(n_drawn, 1)
-    lines = valid_lines(spread(workload), columns)
+    lines = valid_lines(workload, columns)
     return with_popularity(table, lines, columns).selectExpr("row_id", "pop AS pop_estimate")
 
 

@@ -39,7 +39,8 @@ def coverage(selections: DataFrame, table: DataFrame, lines: DataFrame) -> DataF
     share of queries that at least one of them answers."""
     columns = query_columns(table)
     listed = checkpoint(selections.select("file_name", "row_id").distinct())
-    found = checkpoint(salted_join(listed, table, ["row_id"]))
+    # With each file's rows together, most repeated hits are dropped before they are shuffled.
+    found = checkpoint(salted_join(listed, table, ["row_id"]).orderBy("file_name", "row_id"))
 
     popularity = (
         with_popularity(found, lines, columns)

@@ -44,14 +44,15 @@ class Clustering:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """``cluster, feature, centre, mean, deviation``: all that is needed to assign new rows."""
-        scales = list(zip(self.scaler.features, self.scaler.means, self.scaler.deviations))
-        rows = [
-            (cluster, feature, coordinate, mean, deviation)
-            for cluster, centre in enumerate(self.centres.tolist())
-            for coordinate, (feature, mean, deviation) in zip(centre, scales)
-        ]
-        schema = "cluster int, feature string, centre double, mean double, deviation double"
-        return spark.createDataFrame(rows, schema).coalesce(1)
+        clusters, positions = np.indices(self.centres.shape, dtype=np.int32).reshape(2, -1)
+        model = {
+            "cluster": clusters,
+            "feature": np.take(self.scaler.features, positions),
+            "centre": self.centres.ravel(),
+            "mean": np.take(self.scaler.means, positions),
+            "deviation": np.take(self.scaler.deviations, positions),
+        }
+        return spark.createDataFrame(pa.table(model)).coalesce(1)
 
 
 def learn_clusters(table: DataFrame, n_clusters: int, seed: int = 42) -> Clustering:

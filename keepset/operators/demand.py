@@ -1,9 +1,9 @@
-"""Describe what a workload asks for. Every function takes valid lines with their ``clauses``."""
+"""Describe what the valid lines of a workload ask for."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepset.functions.clauses import is_contradictory
+from keepset.functions.clauses import clause_set, is_contradictory, typed_clauses
 from keepset.functions.text import quoted, string_literal
 from keepset.plans.storage import checkpoint
 from keepset.schema import feature_columns
@@ -11,27 +11,30 @@ from keepset.schema import feature_columns
 
 def compact(lines: DataFrame) -> DataFrame:
     """One row per logically distinct condition, named by its smallest text, with its weights."""
-    return (
-        lines.groupBy("clauses")
-        .agg(
-            F.expr("min(coalesce(conds, '')) AS conds"),
-            F.expr("count(*) AS n_lines"),
-            F.expr("count(DISTINCT q_id) AS n_queries"),
-        )
-        .selectExpr(
-            "conds",
-            "size(clauses) AS n_clauses",
-            f"{is_contradictory('clauses')} AS contradictory",
-            "n_lines",
-            "n_queries",
-        )
+    classes = (
+        lines.groupBy("conds")
+        .count()
+        .groupBy(F.expr(f"{clause_set('conds')} AS clauses"))
+        .agg(F.expr("min(conds) AS conds"), F.expr("sum(count) AS n_lines"))
+        .selectExpr("*", "string(clauses) AS meaning")
+    )
+    queries = lines.groupBy(F.expr(f"string({clause_set('conds')}) AS meaning")).agg(
+        F.expr("count(DISTINCT q_id) AS n_queries")
+    )
+    return classes.join(queries, "meaning").selectExpr(
+        "conds",
+        "size(clauses) AS n_clauses",
+        f"{is_contradictory('clauses')} AS contradictory",
+        "n_lines",
+        "n_queries",
     )
 
 
 def column_set_demand(lines: DataFrame) -> DataFrame:
     """How many queries, and what share of all queries, constrain each combination of columns."""
+    column_set = f"array_join(sort_array(array_distinct(({typed_clauses('conds')}).attr)), ',')"
     counts = checkpoint(
-        lines.selectExpr("q_id", "array_join(array_distinct(clauses.attr), ',') AS column_set")
+        lines.selectExpr("q_id", f"{column_set} AS column_set")
         .rollup("column_set")
         .agg(F.expr("count(DISTINCT q_id) AS n_queries"))
     )
@@ -50,7 +53,7 @@ def value_demand_and_supply(table: DataFrame, lines: DataFrame) -> DataFrame:
         .selectExpr("attr", "value", "true AS held")
     )
     demand = (
-        lines.selectExpr("q_id", "inline(clauses)")
+        lines.selectExpr("q_id", f"inline({typed_clauses('conds')})")
         .where("attr != 'row_id'")
         .distinct()
         .selectExpr("attr", "value", "false AS held")

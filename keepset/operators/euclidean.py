@@ -159,34 +159,39 @@ def dissimilarity_bound(table: DataFrame, features: Sequence[str]) -> str:
     ``|x - centroid|^2 + variance``. Leaving out m copies of x raises that by ``n / (n - m)``, and
     m is at most the size of the hash bucket of x. The bound is null where the dissimilarity is.
     """
-    cells = [quoted(name) for name in features]
-    bucket = f"pmod(xxhash64({', '.join(cells)}), {_COPY_BUCKETS})"
+    cells = ", ".join(map(quoted, features))
+    bucket = f"pmod(xxhash64(array({cells})), {_COPY_BUCKETS})"
+    # Each feature is a group of its own, and so is each bucket, under a negative number.
     summary = (
         table.where(is_complete(features))
-        .selectExpr(*cells, f"{bucket} AS _bucket")
-        .rollup("_bucket")
+        .selectExpr(f"posexplode(array({cells}, {bucket})) AS (position, cell)")
+        .groupBy(F.expr(f"if(position < {len(features)}, position, -1 - int(cell)) AS number"))
         .agg(
             F.expr("count(*) AS n"),
-            F.expr(f"array({', '.join(f'avg({c})' for c in cells)}) AS centroid"),
-            F.expr(f"{total(f'var_pop({c})' for c in cells)} AS variance"),
-            F.expr(f"{total(f'(max({c}) - min({c}))' for c in cells)} AS extent"),
+            F.expr("avg(cell) AS mean"),
+            F.expr("var_pop(cell) AS variance"),
+            F.expr("min(cell) < max(cell) AS varies"),
         )
+        .collect()
     )
-    buckets = {row["_bucket"]: row for row in summary.collect()}
-    whole = buckets.pop(None, None)
-    if whole is None or whole.extent == 0:
+    by_feature = sorted(row for row in summary if row.number >= 0)
+    if not any(row.varies for row in by_feature):
         return "double(NULL)"
+    n_rows = by_feature[0].n
 
     def inflation(copies: int) -> str:
-        return double_literal(whole.n / max(whole.n - copies, 1))
+        return double_literal(n_rows / max(n_rows - copies, 1))
 
-    usual = 4 * whole.n // _COPY_BUCKETS + 4
+    usual = 4 * n_rows // _COPY_BUCKETS + 4
     crowded = " ".join(
-        f"WHEN {number} THEN {inflation(row.n)}" for number, row in buckets.items() if row.n > usual
+        f"WHEN {-1 - row.number} THEN {inflation(row.n)}"
+        for row in summary
+        if row.number < 0 and row.n > usual
     )
     factor = f"CASE {bucket} {crowded} ELSE {inflation(usual)} END" if crowded else inflation(usual)
-    mean_square = f"{squared_distance_to(features, whole.centroid)} + {double_literal(whole.variance)}"
-    return f"({double_literal(BOUND_SLACK)} * sqrt(({mean_square}) * {factor}))"
+    to_centroid = squared_distance_to(features, [row.mean for row in by_feature])
+    variance = double_literal(sum(row.variance for row in by_feature))
+    return f"({double_literal(BOUND_SLACK)} * sqrt(({to_centroid} + {variance}) * {factor}))"
 
 
 def _group_type(points: DataFrame) -> str:

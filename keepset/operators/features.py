@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from keepset.functions.text import double_literal, finite, quoted, string_literal
 from keepset.functions.vectors import usable_vector
@@ -26,10 +27,11 @@ def as_table(rows: DataFrame) -> DataFrame:
     numbers become null, and scores left from an earlier run are dropped.
     """
     cells = [quoted(name) for name in feature_columns(rows)]
+    whole = {quoted(f.name) for f in rows.schema.fields if isinstance(f.dataType, IntegralType)}
     return (
         with_row_ids(rows)
-        .selectExpr("row_id", *(f"try_cast({cell} AS DOUBLE) AS {cell}" for cell in cells))
-        .selectExpr("row_id", *(f"{finite(cell)} AS {cell}" for cell in cells))
+        .selectExpr("row_id", *(f"try_cast({c} AS DOUBLE) AS {c}" for c in cells))
+        .selectExpr("row_id", *(c if c in whole else f"{finite(c)} AS {c}" for c in cells))
     )
 
 

@@ -27,7 +27,7 @@ from keepset.schema import SCORE_DECIMALS, check_budget, feature_columns, query_
 from keepset.settings import GATHER_ROWS
 
 # The rows on the first short list, and about the most that one scan adds to it.
-SHORT_LIST_ROWS = 4096
+SHORT_LIST_ROWS = 16_384
 
 # For a batch of rows, per step of a plan: what each row would gain, and whether it would win.
 Contest = Callable[[Rows], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -57,7 +57,7 @@ def select_by_coverage(table: DataFrame, lines: DataFrame, budget: int) -> DataF
         picks = _cover_large_workload(table, lines, budget)
     else:
         scored = with_popularity(spread(table), lines, columns)
-        picks = _run_greedy(scored, partial(CoverageGain, matcher), budget)
+        picks = _run_greedy(scored, partial(CoverageGain, matcher, {}), budget)
     return picks.where("gain > 0").selectExpr(
         "rank",
         "row_id",
@@ -182,7 +182,7 @@ def _challengers(
 def _cover_large_workload(table: DataFrame, lines: DataFrame, budget: int) -> DataFrame:
     """One join per pick: a row's gain is its popularity under the queries still unanswered."""
     columns = query_columns(table)
-    unanswered = checkpoint(lines.select("q_id", "clauses"))
+    unanswered = checkpoint(lines.select("q_id", "conds"))
     picks = []
     for rank in range(1, budget + 1):
         best = with_popularity(table, unanswered, columns).orderBy(*popularity_order()).first()

@@ -46,10 +46,10 @@ class Landmarks:
     def _sums(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # A vector that was not drawn has too few copies for them to matter.
         totals, copies = np.empty(len(cells)), np.ones(len(cells))
-        for rows, strip in distance_strips(cells, self.vectors):
-            totals[rows] = strip @ self.weights
-            i, j = np.divmod(np.flatnonzero(strip == 0), len(self.vectors))
-            copies[rows.start + i] = self.copies[j]
+        for strip in distance_strips(cells, self.vectors):
+            totals[strip.rows] = strip.distances @ self.weights
+            if strip.zeros:
+                copies[strip.zeros[0]] = self.copies[strip.zeros[1]]
         digits, exponents = np.frexp(totals)
         return np.ldexp(np.rint(digits * 2**_ESTIMATE_BITS), exponents - _ESTIMATE_BITS), copies
 

@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepset.functions.clauses import is_contradictory
+from keepset.functions.clauses import clause_set
 from keepset.functions.text import quoted, string_literal
-from keepset.operators.workload import require_valid, valid_lines
+from keepset.operators.workload import require_valid, valid_lines, with_satisfiable_clauses
 from keepset.plans.joins import row_bytes, salted_join
 from keepset.plans.storage import checkpoint
 from keepset.schema import query_columns
@@ -26,12 +26,15 @@ ColumnSet = tuple[int, ...]
 _CONDITIONS_PER_LOOKUP = 32
 _MAX_LOOKUPS = 256
 
+# Beyond this many bytes of conditions, rows are sorted so that neighbours look up the same keys.
+_CPU_CACHE_BYTES = 4 * 1024 * 1024
+
 
 def answer_query(table: DataFrame, q_id: int, conds: str) -> DataFrame:
     """``row_id, q_id`` of the rows that satisfy one query, as a plain filter on the table."""
     columns = query_columns(table)
     query = table.sparkSession.sql("SELECT ? AS q_id, string(?) AS conds", [q_id, conds])
-    line = valid_lines(query, columns).first()
+    line = valid_lines(query, columns).selectExpr(f"{clause_set('conds')} AS clauses").first()
     if line is None:
         require_valid(query, columns)
     names = {name.lower(): name for name in columns}
@@ -47,14 +50,14 @@ def with_condition(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         f" AS {quoted(name)}"
         for name in columns
     )
-    satisfiable = lines.where(f"NOT {is_contradictory('clauses')}")
-    return satisfiable.selectExpr("*", f"struct({fields}) AS condition")
+    satisfiable = with_satisfiable_clauses(lines)
+    return satisfiable.selectExpr("*", f"struct({fields}) AS condition").drop("clauses")
 
 
-def constrained_columns(columns: Sequence[str]) -> str:
-    """SQL text that lists the positions of the columns that ``condition`` constrains."""
+def constrained_columns(condition: str, columns: Sequence[str]) -> str:
+    """SQL text that lists the positions of the columns that a condition constrains."""
     positions = ", ".join(
-        f"if(condition.{quoted(name)} IS NULL, NULL, '{position}')"
+        f"if({condition}.{quoted(name)} IS NULL, NULL, '{position}')"
         for position, name in enumerate(columns)
     )
     return f"concat_ws(' ', {positions})"
@@ -67,9 +70,13 @@ def match(table: DataFrame, conditions: DataFrame) -> DataFrame:
     where it is; only the largest column sets beyond that go through a salted shuffle join.
     """
     columns = conditions.schema["condition"].dataType.names
-    conditions = checkpoint(conditions.selectExpr("*", f"{constrained_columns(columns)} AS _set"))
+    column_set = constrained_columns("condition", columns)
+    conditions = checkpoint(conditions.selectExpr("*", f"{column_set} AS _set"))
     frequent, total_bytes = _frequent_column_sets(conditions)
 
+    if total_bytes > _CPU_CACHE_BYTES:
+        table = table.sortWithinPartitions(*map(quoted, columns[1:] or columns))
+
     excess = total_bytes - BROADCAST_BYTES.get(table.sparkSession)
     shuffled = []
     for name, size in frequent.items():

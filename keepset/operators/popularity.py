@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.functions.bitmaps import BitmapMatcher
-from keepset.functions.clauses import is_contradictory
 from keepset.functions.kernels import as_matrix
 from keepset.functions.text import quoted
 from keepset.operators.alternatives import signed_terms
 from keepset.operators.matching import match, with_condition
-from keepset.operators.workload import valid_lines
+from keepset.operators.workload import valid_lines, with_satisfiable_clauses
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint
 from keepset.schema import query_columns
@@ -35,8 +34,7 @@ def score(table: DataFrame, workload: DataFrame) -> DataFrame:
 def bitmap_matcher(lines: DataFrame, columns: Sequence[str]) -> BitmapMatcher | None:
     """A matcher to send along with the scan, or None if the workload is too large for that."""
     limit = BITMAP_LINES.get(lines.sparkSession)
-    satisfiable = lines.where(f"NOT {is_contradictory('clauses')}")
-    first = satisfiable.select("q_id", "clauses").take(limit + 1)
+    first = with_satisfiable_clauses(lines).select("q_id", "clauses").take(limit + 1)
     return BitmapMatcher(first, columns) if len(first) <= limit else None
 
 
@@ -48,7 +46,7 @@ def with_popularity(table: DataFrame, lines: DataFrame, columns: Sequence[str])
     """
     matcher = bitmap_matcher(lines, columns)
     if matcher is None:
-        one_slot = lines.selectExpr("q_id", "clauses", "0 AS slot")
+        one_slot = lines.selectExpr("q_id", "conds", "0 AS slot")
         own = [quoted(name) for name in table.columns]
         counted = _count_by_slot(table, own, one_slot, columns, 1)
         return counted.selectExpr(*own, "pops[0] AS pop")
@@ -79,10 +77,12 @@ def _count_by_slot(
     def in_own_column(value: str) -> list[str]:
         return [f"if(slot % {width} = {i}, {value}, 0L) AS {name}" for i, name in enumerate(weights)]
 
+    single, several, _ = signed_terms(lines, columns, ["slot"])
+    texts = single.groupBy("slot", "conds").agg(F.expr("count(*) AS weight"))
     terms = checkpoint(
-        signed_terms(lines, columns, ["slot"])
-        .groupBy("slot", "condition", F.expr("if(sign IS NULL, q_id, NULL) AS long_query"))
+        several.groupBy("slot", "condition", F.expr("if(sign IS NULL, q_id, NULL) AS long_query"))
         .agg(F.expr("sum(sign) AS weight"))
+        .unionByName(with_condition(texts, columns).drop("conds"), allowMissingColumns=True)
     )
     # A weightless condition that always holds keeps the rows without hits, with no join back.
     anything = ", ".join(f"double(NULL) AS {quoted(name)}" for name in columns)

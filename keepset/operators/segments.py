@@ -18,16 +18,16 @@ def select_per_segment(table: DataFrame, lines: DataFrame, segment: str, budget:
     All segments are scored in one pass over the table. Rows with ``pop`` 0 fill up a budget.
     """
     check_budget(budget)
-    lines = checkpoint(lines.where(f"{segment} IS NOT NULL").select(segment, "q_id", "clauses"))
+    lines = lines.where(f"{segment} IS NOT NULL").select(segment, "q_id", "conds")
     slots, pops = _score_segments(table, lines, segment, lines.select(segment).distinct())
-    picks = top_per_group(_by_slot(pops), ["slot"], popularity_order(), budget)
+    picks = _most_popular_by_slot(pops, budget)
     return picks.join(slots, "slot").select(segment, "rank", "row_id", "pop")
 
 
 def with_week(lines: DataFrame) -> DataFrame:
-    """``week_start, q_id, clauses`` for the lines that have an ``issued_at``."""
+    """``week_start, q_id, conds`` for the lines that have an ``issued_at``."""
     dated = lines.where("issued_at IS NOT NULL")
-    return checkpoint(dated.selectExpr(f"{utc_week('issued_at')} AS week_start", "q_id", "clauses"))
+    return dated.selectExpr(f"{utc_week('issued_at')} AS week_start", "q_id", "conds")
 
 
 def weekly_drift(table: DataFrame, lines: DataFrame, budget: int) -> DataFrame:
@@ -40,9 +40,8 @@ def weekly_drift(table: DataFrame, lines: DataFrame, budget: int) -> DataFrame:
     lines = with_week(lines)
     volumes = lines.groupBy("week_start").agg(F.expr("count(DISTINCT q_id) AS n_queries"))
     weeks, pops = _score_segments(table, lines, "week_start", volumes)
-    pops = checkpoint(pops)
 
-    picks = top_per_group(_by_slot(pops), ["slot"], popularity_order(), budget)
+    picks = _most_popular_by_slot(pops, budget)
     roles = (
         picks.selectExpr("row_id", "stack(2, slot, true, slot + 1, false) AS (slot, own)")
         .groupBy("row_id", "slot")
@@ -73,9 +72,21 @@ def _score_segments(
     ranked = ranked_top_rows(segments, [segment], count)
     slots = ranked.selectExpr("*", "rank - 1L AS slot").drop("rank")
     slotted = lookup(lines, slots.select(segment, "slot"), [segment])
-    return slots, popularity_by_slot(table, slotted, count)
+    return slots, checkpoint(popularity_by_slot(table, slotted, count))
 
 
-def _by_slot(pops: DataFrame) -> DataFrame:
-    exploded = pops.selectExpr("row_id", "first_slot", "posexplode(pops) AS (offset, pop)")
-    return exploded.selectExpr("row_id", "first_slot + offset AS slot", "pop")
+def _most_popular_by_slot(pops: DataFrame, budget: int) -> DataFrame:
+    """``slot, rank, row_id, pop``, without sorting the whole table once per slot.
+
+    The rows are dealt into a few more piles than the budget. The best rows of the piles are all
+    different, so the last of the top ``budget`` among them is a floor for every pick.
+    """
+    scores = pops.selectExpr("*", "posexplode(pops) AS (offset, pop)").selectExpr(
+        "first_slot + offset AS slot", "row_id", "pop"
+    )
+    pile = F.expr(f"pmod(hash(row_id), {2 * budget + 1})")
+    pile_tops = scores.groupBy("slot", pile).agg(F.expr("max(pop) AS floor"))
+    floors = top_per_group(pile_tops, ["slot"], [F.desc("floor")], budget).where(f"rank = {budget}")
+    contenders = lookup(scores, floors.select("slot", "floor"), ["slot"], "left")
+    contenders = contenders.where("pop >= coalesce(floor, 0)").drop("floor")
+    return top_per_group(contenders, ["slot"], popularity_order(), budget)

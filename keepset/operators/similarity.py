@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from keepset.functions.text import double_literal, quoted
 from keepset.functions.vectors import is_complete, squared_distance
-from keepset.plans.joins import lookup
+from keepset.plans.joins import lookup, salted_join
 from keepset.plans.ranking import with_rank
 from keepset.plans.storage import checkpoint, spread
 from keepset.schema import SCORE_DECIMALS
 
-# The grid spans at most this many features, and its cells are this many radii wide. A row then
-# looks into about 1.5 cells per feature.
+# The grid spans at most this many features, and its cells are this many radii wide. A row is then
+# filed under 1.25 cells per feature on average.
 _GRID_FEATURES = 6
 _CELL_RADII = 4
 
@@ -21,43 +21,37 @@ _CELL_RADII = 4
 def close_pairs(selections: DataFrame, features: Sequence[str], radius: float) -> DataFrame:
     """``file_name, row_id_a, row_id_b, distance`` for the ids of a file within ``radius``.
 
-    Every row is filed under its cell of a grid and looks into the cells that its radius reaches,
-    so only neighbours are ever compared. An id with several rows counts with its closest.
+    Every row is filed under the grid cells that it reaches by adding up to the radius to its
+    features. Two close rows both reach the cell of their larger values, so only neighbours are
+    ever compared. An id with several rows counts with its closest.
     """
     cells = [quoted(name) for name in features]
-    reach = radius + 10**-SCORE_DECIMALS
-    width, reach = double_literal(_CELL_RADII * reach), double_literal(reach)
-    points = checkpoint(
-        selections.where(f"row_id IS NOT NULL AND {is_complete(features)}")
-        .select("file_name", "row_id", *cells)
-        .distinct()
+    reach = double_literal(radius + 10**-SCORE_DECIMALS)
+    points = spread(
+        checkpoint(
+            selections.where(f"row_id IS NOT NULL AND {is_complete(features)}")
+            .select("file_name", "row_id", *cells)
+            .distinct()
+        )
     )
 
-    def step(value: str) -> str:
-        # The half-radius shift keeps whole numbers off the cell borders.
-        return f"floor(({value} + {reach} / 2) / {width})"
-
-    grid = cells[:_GRID_FEATURES]
+    steps = []
+    for cell in cells[:_GRID_FEATURES]:
+        # The extra half radius keeps whole numbers off the cell borders.
+        first, last = (f"floor(({cell} / {reach} + {n}) / {_CELL_RADII})" for n in (0.5, 1.5))
+        steps.append(f"_step_{len(steps)}")
+        points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS {steps[-1]}")
     filed = points.selectExpr(
+        f"xxhash64(file_name, {', '.join(steps)}) AS cell",
         "file_name",
-        f"xxhash64({', '.join(map(step, grid))}) AS cell",
-        "row_id AS row_id_b",
-        f"struct({', '.join(cells)}) AS b",
-    )
-    looking = spread(points)
-    for number, cell in enumerate(grid):
-        steps = f"sequence({step(f'{cell} - {reach}')}, {step(f'{cell} + {reach}')})"
-        looking = looking.selectExpr("*", f"explode({steps}) AS _step_{number}")
-    looking = looking.selectExpr(
-        "file_name",
-        f"xxhash64({', '.join(f'_step_{number}' for number in range(len(grid)))}) AS cell",
-        "row_id AS row_id_a",
-        f"struct({', '.join(cells)}) AS a",
+        "row_id",
+        f"struct({', '.join(cells)}) AS point",
     )
 
+    a, b = (filed.toDF("cell", "file_name", f"row_id_{side}", side) for side in "ab")
     distance = f"sqrt({squared_distance((f'a.{c}' for c in cells), (f'b.{c}' for c in cells))})"
     return (
-        lookup(looking, filed, ["file_name", "cell"])
+        salted_join(a, b, ["cell", "file_name"])
         .where(f"row_id_a < row_id_b AND {distance} <= {reach}")
         .groupBy("file_name", "row_id_a", "row_id_b")
         .agg(F.expr(f"min({distance}) AS distance"))

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from keepset.functions.clauses import (
-    clause_fault,
+    clause_faults,
+    clause_set,
     has_ignored_token,
-    typed_clauses,
+    is_contradictory,
+    is_runnable,
     written_clauses,
 )
 from keepset.functions.text import to_number
@@ -22,16 +24,16 @@ class InvalidWorkloadError(ValueError):
 
 
 def valid_lines(workload: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The lines that can be run against ``columns``, with their ``clauses``.
+    """The lines that can be run against ``columns``, with empty text for null ``conds``."""
+    valid = workload.where(f"q_id IS NOT NULL AND {is_runnable('conds', columns)}")
+    return valid.fillna({"conds": ""})
 
-    ``clauses`` is the sorted set of (lower-case ``attr``, ``value``), so lines that mean the same
-    have equal clauses however they are spelled.
-    """
+
+def with_satisfiable_clauses(lines: DataFrame) -> DataFrame:
+    """Add each valid line's set of ``clauses``. Contradictory lines match nothing, and are dropped."""
     # A generator reads each text once. A filter would be pushed down with its own copy of the work.
-    clauses = f"""explode(filter(
-        array(sort_array(array_distinct({typed_clauses("conds")}))),
-        line -> forall(line, clause -> {clause_fault("clause", columns)} IS NULL)))"""
-    return workload.where("q_id IS NOT NULL").selectExpr("*", f"{clauses} AS clauses")
+    satisfiable = f"filter(array({clause_set('conds')}), line -> NOT {is_contradictory('line')})"
+    return lines.selectExpr("*", f"explode({satisfiable}) AS clauses")
 
 
 def invalid_lines(workload: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,14 +41,12 @@ def invalid_lines(workload: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The reasons are ``missing_id``, ``bad_value`` and ``unknown_attribute``.
     """
-    faults = f"""transform(
-        {typed_clauses("conds")},
-        (clause, i) -> struct({clause_fault("clause", columns)} AS reason, i + 1 AS clause_no))"""
     first_fault = f"""CASE
         WHEN q_id IS NULL THEN array(struct('missing_id' AS reason, int(NULL) AS clause_no))
-        ELSE slice(filter({faults}, fault -> fault.reason IS NOT NULL), 1, 1)
+        ELSE slice({clause_faults("conds", columns)}, 1, 1)
     END"""
-    return workload.selectExpr("*", f"inline({first_fault})")
+    invalid = workload.where(f"q_id IS NULL OR NOT {is_runnable('conds', columns)}")
+    return invalid.selectExpr("*", f"inline({first_fault})")
 
 
 def require_valid(workload: DataFrame, columns: Sequence[str]) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keepset.jobs import archive
-from keepset.jobs.selection import run_requests
+from keepset.jobs.request_queue import run_requests
 from keepset.operators import segments, selection
 from keepset.plans.ranking import ranked_top_rows
 from keepset.plans.storage import new_folder

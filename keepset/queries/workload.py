@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepset.operators import demand
 from keepset.operators.workload import clause_table, invalid_lines, require_valid
-from keepset.plans.storage import new_folder, spread
+from keepset.plans.storage import new_folder
 from keepset.sources.catalog import QUERY_COLUMNS, Catalog
 from keepset.sources.sinks import write_table
 
@@ -17,7 +17,7 @@ def validate_workload(
     With ``strict``, fail at such a line instead, and also at a token without ``=``.
     """
     output = output or new_folder(spark, "validation")
-    log = spread(Catalog(spark, data_dir).read("query_log").select("q_id", "conds"))
+    log = Catalog(spark, data_dir).read("query_log").select("q_id", "conds")
     if strict:
         require_valid(log, QUERY_COLUMNS)
     return write_table(invalid_lines(log, QUERY_COLUMNS), f"{output}/quarantine")

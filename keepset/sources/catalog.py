@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from keepset.operators.features import as_table
 from keepset.operators.popularity import score, with_popularity
 from keepset.operators.workload import valid_lines
-from keepset.plans.storage import spread
 from keepset.schema import numbered_features
 from keepset.sources.results import graded_rows
 from keepset.sources.tables import as_workload
@@ -65,7 +64,7 @@ class Catalog:
 
     def log_lines(self) -> DataFrame:
         """The valid lines of the query log."""
-        return valid_lines(spread(self.read("query_log")), QUERY_COLUMNS)
+        return valid_lines(self.read("query_log"), QUERY_COLUMNS)
 
     def scored_table(self) -> DataFrame:
         """The table with its popularity under the standing workload."""

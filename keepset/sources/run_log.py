@@ -21,6 +21,9 @@ class Stopwatch:
     """Adds the time since the previous lap to a phase."""
 
     def __init__(self) -> None:
+        self.reset()
+
+    def reset(self) -> None:
         self.seconds = dict.fromkeys(TIMINGS, 0.0)
         self._last = time.perf_counter()
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keepset.functions.text import quoted
 from keepset.operators.features import as_table
+from keepset.schema import feature_columns
 
 # The two headers under which workloads are found.
 WORKLOAD_HEADERS = (("q_id", "conds"), ("query_id", "conditions"))
@@ -35,6 +36,12 @@ def read_table(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
     return as_table(rows)
 
 
+def read_feature_names(spark: SparkSession, path: str, encoding: str = "UTF-8") -> list[str]:
+    """The features that a table's header names. No rows are read."""
+    names = feature_columns(_read(spark, path, encoding, multi_line=False))
+    return [name for name in names if name.lower() != "row_id"]
+
+
 def read_workload(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """A workload as ``q_id, conds``. An id that is not an integer is read as missing."""
     return as_workload(_read(spark, path, encoding, multi_line=True))

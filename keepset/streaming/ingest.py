@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.operators.workload import invalid_lines, valid_lines
-from keepset.plans.storage import cached, spread
 from keepset.sources.keyed_table import KeyedTable
 from keepset.sources.sinks import write_table
 from keepset.streaming.base import StreamJob
@@ -31,16 +30,11 @@ class QueryIngest(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(spread(batch)) as lines:
-            quarantine = f"{self.folder}/quarantine/batch={batch_id}"
-            write_table(invalid_lines(lines, self._columns), quarantine)
-            deliveries = valid_lines(lines, self._columns).selectExpr(
-                "q_id",
-                "coalesce(conds, '') AS conds",
-                "logged_at AS first_logged_at",
-                "1L AS n_deliveries",
-            )
-            self._workload.upsert(_merge_deliveries(deliveries), batch_id)
+        write_table(invalid_lines(batch, self._columns), f"{self.folder}/quarantine/batch={batch_id}")
+        deliveries = valid_lines(batch, self._columns).selectExpr(
+            "q_id", "conds", "logged_at AS first_logged_at", "1L AS n_deliveries"
+        )
+        self._workload.upsert(_merge_deliveries(deliveries), batch_id)
 
     def result(self) -> DataFrame | None:
         return self._workload.read()

@@ -5,18 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepset.functions.clauses import typed_clauses
 from keepset.functions.periods import utc_day, utc_hour
 from keepset.operators.answers import with_answered
 from keepset.operators.workload import valid_lines
 from keepset.plans.ranking import top_per_group
-from keepset.plans.storage import checkpoint, spread
+from keepset.plans.storage import checkpoint
 from keepset.schema import query_columns
 from keepset.sources.keyed_table import KeyedTable
 from keepset.streaming.base import StreamJob
 
 
 def _dated_lines(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return valid_lines(spread(batch.where("issued_at IS NOT NULL")), columns)
+    return valid_lines(batch.where("issued_at IS NOT NULL"), columns)
 
 
 def _merge_answers(rows: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ class HitRate(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hour = f"unix_seconds({utc_hour('issued_at')}) AS hour"
         dated = _dated_lines(batch, query_columns(self._kept))
-        lines = checkpoint(dated.selectExpr(hour, "q_id", "clauses"))
+        lines = checkpoint(dated.selectExpr(hour, "q_id", "conds"))
         self._queries.upsert(_merge_answers(with_answered(lines, self._kept)), batch_id)
 
         first, last = lines.selectExpr("min(hour)", "max(hour)").collect()[0]
@@ -77,8 +78,8 @@ class ClauseDemand(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         day = f"unix_date({utc_day('issued_at')})"
         lines = _dated_lines(batch, self._columns)
-        uses = lines.selectExpr(f"{day} AS day", "inline(clauses)", "q_id").distinct()
-        self._uses.upsert(uses, batch_id)
+        uses = lines.selectExpr(f"{day} AS day", f"inline({typed_clauses('conds')})", "q_id")
+        self._uses.upsert(uses.distinct(), batch_id)
 
         span = batch.selectExpr(f"min({day})", f"max({day})").collect()[0]
         first, last = (day or 0 for day in span)

@@ -9,7 +9,7 @@ from keepset.operators.selection import popularity_order
 from keepset.operators.workload import valid_lines
 from keepset.plans.joins import lookup
 from keepset.plans.ranking import ranked_top_rows
-from keepset.plans.storage import checkpoint, spread
+from keepset.plans.storage import checkpoint
 from keepset.schema import check_budget, query_columns
 from keepset.sources.keyed_table import KeyedTable
 from keepset.streaming.base import StreamJob
@@ -47,18 +47,18 @@ class TopPopular(_PublishingJob):
         super().__init__(table.sparkSession, folder, budget)
         self._table = table
         self._columns = query_columns(table)
-        line_key = ["q_id", "clauses"]
+        line_key = ["q_id", "conds"]
         self._lines = KeyedTable(self.spark, f"{folder}/lines", line_key, DataFrame.distinct)
         self._pops = KeyedTable(self.spark, f"{folder}/popularity", ["row_id"], _add_pops)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = valid_lines(spread(batch), self._columns).select("q_id", "clauses").distinct()
+        fresh = valid_lines(batch, self._columns).select("q_id", "conds").distinct()
         known = self._lines.read(before=batch_id)
         if known is None:
             fresh = checkpoint(fresh)
             gains = self._score(fresh)
         else:
-            fresh = checkpoint(fresh.join(known, ["q_id", "clauses"], "left_anti"))
+            fresh = checkpoint(fresh.join(known, ["q_id", "conds"], "left_anti"))
             ids = fresh.select("q_id").distinct()
             earlier = checkpoint(lookup(known, ids, ["q_id"], "left_semi"))
             gains = self._score(fresh.unionByName(earlier))
