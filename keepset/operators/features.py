@@ -102,4 +102,5 @@ def standardize_by_group(rows: DataFrame, key: str, cells: str) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(scale)) AS _scales"))
     )
     scores = f"zip_with({cells}, _scales, (cell, scale) -> (cell - scale.mean) / scale.deviation)"
-    return lookup(rows, scales, [key], "left").withColumn(cells, F.expr(scores)).drop("_scales")
+    scaled = lookup(rows, scales, [key], "left")
+    return scaled.withColumn(cells, F.expr(f"coalesce({scores}, {cells})")).drop("_scales")

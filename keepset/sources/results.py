@@ -16,6 +16,11 @@ _IS_GRADED = """endswith(file_name, '.csv')
     AND NOT contains(file_name, '/')
     AND NOT contains(lower(file_name), 'timing')"""
 
+# Some tools quote their fields. A comma between quotes does not end a field.
+_UNQUOTED = """array_join(
+    transform(split(line_text, '"'), (piece, i) -> if(i % 2 = 1, replace(piece, ',', ';'), piece)),
+    '')"""
+
 
 class Results(NamedTuple):
     """``rows`` has ``file_name, row_id``, the features and ``pop``.
@@ -45,6 +50,7 @@ def read_results(
         return Results(graded_rows(spark.read.parquet(path), features), None)
 
     lines = read_csv_lines(spark, path, encoding).where(_IS_GRADED)
+    lines = lines.selectExpr("file_name", "line_no", f"{_UNQUOTED} AS line_text")
     headers = file_headers(lines).where("id_position IS NOT NULL")
     cells = (
         f"get(cells, int(array_position(names, {string_literal(name.lower())})) - 1)"
