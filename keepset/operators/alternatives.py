@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.functions.text import quoted
-from keepset.operators.matching import constrained_columns, with_condition
+from keepset.operators.matching import constrained_columns, match, with_condition
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint
 
@@ -27,8 +27,8 @@ class Terms(NamedTuple):
         single: ``keys, q_id, conds`` of the queries that have one line, as nearly all do.
         several: ``keys, q_id, condition, sign`` of the others. The signs of the terms that a row
             satisfies add up to 1 if it answers the query, and to 0 if not. A *long* query, with
-            too many terms, keeps its conditions with a null sign, and its matches have to be
-            de-duplicated.
+            too many terms, keeps its conditions with a null sign; see
+            :func:`long_query_answers`.
         several_ids: ``keys, q_id`` of those others, also if none of their lines can hold.
     """
 
@@ -79,6 +79,35 @@ def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     )
 
 
+def number_long_queries(several: DataFrame, keys: Sequence[str] = ()) -> DataFrame | None:
+    """The conditions of the long queries, each query with its own ``_bit`` of some ``_word``.
+
+    None if there are no long queries, as is usual.
+    """
+    query = [*keys, "q_id"]
+    conditions = several.where("sign IS NULL").select(*query, "condition")
+    if conditions.isEmpty():
+        return None
+    in_order = conditions.select(*query).distinct().sortWithinPartitions(*query)
+    numbers = in_order.selectExpr("*", "monotonically_increasing_id() AS number")
+    places = numbers.selectExpr(*query, "number DIV 64 AS _word", "int(number % 64) AS _bit")
+    return lookup(conditions, places, query)
+
+
+def long_query_answers(
+    table: DataFrame, long_queries: DataFrame, row_key: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """``row_key, keys, _word, _bits``, with a bit set for each long query that the row answers.
+
+    Bits de-duplicate the matches of 64 queries at a time.
+    """
+    masks = long_queries.groupBy(*keys, "_word", "condition").agg(
+        F.expr("bit_or(shiftleft(1L, _bit)) AS _bits")
+    )
+    by_row = match(table, masks).groupBy(*row_key, *keys, "_word")
+    return by_row.agg(F.expr("bit_or(_bits) AS _bits"))
+
+
 def _inclusion_exclusion(choices: str, columns: Sequence[str]) -> str:
     """SQL text that adds one choice at a time, less its overlap with each earlier term."""
     pairs = [(f"term.condition.{c}", f"choice.condition.{c}", c) for c in map(quoted, columns)]

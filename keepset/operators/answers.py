@@ -5,7 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepset.operators.alternatives import mark_repeated_ids, signed_terms
+from keepset.operators.alternatives import (
+    long_query_answers,
+    mark_repeated_ids,
+    number_long_queries,
+    signed_terms,
+)
 from keepset.operators.matching import match, with_condition
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint
@@ -38,19 +43,19 @@ def answer_counts(
     are counted per distinct condition where they lie, so the table is not shuffled.
     """
     subsets = {"n_answers": "true", **(subsets or {})}
-    flags = [f"{condition} AS {name}" for name, condition in subsets.items()]
-    counts = [F.expr(f"count_if({name}) AS {name}") for name in subsets]
     columns = query_columns(table)
+    table = table.selectExpr("*", *(f"{test} AS _{name}" for name, test in subsets.items()))
+    counts = [F.expr(f"count_if(_{name}) AS {name}") for name in subsets]
 
     terms = signed_terms(lines, columns)
     several = checkpoint(terms.several)
-    signed, long_queries = several.where("sign IS NOT NULL"), several.where("sign IS NULL")
+    signed = several.where("sign IS NOT NULL")
     asked = checkpoint(
         with_condition(terms.single.select("conds").distinct(), columns)
         .unionByName(signed.select("condition").distinct(), allowMissingColumns=True)
         .selectExpr("*", "monotonically_increasing_id() AS _number")
     )
-    matches = match(table, asked.drop("conds")).selectExpr("_number", *flags)
+    matches = match(table, asked.drop("conds"))
     counted = checkpoint(matches.groupBy("_number").agg(*counts).join(asked, "_number"))
 
     by_condition = counted.where("conds IS NULL").select("condition", *subsets)
@@ -59,9 +64,12 @@ def answer_counts(
         .selectExpr("q_id", *(f"sign * {name} AS {name}" for name in subsets))
         .unionByName(terms.several_ids, allowMissingColumns=True)
     )
-    if not long_queries.isEmpty():
-        answers = match(table, long_queries).selectExpr("q_id", "row_id", *flags).distinct()
-        shares = shares.unionByName(answers.groupBy("q_id").agg(*counts))
+    if (long_queries := number_long_queries(several)) is not None:
+        row_key = ["row_id", *(f"_{name}" for name in subsets)]
+        by_bits = long_query_answers(table, long_queries, row_key).groupBy("_word", "_bits")
+        places = long_queries.drop("condition").distinct()
+        answered = lookup(by_bits.agg(*counts), places, ["_word"]).where("getbit(_bits, _bit) = 1")
+        shares = shares.unionByName(answered.select("q_id", *subsets))
     summed = shares.groupBy("q_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in subsets))
 
     by_text = counted.where("conds IS NOT NULL").select("conds", *subsets)

@@ -1,21 +1,27 @@
 """Forecast each row's popularity for the coming week, so that rows can be kept ahead of demand.
 
-The model blends three summaries of a row's past: its last week, its mean and its median. The blend
-is the one with the lowest absolute error in forecasting the most recent weeks of the history.
+The model has two parts. A trend over the table's mean popularity gives next week's volume, and
+every past week is rescaled to that volume. A row's forecast then blends its last, mean and median
+rescaled week, with the weights that best forecast the most recent weeks of the history.
 """
 
 from dataclasses import dataclass
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepset.functions.text import double_literal
+from keepset.functions.vectors import dot, total
 from keepset.operators.popularity import SLOTS_PER_BAND, popularity_by_slot
 from keepset.operators.segments import with_week
 
 _SUMMARIES = ("last", "mean", "median")
 _TRAINING_WEEKS = 3
-_BLEND_STEPS = 4
+
+# The blends that are tried: all weights in quarters that add up to 1, the last week's first.
+_BLENDS = [w for w in product((1, 0.75, 0.5, 0.25, 0), repeat=len(_SUMMARIES)) if sum(w) == 1]
 
 
 def weekly_history(table: DataFrame, lines: DataFrame) -> DataFrame:
@@ -32,52 +38,73 @@ def weekly_history(table: DataFrame, lines: DataFrame) -> DataFrame:
     return pops.select("row_id", "pops")
 
 
-def _with_summaries(rows: DataFrame, past: str) -> DataFrame:
-    """Add the summaries of a non-empty array of popularities, latest first."""
-    return (
-        rows.selectExpr("*", f"{past} AS past")
-        .selectExpr("*", "sort_array(past) AS ordered", "size(past) AS n")
-        .selectExpr(
-            *rows.columns,
-            "double(past[0]) AS last",
-            "aggregate(past, 0L, (sum, pop) -> sum + pop) / n AS mean",
-            "(ordered[int((n - 1) DIV 2)] + ordered[int(n DIV 2)]) / 2 AS median",
-        )
-    )
-
-
 @dataclass(frozen=True)
 class Forecaster:
-    """The weights of a row's last week, mean and median, which add up to 1."""
+    """The factor for each past week that had any hits, by its age, and the weights of the blend."""
 
+    week_factors: dict[int, float]
     weights: tuple[float, ...]
 
     @classmethod
     def fit(cls, history: DataFrame) -> "Forecaster":
         """Fit on ``pops``, latest week first. With a single week, next week repeats it."""
-        steps = product(range(_BLEND_STEPS, -1, -1), repeat=len(_SUMMARIES))
-        blends = [cls(tuple(n / _BLEND_STEPS for n in s)) for s in steps if sum(s) == _BLEND_STEPS]
-        targets = f"slice(pops, 1, least({_TRAINING_WEEKS}, size(pops) - 1))"
-        examples = history.selectExpr("pops", f"posexplode({targets}) AS (age, actual)")
+        by_age = history.selectExpr("posexplode(pops) AS (age, pop)").groupBy("age")
+        volumes = dict(sorted(by_age.agg(F.expr("avg(pop) AS mean")).where("mean > 0").collect()))
+        factors = {age: _next_volume(volumes) / volume for age, volume in volumes.items()}
+
+        weeks = _rescaled_weeks(factors)
+        examples = [
+            f"struct({weeks[i]} AS actual, {', '.join(_summaries(weeks[i + 1 :]))})"
+            for i in range(min(_TRAINING_WEEKS, len(weeks) - 1))
+        ]
+        if not examples:
+            return cls(factors, _BLENDS[0])
         errors = (
-            _with_summaries(examples, "slice(pops, age + 2, size(pops))")
-            .selectExpr(*(f"coalesce(avg(abs(actual - {b._formula()})), 0D)" for b in blends))
+            history.selectExpr(f"inline(array({', '.join(examples)}))")
+            .selectExpr(*(f"avg(abs(actual - {dot(_SUMMARIES, blend)}))" for blend in _BLENDS))
             .collect()[0]
         )
-        return min(zip(blends, errors), key=lambda pair: round(pair[1], 9))[0]
+        return cls(factors, _BLENDS[np.round(errors, 9).argmin()])
 
     def predict(self, history: DataFrame) -> DataFrame:
         """Add ``predicted_pop`` for the week after those in ``pops``."""
-        summarized = _with_summaries(history, "pops")
-        return summarized.selectExpr(*history.columns, f"{self._formula()} AS predicted_pop")
+        weeks = _rescaled_weeks(self.week_factors) or ["0D"]
+        return history.selectExpr("*", *_summaries(weeks)).selectExpr(
+            *history.columns, f"{dot(_SUMMARIES, self.weights)} AS predicted_pop"
+        )
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row that holds the whole model."""
+        factors = ", ".join(f"{age}, {double_literal(f)}" for age, f in self.week_factors.items())
         weights = zip(_SUMMARIES, map(double_literal, self.weights))
-        return spark.sql(f"SELECT {', '.join(f'{w} AS {name}_weight' for name, w in weights)}")
+        return spark.range(0, 1, 1, 1).selectExpr(
+            f"CAST(map({factors}) AS MAP<INT, DOUBLE>) AS week_factors",
+            *(f"{weight} AS {name}_weight" for name, weight in weights),
+        )
 
-    def _formula(self) -> str:
-        weights = zip(_SUMMARIES, map(double_literal, self.weights))
-        return f"({' + '.join(f'{name} * {weight}' for name, weight in weights)})"
+
+def _next_volume(volumes: dict[int, float]) -> float:
+    """Continue a straight line through the volumes. A slope that may be noise is shrunk to 0."""
+    times, values = -np.array(list(volumes)), np.array(list(volumes.values()))
+    if len(values) < 3:
+        return values.mean()
+    (slope, _), covariance = np.polyfit(times, values, 1, cov=True)
+    trust = 1 - covariance[0, 0] / slope**2 if slope**2 > covariance[0, 0] else 0
+    return max(0, values.mean() + trust * slope * (1 - times.mean()))
+
+
+def _rescaled_weeks(factors: dict[int, float]) -> list[str]:
+    return [f"pops[{age}] * {double_literal(factor)}" for age, factor in factors.items()]
+
+
+def _summaries(weeks: list[str]) -> list[str]:
+    """SQL text for the summaries of some weeks, latest first."""
+    ordered = f"sort_array(array({', '.join(weeks)}))"
+    return [
+        f"{weeks[0]} AS last",
+        f"{total(weeks)} / {len(weeks)} AS mean",
+        f"({ordered}[{(len(weeks) - 1) // 2}] + {ordered}[{len(weeks) // 2}]) / 2 AS median",
+    ]
 
 
 def backtest(history: DataFrame) -> tuple[Forecaster, DataFrame]:

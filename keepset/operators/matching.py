@@ -64,14 +64,17 @@ def constrained_columns(condition: str, columns: Sequence[str]) -> str:
 
 
 def match(table: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Each row of the table beside each row of ``conditions`` whose ``condition`` it satisfies.
+    """Each row of the table beside the other columns of each ``condition`` that it satisfies.
 
     The conditions are measured by column set. As many as fit are broadcast, so the table stays
     where it is; only the largest column sets beyond that go through a salted shuffle join.
     """
     columns = conditions.schema["condition"].dataType.names
-    column_set = constrained_columns("condition", columns)
-    conditions = checkpoint(conditions.selectExpr("*", f"{column_set} AS _set"))
+    conditions = checkpoint(
+        conditions.withColumnRenamed("condition", "_wanted").selectExpr(
+            "*", f"{constrained_columns('_wanted', columns)} AS _set"
+        )
+    )
     frequent, total_bytes = _frequent_column_sets(conditions)
 
     if total_bytes > _CPU_CACHE_BYTES:
@@ -129,7 +132,7 @@ def _join(
     probes = table.selectExpr("*", *row_hashes).selectExpr("*", f"explode(array({keys})) AS _key")
 
     clause_hashes = (
-        f"if(condition.{cell} IS NULL, NULL, xxhash64({p}, condition.{cell})) AS {hashes[p]}"
+        f"if(_wanted.{cell} IS NULL, NULL, xxhash64({p}, _wanted.{cell})) AS {hashes[p]}"
         for p, cell in enumerate(cells)
     )
     filed = conditions.selectExpr("*", *clause_hashes)
@@ -140,5 +143,5 @@ def _join(
         candidates = probes.join(F.broadcast(filed), "_key")
     else:
         candidates = salted_join(probes, filed, ["_key"])
-    holds = (f"(condition.{cell} IS NULL OR condition.{cell} = double({cell}))" for cell in cells)
-    return candidates.where(" AND ".join(holds)).drop("_key")
+    holds = (f"(_wanted.{cell} IS NULL OR _wanted.{cell} = double({cell}))" for cell in cells)
+    return candidates.where(" AND ".join(holds)).drop("_key", "_wanted")

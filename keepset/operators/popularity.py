@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keepset.functions.bitmaps import BitmapMatcher
 from keepset.functions.kernels import as_matrix
 from keepset.functions.text import quoted
-from keepset.operators.alternatives import signed_terms
+from keepset.operators.alternatives import long_query_answers, number_long_queries, signed_terms
 from keepset.operators.matching import match, with_condition
 from keepset.operators.workload import valid_lines, with_satisfiable_clauses
 from keepset.plans.joins import lookup
@@ -78,22 +78,22 @@ def _count_by_slot(
         return [f"if(slot % {width} = {i}, {value}, 0L) AS {name}" for i, name in enumerate(weights)]
 
     single, several, _ = signed_terms(lines, columns, ["slot"])
-    texts = single.groupBy("slot", "conds").agg(F.expr("count(*) AS weight"))
+    texts = single.groupBy("slot", "conds").agg(F.expr("count(*) AS sign"))
     terms = checkpoint(
-        several.groupBy("slot", "condition", F.expr("if(sign IS NULL, q_id, NULL) AS long_query"))
-        .agg(F.expr("sum(sign) AS weight"))
+        several.groupBy("slot", "condition", F.expr("if(sign IS NULL, q_id, NULL) AS q_id"))
+        .agg(F.expr("sum(sign) AS sign"))
         .unionByName(with_condition(texts, columns).drop("conds"), allowMissingColumns=True)
     )
     # A weightless condition that always holds keeps the rows without hits, with no join back.
     anything = ", ".join(f"double(NULL) AS {quoted(name)}" for name in columns)
     always = table.sparkSession.range(0, n_slots, width, 1).selectExpr(
-        "id AS slot", f"struct({anything}) AS condition", "0L AS weight"
+        "id AS slot", f"struct({anything}) AS condition", "0L AS sign"
     )
     weighted = (
-        terms.where("weight != 0")
-        .drop("long_query")
+        terms.where("sign != 0")
+        .drop("q_id")
         .unionByName(always)
-        .selectExpr("condition", first_slot, *in_own_column("weight"))
+        .selectExpr("condition", first_slot, *in_own_column("sign"))
         .groupBy("condition", "first_slot")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
     )
@@ -103,10 +103,10 @@ def _count_by_slot(
     table = table.repartition(partitions, *row_key)
     gains = match(table, weighted).select(*row_key, "first_slot", *weights)
 
-    long_queries = terms.where("long_query IS NOT NULL").drop("weight")
-    if not long_queries.isEmpty():
-        answered = match(table, long_queries).select(*row_key, "slot", "long_query").distinct()
-        gains = gains.unionByName(answered.selectExpr(*row_key, first_slot, *in_own_column("1L")))
+    if (long_queries := number_long_queries(terms, ["slot"])) is not None:
+        answers = long_query_answers(table, long_queries, row_key, ["slot"])
+        counts = in_own_column("bit_count(_bits)")
+        gains = gains.unionByName(answers.selectExpr(*row_key, first_slot, *counts))
 
     pops = ", ".join(f"sum({name})" for name in weights)
     return gains.groupBy(*row_key, "first_slot").agg(F.expr(f"array({pops}) AS pops"))

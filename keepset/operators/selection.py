@@ -16,7 +16,7 @@ from keepset.plans.storage import checkpoint
 from keepset.schema import SCORE_DECIMALS, check_budget, check_metric, feature_columns
 
 # Method 2 first scores this many times its budget exactly, which usually settles the selection.
-_FIRST_CANDIDATES = 3
+_FIRST_CANDIDATES = 2
 
 
 def popularity_order() -> list[Column]:
@@ -68,7 +68,7 @@ def _select_by_bounds(scored: DataFrame, features: Sequence[str], budget: int) -
     def best_of(candidates: DataFrame) -> DataFrame:
         return _most_important(euclidean.with_dissimilarity(candidates, scored, features), budget)
 
-    n_first = _FIRST_CANDIDATES * budget + 100
+    n_first = _FIRST_CANDIDATES * budget + 50
     first = checkpoint(top_rows(bounded, [F.desc_nulls_last("_bound"), "row_id"], n_first))
     picks = best_of(first)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.functions.text import quoted
+from keepset.sources.folders import finished_outputs
 
 # After this many folders of changes, the next upsert writes a full snapshot instead.
 _CHANGES_PER_SNAPSHOT = 8
@@ -51,7 +52,7 @@ class KeyedTable:
 
     def latest_version(self) -> int:
         """The highest version that is completely stored, or -1."""
-        return max((int(name.split("-")[0]) for name in self._committed()), default=-1)
+        return max((int(name.split("-")[0]) for name in self._live_folders()), default=-1)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if version > self.latest_version():
@@ -84,14 +85,8 @@ class KeyedTable:
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         live = []
-        for name in self._committed():
+        for name in finished_outputs(self.spark, self.path):
             version, kind = name.split("-")
             if before is None or int(version) < before:
                 live = [name] if kind == "snapshot" else [*live, name]
         return live
-
-    def _committed(self) -> list[str]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = file_system.globStatus(markers) or []
-        return sorted(marker.getPath().getParent().getName() for marker in found)

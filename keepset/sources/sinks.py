@@ -1,26 +1,26 @@
-"""Write results. Every writer replaces earlier output, so a job can be rerun after a stop."""
+"""Write results.
+
+Every writer replaces earlier output, so a job can be rerun after a stop, and refuses a path that
+holds anything else.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.plans.ranking import Order
 from keepset.settings import GATHER_ROWS
+from keepset.sources.folders import check_replaceable
 
 _KEY_BUCKETS = 16
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headered CSV files that keeps all text exactly as it is."""
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    _replacing(rows, path).csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
@@ -38,7 +38,7 @@ def write_ordered_csv(rows: DataFrame, path: str, order: Order, at_most: int | N
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return its rows as they are now stored."""
-    rows.write.parquet(path, mode="overwrite")
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -48,13 +48,12 @@ def write_by_key(rows: DataFrame, path: str, key: str, order: Sequence[str] = ()
     Keys are hashed into a fixed number of folders and sorted within them. A folder per key would
     mean millions of tiny files, and not every text is a legal folder name.
     """
-    (
+    bucketed = (
         rows.withColumn("key_bucket", _key_bucket(F.col(key)))
         .hint("rebalance", "key_bucket")
         .sortWithinPartitions("key_bucket", key, *order)
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(path, mode="overwrite", partitionBy="key_bucket")
     )
+    _replacing(bucketed, path).parquet(path, partitionBy="key_bucket")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("key_bucket")
 
 
@@ -64,5 +63,10 @@ def read_key(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
     return spark.read.parquet(path).where(own).drop("key_bucket")
 
 
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    check_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def _key_bucket(key: Column) -> Column:
     return F.pmod(F.hash(key), _KEY_BUCKETS)

@@ -27,11 +27,21 @@ def test_weeks_run_from_monday_utc_and_gaps_count_as_zero(spark):
     assert by_id(history, "pops") == {1: [1, 0, 0, 2], 2: [0, 0, 1, 1]}
 
 
-def test_the_model_follows_a_trend_but_not_a_spike(spark):
-    rising = frame(spark, [(1, [60, 50, 40, 30, 20, 10])], HISTORY)
-    spiky = frame(spark, [(1, [5, 90, 5, 5, 5, 5]), (2, [7, 7, 80, 7, 7, 7])], HISTORY)
-    assert Forecaster.fit(rising).weights == (1, 0, 0)
-    assert Forecaster.fit(spiky).weights == (0, 0, 1)
+def test_the_model_continues_a_trend_across_an_empty_week(spark):
+    rising = frame(spark, [(1, [60, 0, 40, 30, 20]), (2, [6, 0, 4, 3, 2])], HISTORY)
+    forecasts = Forecaster.fit(rising).predict(rising)
+    assert by_id(forecasts, "predicted_pop") == pytest.approx({1: 70, 2: 7})
+
+
+def test_the_model_follows_drifting_demand_but_not_spikes(spark):
+    drifting = [(1, [60, 50, 40, 30, 20]), (2, [20, 30, 40, 50, 60])]
+    spiky = [(i, [90 if week == i else 5 for week in range(7)]) for i in range(7)]
+    assert Forecaster.fit(frame(spark, drifting, HISTORY)).weights == (1, 0, 0)
+    assert Forecaster.fit(frame(spark, spiky, HISTORY)).weights == (0, 0, 1)
+
+
+def test_without_history_the_forecast_is_zero(spark):
+    assert by_id(backtest(frame(spark, [(1, [9, 0])], HISTORY))[1], "predicted_pop") == {1: 0}
 
 
 def test_the_held_out_week_changes_no_prediction(spark):
@@ -51,4 +61,4 @@ def test_the_forecast_beats_repeating_last_week(spark, request, folder, tmp_path
         "min(coalesce(predicted_pop, -1))",
     ).first()
     assert error <= naive_error and lowest >= 0
-    assert sum(spark.read.parquet(f"{tmp_path}/model.parquet").first()) == 1
+    assert sum(spark.read.parquet(f"{tmp_path}/model.parquet").drop("week_factors").first()) == 1

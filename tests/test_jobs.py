@@ -93,6 +93,13 @@ def test_arguments_are_checked_before_anything_is_read(options, reason, capsys):
     assert reason in capsys.readouterr().err
 
 
+def test_only_earlier_output_is_ever_replaced(spark, inputs, tmp_path):
+    for path in (str(tmp_path), inputs[0]):
+        with pytest.raises(ValueError, match="not the output of an earlier run"):
+            write_csv(spark.range(1), path)
+    assert read_table(spark, inputs[0]).count() == len(TINY_ROWS)
+
+
 def test_a_table_without_ids_gets_them_and_a_broken_id_fails(spark, tmp_path):
     table = read_table(spark, write_file(tmp_path / "a.csv", " a ,b", [(" 1", "NA"), (1, "")]))
     assert table.columns == ["row_id", "a", "b"]
