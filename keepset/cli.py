@@ -1,4 +1,4 @@
-"""The command line: ``python -m keepset COMMAND``, or the same arguments under ``spark-submit``."""
+"""The command line: ``python -m keepset COMMAND``, or the same under ``spark-submit``."""
 
 import argparse
 import dataclasses
@@ -27,7 +27,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    return SparkSession.builder.appName(f"keepset {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"keepset {args.command}")
+    return builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
 
 
 def _select(args: argparse.Namespace) -> None:
@@ -77,7 +78,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name, run, purpose):
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(run=run)
-        sub.add_argument("--output", required=True, help="folder to write; its content is replaced")
+        sub.add_argument("--output", required=True, help="folder to write; replaces earlier output")
+        sub.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
         return sub.add_argument
 
     seed = {"type": int, "default": DEFAULT_SEED}
@@ -92,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--standardize", action="store_true", help="method 2: measure distances in z-scores")
     add("--keep-original", action="store_true", help="write raw values instead of z-scores")
     add("--sample-rate", "--sample_rate", type=float, default=1.0, help="method 2: share of rows")
+    add("--greedy", action="store_true", help="method 2: distance to the centroid of the picks")
+    add("--text-ids", action="store_true", help="keep row_id as text")
     add("--strict", action="store_true", help="stop at a faulty workload line")
     add("--quarantine", help="folder for invalid workload lines")
     add("--run-log", help="folder that collects the timings")

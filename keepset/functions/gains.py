@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from keepset.functions.bitmaps import BitmapMatcher, count_by_row
 from keepset.functions.kernels import as_matrix
+from keepset.schema import COSINE_SMOOTHING
 
 
 class Rows(NamedTuple):
@@ -27,6 +28,11 @@ class Rows(NamedTuple):
     def distances(self, point: np.ndarray) -> np.ndarray:
         return np.sqrt(sum(np.square(cells - x) for cells, x in zip(self.vectors.T, point)))
 
+    def cosine_distances(self, point: np.ndarray) -> np.ndarray:
+        products = sum(cells * x for cells, x in zip(self.vectors.T, point))
+        lengths = self.distances(np.zeros_like(point)) * np.linalg.norm(point)
+        return 1 - products / (lengths + COSINE_SMOOTHING)
+
 
 class Gain(Protocol):
     def values(self) -> np.ndarray:
@@ -39,15 +45,16 @@ class Gain(Protocol):
 class CentroidGain:
     """Popularity times distance to the centroid of the picks; popularity alone at the start."""
 
-    def __init__(self, rows: Rows):
+    def __init__(self, metric: str, rows: Rows):
         self._rows = rows
+        self._distances = rows.cosine_distances if metric == "cosine" else rows.distances
         self._n_picks = 0
         self._summed_picks = 0.0
 
     def values(self) -> np.ndarray:
         if self._n_picks == 0:
             return self._rows.pops
-        return self._rows.pops * self._rows.distances(self._summed_picks / self._n_picks)
+        return self._rows.pops * self._distances(self._summed_picks / self._n_picks)
 
     def add(self, pick: Rows) -> None:
         self._n_picks += 1

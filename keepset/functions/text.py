@@ -25,6 +25,11 @@ def double_literal(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def as_double(name: str) -> str:
+    """A column of any type as a double, or null where it is not a number."""
+    return f"try_cast({quoted(name)} AS DOUBLE)"
+
+
 def trimmed(text: str) -> str:
     return f"btrim({text}, '{WHITE_SPACE}')"
 

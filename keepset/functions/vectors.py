@@ -5,7 +5,7 @@ Sums are written out term by term, which keeps them inside whole-stage code gene
 
 from collections.abc import Iterable, Sequence
 
-from keepset.functions.text import double_literal, quoted
+from keepset.functions.text import double_literal, quoted, string_literal
 
 
 def total(terms: Iterable[str]) -> str:
@@ -21,6 +21,15 @@ def as_vector(features: Sequence[str]) -> str:
     return f"CAST(array({', '.join(map(quoted, features))}) AS ARRAY<DOUBLE>)"
 
 
+def named_values(names: str, values: str, wanted: Sequence[str]) -> list[str]:
+    """One column per wanted name, out of parallel arrays of lower-case names and of values."""
+    return [
+        f"get({values}, int(array_position({names}, {string_literal(name.lower())})) - 1)"
+        f" AS {quoted(name)}"
+        for name in wanted
+    ]
+
+
 def norm(features: Sequence[str]) -> str:
     return f"sqrt({total(f'{cell} * {cell}' for cell in map(quoted, features))})"
 

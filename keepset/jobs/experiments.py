@@ -18,7 +18,7 @@ from keepset.operators.selection import (
     select_important,
     select_popular,
 )
-from keepset.plans.storage import cached, checkpoint
+from keepset.plans.storage import checkpoint
 from keepset.schema import feature_columns, numbered_features
 from keepset.sources.sinks import write_ordered_csv
 from keepset.sources.synthetic import uniform_table, uniform_workload
@@ -31,10 +31,9 @@ def select_and_evaluate(scored: DataFrame, budget: int, results: str) -> DataFra
     rerun does not take it for a selection.
     """
     baseline = f"method1_T{budget}.csv"
-    with cached(scored):
-        popular, important = select_popular(scored, budget), select_important(scored, budget)
-        write_ordered_csv(popular, f"{results}/{baseline}", popularity_order(), budget)
-        write_ordered_csv(important, f"{results}/method2_T{budget}.csv", importance_order(), budget)
+    popular, important = select_popular(scored, budget), select_important(scored, budget)
+    write_ordered_csv(popular, f"{results}/{baseline}", popularity_order(), budget)
+    write_ordered_csv(important, f"{results}/method2_T{budget}.csv", importance_order(), budget)
     summary = f"{results}/evaluation_summary.csv"
     features = feature_columns(scored)
     return evaluate_results(scored.sparkSession, results, summary, features, baseline=baseline)
@@ -66,10 +65,10 @@ def scale_sweep(
             run = f"{method} x{scale}"
             started = time.perf_counter()
             selections[run] = select(score(table, workload))
-            seconds = time.perf_counter() - started
-            runs.append(dict(run=run, method=method, scale=scale, table_rows=n_rows, seconds=seconds))
+            runs.append((run, method, scale, n_rows, time.perf_counter() - started))
 
     features = numbered_features(n_columns)
     grades = grade(stack_selections(selections, features, "run"), "run", features)
-    timings = spark.createDataFrame(pa.Table.from_pylist(runs))
+    names = ["run", "method", "scale", "table_rows", "seconds"]
+    timings = spark.createDataFrame(pa.table(list(zip(*runs)), names))
     return timings.join(grades.select("run", "rows", *GRADES), "run", "left").drop("run")

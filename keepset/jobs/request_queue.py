@@ -7,9 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 
-from keepset.jobs.selection import SelectionRequest, publish, read_and_score, select
+from keepset.jobs.selection import SelectionRequest, publish, scored_input, select
 from keepset.plans.ranking import ranked_top_rows
-from keepset.plans.storage import cached
 from keepset.sources.run_log import Stopwatch
 
 logger = logging.getLogger(__name__)
@@ -23,7 +22,12 @@ def run_requests(queue: DataFrame, table_path: str, workload_path: str, output:
     The table is scored once, and requests that differ only in their threshold share one ranking.
     """
     base = SelectionRequest(
-        1, table_path, workload_path, 0, output, quarantine=f"{output}/quarantine"
+        method=2,
+        input=table_path,
+        queries=workload_path,
+        threshold=0,
+        output=output,
+        quarantine=f"{output}/quarantine",
     )
     by_ranking = defaultdict(dict)
     for row in queue.toLocalIterator():
@@ -39,7 +43,7 @@ def run_requests(queue: DataFrame, table_path: str, workload_path: str, output:
     outcomes = [queue.selectExpr("request_id", *outcome_columns).limit(0)]
     if by_ranking:
         watch = Stopwatch()
-        with cached(read_and_score(queue.sparkSession, base, watch)) as scored:
+        with scored_input(queue.sparkSession, base, watch) as scored:
             for requests in by_ranking.values():
                 outcomes += _run_shared_ranking(scored, requests, watch)
     done = reduce(DataFrame.unionByName, outcomes)

@@ -1,12 +1,16 @@
 """The entry point: read a table and a workload, select rows, write them and log the run."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepset.operators.features import standardize
+from keepset.operators.greedy import select_by_centroid
 from keepset.operators.popularity import score
 from keepset.operators.sampling import DEFAULT_SEED, check_sample_rate, exact_sample
 from keepset.operators.selection import (
@@ -18,10 +22,10 @@ from keepset.operators.selection import (
 from keepset.operators.workload import invalid_lines, require_valid
 from keepset.plans.joins import lookup
 from keepset.plans.storage import cached, checkpoint
-from keepset.schema import check_budget, check_metric, query_columns
+from keepset.schema import check_budget, check_metric, feature_columns, query_columns
 from keepset.sources.run_log import Stopwatch, append_run
 from keepset.sources.sinks import write_csv, write_ordered_csv
-from keepset.sources.tables import read_table, read_workload
+from keepset.sources.tables import is_parquet, read_table, read_workload
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,9 @@ class SelectionRequest:
         standardize: For Method 2, measure distances in z-scores. The output then holds z-scores,
             unless ``keep_original`` is set.
         sample_rate: For Method 2, the share of the rows that are candidates and compared with.
+        greedy: For Method 2, measure distances to the centroid of the earlier picks instead of
+            to the whole table.
+        text_ids: Keep the ids of a CSV table as text instead of reading them as integers.
         strict: Stop at a faulty workload line instead of setting it aside.
         quarantine: The folder for invalid workload lines; by default beside the output.
         run_log: The folder that collects the timings; by default beside the output.
@@ -52,8 +59,10 @@ class SelectionRequest:
     standardize: bool = False
     sample_rate: float = 1.0
     keep_original: bool = False
+    greedy: bool = False
     seed: int = DEFAULT_SEED
     strict: bool = False
+    text_ids: bool = False
     encoding: str = "UTF-8"
     quarantine: str | None = None
     run_log: str | None = None
@@ -71,7 +80,10 @@ class SelectionRequest:
                 raise ValueError(f"the output {self.output!r} would replace {source!r}")
 
     def order(self) -> list[Column]:
-        return popularity_order() if self.method == 1 else importance_order()
+        """Best pick first."""
+        if self.method == 1:
+            return popularity_order()
+        return [F.asc("rank")] if self.greedy else importance_order()
 
 
 class SelectionRun(NamedTuple):
@@ -81,7 +93,7 @@ class SelectionRun(NamedTuple):
     candidates: DataFrame
 
     def marked_candidates(self) -> DataFrame:
-        """``row_id, pop, selected`` for every candidate, and ``importance`` for Method 2's picks."""
+        """``row_id, pop, selected`` for every candidate, and any ``importance`` of the picks."""
         scores = [name for name in self.selection.columns if name == "importance"]
         picks = self.selection.selectExpr("row_id", "true AS selected", *scores)
         marked = lookup(self.candidates.select("row_id", "pop"), picks, ["row_id"], "left")
@@ -95,37 +107,45 @@ def run_selection(spark: SparkSession, request: SelectionRequest) -> SelectionRu
     """
     request.check()
     watch = Stopwatch()
-    run = select(read_and_score(spark, request, watch), request)
+    with scored_input(spark, request, watch) as scored:
+        run = select(scored, request)
     watch.lap("t_compute")
     publish(run.selection, request, watch)
     return run
 
 
-def read_and_score(spark: SparkSession, request: SelectionRequest, watch: Stopwatch) -> DataFrame:
+@contextmanager
+def scored_input(
+    spark: SparkSession, request: SelectionRequest, watch: Stopwatch
+) -> Iterator[DataFrame]:
     """The request's table with its ``pop``. Invalid workload lines are set aside on the way."""
-    table = read_table(spark, request.input, request.encoding)
+    table = read_table(spark, request.input, request.encoding, request.text_ids)
     workload = read_workload(spark, request.queries, request.encoding)
     if request.strict:
         require_valid(workload, query_columns(table))
     quarantine = request.quarantine or f"{request.output.rstrip('/')}.quarantine"
     write_csv(invalid_lines(workload, query_columns(table)), quarantine)
     watch.lap("t_read")
-    scored = score(table, workload)
-    watch.lap("t_popularity")
-    return scored
+
+    # Method 2 scans the table several times. Only CSV is dearer to read again than to cache.
+    worth_caching = request.method == 2 and not is_parquet(request.input)
+    with cached(table) if worth_caching else nullcontext():
+        scored = score(table, workload)
+        watch.lap("t_popularity")
+        yield scored
 
 
 def select(scored: DataFrame, request: SelectionRequest) -> SelectionRun:
     """Popularity comes from raw values and z-scores from the whole table; sampling comes last."""
     if request.method == 1:
         return SelectionRun(checkpoint(select_popular(scored, request.threshold)), scored)
-    with cached(scored):
-        candidates = standardize(scored) if request.standardize else scored
-        candidates = exact_sample(candidates, request.sample_rate, request.seed)
-        selection = select_important(candidates, request.threshold, request.distance)
-        if request.standardize and request.keep_original:
-            importance = selection.select("row_id", "importance")
-            selection = checkpoint(lookup(scored, importance, ["row_id"]))
+    candidates = standardize(scored) if request.standardize else scored
+    candidates = exact_sample(candidates, request.sample_rate, request.seed)
+    method = select_by_centroid if request.greedy else select_important
+    selection = method(candidates, request.threshold, request.distance)
+    if request.standardize and request.keep_original:
+        scores = selection.drop(*feature_columns(scored), "pop")
+        selection = checkpoint(lookup(scored, scores, ["row_id"]))
     return SelectionRun(selection, candidates)
 
 

@@ -51,7 +51,7 @@ def mark_repeated_ids(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Terms:
-    """Split valid lines into :class:`Terms`. A query is a ``q_id`` within each value of ``keys``."""
+    """Split valid lines into :class:`Terms`. A query is one ``q_id`` within ``keys``."""
     query = [*keys, "q_id"]
     lines = mark_repeated_ids(lines.select(*query, "conds"), keys)
     others = checkpoint(lines.where("crowded IS NOT NULL").distinct())
@@ -72,9 +72,10 @@ def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] =
         THEN transform(choices, choice -> struct(choice.condition, int(NULL) AS sign))
         ELSE {_inclusion_exclusion("choices", columns)}
     END"""
+    shaped = choices.selectExpr("*", f"{shapes} AS shapes")
     return Terms(
         single=lines.where("crowded IS NULL").drop("crowded"),
-        several=choices.selectExpr("*", f"{shapes} AS shapes").selectExpr(*query, f"inline({terms})"),
+        several=shaped.selectExpr(*query, f"inline({terms})"),
         several_ids=others.select(*query).distinct(),
     )
 

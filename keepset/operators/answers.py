@@ -1,6 +1,6 @@
 """The workload's side of a match: which rows answer each query, and how many."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +84,14 @@ def query_recall(table: DataFrame, lines: DataFrame, selection: DataFrame) -> Da
     return counts.selectExpr("*", "try_divide(n_kept, n_answers) AS recall")
 
 
+def covered_queries(
+    rows: DataFrame, key: str, lines: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """``key, n_covered``: how many queries some row of each group answers, if any."""
+    matches = match(rows, with_condition(lines, columns).select("q_id", "condition"))
+    return matches.groupBy(key).agg(F.expr("count(DISTINCT q_id) AS n_covered"))
+
+
 def with_answered(lines: DataFrame, table: DataFrame) -> DataFrame:
     """Add ``answered`` to each line: whether at least one row of the table matches it."""
     asked = with_condition(lines.select("conds").distinct(), query_columns(table))

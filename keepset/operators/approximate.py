@@ -87,7 +87,7 @@ def estimate_popularity(
         lines = checkpoint(valid_lines(drawn, columns).select("q_id", "conds"))
         n_drawn = lines.select("q_id").distinct().count()
         if n_drawn >= 0.9 * n_queries:
-            # Six standard errors below the estimated number of queries, so never above the true one.
+            # Six standard errors less, so that no estimate exceeds the true number of queries.
             ceiling = n_drawn - 6 * math.sqrt(n_drawn * (1 - rate))
             estimate = f"least(pop, {double_literal(max(ceiling, 0))}) / {double_literal(rate)}"
             scored = with_popularity(table, lines, columns)

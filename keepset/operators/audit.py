@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.functions.vectors import as_vector
-from keepset.operators.matching import match, with_condition
+from keepset.operators.answers import covered_queries
 from keepset.operators.popularity import with_popularity
 from keepset.plans.joins import salted_join
 from keepset.plans.storage import checkpoint
@@ -35,8 +35,10 @@ def audit(selections: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def coverage(selections: DataFrame, table: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per file: the listed rows still in the table, their mean ``pop`` now, and the number and
-    share of queries that at least one of them answers."""
+    """Regrade each file by today's rows: ``n_found, mean_pop, n_covered, coverage``.
+
+    The last two are the number and the share of queries that at least one found row answers.
+    """
     columns = query_columns(table)
     listed = checkpoint(selections.select("file_name", "row_id").distinct())
     # With each file's rows together, most repeated hits are dropped before they are shuffled.
@@ -47,11 +49,7 @@ def coverage(selections: DataFrame, table: DataFrame, lines: DataFrame) -> DataF
         .groupBy("file_name")
         .agg(F.expr("count(*) AS n_found"), F.expr("avg(pop) AS mean_pop"))
     )
-    covered = (
-        match(found, with_condition(lines, columns).select("q_id", "condition"))
-        .groupBy("file_name")
-        .agg(F.expr("count(DISTINCT q_id) AS n_covered"))
-    )
+    covered = covered_queries(found, "file_name", lines, columns)
     n_queries = lines.selectExpr("count(DISTINCT q_id)").scalar()
     return (
         listed.select("file_name")

@@ -96,7 +96,7 @@ def _sample_centres(
 ) -> np.ndarray:
     scores = (landmarks.vectors - scaler.means) / scaler.deviations
     sample = pa.table({"features": scores.tolist(), "weight": landmarks.weights.clip(min=0)})
-    k_means = KMeans(k=n_clusters, seed=seed, weightCol="weight", maxIter=40, tol=0.01)
+    k_means = KMeans(k=n_clusters, seed=seed, weightCol="weight", maxIter=20, tol=0.02)
     rows = table.sparkSession.createDataFrame(sample).coalesce(1)
     model = k_means.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
     return np.array(model.clusterCenters())

@@ -7,17 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.functions.text import quoted
+from keepset.operators import greedy
+from keepset.operators.answers import covered_queries
 from keepset.operators.evaluation import grade, with_jaccard
 from keepset.operators.sampling import DEFAULT_SEED, exact_sample
-from keepset.operators.selection import importance_order, popularity_order, select_important
+from keepset.operators.selection import (
+    importance_order,
+    popularity_order,
+    select_important,
+    select_popular,
+)
+from keepset.plans.joins import lookup
 from keepset.plans.ranking import ranked_top_rows
-from keepset.plans.storage import cached, checkpoint
-from keepset.schema import feature_columns
+from keepset.plans.storage import checkpoint
+from keepset.schema import feature_columns, query_columns
 
 GRADES = ("imp_mean", "diversity", "imp_rprime")
 
 
-def stack_selections(selections: Mapping[str | float, DataFrame], features: Sequence[str], key: str) -> DataFrame:
+def stack_selections(
+    selections: Mapping[str | float, DataFrame], features: Sequence[str], key: str
+) -> DataFrame:
     """Several selections as one stored DataFrame, told apart by the column ``key``."""
     labelled = (
         picks.select(F.lit(label).alias(key), "row_id", *map(quoted, features), "pop")
@@ -26,21 +36,37 @@ def stack_selections(selections: Mapping[str | float, DataFrame], features: Sequ
     return checkpoint(reduce(DataFrame.unionByName, labelled))
 
 
+def compare_methods(scored: DataFrame, lines: DataFrame, budget: int) -> DataFrame:
+    """The grades of each way to select at one budget, and the queries that keep an answer."""
+    covering = greedy.select_by_coverage(scored.drop("pop"), lines, budget).select("row_id")
+    selections = {
+        "popularity": select_popular(scored, budget),
+        "importance": select_important(scored, budget),
+        "greedy_centroid": greedy.select_by_centroid(scored, budget),
+        "greedy_set_score": greedy.select_by_set_score(scored, budget),
+        "greedy_coverage": lookup(scored, covering, ["row_id"], "left_semi"),
+    }
+    features = feature_columns(scored)
+    picks = stack_selections(selections, features, "method")
+    grades = grade(picks, "method", features).select("method", "rows", *GRADES)
+    covered = covered_queries(picks, "method", lines, query_columns(scored))
+    return grades.join(covered, "method", "left").fillna({"n_covered": 0})
+
+
 def budget_curve(scored: DataFrame, budgets: Sequence[int]) -> DataFrame:
     """Both methods' grades at each budget, and the ``jaccard`` overlap of their picks there.
 
     A smaller budget picks the beginning of a larger one, so each method runs only once.
     """
     largest = max(budgets)
-    with cached(scored):
-        popular = ranked_top_rows(scored, popularity_order(), largest)
-        important = ranked_top_rows(select_important(scored, largest), importance_order(), largest)
-        picks = checkpoint(
-            popular.selectExpr("*", "'method1' AS method")
-            .unionByName(important.drop("importance").selectExpr("*", "'method2' AS method"))
-            .selectExpr("*", f"explode(array({', '.join(map(str, set(budgets)))})) AS budget")
-            .where("rank <= budget")
-        )
+    popular = ranked_top_rows(scored, popularity_order(), largest)
+    important = ranked_top_rows(select_important(scored, largest), importance_order(), largest)
+    picks = checkpoint(
+        popular.selectExpr("*", "'method1' AS method")
+        .unionByName(important.drop("importance").selectExpr("*", "'method2' AS method"))
+        .selectExpr("*", f"explode(array({', '.join(map(str, set(budgets)))})) AS budget")
+        .where("rank <= budget")
+    )
     overlaps = picks.groupBy("budget").agg(
         F.expr("(count(*) - count(DISTINCT row_id)) / count(DISTINCT row_id) AS jaccard")
     )
@@ -54,11 +80,10 @@ def sample_rate_sweep(
 ) -> DataFrame:
     """Method 2's grades at each ``sample_rate``, and its ``jaccard`` overlap with rate 1."""
     features = feature_columns(scored)
-    with cached(scored):
-        by_rate = {
-            float(rate): select_important(exact_sample(scored, rate, seed), budget)
-            for rate in sorted({*rates, 1.0})
-        }
+    by_rate = {
+        float(rate): select_important(exact_sample(scored, rate, seed), budget)
+        for rate in sorted({*rates, 1.0})
+    }
     picks = stack_selections(by_rate, features, "sample_rate")
     grades = grade(picks, "sample_rate", features).select("sample_rate", "rows", *GRADES)
     return with_jaccard(grades, picks, "sample_rate", by_rate[1.0])

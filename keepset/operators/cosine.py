@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from keepset.functions.text import double_literal, quoted
 from keepset.functions.vectors import dot, norm, total
-
-# Added to the product of two lengths, so that the distance from a zero vector is defined.
-SMOOTHING = 1e-8
+from keepset.schema import COSINE_SMOOTHING
 
 # The series stops where its remainder is no larger than the floating-point error of its sums.
 _SERIES_ERROR = 1e-14
@@ -55,8 +53,8 @@ def with_dissimilarity(table: DataFrame, features: Sequence[str]) -> DataFrame:
 def _band_moments(measured: DataFrame, features: Sequence[str], n_terms: int) -> list[Row]:
     """One row per power and band. A band is an octave of lengths; zero vectors have no centre."""
     octave = "if(_length > 0 AND _length < double('inf'), floor(-log2(_length)), NULL)"
-    centre = f"{double_literal(1.5 * SMOOTHING)} * pow(2, {octave})"
-    offset = f"try_divide({double_literal(SMOOTHING)}, _length * _centre) - 1"
+    centre = f"{double_literal(1.5 * COSINE_SMOOTHING)} * pow(2, {octave})"
+    offset = f"try_divide({double_literal(COSINE_SMOOTHING)}, _length * _centre) - 1"
     sums = ", ".join(f"sum({quoted(name)} * _factor)" for name in features)
     return (
         measured.where("_length IS NOT NULL")

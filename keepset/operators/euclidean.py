@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keepset.functions.kernels import as_matrix, distance_sums
 from keepset.functions.text import double_literal, quoted
-from keepset.functions.vectors import as_vector, is_complete, squared_distance_to, total
+from keepset.functions.vectors import as_vector, is_complete, squared_distance_to
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint, spread
 from keepset.plans.tiles import tiles, unpack_tiles

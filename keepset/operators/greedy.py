@@ -6,7 +6,7 @@ Rows that would have won some step join the list, and the plan is drafted again.
 challenges any step, the plan is exactly what one scan per pick would have produced.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,37 +19,53 @@ from keepset.functions.text import quoted
 from keepset.functions.vectors import is_complete
 from keepset.operators.answers import hits
 from keepset.operators.popularity import bitmap_matcher, with_popularity
-from keepset.operators.selection import popularity_order
+from keepset.operators.selection import select_popular
 from keepset.plans.joins import lookup
 from keepset.plans.ranking import top_per_group
 from keepset.plans.storage import cached, checkpoint, spread
-from keepset.schema import SCORE_DECIMALS, check_budget, feature_columns, query_columns
+from keepset.schema import (
+    SCORE_DECIMALS,
+    check_budget,
+    check_metric,
+    feature_columns,
+    query_columns,
+)
 from keepset.settings import GATHER_ROWS
 
 # The rows on the first short list, and about the most that one scan adds to it.
-SHORT_LIST_ROWS = 16_384
+FIRST_LIST_ROWS = 1000
+ADDED_LIST_ROWS = 16_384
 
 # For a batch of rows, per step of a plan: what each row would gain, and whether it would win.
 Contest = Callable[[Rows], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def select_by_centroid(scored: DataFrame, budget: int) -> DataFrame:
-    """Start with the most popular complete row, then keep adding the row with the highest
-    ``gain``: popularity times distance to the centroid of the picks so far. Adds ``rank``."""
-    picks = _run_greedy(_complete_rows(scored), CentroidGain, budget)
+def select_by_centroid(scored: DataFrame, budget: int, metric: str = "euclidean") -> DataFrame:
+    """The greedy form of Method 2. Adds each pick's ``gain`` and ``rank``.
+
+    The first pick is the most popular complete row. Each later one has the highest popularity
+    times distance to the centroid of the picks so far.
+    """
+    check_metric(metric)
+    picks = _run_greedy(_complete_rows(scored), partial(CentroidGain, metric), budget)
     return picks.withColumn("gain", F.expr("if(rank = 1, NULL, gain)"))
 
 
 def select_by_set_score(scored: DataFrame, budget: int) -> DataFrame:
-    """Start with the most popular complete row, then keep adding the row that gives the set the
-    highest score ``imp_rprime``, mean popularity times diversity. Adds ``rank``."""
+    """Aim at the evaluator's score. Adds each pick's ``rank``, and ``imp_rprime`` after it.
+
+    The first pick is the most popular complete row. Each later one gives the enlarged set the
+    highest mean popularity times diversity.
+    """
     picks = _run_greedy(_complete_rows(scored), SetScore, budget)
     return picks.withColumn("imp_rprime", F.expr("if(rank = 1, 0D, gain)")).drop("gain")
 
 
 def select_by_coverage(table: DataFrame, lines: DataFrame, budget: int) -> DataFrame:
-    """``rank, row_id, gain, n_covered``: keep adding the row that answers the most queries that
-    have no answer yet, until the budget is spent or no row adds any."""
+    """Keep an answer for as many queries as possible: ``rank, row_id, gain, n_covered``.
+
+    Each pick answers the most queries that have no answer yet. Picking stops once no row adds any.
+    """
     check_budget(budget)
     columns = query_columns(table)
     matcher = bitmap_matcher(lines, columns)
@@ -67,8 +83,10 @@ def select_by_coverage(table: DataFrame, lines: DataFrame, budget: int) -> DataF
 
 
 def improve_by_swaps(scored: DataFrame, budget: int, tolerance: float = 0.0005) -> DataFrame:
-    """Start from Method 1 on the complete rows and exchange one row at a time, until no exchange
-    with any row of the table raises the set's ``imp_rprime`` by more than ``tolerance``."""
+    """Improve Method 1 on the complete rows by exchanging one row at a time. Adds ``imp_rprime``.
+
+    In the end no exchange with any row of the table raises that score by more than ``tolerance``.
+    """
 
     def draft(short_list: pa.Table) -> tuple[pa.Table, Contest]:
         rows = Rows.of(short_list)
@@ -137,13 +155,13 @@ def _settle(
     features = [quoted(name) for name in feature_columns(candidates)]
 
     with cached(candidates.select("row_id", *features, "pop")) as candidates:
-        most_popular = candidates.orderBy(*popularity_order()).limit(SHORT_LIST_ROWS + budget)
-        short_list = most_popular.toArrow()
+        short_list = select_popular(candidates, max(FIRST_LIST_ROWS, budget)).toArrow()
         if budget == 0 or len(short_list) == 0:
             return candidates.limit(0).selectExpr("*", "0D AS gain", "0 AS rank")
+        per_step = min(ADDED_LIST_ROWS // budget + 1, FIRST_LIST_ROWS)
         while True:
             plan, contest = draft(short_list.sort_by("row_id"))
-            found = _challengers(candidates, contest, short_list, SHORT_LIST_ROWS // budget + 1)
+            found = _challengers(candidates, contest, short_list, per_step)
             if len(found) == 0:
                 ranks = pa.array(range(1, len(plan) + 1), pa.int32())
                 return spark.createDataFrame(plan.append_column("rank", ranks))
@@ -185,7 +203,7 @@ def _cover_large_workload(table: DataFrame, lines: DataFrame, budget: int) -> Da
     unanswered = checkpoint(lines.select("q_id", "conds"))
     picks = []
     for rank in range(1, budget + 1):
-        best = with_popularity(table, unanswered, columns).orderBy(*popularity_order()).first()
+        best = select_popular(with_popularity(table, unanswered, columns), 1).first()
         if best is None or best["pop"] == 0:
             break
         picks.append((rank, best.row_id, best["pop"]))

@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepset.functions.kernels import distance_strips
+from keepset.functions.kernels import as_matrix, distance_strips
 from keepset.functions.text import double_literal, quoted
 from keepset.functions.vectors import is_complete, squared_distance_to
+from keepset.plans.ranking import top_rows
 from keepset.plans.storage import checkpoint
 
 # Estimates keep this many binary digits, which hides how the rows happened to be batched.
@@ -76,7 +77,8 @@ def draw_landmarks(
     ranked = points.selectExpr(
         *cells, "_copies", f"_copies * (1 + {radius} / {double_literal(mean_radius or 1)}) AS _size"
     ).selectExpr("*", f"_size / ({lot}) AS _priority")
-    drawn = np.array(ranked.orderBy(F.desc("_priority")).take(size + 1))
+    drawn = top_rows(ranked, [F.desc("_priority")], size + 1).toArrow()
+    drawn = as_matrix(drawn.sort_by([("_priority", "descending")]).columns)
     vectors, (copies, sizes, _) = drawn[:size, :-3], drawn[:size, -3:].T
     if len(drawn) <= size:
         return Landmarks(vectors, copies, copies, n_rows)

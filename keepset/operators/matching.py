@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.functions.clauses import clause_set
-from keepset.functions.text import quoted, string_literal
+from keepset.functions.text import as_double, quoted
+from keepset.functions.vectors import named_values
 from keepset.operators.workload import require_valid, valid_lines, with_satisfiable_clauses
 from keepset.plans.joins import row_bytes, salted_join
 from keepset.plans.storage import checkpoint
@@ -44,12 +45,8 @@ def answer_query(table: DataFrame, q_id: int, conds: str) -> DataFrame:
 
 
 def with_condition(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the ``condition`` of each valid line. Contradictory lines match nothing and are dropped."""
-    fields = ", ".join(
-        f"get(clauses.value, int(array_position(clauses.attr, {string_literal(name.lower())})) - 1)"
-        f" AS {quoted(name)}"
-        for name in columns
-    )
+    """Add the ``condition`` of each valid line, and drop the contradictory lines."""
+    fields = ", ".join(named_values("clauses.attr", "clauses.value", columns))
     satisfiable = with_satisfiable_clauses(lines)
     return satisfiable.selectExpr("*", f"struct({fields}) AS condition").drop("clauses")
 
@@ -123,25 +120,27 @@ def _join(
     broadcast: bool,
 ) -> DataFrame:
     """File each condition under the widest of ``lookups`` that it constrains in full, and join."""
-    cells = [quoted(name) for name in columns]
+    cells = [as_double(name) for name in columns]
+    wanted = [f"_wanted.{quoted(name)}" for name in columns]
     hashes = [f"_hash_{position}" for position in range(len(columns))]
     widest_first = sorted(lookups, key=len, reverse=True)
     keys = ", ".join(" ^ ".join(hashes[p] for p in lookup) or "0L" for lookup in widest_first)
 
-    row_hashes = (f"xxhash64({p}, double({cell})) AS {hashes[p]}" for p, cell in enumerate(cells))
-    probes = table.selectExpr("*", *row_hashes).selectExpr("*", f"explode(array({keys})) AS _key")
+    cell_hashes = (f"xxhash64({p}, {cell}) AS {hashes[p]}" for p, cell in enumerate(cells))
+    probes = table.selectExpr("*", *cell_hashes)
+    probes = probes.selectExpr("*", f"explode(array({keys})) AS _key").drop(*hashes)
 
+    # A key is null if the condition leaves any of its columns open.
     clause_hashes = (
-        f"if(_wanted.{cell} IS NULL, NULL, xxhash64({p}, _wanted.{cell})) AS {hashes[p]}"
-        for p, cell in enumerate(cells)
+        f"if({value} IS NULL, NULL, xxhash64({p}, {value})) AS {hashes[p]}"
+        for p, value in enumerate(wanted)
     )
     filed = conditions.selectExpr("*", *clause_hashes)
     filed = filed.selectExpr("*", f"coalesce({keys}, 0L) AS _key").drop("_set", *hashes)
 
-    probes = probes.drop(*hashes)
     if broadcast:
         candidates = probes.join(F.broadcast(filed), "_key")
     else:
         candidates = salted_join(probes, filed, ["_key"])
-    holds = (f"(_wanted.{cell} IS NULL OR _wanted.{cell} = double({cell}))" for cell in cells)
+    holds = (f"({value} IS NULL OR {value} = {cell})" for value, cell in zip(wanted, cells))
     return candidates.where(" AND ".join(holds)).drop("_key", "_wanted")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepset.functions.text import quoted, string_literal
+from keepset.functions.vectors import named_values
 from keepset.operators.euclidean import BOUND_SLACK, point_dissimilarity
 from keepset.operators.features import standardize_by_group
 from keepset.operators.popularity import with_pooled_popularity
@@ -31,14 +31,9 @@ def score_files(rows: DataFrame, workload: DataFrame, queried: Sequence[str]) ->
     A clause on a column that a file lacks matches nothing there. Lines of one file that share a
     ``row_id`` pool their hits.
     """
-    cells = (
-        f"get(cells, int(array_position(names, {string_literal(name.lower())})) - 1)"
-        f" AS {quoted(name)}"
-        for name in queried
-    )
     columns = ["row_id", *queried]
     lines = valid_lines(workload, columns)
-    flat = rows.selectExpr("*", *cells)
+    flat = rows.selectExpr("*", *named_values("names", "cells", queried))
     return with_pooled_popularity(flat, lines, columns, ["file_name", "row_id"]).drop(*queried)
 
 

@@ -12,30 +12,29 @@ from pyspark.sql import functions as F
 
 from keepset.functions.bitmaps import BitmapMatcher
 from keepset.functions.kernels import as_matrix
-from keepset.functions.text import quoted
+from keepset.functions.text import as_double, quoted
 from keepset.operators.alternatives import long_query_answers, number_long_queries, signed_terms
 from keepset.operators.matching import match, with_condition
 from keepset.operators.workload import valid_lines, with_satisfiable_clauses
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint
 from keepset.schema import query_columns
-from keepset.settings import BITMAP_LINES
+from keepset.settings import BITMAP_LINES, shuffle_partitions
 
 # How many sub-workloads share one lookup, each with a weight column of its own.
 SLOTS_PER_BAND = 32
 
 
 def score(table: DataFrame, workload: DataFrame) -> DataFrame:
-    """The table with its ``pop`` under a raw workload. Invalid lines count for nothing."""
-    columns = query_columns(table)
-    return with_popularity(table, valid_lines(workload, columns), columns)
-
+    """The table with its ``pop`` under a raw workload. Invalid lines count for nothing.
 
-def bitmap_matcher(lines: DataFrame, columns: Sequence[str]) -> BitmapMatcher | None:
-    """A matcher to send along with the scan, or None if the workload is too large for that."""
-    limit = BITMAP_LINES.get(lines.sparkSession)
-    first = with_satisfiable_clauses(lines).select("q_id", "clauses").take(limit + 1)
-    return BitmapMatcher(first, columns) if len(first) <= limit else None
+    The result is cheap to scan again and again: it is stored if it took a join to compute.
+    """
+    columns = query_columns(table)
+    lines = valid_lines(workload, columns)
+    if matcher := bitmap_matcher(lines, columns):
+        return _count_in_scan(table, matcher, columns)
+    return checkpoint(_count_by_join(table, lines, columns))
 
 
 def with_popularity(table: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,18 +43,31 @@ def with_popularity(table: DataFrame, lines: DataFrame, columns: Sequence[str])
     A workload of a few thousand lines is applied during the scan, without any shuffle. A larger
     one is joined, which shuffles each row once.
     """
-    matcher = bitmap_matcher(lines, columns)
-    if matcher is None:
-        one_slot = lines.selectExpr("q_id", "conds", "0 AS slot")
-        own = [quoted(name) for name in table.columns]
-        counted = _count_by_slot(table, own, one_slot, columns, 1)
-        return counted.selectExpr(*own, "pops[0] AS pop")
+    if matcher := bitmap_matcher(lines, columns):
+        return _count_in_scan(table, matcher, columns)
+    return _count_by_join(table, lines, columns)
+
+
+def bitmap_matcher(lines: DataFrame, columns: Sequence[str]) -> BitmapMatcher | None:
+    """A matcher to send along with the scan, or None if the workload is too large for that."""
+    limit = BITMAP_LINES.get(lines.sparkSession)
+    first = with_satisfiable_clauses(lines).select("q_id", "clauses").take(limit + 1)
+    return BitmapMatcher(first, columns) if len(first) <= limit else None
+
 
+def _count_in_scan(table: DataFrame, matcher: BitmapMatcher, columns: Sequence[str]) -> DataFrame:
     @F.arrow_udf("bigint")
     def popularity(*cells: pa.Array) -> pa.Array:
         return pa.array(matcher.popularity(as_matrix(cells)))
 
-    return table.withColumn("pop", popularity(*map(quoted, columns)))
+    return table.withColumn("pop", popularity(*(F.expr(as_double(name)) for name in columns)))
+
+
+def _count_by_join(table: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    whole_row = [quoted(name) for name in table.columns]
+    one_slot = lines.selectExpr("q_id", "conds", "0 AS slot")
+    counted = _count_by_slot(table, whole_row, one_slot, columns, n_slots=1)
+    return counted.selectExpr(*whole_row, "pops[0] AS pop")
 
 
 def popularity_by_slot(table: DataFrame, lines: DataFrame, n_slots: int) -> DataFrame:
@@ -70,48 +82,51 @@ def popularity_by_slot(table: DataFrame, lines: DataFrame, n_slots: int) -> Data
 def _count_by_slot(
     table: DataFrame, row_key: Sequence[str], lines: DataFrame, columns: Sequence[str], n_slots: int
 ) -> DataFrame:
+    spark = table.sparkSession
     width = max(1, min(n_slots, SLOTS_PER_BAND))
     weights = [f"_weight_{offset}" for offset in range(width)]
-    first_slot = f"bigint(slot - slot % {width}) AS first_slot"
 
-    def in_own_column(value: str) -> list[str]:
-        return [f"if(slot % {width} = {i}, {value}, 0L) AS {name}" for i, name in enumerate(weights)]
+    def by_band(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+        """Move each row's weight into the column of its slot."""
+        band = [f"bigint(slot - slot % {width}) AS first_slot", f"int(slot % {width}) AS _offset"]
+        own = (f"if(_offset = {i}, {weight}, 0L) AS {name}" for i, name in enumerate(weights))
+        return rows.selectExpr("*", *band).selectExpr(*keys, "first_slot", *own)
 
-    single, several, _ = signed_terms(lines, columns, ["slot"])
-    texts = single.groupBy("slot", "conds").agg(F.expr("count(*) AS sign"))
-    terms = checkpoint(
-        several.groupBy("slot", "condition", F.expr("if(sign IS NULL, q_id, NULL) AS q_id"))
-        .agg(F.expr("sum(sign) AS sign"))
-        .unionByName(with_condition(texts, columns).drop("conds"), allowMissingColumns=True)
-    )
+    terms = _merged_terms(lines, columns)
     # A weightless condition that always holds keeps the rows without hits, with no join back.
     anything = ", ".join(f"double(NULL) AS {quoted(name)}" for name in columns)
-    always = table.sparkSession.range(0, n_slots, width, 1).selectExpr(
+    always = spark.range(0, n_slots, width, 1).selectExpr(
         "id AS slot", f"struct({anything}) AS condition", "0L AS sign"
     )
+    signed = terms.where("sign != 0").drop("q_id").unionByName(always)
     weighted = (
-        terms.where("sign != 0")
-        .drop("q_id")
-        .unionByName(always)
-        .selectExpr("condition", first_slot, *in_own_column("sign"))
+        by_band(signed, ["condition"], "sign")
         .groupBy("condition", "first_slot")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
     )
 
-    # Partitioned by id first, the lookups and the sums of a row happen in one stage.
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    table = table.repartition(partitions, *row_key)
+    # Partitioned by row first, the lookups and the sums of a row happen in one stage.
+    table = table.repartition(shuffle_partitions(spark), *row_key)
     gains = match(table, weighted).select(*row_key, "first_slot", *weights)
-
     if (long_queries := number_long_queries(terms, ["slot"])) is not None:
         answers = long_query_answers(table, long_queries, row_key, ["slot"])
-        counts = in_own_column("bit_count(_bits)")
-        gains = gains.unionByName(answers.selectExpr(*row_key, first_slot, *counts))
+        gains = gains.unionByName(by_band(answers, row_key, "bit_count(_bits)"))
 
     pops = ", ".join(f"sum({name})" for name in weights)
     return gains.groupBy(*row_key, "first_slot").agg(F.expr(f"array({pops}) AS pops"))
 
 
+def _merged_terms(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``slot, condition, q_id, sign``, with the signs of all but the long queries added up."""
+    single, several, _ = signed_terms(lines, columns, ["slot"])
+    texts = single.groupBy("slot", "conds").agg(F.expr("count(*) AS sign"))
+    return checkpoint(
+        several.groupBy("slot", "condition", F.expr("if(sign IS NULL, q_id, NULL) AS q_id"))
+        .agg(F.expr("sum(sign) AS sign"))
+        .unionByName(with_condition(texts, columns).drop("conds"), allowMissingColumns=True)
+    )
+
+
 def with_pooled_popularity(
     rows: DataFrame, lines: DataFrame, columns: Sequence[str], pool: Sequence[str]
 ) -> DataFrame:

@@ -24,7 +24,7 @@ def popularity_order() -> list[Column]:
 
 
 def importance_order(tie_break: str = "row_id") -> list[Column]:
-    return [F.round("importance", SCORE_DECIMALS).desc_nulls_last(), F.asc(tie_break)]
+    return [F.expr(f"rint(importance * 1e{SCORE_DECIMALS})").desc_nulls_last(), F.asc(tie_break)]
 
 
 def select_popular(scored: DataFrame, budget: int) -> DataFrame:
@@ -68,7 +68,7 @@ def _select_by_bounds(scored: DataFrame, features: Sequence[str], budget: int) -
     def best_of(candidates: DataFrame) -> DataFrame:
         return _most_important(euclidean.with_dissimilarity(candidates, scored, features), budget)
 
-    n_first = _FIRST_CANDIDATES * budget + 50
+    n_first = _FIRST_CANDIDATES * max(budget, 50)
     first = checkpoint(top_rows(bounded, [F.desc_nulls_last("_bound"), "row_id"], n_first))
     picks = best_of(first)
 
@@ -105,8 +105,10 @@ def mark_kept(scored: DataFrame, budget: int) -> DataFrame:
 
 
 def popularity_histogram(scored: DataFrame) -> DataFrame:
-    """Per ``pop``: its ``n_rows``, the ``budget`` that keeps all rows at least that popular, and
-    their ``hit_share`` of the table's summed popularity."""
+    """``pop, n_rows, budget, hit_share`` for each popularity that occurs.
+
+    ``budget`` counts the rows at least that popular, and ``hit_share`` is their share of all hits.
+    """
     levels = checkpoint(scored.groupBy("pop").agg(F.expr("count(*) AS n_rows")))
     hits = "double(pop) * n_rows"
     running = with_running_totals(levels, [F.desc("pop")], {"budget": "n_rows", "hits": hits})

@@ -11,6 +11,7 @@ from keepset.plans.joins import lookup, salted_join
 from keepset.plans.ranking import with_rank
 from keepset.plans.storage import checkpoint, spread
 from keepset.schema import SCORE_DECIMALS
+from keepset.settings import shuffle_partitions
 
 # The grid spans at most this many features, and its cells are this many radii wide. A row is then
 # filed under 1.25 cells per feature on average.
@@ -35,24 +36,28 @@ def close_pairs(selections: DataFrame, features: Sequence[str], radius: float) -
         )
     )
 
-    steps = []
-    for cell in cells[:_GRID_FEATURES]:
+    steps, beyond = [], []
+    for n, cell in enumerate(cells[:_GRID_FEATURES]):
         # The extra half radius keeps whole numbers off the cell borders.
-        first, last = (f"floor(({cell} / {reach} + {n}) / {_CELL_RADII})" for n in (0.5, 1.5))
-        steps.append(f"_step_{len(steps)}")
-        points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS {steps[-1]}")
+        first, last = (f"floor(({cell} / {reach} + {x}) / {_CELL_RADII})" for x in (0.5, 1.5))
+        reached = f"posexplode(sequence({first}, {last})) AS (_beyond_{n}, _step_{n})"
+        points = points.selectExpr("*", reached)
+        steps.append(f"_step_{n}")
+        beyond.append(f"shiftleft(_beyond_{n}, {n})")
     filed = points.selectExpr(
         f"xxhash64(file_name, {', '.join(steps)}) AS cell",
         "file_name",
         "row_id",
+        f"{' | '.join(beyond)} AS beyond",
         f"struct({', '.join(cells)}) AS point",
     )
 
-    a, b = (filed.toDF("cell", "file_name", f"row_id_{side}", side) for side in "ab")
+    a, b = (filed.toDF("cell", "file_name", f"row_id_{x}", f"beyond_{x}", x) for x in "ab")
     distance = f"sqrt({squared_distance((f'a.{c}' for c in cells), (f'b.{c}' for c in cells))})"
+    in_first_shared_cell = "beyond_a & beyond_b = 0"
     return (
         salted_join(a, b, ["cell", "file_name"])
-        .where(f"row_id_a < row_id_b AND {distance} <= {reach}")
+        .where(f"row_id_a < row_id_b AND {in_first_shared_cell} AND {distance} <= {reach}")
         .groupBy("file_name", "row_id_a", "row_id_b")
         .agg(F.expr(f"min({distance}) AS distance"))
         .where(f"round(distance, {SCORE_DECIMALS}) <= {double_literal(radius)}")
@@ -62,59 +67,90 @@ def close_pairs(selections: DataFrame, features: Sequence[str], radius: float) -
 def similar_pairs(selections: DataFrame, threshold: float) -> DataFrame:
     """``file_a, file_b, n_shared, n_either, jaccard`` for all files that overlap that much.
 
-    With the ids of every file ordered from rare to common, two similar files must share an id near
-    the start of both (prefix filtering; Xiao, Wang, Lin and Yu, 2008). Only those pairs are
-    counted, so an id that recurs in many files does not pair them all.
+    Reruns often repeat a selection exactly. Such files are recognised by a 128-bit fingerprint of
+    their ids, and only one of them is compared with the other files.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the overlap threshold must be above 0 and at most 1, not {threshold}")
     members = checkpoint(selections.select("file_name", "row_id").dropna().distinct())
+    fingerprint = "struct(bit_xor(xxhash64(1, row_id)), bit_xor(xxhash64(2, row_id)))"
+    files = members.groupBy("file_name").agg(
+        F.expr("count(*) AS size"), F.expr(f"{fingerprint} AS fingerprint")
+    )
+    contents = checkpoint(
+        files.groupBy("fingerprint", "size")
+        .agg(F.expr("min(file_name) AS file_name"))
+        .withColumn("content", F.monotonically_increasing_id())
+    )
+    files = lookup(files, contents.drop("file_name"), ["fingerprint", "size"])
+
+    distinct_sets = lookup(members, contents.drop("fingerprint"), ["file_name"]).drop("file_name")
+    overlaps = _overlaps(distinct_sets, threshold).unionByName(
+        contents.selectExpr("content", "content AS other", "size AS n_shared", "size AS n_either")
+    )
+
+    # Spread by file in between, so that the pairs of many equal files come from many tasks.
+    named = overlaps.join(files.select("content", "file_name"), "content")
+    named = named.repartition(shuffle_partitions(selections.sparkSession), "file_name")
+    return (
+        lookup(named, files.selectExpr("content AS other", "file_name AS partner"), ["other"])
+        .where("content != other OR file_name < partner")
+        .selectExpr(
+            "least(file_name, partner) AS file_a",
+            "greatest(file_name, partner) AS file_b",
+            "n_shared",
+            "n_either",
+            "n_shared / n_either AS jaccard",
+        )
+    )
+
+
+def _overlaps(members: DataFrame, threshold: float) -> DataFrame:
+    """``content, other, n_shared, n_either`` for the pairs of sets that reach the threshold.
+
+    With the ids of every set ordered from rare to common, two similar sets must share an id near
+    the start of both (prefix filtering; Xiao, Wang, Lin and Yu, 2008). Only those pairs are
+    counted, so an id that recurs in many sets does not pair them all.
+    """
     shared = checkpoint(_shareable_ids(members))
 
     # A hair below the threshold, so that floating-point error cannot lose a pair right at it.
     least = threshold * (1 - 1e-9)
     smaller = shared.where(f"remaining >= size * {double_literal(2 * least / (1 + least))}")
     larger = shared.where(f"remaining >= size * {double_literal(least)}")
-    side = "struct(size, file_name, remaining)"
+    side = "struct(size, content, remaining)"
     needed = f"(a.size + b.size) * {double_literal(least / (1 + least))}"
     candidates = (
         lookup(
-            larger.selectExpr("row_id", f"{side} AS b"),
+            spread(larger).selectExpr("row_id", f"{side} AS b"),
             smaller.selectExpr("row_id", f"{side} AS a"),
             ["row_id"],
         )
         .where(f"a < b AND least(a.remaining, b.remaining) >= {needed}")
-        .selectExpr("a.file_name", "b.file_name AS other", "a.size + b.size AS sizes")
+        .selectExpr("a.content", "b.content AS other", "a.size + b.size AS sizes")
         .distinct()
     )
 
-    ids = shared.select("file_name", "row_id")
+    ids = shared.select("content", "row_id")
     return (
-        lookup(ids, candidates, ["file_name"])
-        .join(ids.withColumnRenamed("file_name", "other"), ["other", "row_id"])
-        .groupBy("file_name", "other", "sizes")
+        lookup(ids, candidates, ["content"])
+        .join(ids.withColumnRenamed("content", "other"), ["other", "row_id"])
+        .groupBy("content", "other", "sizes")
         .agg(F.expr("count(*) AS n_shared"))
-        .selectExpr(
-            "least(file_name, other) AS file_a",
-            "greatest(file_name, other) AS file_b",
-            "n_shared",
-            "sizes - n_shared AS n_either",
-            "n_shared / (sizes - n_shared) AS jaccard",
-        )
-        .where(f"jaccard >= {double_literal(threshold)}")
+        .selectExpr("content", "other", "n_shared", "sizes - n_shared AS n_either")
+        .where(f"n_shared / n_either >= {double_literal(threshold)}")
     )
 
 
 def _shareable_ids(members: DataFrame) -> DataFrame:
-    """``file_name, row_id, size, remaining`` for the ids that are in more than one file.
+    """``content, size, row_id, remaining`` for the ids that are in more than one set.
 
-    ``remaining`` counts the file's ids from this one on, rare ones first. Positions come from one
-    range sort of all members, so a huge file is ranked by many tasks.
+    ``remaining`` counts the set's ids from this one on, rare ones first. Positions come from one
+    range sort of all members, so a huge set is ranked by many tasks.
     """
-    recurring = members.groupBy("row_id").agg(F.expr("count(*) AS n_files")).where("n_files > 1")
-    counted = lookup(members, recurring, ["row_id"], "left")
-    ranked = with_rank(counted, ["file_name", F.asc_nulls_first("n_files"), "row_id"])
-    ends = ranked.groupBy("file_name").agg(F.expr("count(*) AS size"), F.expr("max(rank) AS last"))
-    return lookup(ranked.where("n_files IS NOT NULL"), ends, ["file_name"]).selectExpr(
-        "file_name", "row_id", "size", "last - rank + 1 AS remaining"
+    recurring = members.groupBy("row_id").agg(F.expr("count(*) AS n_sets")).where("n_sets > 1")
+    ranked = with_rank(lookup(members, recurring, ["row_id"]), ["content", "n_sets", "row_id"])
+    ends = ranked.groupBy("content").agg(F.expr("max(rank) AS last"))
+    return lookup(ranked, ends, ["content"]).selectExpr(
+        "content", "size", "row_id", "last - rank + 1 AS remaining"
     )

@@ -30,7 +30,7 @@ def valid_lines(workload: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_satisfiable_clauses(lines: DataFrame) -> DataFrame:
-    """Add each valid line's set of ``clauses``. Contradictory lines match nothing, and are dropped."""
+    """Add each valid line's set of ``clauses``, and drop the lines that contradict themselves."""
     # A generator reads each text once. A filter would be pushed down with its own copy of the work.
     satisfiable = f"filter(array({clause_set('conds')}), line -> NOT {is_contradictory('line')})"
     return lines.selectExpr("*", f"explode({satisfiable}) AS clauses")

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from keepset.functions.text import quoted
 from keepset.plans.storage import checkpoint
-from keepset.settings import BROADCAST_BYTES
+from keepset.settings import BROADCAST_BYTES, shuffle_partitions
 
 # Hot keys are recognised in this share of the rows. The sample steers the plan, not the result.
 _KEY_SAMPLE = 0.01
@@ -78,7 +78,7 @@ def salted_join(
 def _hot_keys(key_hashes: DataFrame) -> DataFrame | None:
     """The keys that fill more than one shuffle partition: at most one key per partition."""
     spark = key_hashes.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     counts = key_hashes.sample(_KEY_SAMPLE, seed=0).rollup("_key_hash").count()
     largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
     sampled = largest.pop(None, 0)

@@ -1,34 +1,48 @@
 """Top-k, global ranks and running totals that never sort a whole table in one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepset.plans.storage import checkpoint
-from keepset.settings import GATHER_ROWS
+from keepset.settings import GATHER_ROWS, shuffle_partitions
 
 Order = Sequence[Column | str]
 
+# One task can merge this many times the rows it may gather, as it holds only the best of them.
+_MERGED_PER_GATHERED = 100
+
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows under a total order."""
-    if count <= GATHER_ROWS.get(rows.sparkSession):
-        return rows.orderBy(*order).limit(count)
-    return with_rank(rows, order, "_rank").where(f"_rank <= {count}").drop("_rank")
+    """The first ``count`` rows under a total order.
+
+    A short list is merged from the best rows of every partition, in two levels if the partitions
+    are many. A long one comes from a distributed sort.
+    """
+    limit, partitions = GATHER_ROWS.get(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+    if count > limit:
+        return with_rank(rows, order, "_rank").where(f"_rank <= {count}").drop("_rank")
+    if count * partitions > limit * _MERGED_PER_GATHERED:
+        piled = rows.withColumn("_pile", F.spark_partition_id() % math.isqrt(partitions))
+        rows = top_per_group(piled, ["_pile"], order, count, "_rank").drop("_pile", "_rank")
+    return rows.orderBy(*order).limit(count)
 
 
 def ranked_top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows under a total order, with their ``rank`` from 1."""
     if count <= GATHER_ROWS.get(rows.sparkSession):
-        top = rows.orderBy(*order).limit(count)
-        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        rank = F.row_number().over(Window.orderBy(*order))
+        return top_rows(rows, order, count).withColumn("rank", rank)
     top = with_rank(rows, order).where(f"rank <= {count}")
     return top.withColumn("rank", F.expr("int(rank)"))
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of every group, with their ``rank`` from 1.
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str = "rank"
+) -> DataFrame:
+    """The first ``count`` rows of every group, numbered from 1.
 
     A hot group is cut down before it is brought together. Spark does that by itself for small
     counts; larger ones get an explicit first cut within each input partition.
@@ -36,11 +50,11 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
 
     def cut(frame: DataFrame, partition: Sequence[str]) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-        return frame.withColumn("rank", rank).where(f"rank <= {count}")
+        return frame.withColumn(name, rank).where(f"{name} <= {count}")
 
     if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         parted = rows.withColumn("_part", F.spark_partition_id())
-        rows = cut(parted, [*keys, "_part"]).drop("_part", "rank")
+        rows = cut(parted, [*keys, "_part"]).drop("_part", name)
     return cut(rows, keys)
 
 

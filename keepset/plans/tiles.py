@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.plans.joins import lookup
-from keepset.settings import BLOCK_ROWS
+from keepset.settings import BLOCK_ROWS, shuffle_partitions
 
 _TILE_KEY = ["group", "left_no", "right_no"]
 
@@ -33,7 +33,6 @@ def tiles(points: DataFrame, targets: str = "true") -> DataFrame:
     """
     spark = points.sparkSession
     block_rows = BLOCK_ROWS.get(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     block_counts = points.groupBy("group").agg(
         F.expr(f"ceil(count_if({targets}) / {block_rows}) AS n_left"),
         F.expr(f"ceil(count(*) / {block_rows}) AS n_right"),
@@ -48,7 +47,7 @@ def tiles(points: DataFrame, targets: str = "true") -> DataFrame:
         partners = f"explode(sequence(0, n_{other} - 1)) AS {other}_no"
         copies = packed.selectExpr("group", f"{side}_no", f"`{side}`", partners)
         # A fixed count: tiles cost far more time than their bytes suggest to adaptive coalescing.
-        return copies.repartition(partitions, *_TILE_KEY)
+        return copies.repartition(shuffle_partitions(spark), *_TILE_KEY)
 
     left = blocks(counted.where(targets), "left", "right")
     return left.join(blocks(counted, "right", "left").hint("merge"), _TILE_KEY)

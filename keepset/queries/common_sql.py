@@ -38,7 +38,7 @@ def cleaned(source: str, features: Sequence[str] = FEATURES) -> str:
 
 
 def parsed(source: str, columns: Sequence[str] = QUERY_COLUMNS) -> str:
-    """``raw`` lines and their ``written`` clauses, and the valid ``lines`` and their ``clauses``."""
+    """All ``raw`` lines with their ``written`` clauses; valid ``lines`` with ``clauses``."""
     return f"""
     raw AS MATERIALIZED (SELECT row_number() OVER () AS line, * FROM {source}),
     tokens AS (
@@ -57,7 +57,8 @@ def parsed(source: str, columns: Sequence[str] = QUERY_COLUMNS) -> str:
         SELECT * FROM raw
         WHERE q_id IS NOT NULL
             AND line NOT IN (SELECT line FROM written WHERE value IS NULL OR NOT known)),
-    clauses AS (SELECT line, lower(attr) AS attr, value FROM written SEMI JOIN lines USING (line))"""
+    clauses AS (
+        SELECT line, lower(attr) AS attr, value FROM written SEMI JOIN lines USING (line))"""
 
 
 def matched(columns: Sequence[str] = QUERY_COLUMNS, key: str = "row_id") -> str:

@@ -62,6 +62,12 @@ def budget_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.budget_curve(Catalog(spark, data_dir).scored_table(), BUDGETS)
 
 
+def compare_selection_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade five ways to pick 50 rows, and count the standing queries that each leaves answered."""
+    catalog = Catalog(spark, data_dir)
+    return comparison.compare_methods(catalog.scored_table(), catalog.workload_lines(), budget=50)
+
+
 def sample_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sampling costs Method 2 in score, and in overlap with the unsampled selection."""
     scored = Catalog(spark, data_dir).scored_table()

@@ -63,7 +63,7 @@ def merge_row_changes(spark: SparkSession, data_dir: str, output: str | None = N
 def forecast_row_popularity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Forecast each row's popularity in the log's latest week from earlier ones; store the model."""
+    """Forecast every row's latest week of the log from the earlier ones, and store the model."""
     output = output or new_folder(spark, "forecast")
     catalog = Catalog(spark, data_dir)
     history = checkpoint(forecast.weekly_history(catalog.table(), catalog.log_lines()))

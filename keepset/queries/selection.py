@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keepset.jobs import archive
 from keepset.jobs.request_queue import run_requests
 from keepset.operators import segments, selection
+from keepset.operators.popularity import score
 from keepset.plans.ranking import ranked_top_rows
 from keepset.plans.storage import new_folder
 from keepset.queries import BUDGET
@@ -24,7 +25,17 @@ def run_selection_requests(
 
 def wide_select_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Method 2 on the 32-column table, where many rows tie in popularity."""
-    picks = selection.select_important(Catalog(spark, data_dir).scored_wide_table(), BUDGET)
+    return _ranked_by_importance(Catalog(spark, data_dir).scored_wide_table())
+
+
+def log_select_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Method 2 under the whole query log instead of the standing workload."""
+    catalog = Catalog(spark, data_dir)
+    return _ranked_by_importance(score(catalog.table(), catalog.read("query_log")))
+
+
+def _ranked_by_importance(scored: DataFrame) -> DataFrame:
+    picks = selection.select_important(scored, BUDGET)
     ranked = ranked_top_rows(picks, selection.importance_order(), BUDGET)
     return ranked.select("rank", "row_id", "pop", "importance")
 

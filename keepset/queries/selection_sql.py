@@ -46,12 +46,15 @@ FROM requests LEFT JOIN rankings ON wanted = ranking AND rank <= threshold
 GROUP BY request_id, wanted
 """
 
-WIDE_MOST_IMPORTANT = f"""
-WITH {WIDE_SCORED}
+_MOST_IMPORTANT = f"""
 SELECT rank, row_id, pop, importance
 FROM ({ranked(f"({weighed('scored')})", BY_IMPORTANCE)}) WHERE rank <= 500
 """
 
+WIDE_MOST_IMPORTANT = f"WITH {WIDE_SCORED} {_MOST_IMPORTANT}"
+
+MOST_IMPORTANT_IN_LOG = f"WITH {LOG_SCORED} {_MOST_IMPORTANT}"
+
 MOST_POPULAR_VECTORS = f"""
 WITH {SCORED},
 representatives AS (
@@ -73,11 +76,13 @@ def _ranked_by_segment(segment: str) -> str:
     segments AS (
         SELECT {segment} AS segment, count(DISTINCT q_id) AS n_queries
         FROM lines WHERE segment IS NOT NULL GROUP BY ALL),
-    counts AS (SELECT {segment} AS segment, row_id, count(DISTINCT q_id) AS n FROM hits GROUP BY ALL),
+    counts AS (
+        SELECT {segment} AS segment, row_id, count(DISTINCT q_id) AS n FROM hits GROUP BY ALL),
     ranks AS MATERIALIZED (
         SELECT segment, row_id, coalesce(n, 0) AS pop,
             (row_number() OVER (PARTITION BY segment ORDER BY {BY_POPULARITY}))::INT AS rank
-        FROM (SELECT segment, row_id FROM segments, tbl) LEFT JOIN counts USING (segment, row_id))"""
+        FROM (SELECT segment, row_id FROM segments, tbl)
+        LEFT JOIN counts USING (segment, row_id))"""
 
 
 MOST_POPULAR_PER_APP = f"""

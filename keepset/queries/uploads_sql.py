@@ -53,7 +53,8 @@ means AS (
     FROM complete a JOIN complete b USING (file_name) GROUP BY ALL)
 SELECT file_name,
     (row_number() OVER (
-        PARTITION BY file_name ORDER BY round(pop * mean, 6) DESC NULLS LAST, line_no))::INT AS rank,
+        PARTITION BY file_name
+        ORDER BY round(pop * mean, 6) DESC NULLS LAST, line_no))::INT AS rank,
     line_no, row_id, pop, pop * mean AS importance
 FROM pooled LEFT JOIN means USING (file_name, line_no) QUALIFY rank <= 25
 """

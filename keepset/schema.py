@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 SCORE_COLUMNS = ("pop", "importance")
 METRICS = ("euclidean", "cosine")
 
+# Added to the product of two lengths, so that the cosine distance from a zero vector is defined.
+COSINE_SMOOTHING = 1e-8
+
 # Scores are compared at this many decimals, so that summation order never decides a ranking.
 SCORE_DECIMALS = 6
 

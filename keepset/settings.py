@@ -28,3 +28,8 @@ BLOCK_ROWS = Limit("spark.keepset.blockRows", 4096)
 
 # The most rows gathered in one place: a top-k list, a single CSV file, a set of candidates.
 GATHER_ROWS = Limit("spark.keepset.gatherRows", 100_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width, which is also its user's word on how large the data is."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -68,7 +68,7 @@ class Catalog:
 
     def scored_table(self) -> DataFrame:
         """The table with its popularity under the standing workload."""
-        return with_popularity(self.table(), self.workload_lines(), QUERY_COLUMNS)
+        return score(self.table(), self.read("workload"))
 
     def log_scored_table(self) -> DataFrame:
         """The table with its popularity under the whole query log."""

@@ -5,7 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepset.functions.text import finite, quoted, string_literal
+from keepset.functions.text import finite, quoted
+from keepset.functions.vectors import named_values
 from keepset.plans.storage import checkpoint
 from keepset.sources.lines import read_csv_lines
 from keepset.sources.tables import is_parquet
@@ -52,10 +53,6 @@ def read_results(
     lines = read_csv_lines(spark, path, encoding).where(_IS_GRADED)
     lines = lines.selectExpr("file_name", "line_no", f"{_UNQUOTED} AS line_text")
     headers = file_headers(lines).where("id_position IS NOT NULL")
-    cells = (
-        f"get(cells, int(array_position(names, {string_literal(name.lower())})) - 1)"
-        f" AS {quoted(name)}"
-        for name in [*features, "pop"]
-    )
+    cells = named_values("names", "cells", [*features, "pop"])
     rows = parse_data_lines(lines, headers).selectExpr("file_name", "row_id", *cells)
     return Results(checkpoint(rows), headers.select("file_name"))

@@ -24,13 +24,17 @@ def _read(spark: SparkSession, path: str, encoding: str, multi_line: bool) -> Da
     return rows.toDF(*(name.strip() for name in rows.columns))
 
 
-def read_table(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """A table with ``row_id``, made up if absent, and every other column as a double.
+def read_table(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", text_ids: bool = False
+) -> DataFrame:
+    """A table with ``row_id``, newly assigned if absent, and every other column as a double.
 
-    The first scan fails if an id is not an integer.
+    Ids are read as integers, so that ties sort by number, and the first scan fails at any other
+    id. With ``text_ids`` they stay as they are stored.
     """
-    rows = _read(spark, path, encoding, multi_line=False).withColumnRenamed("ROW_ID", "row_id")
-    if dict(rows.dtypes).get("row_id", "bigint") != "bigint":
+    rows = _read(spark, path, encoding, multi_line=False)
+    rows = rows.toDF(*("row_id" if name.lower() == "row_id" else name for name in rows.columns))
+    if not text_ids and dict(rows.dtypes).get("row_id", "bigint") != "bigint":
         fault = "raise_error(concat('row_id is not an integer: ', coalesce(string(row_id), '')))"
         rows = rows.withColumn("row_id", F.expr(f"coalesce(try_cast(row_id AS BIGINT), {fault})"))
     return as_table(rows)

@@ -30,7 +30,8 @@ class QueryIngest(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_table(invalid_lines(batch, self._columns), f"{self.folder}/quarantine/batch={batch_id}")
+        quarantine = f"{self.folder}/quarantine/batch={batch_id}"
+        write_table(invalid_lines(batch, self._columns), quarantine)
         deliveries = valid_lines(batch, self._columns).selectExpr(
             "q_id", "conds", "logged_at AS first_logged_at", "1L AS n_deliveries"
         )

@@ -33,7 +33,8 @@ class HitRate(StreamJob):
     def __init__(self, kept: DataFrame, folder: str):
         super().__init__(kept.sparkSession, folder)
         self._kept = checkpoint(kept)
-        self._queries = KeyedTable(self.spark, f"{folder}/queries", ["hour", "q_id"], _merge_answers)
+        query_key = ["hour", "q_id"]
+        self._queries = KeyedTable(self.spark, f"{folder}/queries", query_key, _merge_answers)
         self._hours = KeyedTable(self.spark, f"{folder}/hours", ["hour_start"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

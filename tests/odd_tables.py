@@ -1,4 +1,4 @@
-"""A small data folder full of odd rows. All of it, the broken text too, is made up for the tests."""
+"""A small data folder of odd rows. All of it, the broken text too, is made up for the tests."""
 
 import math
 import random
@@ -75,7 +75,7 @@ def odd_tables(seed=0):
     def vector():
         if rng.random() < 0.3:
             return [1.0, 2.0, 0.0, 2.0, 1.0, 0.0]
-        return [rng.choice(odd_cells) if rng.random() < 0.03 else rng.randrange(4) for _ in range(6)]
+        return [rng.choice(odd_cells if rng.random() < 0.03 else range(4)) for _ in range(6)]
 
     def line(n_ids):
         clauses = (f"col_{rng.randint(1, 6)}={rng.randrange(4)}" for _ in range(rng.randint(1, 3)))
@@ -83,8 +83,8 @@ def odd_tables(seed=0):
         return rng.choices([rng.randrange(n_ids), -1, None], weights=[20, 10, 1])[0], conds
 
     def moment():
-        week = rng.choice([0, 1, 3, 4])
-        return MONDAY + timedelta(weeks=week, hours=rng.randrange(168), microseconds=-rng.randrange(2))
+        week, hour = rng.choice([0, 1, 3, 4]), rng.randrange(168)
+        return MONDAY + timedelta(weeks=week, hours=hour, microseconds=-rng.randrange(2))
 
     def or_null(value):
         return None if rng.random() < 0.1 else value

@@ -55,6 +55,7 @@ STATEMENTS = {
     runtimes.run_time_summary: runtimes_sql.RUNTIME_SUMMARY,
     runtimes.runtime_scaling_fit: runtimes_sql.SCALING_FIT,
     selection.run_selection_requests: selection_sql.REQUEST_OUTCOMES,
+    selection.log_select_by_importance: selection_sql.MOST_IMPORTANT_IN_LOG,
     selection.wide_select_by_importance: selection_sql.WIDE_MOST_IMPORTANT,
     selection.split_keep_and_archive: selection_sql.KEPT_AND_ARCHIVED,
     selection.select_per_app: selection_sql.MOST_POPULAR_PER_APP,

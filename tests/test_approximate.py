@@ -61,7 +61,8 @@ def test_estimates_do_not_depend_on_partitioning(spark):
 @pytest.mark.parametrize("count", [0, 1, 5])
 def test_without_two_different_vectors_nothing_is_estimated(spark, count):
     table = scored_of(spark, np.array([[0.1, 2]] * count + [[np.nan, 1]]), np.ones(count + 1))
-    assert np.isnan(column_of(approximate.with_estimated_dissimilarity(table), "dissimilarity")).all()
+    estimated = approximate.with_estimated_dissimilarity(table)
+    assert np.isnan(column_of(estimated, "dissimilarity")).all()
     assert tuple(approximate.estimate_diversity(table).first()) == (count, 0)
 
 

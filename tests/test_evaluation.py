@@ -1,19 +1,24 @@
 import numpy as np
 import pytest
 
-from keepset.operators.comparison import sample_rate_sweep
+from keepset.operators.comparison import compare_methods, sample_rate_sweep
 from keepset.operators.evaluation import grade, with_jaccard
+from keepset.operators.popularity import score
 from keepset.operators.sampling import exact_sample
+from keepset.operators.workload import valid_lines
 from keepset.schema import feature_columns
 from tests.support import (
     TINY_POPS,
     TINY_ROWS,
+    TINY_WORKLOAD,
     brute_dissimilarity,
     brute_diversity,
     brute_top,
     by_id,
     frame,
     scored_of,
+    table_of,
+    workload_of,
 )
 
 
@@ -57,7 +62,8 @@ def test_jaccard_compares_distinct_ids(spark):
     def overlaps(baseline):
         return by_id(with_jaccard(names, picks, "name", baseline), "jaccard", "name")
 
-    assert overlaps(picks.where("name = 'base'")) == {"base": 1, "other": 0.6, "apart": 0, "empty": 0}
+    baseline = picks.where("name = 'base'")
+    assert overlaps(baseline) == {"base": 1, "other": 0.6, "apart": 0, "empty": 0}
     assert set(overlaps(picks.limit(0)).values()) == {0}
     assert set(overlaps(None).values()) == {None}
 
@@ -76,3 +82,15 @@ def test_sample_rate_sweep_equals_brute_force(spark):
     assert (half.sample_rate, whole.sample_rate, whole.jaccard) == (0.5, 1, 1)
     assert half.jaccard == len(sampled & unsampled) / len(sampled | unsampled)
     assert half.diversity == pytest.approx(brute_diversity(vectors[list(sampled)]))
+
+
+def test_method_comparison_of_the_worked_example(spark):
+    table, workload = table_of(spark, TINY_ROWS), workload_of(spark, TINY_WORKLOAD)
+    report = compare_methods(score(table, workload), valid_lines(workload, table.columns), 2)
+    assert {row.method: tuple(row)[1:] for row in report.collect()} == {
+        "popularity": (2, 4, 0, 0, 4),
+        "importance": (2, 4, 0, 0, 4),
+        "greedy_centroid": pytest.approx((2, 3.5, 4, 14, 5)),
+        "greedy_set_score": pytest.approx((2, 3, 5, 15, 6)),
+        "greedy_coverage": pytest.approx((2, 3, 5, 15, 6)),
+    }

@@ -27,7 +27,8 @@ COMPLETE = range(200)
 
 @pytest.fixture(autouse=True)
 def short_list_that_misses_most_picks(monkeypatch):
-    monkeypatch.setattr(greedy, "SHORT_LIST_ROWS", 2)
+    monkeypatch.setattr(greedy, "FIRST_LIST_ROWS", 2)
+    monkeypatch.setattr(greedy, "ADDED_LIST_ROWS", 2)
 
 
 def set_score(members):
@@ -53,11 +54,18 @@ def test_centroid_picks_of_the_worked_example(spark):
     assert greedy.select_by_centroid(scored, 0).count() == 0
 
 
-def test_centroid_selection_equals_one_scan_per_pick(spark):
+def smoothed_cosine(x, y):
+    return 1 - x @ y / (np.linalg.norm(x) * np.linalg.norm(y) + 1e-8)
+
+
+@pytest.mark.parametrize(
+    ("metric", "distance"), [("euclidean", math.dist), ("cosine", smoothed_cosine)]
+)
+def test_centroid_selection_equals_one_scan_per_pick(spark, metric, distance):
     expected, gains = brute_greedy(
-        lambda picks, i: POPS[i] * math.dist(VECTORS[i], VECTORS[picks].mean(axis=0)), 10
+        lambda picks, i: POPS[i] * distance(VECTORS[i], VECTORS[picks].mean(axis=0)), 10
     )
-    picks = greedy.select_by_centroid(scored_of(spark, VECTORS, POPS), 10)
+    picks = greedy.select_by_centroid(scored_of(spark, VECTORS, POPS), 10, metric)
     assert in_order(picks, "row_id") == expected
     assert in_order(picks, "gain") == pytest.approx([None, *gains])
 

@@ -45,7 +45,8 @@ def inputs(tmp_path):
 
 def select(inputs, output, options):
     table, queries = inputs
-    main(["select", "--input", table, "--queries", queries, "--output", str(output), *options.split()])
+    paths = ["--input", table, "--queries", queries, "--output", str(output)]
+    main(["select", *paths, *options.split()])
 
 
 def test_a_run_writes_its_selection_quarantine_and_log(spark, inputs, tmp_path):
@@ -54,7 +55,8 @@ def test_a_run_writes_its_selection_quarantine_and_log(spark, inputs, tmp_path):
     select(inputs, output, "--method 1 --threshold 3")
 
     assert csv_lines(output) == ["row_id,a,b,pop", "1,3.0,4.0,4", "2,3.0,4.0,4", "4,3.0,0.0,3"]
-    assert {r["reason"] for r in records(f"{output}.quarantine")} == {"unknown_attribute", "missing_id"}
+    reasons = {record["reason"] for record in records(f"{output}.quarantine")}
+    assert reasons == {"unknown_attribute", "missing_id"}
     runs = parse_runs(read_run_log(spark, f"{tmp_path}/results/timings_summary.csv"))
     assert tuples(runs.select("method", "dataset", "threshold", "rows")) == [
         ("method1", inputs[0], 3, 2000),
@@ -71,6 +73,28 @@ def test_standardized_output_holds_z_scores_unless_asked_otherwise(spark, inputs
         assert float(best["importance"]) == pytest.approx(4 * 1.505828)
 
 
+def test_the_greedy_form_writes_in_pick_order(spark, inputs, tmp_path):
+    select(inputs, tmp_path / "out", "--method 2 --threshold 4 --greedy")
+    assert picked(tmp_path / "out") == [1, 4, 3, 0]
+
+
+def test_ids_can_be_text(spark, inputs, tmp_path, both_plans):
+    rows = [(f"item {row_id}", a, b) for row_id, a, b in TINY_ROWS]
+    table = write_file(tmp_path / "named.csv", "row_id,a,b", rows)
+    select((table, inputs[1]), tmp_path / "out", "--method 2 --threshold 3 --text-ids")
+    assert [r["row_id"] for r in records(tmp_path / "out")] == ["item 1", "item 2", "item 4"]
+
+
+def test_features_may_have_everyday_names(spark, tmp_path, both_plans):
+    names = "condition,weight,size,count,group,vector,mean,value,rank,n,sign"
+    rows = [(i, *[i] * 11) for i in range(4)]
+    table = write_file(tmp_path / "houses.csv", f"row_id,{names}", rows)
+    queries = write_file(tmp_path / "q.csv", "q_id,conds", [(1, "condition=2"), (1, "size=3")])
+    select((table, queries), tmp_path / "out", "--method 2 --threshold 2 --standardize")
+    assert csv_lines(tmp_path / "out")[0] == f"row_id,{names},pop,importance"
+    assert picked(tmp_path / "out") == [3, 2]
+
+
 def test_a_strict_run_stops_before_writing(spark, inputs, tmp_path):
     with pytest.raises(InvalidWorkloadError, match="query 9"):
         run_selection(spark, SelectionRequest(1, *inputs, 3, f"{tmp_path}/out", strict=True))

@@ -10,7 +10,7 @@ from keepset import settings
 from keepset.operators.euclidean import weighted_points
 from keepset.operators.selection import select_popular
 from keepset.plans.joins import lookup, salted_join
-from keepset.plans.ranking import top_per_group, with_rank, with_running_totals
+from keepset.plans.ranking import top_per_group, top_rows, with_rank, with_running_totals
 from keepset.plans.storage import cached, new_folder, shared_folder
 from keepset.plans.tiles import tiles
 from keepset.queries import features, popularity
@@ -80,7 +80,8 @@ def test_salting_spreads_a_hot_key(spark, skewed, configure):
 
 def test_tiles_stay_small_and_cover_every_pair_once(spark, configure):
     configure(settings.BLOCK_ROWS.key, 100)
-    rows = spark.range(3000).selectExpr("id < 2990 AS big", "array(double(greatest(id, 999))) vector")
+    with_copies = "array(double(greatest(id, 999))) AS vector"
+    rows = spark.range(3000).selectExpr("id < 2990 AS big", with_copies)
     sizes = tiles(weighted_points(rows, "big")).selectExpr("group", "size(left) a", "size(right) b")
     pairs = sizes.groupBy("group").agg(F.expr("sum(a * b) AS pairs"))
     assert by_id(pairs, "pairs", "group") == {True: 1991**2, False: 10**2}
@@ -103,6 +104,14 @@ def test_a_long_top_list_per_group(spark):
     assert tuples(top_per_group(rows, ["key"], ["id"], 1500)) == sorted(expected, key=repr)
 
 
+def test_a_top_list_over_many_partitions_is_merged_in_two_levels(spark, configure):
+    configure("spark.sql.shuffle.partitions", 400)
+    configure(settings.GATHER_ROWS.key, 10)
+    top = top_rows(spark.range(0, 1000, 1, 50), [F.desc("id")], 5)
+    assert "WindowGroupLimit" in physical_plan(top)
+    assert tuples(top) == [(i,) for i in range(995, 1000)]
+
+
 def test_scratch_output_goes_to_the_configured_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x-")
 

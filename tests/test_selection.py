@@ -10,7 +10,15 @@ from keepset.operators.selection import (
     select_important,
     select_popular,
 )
-from tests.support import TINY_POPS, TINY_ROWS, brute_dissimilarity, brute_top, by_id, scored_of, tuples
+from tests.support import (
+    TINY_POPS,
+    TINY_ROWS,
+    brute_dissimilarity,
+    brute_top,
+    by_id,
+    scored_of,
+    tuples,
+)
 
 RNG = np.random.default_rng(0)
 CLOUD = RNG.integers(0, 9, size=(500, 3)).astype(float)

@@ -27,7 +27,9 @@ def test_similar_pairs_equal_brute_force(spark, threshold):
 def test_close_pairs_equal_brute_force(spark, width, radius):
     rng = random.Random(1)
     values = [-4.5, -3.5, -0.5, 0, 1e-7, 0.5, 1, 3, 3.5, 4, 4.5]
-    rows = [(rng.choice("xy"), rng.randrange(150), *rng.choices(values, k=width)) for _ in range(200)]
+    rows = [
+        (rng.choice("xy"), rng.randrange(150), *rng.choices(values, k=width)) for _ in range(200)
+    ]
     rows += [("x", 1000 + i, *[0.5] * width) for i in range(100)]
     expected = {}
     for a, b in itertools.permutations(rows, 2):

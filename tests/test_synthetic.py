@@ -5,7 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from keepset.queries.synthetic import generate_table, generate_workload, generate_workload_from_table
+from keepset.queries.synthetic import (
+    generate_table,
+    generate_workload,
+    generate_workload_from_table,
+)
 from keepset.sources.catalog import FEATURES, Catalog
 from keepset.sources.synthetic import uniform_table, uniform_workload, workload_from_table
 from keepset.sources.tables import read_table, read_workload
@@ -65,7 +69,8 @@ def test_generated_files_read_back_as_they_were_made(spark, data_dir, tmp_path):
     assert table.count() == catalog.read("feature_rows").count()
     assert sorted(read_table(spark, f"{output}/table.csv").collect()) == sorted(table.collect())
 
-    sizes = {generate_workload: catalog.read("query_log").count(), generate_workload_from_table: 500}
+    n_lines = catalog.read("query_log").count()
+    sizes = {generate_workload: n_lines, generate_workload_from_table: 500}
     for generate, size in sizes.items():
         workload = tuples(generate(spark, data_dir, output).select("q_id", "conds"))
         assert len(workload) == size

@@ -51,7 +51,8 @@ def test_new_ids_are_unique_stored_and_rise_within_a_file(spark, tmp_path):
     ]
     ids = [row.row_id for row in numbered]
     assert ids == sorted(set(ids)) and ids[0] >= 0
-    assert sorted(spark.read.parquet(f"{tmp_path}/out/numbered_lines.parquet").collect()) == numbered
+    stored = spark.read.parquet(f"{tmp_path}/out/numbered_lines.parquet")
+    assert sorted(stored.collect()) == numbered
 
 
 def test_each_files_selection_can_be_read_alone(spark, tmp_path):
@@ -83,4 +84,5 @@ def test_importance_per_file_equals_brute_force(spark, both_plans):
 
     scored = frame(spark, rows, "file_name string, line_no bigint, cells array<double>, pop bigint")
     picks = select_important_per_file(scored, 6).collect()
-    assert {(p.file_name, p.rank, p.line_no): p.importance for p in picks} == pytest.approx(expected)
+    found = {(pick.file_name, pick.rank, pick.line_no): pick.importance for pick in picks}
+    assert found == pytest.approx(expected)

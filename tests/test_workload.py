@@ -15,8 +15,8 @@ from tests.support import brute_clauses, by_id, tuples, workload_of
 
 COLUMNS = ["row_id", "a", "b"]
 
-PIECES = ["a=1", "b=-2.5", "a", "B", "c", "=", "=", ";", ";", "1", "0", ".", "-", "+", "e", " ", "\n"]
-TEXTS = st.lists(st.sampled_from([*PIECES, "\N{NO-BREAK SPACE}"]), max_size=6).map("".join)
+PIECES = ["a=1", "b=-2.5", *"aBc==;;10.-+e \n\N{NO-BREAK SPACE}"]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=6).map("".join)
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
