@@ -34,7 +34,8 @@ def distance_strips(left: np.ndarray, right: np.ndarray) -> Iterator[Strip]:
     The bulk is one matrix product. Close pairs are redone from coordinate differences, so equal
     vectors are at distance exactly 0 and nearly equal ones are not. Strips share one buffer.
     """
-    origin = right.mean(axis=0)
+    # Any origin amid the rows will do. A mean would follow outliers and make all pairs look close.
+    origin = np.median(right[:: len(right) // 32 + 1], axis=0)
     a, b = left - origin, right - origin
     a_squared, b_squared = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
     a = np.column_stack([-2 * a, a_squared, np.ones(len(a))])

@@ -38,23 +38,23 @@ class Terms(NamedTuple):
 
 
 def mark_repeated_ids(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``crowded``: null if the query has no other line, true if it has hundreds of texts."""
+    """Add ``repeated`` for a query with several lines, and ``crowded`` for one with hundreds."""
     query = [*keys, "q_id"]
     # Each distinct text sets one of 64 bits. It takes about 300 texts to set them all.
     all_bits_set = "bit_or(shiftleft(1L, pmod(hash(conds), 64))) = -1"
     repeated = (
         lines.groupBy(*query)
-        .agg(F.expr("count(*) AS n_lines"), F.expr(f"{all_bits_set} AS crowded"))
-        .where("n_lines > 1")
+        .agg(F.expr("count(*) > 1 AS repeated"), F.expr(f"{all_bits_set} AS crowded"))
+        .where("repeated")
     )
-    return lookup(lines, repeated.drop("n_lines"), query, "left")
+    return lookup(lines, repeated, query, "left").fillna({"repeated": False, "crowded": False})
 
 
 def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Terms:
     """Split valid lines into :class:`Terms`. A query is one ``q_id`` within ``keys``."""
     query = [*keys, "q_id"]
     lines = mark_repeated_ids(lines.select(*query, "conds"), keys)
-    others = checkpoint(lines.where("crowded IS NOT NULL").distinct())
+    others = checkpoint(lines.where("repeated").distinct())
 
     # The conditions of a crowded query are never gathered: each stays a group of its own.
     choices = (
@@ -74,7 +74,7 @@ def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     END"""
     shaped = choices.selectExpr("*", f"{shapes} AS shapes")
     return Terms(
-        single=lines.where("crowded IS NULL").drop("crowded"),
+        single=lines.where("NOT repeated").select(*query, "conds"),
         several=shaped.selectExpr(*query, f"inline({terms})"),
         several_ids=others.select(*query).distinct(),
     )

@@ -24,13 +24,13 @@ def hits(table: DataFrame, lines: DataFrame) -> DataFrame:
     """
     texts = lines.groupBy("q_id", "conds").agg(F.expr("count(*) AS _lines"))
     conditions = with_condition(mark_repeated_ids(texts), query_columns(table))
-    matches = match(table, conditions.drop("conds"))
+    matches = match(table, conditions.drop("conds", "crowded"))
     merged = (
-        matches.where("crowded IS NOT NULL")
+        matches.where("repeated")
         .groupBy("row_id", "q_id")
         .agg(F.expr("sum(_lines) AS n_lines"))
     )
-    direct = matches.where("crowded IS NULL").selectExpr("row_id", "q_id", "_lines AS n_lines")
+    direct = matches.where("NOT repeated").selectExpr("row_id", "q_id", "_lines AS n_lines")
     return direct.unionByName(merged)
 
 

@@ -12,19 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.functions.kernels import as_matrix, distance_sums
-from keepset.functions.text import double_literal, quoted
-from keepset.functions.vectors import as_vector, is_complete, squared_distance_to
+from keepset.functions.text import quoted
+from keepset.functions.vectors import as_vector, is_complete
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint, spread
 from keepset.plans.tiles import tiles, unpack_tiles
 from keepset.settings import BROADCAST_BYTES, GATHER_ROWS
 
-# Upper bounds are raised by this factor, so that floating-point error cannot make them too low.
-BOUND_SLACK = 1 + 1e-8
-
-# Vectors are counted in this many hash buckets, to bound how many copies any of them has.
-_COPY_BUCKETS = 1024
-
 
 def weighted_points(rows: DataFrame, group: str) -> DataFrame:
     """``group, vector, weight``: each non-null vector once per value of the SQL text ``group``."""
@@ -152,47 +146,5 @@ def _scan_dissimilarity(vectors: np.ndarray, cells: DataFrame) -> pa.Array:
     return means.sort_by("number")["mean"].combine_chunks()
 
 
-def dissimilarity_bound(table: DataFrame, features: Sequence[str]) -> str:
-    """SQL text for a value that a row's dissimilarity cannot exceed, found with one aggregation.
-
-    A mean is at most the root mean square, and the mean squared distance from x to all n rows is
-    ``|x - centroid|^2 + variance``. Leaving out m copies of x raises that by ``n / (n - m)``, and
-    m is at most the size of the hash bucket of x. The bound is null where the dissimilarity is.
-    """
-    cells = ", ".join(map(quoted, features))
-    bucket = f"pmod(xxhash64(array({cells})), {_COPY_BUCKETS})"
-    # Each feature is a group of its own, and so is each bucket, under a negative number.
-    summary = (
-        table.where(is_complete(features))
-        .selectExpr(f"posexplode(array({cells}, {bucket})) AS (position, cell)")
-        .groupBy(F.expr(f"if(position < {len(features)}, position, -1 - int(cell)) AS number"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(cell) AS mean"),
-            F.expr("var_pop(cell) AS variance"),
-            F.expr("min(cell) < max(cell) AS varies"),
-        )
-        .collect()
-    )
-    by_feature = sorted(row for row in summary if row.number >= 0)
-    if not any(row.varies for row in by_feature):
-        return "double(NULL)"
-    n_rows = by_feature[0].n
-
-    def inflation(copies: int) -> str:
-        return double_literal(n_rows / max(n_rows - copies, 1))
-
-    usual = 4 * n_rows // _COPY_BUCKETS + 4
-    crowded = " ".join(
-        f"WHEN {-1 - row.number} THEN {inflation(row.n)}"
-        for row in summary
-        if row.number < 0 and row.n > usual
-    )
-    factor = f"CASE {bucket} {crowded} ELSE {inflation(usual)} END" if crowded else inflation(usual)
-    to_centroid = squared_distance_to(features, [row.mean for row in by_feature])
-    variance = double_literal(sum(row.variance for row in by_feature))
-    return f"({double_literal(BOUND_SLACK)} * sqrt(({to_centroid} + {variance}) * {factor}))"
-
-
 def _group_type(points: DataFrame) -> str:
     return points.schema["group"].dataType.simpleString()

@@ -124,15 +124,22 @@ def _join(
     wanted = [f"_wanted.{quoted(name)}" for name in columns]
     hashes = [f"_hash_{position}" for position in range(len(columns))]
     widest_first = sorted(lookups, key=len, reverse=True)
-    keys = ", ".join(" ^ ".join(hashes[p] for p in lookup) or "0L" for lookup in widest_first)
+    # The upper 16 bits number the lookup, so a row never reaches one condition by two keys.
+    keys = ", ".join(
+        " ^ ".join([f"{number << 48}L", *(hashes[position] for position in lookup)])
+        for number, lookup in enumerate(widest_first)
+    )
+
+    def hashed(position: int, value: str) -> str:
+        return f"shiftrightunsigned(xxhash64({position}, {value}), 16)"
 
-    cell_hashes = (f"xxhash64({p}, {cell}) AS {hashes[p]}" for p, cell in enumerate(cells))
+    cell_hashes = (f"{hashed(p, cell)} AS {hashes[p]}" for p, cell in enumerate(cells))
     probes = table.selectExpr("*", *cell_hashes)
     probes = probes.selectExpr("*", f"explode(array({keys})) AS _key").drop(*hashes)
 
     # A key is null if the condition leaves any of its columns open.
     clause_hashes = (
-        f"if({value} IS NULL, NULL, xxhash64({p}, {value})) AS {hashes[p]}"
+        f"if({value} IS NULL, NULL, {hashed(p, value)}) AS {hashes[p]}"
         for p, value in enumerate(wanted)
     )
     filed = conditions.selectExpr("*", *clause_hashes)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.functions.vectors import named_values
-from keepset.operators.euclidean import BOUND_SLACK, point_dissimilarity
+from keepset.operators.bounds import BOUND_SLACK
+from keepset.operators.euclidean import point_dissimilarity
 from keepset.operators.features import standardize_by_group
 from keepset.operators.popularity import with_pooled_popularity
 from keepset.operators.selection import importance_order

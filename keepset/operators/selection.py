@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keepset.functions.text import quoted
 from keepset.operators import cosine, euclidean
+from keepset.operators.bounds import DissimilarityBounds
 from keepset.plans.ranking import ranked_top_rows, top_rows, with_rank, with_running_totals
 from keepset.plans.storage import checkpoint
 from keepset.schema import SCORE_DECIMALS, check_budget, check_metric, feature_columns
@@ -18,6 +19,9 @@ from keepset.schema import SCORE_DECIMALS, check_budget, check_metric, feature_c
 # Method 2 first scores this many times its budget exactly, which usually settles the selection.
 _FIRST_CANDIDATES = 2
 
+# Scoring this many more rows exactly costs less than computing tighter bounds.
+_CHEAPER_THAN_TIGHTENING = 4000
+
 
 def popularity_order() -> list[Column]:
     return [F.desc("pop"), F.asc("row_id")]
@@ -58,29 +62,37 @@ def _most_important(rows: DataFrame, budget: int) -> DataFrame:
 def _select_by_bounds(scored: DataFrame, features: Sequence[str], budget: int) -> DataFrame:
     """Euclidean Method 2 without comparing all pairs.
 
-    Every row gets a cheap upper bound on its importance. The rows with the highest bounds are
-    scored exactly, and the last pick among them sets a bar. Any other row whose bound could pass
-    that bar is then scored as well, however many there are, so no pick can be missed.
+    Every row gets an upper bound on its importance. The rows with the highest bounds are scored
+    exactly, and the last pick among them sets a bar. If other bounds reach that bar, the step is
+    repeated on those rows with tighter bounds. All that still remain are then scored, however many
+    they are, so no pick can be missed.
     """
-    bound = euclidean.dissimilarity_bound(scored, features)
-    bounded = scored.selectExpr("*", f"pop * {bound} AS _bound")
 
-    def best_of(candidates: DataFrame) -> DataFrame:
-        return _most_important(euclidean.with_dissimilarity(candidates, scored, features), budget)
+    def best_of(rows: DataFrame) -> DataFrame:
+        exact = euclidean.with_dissimilarity(rows.drop("_bound"), scored, features)
+        return _most_important(exact, budget)
 
+    bounds = DissimilarityBounds.of(scored, features)
     n_first = _FIRST_CANDIDATES * max(budget, 50)
-    first = checkpoint(top_rows(bounded, [F.desc_nulls_last("_bound"), "row_id"], n_first))
-    picks = best_of(first)
-
-    n_bounded, unseen_bound = first.selectExpr("count(_bound)", "min(_bound)").collect()[0]
-    if n_bounded == n_first and unseen_bound > 0:
-        # Importances that differ by less than one unit of the last compared decimal may tie.
-        bar = picks.selectExpr("min(importance)").collect()[0][0] - 10**-SCORE_DECIMALS
-        if unseen_bound >= bar:
-            last_id = picks.selectExpr("max(row_id)").collect()[0][0]
-            can_win = (F.col("_bound") > 0) | (F.col("row_id") <= last_id)
-            picks = best_of(checkpoint(bounded.where((F.col("_bound") >= bar) & can_win)))
-    return picks.drop("_bound")
+    contenders = scored
+    for bound in (bounds.rough, bounds.tight):
+        contenders = contenders.withColumn("_bound", F.col("pop") * bound())
+        first = checkpoint(top_rows(contenders, [F.desc_nulls_last("_bound"), "row_id"], n_first))
+        picks = best_of(first)
+
+        n_bounded, unseen = first.selectExpr("count(_bound)", "min(_bound)").collect()[0]
+        lowest, last_id = picks.selectExpr("min(importance)", "max(row_id)").collect()[0]
+        # Importances that differ by less than the last compared decimal may still tie.
+        bar = (lowest or 0) - 10**-SCORE_DECIMALS
+        if n_bounded < n_first or unseen == 0 or unseen < bar:
+            return picks
+
+        # A row whose importance is surely 0 can only win a tie, by a lower id.
+        can_win = (F.col("_bound") > 0) | (F.col("row_id") <= last_id)
+        contenders = checkpoint(contenders.where((F.col("_bound") >= bar) & can_win))
+        if contenders.count() <= n_first + _CHEAPER_THAN_TIGHTENING:
+            break
+    return best_of(contenders)
 
 
 def select_distinct_vectors(scored: DataFrame, budget: int) -> DataFrame:

@@ -56,7 +56,7 @@ def close_pairs(selections: DataFrame, features: Sequence[str], radius: float) -
     distance = f"sqrt({squared_distance((f'a.{c}' for c in cells), (f'b.{c}' for c in cells))})"
     in_first_shared_cell = "beyond_a & beyond_b = 0"
     return (
-        salted_join(a, b, ["cell", "file_name"])
+        salted_join(a, b, ["cell", "file_name"], paired=True)
         .where(f"row_id_a < row_id_b AND {in_first_shared_cell} AND {distance} <= {reach}")
         .groupBy("file_name", "row_id_a", "row_id_b")
         .agg(F.expr(f"min({distance}) AS distance"))
@@ -90,7 +90,7 @@ def similar_pairs(selections: DataFrame, threshold: float) -> DataFrame:
     )
 
     # Spread by file in between, so that the pairs of many equal files come from many tasks.
-    named = overlaps.join(files.select("content", "file_name"), "content")
+    named = lookup(files.select("content", "file_name"), overlaps, ["content"])
     named = named.repartition(shuffle_partitions(selections.sparkSession), "file_name")
     return (
         lookup(named, files.selectExpr("content AS other", "file_name AS partner"), ["other"])

@@ -52,14 +52,15 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "in
 
 
 def salted_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", paired: bool = False
 ) -> DataFrame:
     """A shuffle join in which each hot key of ``rows`` is split in proportion to its share.
 
-    Only the rows of ``side`` that have a hot key are copied.
+    Only the rows of ``side`` that have a hot key are copied. If the sides are ``paired`` views of
+    the same rows, a key's share of the work goes with the square of its rows.
     """
     key_hash = F.xxhash64(*keys)
-    hot = _hot_keys(rows.select(key_hash.alias("_key_hash")))
+    hot = _hot_keys(rows.select(key_hash.alias("_key_hash")), power=2 if paired else 1)
     if hot is None:
         return rows.join(side.hint("merge"), list(keys), how)
 
@@ -75,13 +76,14 @@ def salted_join(
     return joined.drop("_salt", "_salts")
 
 
-def _hot_keys(key_hashes: DataFrame) -> DataFrame | None:
+def _hot_keys(key_hashes: DataFrame, power: int) -> DataFrame | None:
     """The keys that fill more than one shuffle partition: at most one key per partition."""
     spark = key_hashes.sparkSession
     partitions = shuffle_partitions(spark)
-    counts = key_hashes.sample(_KEY_SAMPLE, seed=0).rollup("_key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
-    sampled = largest.pop(None, 0)
-    salts = {key: math.ceil(count * partitions / sampled) for key, count in largest.items()}
+    counts = key_hashes.sample(_KEY_SAMPLE, seed=0).groupBy("_key_hash").count()
+    loads = counts.rollup("_key_hash").agg(F.expr(f"sum(pow(count, {power})) AS load"))
+    largest = dict(loads.orderBy(F.desc("load")).take(partitions + 1))
+    whole = largest.pop(None, 0)
+    salts = {key: math.ceil(load * partitions / whole) for key, load in largest.items()}
     hot = [{"_key_hash": key, "_salts": 2 * n} for key, n in salts.items() if n > 1]
     return spark.createDataFrame(pa.Table.from_pylist(hot)) if hot else None

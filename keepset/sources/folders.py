@@ -11,6 +11,14 @@ def _glob(spark: SparkSession, pattern: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
 
 
+def depth(spark: SparkSession, folder: str) -> int:
+    """How many names the absolute path of a folder has."""
+    found = _glob(spark, folder)
+    if not found:
+        raise ValueError(f"the folder {folder} does not exist")
+    return found[0].getPath().depth()
+
+
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that Spark has written completely."""
     markers = _glob(spark, f"{folder}/*/_SUCCESS")

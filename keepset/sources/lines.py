@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint
+from keepset.sources.folders import depth
 
 
 def read_csv_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
@@ -13,18 +14,24 @@ def read_csv_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") ->
     An entry is a file, or a folder of part files as Spark writes it, which is read as one file
     with one header. Large files are read in splits, so line ends must be single bytes.
     """
-    segments = "reverse(split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/'))"
-    is_part = "startswith(path[0], 'part-') AND endswith(path[1], '.csv')"
+    absolute = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', '')"
+    names = f"split(url_decode(replace({absolute}, '+', '%2B')), '/')"
     lines = checkpoint(
-        spark.read.text(f"{folder.rstrip('/')}/*.csv")
+        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
         .select(
-            F.expr(f"{segments} AS path"),
+            F.expr(f"slice({names}, {depth(spark, folder) + 1}, 3) AS path"),
             F.expr("_metadata.file_block_start AS start"),
-            F.expr("monotonically_increasing_id() AS serial"),
             F.decode(F.expr("binary(value)"), encoding).alias("line_text"),
         )
-        .selectExpr(f"if({is_part}, path[1], path[0]) AS file_name", "path[0] AS part", "*")
-        .drop("path")
+        .where("size(path) = 1 OR (size(path) = 2 AND startswith(get(path, 1), 'part-'))")
+        .where("endswith(get(path, 0), '.csv')")
+        .selectExpr(
+            "path[0] AS file_name",
+            "element_at(path, -1) AS part",
+            "start",
+            "monotonically_increasing_id() AS serial",
+            "line_text",
+        )
     )
     split_key = ["file_name", "part", "start"]
     before = "sum(count(*)) OVER (PARTITION BY file_name ORDER BY part, start) - count(*)"

@@ -6,6 +6,7 @@ from hypothesis.extra.numpy import arrays
 
 from keepset.functions.kernels import distance_sums, nearest
 from keepset.operators import cosine, euclidean
+from keepset.operators.bounds import DissimilarityBounds
 from keepset.schema import feature_columns
 from tests.support import TINY_ROWS, brute_dissimilarity, column_of, scored_of, table_of
 
@@ -66,11 +67,15 @@ def test_smoothed_cosine_is_exact_also_for_very_short_vectors(spark, exponents):
     assert column_of(scored, "_dissimilarity") == expected
 
 
-@pytest.mark.parametrize("n_copies", [0, 30, 3000])
-def test_the_bound_is_never_too_low(spark, n_copies):
-    others = np.random.default_rng(3).exponential(size=(60, 3))
-    vectors = np.vstack([others, np.tile(others[0], (n_copies, 1))])
+@pytest.mark.parametrize("n_copies", [0, 3000])
+def test_the_bounds_are_never_too_low_and_one_is_tight_despite_an_outlier(spark, n_copies):
+    others = np.random.default_rng(3).exponential(size=(5000, 3))
+    vectors = with_odd_rows(np.vstack([others, np.tile(others[0], (n_copies, 1)), [[1e5, 0, 0]]]))
     table = scored_of(spark, vectors, np.ones(len(vectors)))
-    bound = euclidean.dissimilarity_bound(table, feature_columns(table))
-    bounds = column_of(table.selectExpr("row_id", f"{bound} AS bound"), "bound")
-    assert (bounds >= brute_dissimilarity(vectors)).all()
+    bounds = DissimilarityBounds.of(table, feature_columns(table))
+    bounded = table.withColumns({"rough": bounds.rough(), "tight": bounds.tight()})
+    rough, tight = column_of(bounded, "rough"), column_of(bounded, "tight")
+    exact = brute_dissimilarity(vectors)
+    assert not (rough < exact).any() and not (tight < exact).any()
+    assert (np.isnan(rough) == np.isnan(exact)).all() and (np.isnan(tight) == np.isnan(exact)).all()
+    assert np.nanquantile(tight / exact, 0.99) < 1.01 < np.nanquantile(rough / exact, 0.01)

@@ -91,6 +91,6 @@ def test_method_comparison_of_the_worked_example(spark):
         "popularity": (2, 4, 0, 0, 4),
         "importance": (2, 4, 0, 0, 4),
         "greedy_centroid": pytest.approx((2, 3.5, 4, 14, 5)),
-        "greedy_set_score": pytest.approx((2, 3, 5, 15, 6)),
+        "greedy_set_score": pytest.approx((2, 2, 10, 20, 4)),
         "greedy_coverage": pytest.approx((2, 3, 5, 15, 6)),
     }

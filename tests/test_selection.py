@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from keepset.operators import selection
 from keepset.operators.selection import (
     importance_order,
     mark_kept,
@@ -33,6 +34,7 @@ TABLES = {
     "few_popular_rows": (CLOUD, np.arange(500) > 495),
     "ring_of_equals": (np.column_stack([np.cos(ANGLES), np.sin(ANGLES)]), np.ones(500)),
     "popular_copies": (np.where(IS_COPY[:, None], 8, CLOUD), np.where(IS_COPY, 9, POPS)),
+    "far_outlier": (np.vstack([CLOUD[1:], [[1e6, 0, 0]]]), POPS),
     "mostly_incomplete": (np.where(np.arange(500)[:, None] < 494, np.nan, CLOUD), POPS),
     "one_vector": (np.full((500, 3), 0.1), POPS),
     "below_the_compared_decimals": (CLOUD * 1e-8, POPS * (np.arange(500) > 3)),
@@ -68,9 +70,7 @@ def test_an_unknown_distance_is_refused(tiny):
         select_important(tiny, 1, "manhattan")
 
 
-@pytest.mark.parametrize("name", TABLES)
-def test_pruned_selection_equals_scoring_every_row(spark, name, both_plans):
-    vectors, pops = TABLES[name]
+def assert_equals_scoring_every_row(spark, vectors, pops):
     importance = pops * brute_dissimilarity(vectors)
     picks = select_important(scored_of(spark, vectors, pops), 10).orderBy(*importance_order())
     picked, values = zip(*picks.select("row_id", "importance").collect())
@@ -78,6 +78,17 @@ def test_pruned_selection_equals_scoring_every_row(spark, name, both_plans):
     assert np.array(values, dtype=float) == pytest.approx(importance[list(picked)], nan_ok=True)
 
 
+@pytest.mark.parametrize("name", TABLES)
+def test_pruned_selection_equals_scoring_every_row(spark, name, both_plans):
+    assert_equals_scoring_every_row(spark, *TABLES[name])
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_tightened_bounds_lose_no_pick(spark, name, monkeypatch):
+    monkeypatch.setattr(selection, "_CHEAPER_THAN_TIGHTENING", 0)
+    assert_equals_scoring_every_row(spark, *TABLES[name])
+
+
 def test_a_budget_beyond_one_task_picks_the_same_rows(spark, both_plans):
     picks = select_popular(scored_of(spark, CLOUD, POPS), 150)
     assert ids(picks, popularity_order()) == brute_top(dict(enumerate(POPS)), 150)
