@@ -19,6 +19,9 @@ from keepset.schema import feature_columns, query_columns
 # With this many query ids, four standard errors stay within 5% of a pop or 0.1% of all queries.
 SAMPLED_QUERIES = 400_000
 
+# An estimated quantile is off by at most one row in this many.
+_QUANTILE_ACCURACY = 10_000
+
 
 def with_estimated_dissimilarity(table: DataFrame) -> DataFrame:
     """Add ``dissimilarity``: each row's mean non-zero Euclidean distance, within about 1%.
@@ -45,8 +48,13 @@ def select_important_share(scored: DataFrame, percent: int) -> DataFrame:
         .withColumn("importance", F.expr("pop * dissimilarity"))
         .drop("dissimilarity")
     ).where("importance IS NOT NULL")
-    budget = (candidates.count() * percent + 99) // 100
-    return top_rows(candidates, [F.desc("importance"), "row_id"], budget)
+    # A quantile safely below the cut spares most of the rows the sort.
+    share = double_literal(min(1, percent / 100 + 0.001))
+    n_rows, floor = candidates.selectExpr(
+        "count(*)", f"-percentile_approx(-importance, {share}, {_QUANTILE_ACCURACY})"
+    ).collect()[0]
+    contenders = candidates.where(F.col("importance") >= floor)
+    return top_rows(contenders, [F.desc("importance"), "row_id"], (n_rows * percent + 99) // 100)
 
 
 def estimate_diversity(table: DataFrame) -> DataFrame:
@@ -123,7 +131,7 @@ def popularity_cutoffs(scored: DataFrame, keep_percents: Sequence[int]) -> DataF
     """
     percents = ", ".join(map(str, keep_percents))
     shares = ", ".join(double_literal(percent / 100) for percent in keep_percents)
-    quantiles = f"percentile_approx(-pop, array({shares}), 10000) AS quantiles"
+    quantiles = f"percentile_approx(-pop, array({shares}), {_QUANTILE_ACCURACY}) AS quantiles"
     return (
         scored.selectExpr("count(*) AS n_rows", quantiles)
         .selectExpr("*", f"posexplode(array({percents})) AS (position, keep_percent)")

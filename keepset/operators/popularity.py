@@ -19,7 +19,7 @@ from keepset.operators.workload import valid_lines, with_satisfiable_clauses
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint
 from keepset.schema import query_columns
-from keepset.settings import BITMAP_LINES, shuffle_partitions
+from keepset.settings import BITMAP_LINES
 
 # How many sub-workloads share one lookup, each with a weight column of its own.
 SLOTS_PER_BAND = 32
@@ -106,7 +106,7 @@ def _count_by_slot(
     )
 
     # Partitioned by row first, the lookups and the sums of a row happen in one stage.
-    table = table.repartition(shuffle_partitions(spark), *row_key)
+    table = table.repartition(*row_key)
     gains = match(table, weighted).select(*row_key, "first_slot", *weights)
     if (long_queries := number_long_queries(terms, ["slot"])) is not None:
         answers = long_query_answers(table, long_queries, row_key, ["slot"])

@@ -33,6 +33,8 @@ def tiles(points: DataFrame, targets: str = "true") -> DataFrame:
     """
     spark = points.sparkSession
     block_rows = BLOCK_ROWS.get(spark)
+    # A fixed count, since tiles cost far more time than their bytes suggest to adaptive coalescing.
+    tasks = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
     block_counts = points.groupBy("group").agg(
         F.expr(f"ceil(count_if({targets}) / {block_rows}) AS n_left"),
         F.expr(f"ceil(count(*) / {block_rows}) AS n_right"),
@@ -46,8 +48,7 @@ def tiles(points: DataFrame, targets: str = "true") -> DataFrame:
         )
         partners = f"explode(sequence(0, n_{other} - 1)) AS {other}_no"
         copies = packed.selectExpr("group", f"{side}_no", f"`{side}`", partners)
-        # A fixed count: tiles cost far more time than their bytes suggest to adaptive coalescing.
-        return copies.repartition(shuffle_partitions(spark), *_TILE_KEY)
+        return copies.repartition(tasks, *_TILE_KEY)
 
     left = blocks(counted.where(targets), "left", "right")
     return left.join(blocks(counted, "right", "left").hint("merge"), _TILE_KEY)

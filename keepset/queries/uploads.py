@@ -55,4 +55,5 @@ def _scored_rows(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
 
 
 def _store(picks: DataFrame, output: str) -> DataFrame:
-    return write_by_key(picks, f"{output}/selections.parquet", "file_name", ["rank"])
+    path = f"{output}/selections.parquet"
+    return write_by_key(picks, path, "file_name", ["rank"], many_keys=True)

@@ -6,9 +6,20 @@ from pyspark.sql import SparkSession
 _OUTPUT_MARKS = "{_SUCCESS,_temporary,part-*}"
 
 
+def _locate(spark: SparkSession, text: str):
+    """A Hadoop path with its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(text)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def _glob(spark: SparkSession, pattern: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    path, file_system = _locate(spark, pattern)
+    return file_system.globStatus(path) or []
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    path, file_system = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def depth(spark: SparkSession, folder: str) -> int:
@@ -20,9 +31,9 @@ def depth(spark: SparkSession, folder: str) -> int:
 
 
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the subfolders that Spark has written completely."""
+    """The names of the subfolders that Spark has written completely."""
     markers = _glob(spark, f"{folder}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return [marker.getPath().getParent().getName() for marker in markers]
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:

@@ -3,24 +3,33 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.functions.text import quoted
-from keepset.sources.folders import finished_outputs
+from keepset.sources.folders import finished_outputs, folder_bytes
 
-# After this many folders of changes, the next upsert writes a full snapshot instead.
-_CHANGES_PER_SNAPSHOT = 8
+# The most folders that a reader has to merge.
+_MAX_LIVE_FOLDERS = 8
+
+
+class _Span(NamedTuple):
+    """The versions whose rows one folder holds."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that is its latest snapshot merged with the changes written since.
+    """A table with one row per key, stored as a first folder and the changes written since.
 
-    Each upsert has a rising version and a folder of its own, so it writes only its own rows,
-    readers never see half of it, and repeating it changes nothing. Folders older than the latest
-    snapshot are left to the storage's retention rules.
+    Each upsert has a rising version and a folder of its own, so readers never see half of it and
+    repeating it changes nothing. Now and then an upsert folds the recent folders into its own. A
+    large folder is rewritten only once the later ones have grown as large. Folded folders are left
+    to the storage's retention rules.
 
     Keys are never null. By default the latest row of a key wins. ``merge`` can combine rows to one
     per key instead, and must give the same result in any order and grouping.
@@ -33,60 +42,64 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Merge in ``rows``, which have one row per key, unless this version is already stored."""
-        live = self._live_folders()
-        if not live:
-            self._write(rows, version, "snapshot")
-        elif len(live) <= _CHANGES_PER_SNAPSHOT:
-            self._write(rows, version, "changes")
-        else:
-            self._write(self._combine([*self._read_folders(live), rows]), version, "snapshot")
+        folded = self._worth_folding(self._live_spans())
+        first = folded[0].first if folded else version
+        self._write(self._combine([*map(self._read_span, folded), rows]), _Span(first, version))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table, unless this version is already stored."""
-        self._write(rows, version, "snapshot")
+        self._write(rows, _Span(0, version))
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The rows now, or as they were before a version. None if nothing was stored by then."""
-        live = self._live_folders(before)
-        return self._combine(self._read_folders(live)) if live else None
+        live = self._live_spans(before)
+        return self._combine([self._read_span(span) for span in live]) if live else None
 
     def latest_version(self) -> int:
         """The highest version that is completely stored, or -1."""
-        return max((int(name.split("-")[0]) for name in self._live_folders()), default=-1)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if version > self.latest_version():
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
+        return max((span.last for span in self._live_spans()), default=-1)
 
     def _combine(self, versions: Sequence[DataFrame]) -> DataFrame:
-        """Merge a snapshot with later changes. Rows whose key did not change pass straight by."""
-        snapshot, *later = versions
+        """Merge rows with later changes. Rows whose key did not change pass straight by."""
+        oldest, *later = versions
         if not later:
-            return snapshot
+            return oldest
         changes = reduce(
             DataFrame.unionByName,
-            (rows.withColumn("_age", F.lit(-number)) for number, rows in enumerate(later, start=1)),
+            (rows.withColumn("_order", F.lit(number)) for number, rows in enumerate(later, 1)),
         )
         keys = list(self.keys)
-        affected = snapshot.join(changes, keys, "left_semi").withColumn("_age", F.lit(0))
+        affected = oldest.join(changes, keys, "left_semi").withColumn("_order", F.lit(0))
         affected = affected.unionByName(changes)
         if self.merge:
-            merged = self.merge(affected.drop("_age"))
+            merged = self.merge(affected.drop("_order"))
         else:
-            newest = F.min_by(F.struct(*map(quoted, snapshot.columns)), "_age")
+            newest = F.max_by(F.struct(*map(quoted, oldest.columns)), "_order")
             merged = affected.groupBy(*keys).agg(newest.alias("_newest")).select("_newest.*")
-        return snapshot.join(changes, keys, "left_anti").unionByName(merged)
+        return oldest.join(changes, keys, "left_anti").unionByName(merged)
 
-    def _read_folders(self, names: Sequence[str]) -> list[DataFrame]:
-        snapshot = self.spark.read.parquet(f"{self.path}/{names[0]}")
-        reader = self.spark.read.schema(snapshot.schema)
-        return [snapshot, *(reader.parquet(f"{self.path}/{name}") for name in names[1:])]
+    def _worth_folding(self, live: list[_Span]) -> list[_Span]:
+        if len(live) < _MAX_LIVE_FOLDERS:
+            return []
+        sizes = [folder_bytes(self.spark, self._folder(span)) for span in live]
+        outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        return live[next(outgrown, -1) :]
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
+    def _live_spans(self, before: int | None = None) -> list[_Span]:
+        spans = (_Span(*map(int, n.split("-"))) for n in finished_outputs(self.spark, self.path))
         live = []
-        for name in finished_outputs(self.spark, self.path):
-            version, kind = name.split("-")
-            if before is None or int(version) < before:
-                live = [name] if kind == "snapshot" else [*live, name]
+        for span in sorted(spans, key=lambda span: span.last):
+            if before is None or span.last < before:
+                live = [*(earlier for earlier in live if earlier.last < span.first), span]
         return live
+
+    def _folder(self, span: _Span) -> str:
+        return f"{self.path}/{span.first:09d}-{span.last:09d}"
+
+    def _read_span(self, span: _Span) -> DataFrame:
+        return self.spark.read.parquet(self._folder(span))
+
+    def _write(self, rows: DataFrame, span: _Span) -> None:
+        if span.last > self.latest_version():
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(self._folder(span), mode="overwrite")

@@ -14,7 +14,7 @@ from keepset.plans.ranking import Order
 from keepset.settings import GATHER_ROWS
 from keepset.sources.folders import check_replaceable
 
-_KEY_BUCKETS = 16
+_SHARED_FOLDERS = 16
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -42,25 +42,28 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_by_key(rows: DataFrame, path: str, key: str, order: Sequence[str] = ()) -> DataFrame:
+def write_by_key(
+    rows: DataFrame, path: str, key: str, order: Sequence[str], many_keys: bool = False
+) -> DataFrame:
     """Write a Parquet table from which :func:`read_key` fetches one key's rows alone.
 
-    Keys are hashed into a fixed number of folders and sorted within them. A folder per key would
-    mean millions of tiny files, and not every text is a legal folder name.
+    Each key gets a folder of its own. With ``many_keys``, which would mean millions of tiny files,
+    keys share a fixed number of folders and are sorted within them.
     """
-    bucketed = (
-        rows.withColumn("key_bucket", _key_bucket(F.col(key)))
-        .hint("rebalance", "key_bucket")
-        .sortWithinPartitions("key_bucket", key, *order)
+    folder = (_shared_folder if many_keys else _own_folder)(F.col(key))
+    arranged = (
+        rows.withColumn("folder", folder)
+        .hint("rebalance", "folder")
+        .sortWithinPartitions("folder", key, *order)
     )
-    _replacing(bucketed, path).parquet(path, partitionBy="key_bucket")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("key_bucket")
+    _replacing(arranged, path).parquet(path, partitionBy="folder")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("folder")
 
 
 def read_key(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
     """The rows of one key of a table written by :func:`write_by_key`. Only its folder is read."""
-    own = (F.col("key_bucket") == _key_bucket(F.lit(value))) & (F.col(key) == value)
-    return spark.read.parquet(path).where(own).drop("key_bucket")
+    in_folder = F.col("folder").isin(_own_folder(F.lit(value)), _shared_folder(F.lit(value)))
+    return spark.read.parquet(path).where(in_folder & (F.col(key) == value)).drop("folder")
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
@@ -68,5 +71,11 @@ def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def _key_bucket(key: Column) -> Column:
-    return F.pmod(F.hash(key), _KEY_BUCKETS)
+def _own_folder(key: Column) -> Column:
+    """A name that is legal and distinct on any file system, also for keys that differ in case."""
+    readable = F.substring(F.regexp_replace(key, "[^A-Za-z0-9]", "_"), 1, 40)
+    return F.concat_ws("-", readable, F.hex(F.xxhash64(key)))
+
+
+def _shared_folder(key: Column) -> Column:
+    return F.concat(F.lit("shared-"), F.pmod(F.hash(key), _SHARED_FOLDERS))

@@ -13,11 +13,12 @@ from keepset.jobs.selection import SelectionRequest, run_selection
 from keepset.operators.popularity import score
 from keepset.operators.workload import InvalidWorkloadError
 from keepset.queries.popularity import merge_row_changes
-from keepset.queries.selection import split_keep_and_archive
+from keepset.queries.selection import select_per_app, split_keep_and_archive
 from keepset.sources.catalog import SCHEMAS
 from keepset.sources.run_log import parse_runs, read_run_log
-from keepset.sources.sinks import write_csv
+from keepset.sources.sinks import read_key, write_csv
 from keepset.sources.tables import read_table, read_workload
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import TINY_ROWS, TINY_WORKLOAD, csv_lines, frame, table_of, tuples, workload_of
 
 
@@ -229,3 +230,13 @@ def test_a_rerun_leaves_every_row_in_exactly_one_folder(spark, data_dir, tmp_pat
 def test_repeating_a_merge_changes_nothing(spark, data_dir, tmp_path):
     merged = tuples(merge_row_changes(spark, data_dir, str(tmp_path)))
     assert tuples(merge_row_changes(spark, data_dir, str(tmp_path))) == merged
+
+
+def test_every_app_gets_a_folder_of_its_own(spark, tmp_path):
+    picks = select_per_app(spark, write_tables(odd_tables(), tmp_path), f"{tmp_path}/out")
+    path = tmp_path / "out" / "selections.parquet"
+    apps = ["a", "A", "", "ü/="]
+    assert len({folder.name.lower() for folder in path.glob("folder=*")}) == len(apps)
+    for app in apps:
+        alone = tuples(read_key(spark, str(path), "app", app))
+        assert len(alone) == 100 and alone == tuples(picks.where(picks.app == app))

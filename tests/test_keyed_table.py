@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ def add_up(rows):
 
 
 @pytest.mark.parametrize(("merge", "expected"), [(None, 11), (add_up, 66)])
-def test_upserts_add_up_across_snapshots(spark, tmp_path, merge, expected):
+def test_upserts_add_up_across_folded_folders(spark, tmp_path, merge, expected):
     table = KeyedTable(spark, str(tmp_path), ["name"], merge)
     assert table.read() is None
     table.upsert(pairs(spark, still=7), 0)
@@ -23,7 +25,17 @@ def test_upserts_add_up_across_snapshots(spark, tmp_path, merge, expected):
         table.upsert(pairs(spark, busy=version), version)
     assert by_id(table.read(), "n", "name") == {"still": 7, "busy": expected}
     assert by_id(table.read(before=2), "n", "name") == {"still": 7, "busy": 1}
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 8
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["name"])
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS name", "id AS n"), 0)
+    original_files = set(table.read().inputFiles())
+    for version in range(1, 18):
+        table.upsert(pairs(spark, **{"7": -version}), version)
+    assert original_files < set(table.read().inputFiles())
+    assert by_id(table.read().where("name IN ('7', '8')"), "n", "name") == {"7": -17, "8": 8}
 
 
 def test_a_half_written_version_is_neither_seen_nor_kept(spark, tmp_path):
@@ -31,7 +43,7 @@ def test_a_half_written_version_is_neither_seen_nor_kept(spark, tmp_path):
     table.upsert(pairs(spark, a=1), 0)
     unfinished = pairs(spark, a=100).write
     unfinished = unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(f"{tmp_path}/{1:012d}-changes")
+    unfinished.parquet(f"{tmp_path}/{1:09d}-{1:09d}")
     assert by_id(table.read(), "n", "name") == {"a": 1}
     table.upsert(pairs(spark, a=2), 1)
     assert by_id(table.read(), "n", "name") == {"a": 3}
