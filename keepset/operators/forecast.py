@@ -1,8 +1,8 @@
 """Forecast each row's popularity for the coming week, so that rows can be kept ahead of demand.
 
-The model has two parts. A trend over the table's mean popularity gives next week's volume, and
-every past week is rescaled to that volume. A row's forecast then blends its last, mean and median
-rescaled week, with the weights that best forecast the most recent weeks of the history.
+The volume of queries drifts, while a row's share of them wobbles from week to week. Every past week
+is therefore rescaled to the volume of the latest one. A row's forecast blends its last, mean and
+median rescaled week, with the weights that best forecast the most recent weeks of the history.
 """
 
 from dataclasses import dataclass
@@ -50,9 +50,9 @@ class Forecaster:
         """Fit on ``pops``, latest week first. With a single week, next week repeats it."""
         by_age = history.selectExpr("posexplode(pops) AS (age, pop)").groupBy("age")
         volumes = dict(sorted(by_age.agg(F.expr("avg(pop) AS mean")).where("mean > 0").collect()))
-        factors = {age: _next_volume(volumes) / volume for age, volume in volumes.items()}
+        factors = {age: volumes[min(volumes)] / volume for age, volume in volumes.items()}
 
-        weeks = _rescaled_weeks(factors)
+        weeks = [f"week_{age}" for age in factors]
         examples = [
             f"struct({weeks[i]} AS actual, {', '.join(_summaries(weeks[i + 1 :]))})"
             for i in range(min(_TRAINING_WEEKS, len(weeks) - 1))
@@ -60,7 +60,8 @@ class Forecaster:
         if not examples:
             return cls(factors, _BLENDS[0])
         errors = (
-            history.selectExpr(f"inline(array({', '.join(examples)}))")
+            history.selectExpr(*_rescale(factors))
+            .selectExpr(f"inline(array({', '.join(examples)}))")
             .selectExpr(*(f"avg(abs(actual - {dot(_SUMMARIES, blend)}))" for blend in _BLENDS))
             .collect()[0]
         )
@@ -68,9 +69,11 @@ class Forecaster:
 
     def predict(self, history: DataFrame) -> DataFrame:
         """Add ``predicted_pop`` for the week after those in ``pops``."""
-        weeks = _rescaled_weeks(self.week_factors) or ["0D"]
-        return history.selectExpr("*", *_summaries(weeks)).selectExpr(
-            *history.columns, f"{dot(_SUMMARIES, self.weights)} AS predicted_pop"
+        weeks = [f"week_{age}" for age in self.week_factors] or ["0D"]
+        return (
+            history.selectExpr("*", *_rescale(self.week_factors))
+            .selectExpr("*", *_summaries(weeks))
+            .selectExpr(*history.columns, f"{dot(_SUMMARIES, self.weights)} AS predicted_pop")
         )
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -83,18 +86,8 @@ class Forecaster:
         )
 
 
-def _next_volume(volumes: dict[int, float]) -> float:
-    """Continue a straight line through the volumes. A slope that may be noise is shrunk to 0."""
-    times, values = -np.array(list(volumes)), np.array(list(volumes.values()))
-    if len(values) < 3:
-        return values.mean()
-    (slope, _), covariance = np.polyfit(times, values, 1, cov=True)
-    trust = 1 - covariance[0, 0] / slope**2 if slope**2 > covariance[0, 0] else 0
-    return max(0, values.mean() + trust * slope * (1 - times.mean()))
-
-
-def _rescaled_weeks(factors: dict[int, float]) -> list[str]:
-    return [f"pops[{age}] * {double_literal(factor)}" for age, factor in factors.items()]
+def _rescale(factors: dict[int, float]) -> list[str]:
+    return [f"pops[{age}] * {double_literal(x)} AS week_{age}" for age, x in factors.items()]
 
 
 def _summaries(weeks: list[str]) -> list[str]:

@@ -27,10 +27,10 @@ def test_weeks_run_from_monday_utc_and_gaps_count_as_zero(spark):
     assert by_id(history, "pops") == {1: [1, 0, 0, 2], 2: [0, 0, 1, 1]}
 
 
-def test_the_model_continues_a_trend_across_an_empty_week(spark):
+def test_quieter_and_empty_weeks_do_not_drag_the_forecast_down(spark):
     rising = frame(spark, [(1, [60, 0, 40, 30, 20]), (2, [6, 0, 4, 3, 2])], HISTORY)
     forecasts = Forecaster.fit(rising).predict(rising)
-    assert by_id(forecasts, "predicted_pop") == pytest.approx({1: 70, 2: 7})
+    assert by_id(forecasts, "predicted_pop") == pytest.approx({1: 60, 2: 6})
 
 
 def test_the_model_follows_drifting_demand_but_not_spikes(spark):
