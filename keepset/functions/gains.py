@@ -112,6 +112,22 @@ class CoverageGain:
         return self._matcher.answered(np.vstack([rows.ids, rows.vectors.T]).T)
 
 
+class Leaders:
+    """The highest gains that one task has seen so far. Ties go to the lower id."""
+
+    def __init__(self, count: int):
+        self._count = count
+        self._gains = np.empty(0)
+        self._ids = np.empty(0, dtype=np.int64)
+
+    def admit(self, gains: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The positions of those of the given rows that are now among the leaders."""
+        all_gains, all_ids = np.append(gains, self._gains), np.append(ids, self._ids)
+        best = np.lexsort((all_ids, -all_gains))[: self._count]
+        self._gains, self._ids = all_gains[best], all_ids[best]
+        return best[best < len(ids)]
+
+
 def swap_scores(members: Rows, rows: Rows) -> Iterator[np.ndarray]:
     """For each member in turn: the score of the set if each of ``rows`` took its place."""
     from_member = [members.distances(vector).sum() for vector in members.vectors]

@@ -7,8 +7,10 @@ from keepset.sources.sinks import write_table
 
 
 def split_keep_and_archive(scored: DataFrame, keep_percent: int, output: str) -> DataFrame:
-    """Write the most popular ``keep_percent`` of the rows, rounded up, to ``output/kept`` and the
-    others to ``output/archived``. Returns all rows as stored, with ``rank`` and ``kept``."""
+    """Write the most popular rows to ``output/kept``, and all others to ``output/archived``.
+
+    ``keep_percent`` is rounded up to whole rows. Returns all rows with ``rank`` and ``kept``.
+    """
     ranked = mark_kept(scored, (scored.count() * keep_percent + 99) // 100)
     kept = write_table(ranked.where("kept"), f"{output}/kept")
     return kept.unionByName(write_table(ranked.where("NOT kept"), f"{output}/archived"))

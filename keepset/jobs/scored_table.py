@@ -19,8 +19,11 @@ def _latest_per_row(rows: DataFrame) -> DataFrame:
 
 
 class ScoredTable:
-    """Each row remembers the change that made it, and a deleted row stays as a tombstone. A late
-    or repeated change therefore neither overrides a newer one nor revives a deleted row."""
+    """A scored table in which the order that changes arrive in does not matter.
+
+    Each row remembers the change that made it, and a deleted row stays as a tombstone. A late or
+    repeated change therefore neither overrides a newer one nor revives a deleted row.
+    """
 
     def __init__(self, spark: SparkSession, path: str, workload: DataFrame):
         self._workload = workload

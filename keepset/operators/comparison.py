@@ -1,7 +1,7 @@
 """Compare selections made from one scored table, to choose a method, a budget or a sample rate."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from keepset.operators.selection import (
     select_important,
     select_popular,
 )
+from keepset.plans.concurrency import side_by_side
 from keepset.plans.joins import lookup
 from keepset.plans.ranking import ranked_top_rows
 from keepset.plans.storage import checkpoint
@@ -38,16 +39,21 @@ def stack_selections(
 
 def compare_methods(scored: DataFrame, lines: DataFrame, budget: int) -> DataFrame:
     """The grades of each way to select at one budget, and the queries that keep an answer."""
-    covering = greedy.select_by_coverage(scored.drop("pop"), lines, budget).select("row_id")
-    selections = {
-        "popularity": select_popular(scored, budget),
-        "importance": select_important(scored, budget),
-        "greedy_centroid": greedy.select_by_centroid(scored, budget),
-        "greedy_set_score": greedy.select_by_set_score(scored, budget),
-        "greedy_coverage": lookup(scored, covering, ["row_id"], "left_semi"),
+
+    def select_by_coverage(rows: DataFrame, count: int) -> DataFrame:
+        ids = greedy.select_by_coverage(rows.drop("pop"), lines, count).select("row_id")
+        return lookup(rows, ids, ["row_id"], "left_semi")
+
+    methods = {
+        "popularity": select_popular,
+        "importance": select_important,
+        "greedy_centroid": greedy.select_by_centroid,
+        "greedy_set_score": greedy.select_by_set_score,
+        "greedy_coverage": select_by_coverage,
     }
+    runs = {name: partial(select, scored, budget) for name, select in methods.items()}
     features = feature_columns(scored)
-    picks = stack_selections(selections, features, "method")
+    picks = stack_selections(side_by_side(scored.sparkSession, runs), features, "method")
     grades = grade(picks, "method", features).select("method", "rows", *GRADES)
     covered = covered_queries(picks, "method", lines, query_columns(scored))
     return grades.join(covered, "method", "left").fillna({"n_covered": 0})
@@ -79,11 +85,13 @@ def sample_rate_sweep(
     scored: DataFrame, budget: int, rates: Sequence[float], seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Method 2's grades at each ``sample_rate``, and its ``jaccard`` overlap with rate 1."""
+
+    def select(rate: float) -> DataFrame:
+        return select_important(exact_sample(scored, rate, seed), budget)
+
+    runs = {float(rate): partial(select, rate) for rate in sorted({*rates, 1.0})}
+    by_rate = side_by_side(scored.sparkSession, runs)
     features = feature_columns(scored)
-    by_rate = {
-        float(rate): select_important(exact_sample(scored, rate, seed), budget)
-        for rate in sorted({*rates, 1.0})
-    }
     picks = stack_selections(by_rate, features, "sample_rate")
     grades = grade(picks, "sample_rate", features).select("sample_rate", "rows", *GRADES)
     return with_jaccard(grades, picks, "sample_rate", by_rate[1.0])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keepset.functions.clauses import clause_set, is_contradictory, typed_clauses
 from keepset.functions.text import quoted, string_literal
-from keepset.plans.storage import checkpoint
+from keepset.plans.storage import checkpoint, spread
 from keepset.schema import feature_columns
 
 
@@ -18,8 +18,10 @@ def compact(lines: DataFrame) -> DataFrame:
         .agg(F.expr("min(conds) AS conds"), F.expr("sum(count) AS n_lines"))
         .selectExpr("*", "string(clauses) AS meaning")
     )
-    queries = lines.groupBy(F.expr(f"string({clause_set('conds')}) AS meaning")).agg(
-        F.expr("count(DISTINCT q_id) AS n_queries")
+    queries = (
+        spread(lines)
+        .groupBy(F.expr(f"string({clause_set('conds')}) AS meaning"))
+        .agg(F.expr("count(DISTINCT q_id) AS n_queries"))
     )
     return classes.join(queries, "meaning").selectExpr(
         "conds",
@@ -34,7 +36,8 @@ def column_set_demand(lines: DataFrame) -> DataFrame:
     """How many queries, and what share of all queries, constrain each combination of columns."""
     column_set = f"array_join(sort_array(array_distinct(({typed_clauses('conds')}).attr)), ',')"
     counts = checkpoint(
-        lines.selectExpr("q_id", f"{column_set} AS column_set")
+        spread(lines)
+        .selectExpr("q_id", f"{column_set} AS column_set")
         .rollup("column_set")
         .agg(F.expr("count(DISTINCT q_id) AS n_queries"))
     )
@@ -53,7 +56,8 @@ def value_demand_and_supply(table: DataFrame, lines: DataFrame) -> DataFrame:
         .selectExpr("attr", "value", "true AS held")
     )
     demand = (
-        lines.selectExpr("q_id", f"inline({typed_clauses('conds')})")
+        spread(lines)
+        .selectExpr("q_id", f"inline({typed_clauses('conds')})")
         .where("attr != 'row_id'")
         .distinct()
         .selectExpr("attr", "value", "false AS held")

@@ -6,15 +6,25 @@ Rows that would have won some step join the list, and the plan is drafted again.
 challenges any step, the plan is exactly what one scan per pick would have produced.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepset.functions.gains import CentroidGain, CoverageGain, Gain, Rows, SetScore, swap_scores
+from keepset.functions.gains import (
+    CentroidGain,
+    CoverageGain,
+    Gain,
+    Leaders,
+    Rows,
+    SetScore,
+    swap_scores,
+)
 from keepset.functions.text import quoted
 from keepset.functions.vectors import is_complete
 from keepset.operators.answers import hits
@@ -87,10 +97,15 @@ def improve_by_swaps(scored: DataFrame, budget: int, tolerance: float = 0.0005)
 
     In the end no exchange with any row of the table raises that score by more than ``tolerance``.
     """
+    chosen = None
 
     def draft(short_list: pa.Table) -> tuple[pa.Table, Contest]:
+        nonlocal chosen
         rows = Rows.of(short_list)
-        members = np.argsort(-rows.pops, kind="stable")[:budget]
+        if chosen is None:
+            members = np.argsort(-rows.pops, kind="stable")[:budget]
+        else:
+            members = np.searchsorted(rows.ids, chosen.ids)
         while True:
             scores = np.array(list(swap_scores(rows.take(members), rows)))
             score = scores[0, members[0]]
@@ -165,7 +180,11 @@ def _settle(
             if len(found) == 0:
                 ranks = pa.array(range(1, len(plan) + 1), pa.int32())
                 return spark.createDataFrame(plan.append_column("rank", ranks))
-            short_list = pa.concat_tables([short_list, found.cast(short_list.schema)])
+            # Keeping the picks is enough to make progress. Other rows may fall off a full list.
+            is_pick = pc.field("row_id").isin(plan["row_id"])
+            others = short_list.filter(~is_pick)[: GATHER_ROWS.get(spark)]
+            parts = [found.cast(short_list.schema), short_list.filter(is_pick), others]
+            short_list = pa.concat_tables(parts)
 
 
 def _challengers(
@@ -175,13 +194,14 @@ def _challengers(
     listed = short_list["row_id"].to_numpy()
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders = defaultdict(partial(Leaders, per_step))
         for batch in batches:
             rows = Rows.of(batch)
             unlisted = ~np.isin(rows.ids, listed)
             positions, steps, gains = [], [], []
             for step, (values, wins) in enumerate(contest(rows)):
                 winners = np.flatnonzero(wins & unlisted)
-                best = winners[np.lexsort((rows.ids[winners], -values[winners]))[:per_step]]
+                best = winners[leaders[step].admit(values[winners], rows.ids[winners])]
                 positions.append(best)
                 steps.append(np.full(len(best), step))
                 gains.append(values[best])

@@ -8,6 +8,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from keepset.functions.text import comma_fields, to_integer, to_number
+from keepset.plans.storage import spread
 from keepset.sources.tables import is_parquet
 
 PHASES = ("t_read", "t_popularity", "t_compute", "t_write")
@@ -73,6 +74,5 @@ def _parse(log: DataFrame) -> DataFrame:
     filled = " AND ".join(f"{name} IS NOT NULL" for name in ("threshold", *TIMINGS))
     # A generator splits each line once, where a projection would be copied into later filters.
     runs = f"inline(transform(array({comma_fields('line_text')}), fields -> {run}))"
-    return log.selectExpr("line_text", runs).selectExpr(
-        "*", f"n_fields = {3 + len(TIMINGS)} AND {filled} AS is_valid"
-    )
+    parsed = spread(log).selectExpr("line_text", runs)
+    return parsed.selectExpr("*", f"n_fields = {3 + len(TIMINGS)} AND {filled} AS is_valid")

@@ -19,8 +19,10 @@ def _merge_deliveries(rows: DataFrame) -> DataFrame:
 
 
 class QueryIngest(StreamJob):
-    """Keeps ``q_id, conds, first_logged_at, n_deliveries`` for each distinct valid line, and sets
-    invalid lines aside with their reasons."""
+    """Keeps ``q_id, conds, first_logged_at, n_deliveries`` for each distinct valid line.
+
+    Invalid lines are set aside with their reasons, in one folder per batch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]):
         super().__init__(spark, folder)

@@ -10,7 +10,7 @@ from keepset.functions.periods import utc_day, utc_hour
 from keepset.operators.answers import with_answered
 from keepset.operators.workload import valid_lines
 from keepset.plans.ranking import top_per_group
-from keepset.plans.storage import checkpoint
+from keepset.plans.storage import checkpoint, spread
 from keepset.schema import query_columns
 from keepset.sources.keyed_table import KeyedTable
 from keepset.streaming.base import StreamJob
@@ -58,11 +58,10 @@ class HitRate(StreamJob):
 
 
 class ClauseDemand(StreamJob):
-    """Keeps ``window_start, rank, attr, value, n_queries``: the clauses that the most queries
-    use, over windows of several days that start at every UTC midnight.
+    """Keeps the clauses that the most queries use: ``window_start, rank, attr, value, n_queries``.
 
-    A use is stored once per day, not once per window. Only the windows that a batch can have
-    changed are ranked again.
+    A window of several days starts at every UTC midnight. A use is stored once per day, not once
+    per window, and only the windows that a batch can have changed are ranked again.
     """
 
     def __init__(
@@ -78,7 +77,7 @@ class ClauseDemand(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         day = f"unix_date({utc_day('issued_at')})"
-        lines = _dated_lines(batch, self._columns)
+        lines = spread(_dated_lines(batch, self._columns))
         uses = lines.selectExpr(f"{day} AS day", f"inline({typed_clauses('conds')})", "q_id")
         self._uses.upsert(uses.distinct(), batch_id)
 

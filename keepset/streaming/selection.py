@@ -75,8 +75,10 @@ class TopPopular(_PublishingJob):
 
 
 class SelectionUnderChanges(_PublishingJob):
-    """The selection under a fixed workload from a table whose rows are inserted, updated and
-    deleted. A deleted pick makes room for the next best row."""
+    """The selection under a fixed workload while rows are inserted, updated and deleted.
+
+    The whole scored table is stored, so a deleted pick makes room for the next best row.
+    """
 
     def __init__(self, table: DataFrame, workload: DataFrame, folder: str, budget: int):
         super().__init__(table.sparkSession, folder, budget)

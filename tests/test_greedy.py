@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from keepset import settings
 from keepset.operators import greedy
 from keepset.operators.workload import valid_lines
 from keepset.queries.diversified import swap_improve_selection
@@ -26,7 +27,9 @@ COMPLETE = range(200)
 
 
 @pytest.fixture(autouse=True)
-def short_list_that_misses_most_picks(monkeypatch):
+def short_list_that_misses_most_picks(monkeypatch, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", 400)
     monkeypatch.setattr(greedy, "FIRST_LIST_ROWS", 2)
     monkeypatch.setattr(greedy, "ADDED_LIST_ROWS", 2)
 
@@ -95,7 +98,8 @@ def test_coverage_selection_stops_when_nothing_is_left_to_cover(spark, both_plan
     assert sorted(map(tuple, picks.collect())) == expected
 
 
-def test_no_single_exchange_improves_the_swapped_selection(spark):
+def test_no_single_exchange_improves_the_swapped_selection(spark, configure):
+    configure(settings.GATHER_ROWS.key, 5)
     picks = greedy.improve_by_swaps(scored_of(spark, VECTORS, POPS), 5)
     members = in_order(picks, "row_id")
     score = set_score(members)
