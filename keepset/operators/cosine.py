@@ -1,6 +1,7 @@
 """Mean cosine distances in linear time: a dot product with a sum replaces a sum over pairs."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -13,57 +14,69 @@ from keepset.schema import COSINE_SMOOTHING
 # The series stops where its remainder is no larger than the floating-point error of its sums.
 _SERIES_ERROR = 1e-14
 
+# One band with this many terms is enough unless some row is shorter than about 0.006.
+_USUAL_TERMS = 4
+
 
 def with_dissimilarity(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``_dissimilarity``: the mean of ``1 - x.y / (|x||y| + 1e-8)`` over the complete rows y.
 
-    With the unit vector u of y and ``e = 1e-8 / |y|``, the fraction is ``x.u / (|x| + e)``. Rows
-    are grouped into bands in which ``e = c (1 + d)`` with ``|d| <= 1/3``, and over one band
+    With the unit vector u of y and ``e = 1e-8 / |y|``, the fraction is ``x.u / (|x| + e)``. Over a
+    band of rows whose e lies near a centre c, a geometric series takes x out of the sums:
 
-        sum(u / (|x| + e)) = sum over k of (-c / (|x| + c))^k * sum(u d^k) / (|x| + c).
+        sum(u / (|x| + e)) = sum over k of sum(u (c - e)^k) / (|x| + c)^(k + 1).
 
-    The sums of ``u d^k`` do not depend on x. Two terms are enough unless some rows are very short.
+    Usually e is so small that all rows form one band around 0. Very short rows make that series
+    diverge, and then get a band for each octave of their lengths.
     """
     measured = table.selectExpr("*", f"{norm(features)} AS _length")
-    moments = _band_moments(measured, features, n_terms=2)
+    unit = 1.0
+    moments = _band_moments(measured, features, "0D", unit, _USUAL_TERMS)
     n_rows = sum(row.n for row in moments if row.power == 0)
-    shortest = min((row.shortest for row in moments if row.centre is not None), default=1.0)
-
-    def terms_needed(centre: float | None) -> int:
-        if centre is None:
-            return 0
-        return math.ceil(math.log(_SERIES_ERROR) / math.log(centre / (shortest + centre) / 3))
-
-    most_terms = max((terms_needed(row.centre) for row in moments), default=0)
-    if most_terms > 2:
-        moments = _band_moments(measured, features, most_terms)
-
-    bands: dict[float, list[str]] = {}
-    for row in sorted(moments, key=lambda row: (row.centre or 0, row.power)):
-        if row.power < terms_needed(row.centre):
-            centre = double_literal(row.centre)
-            ratio = f"pow(-{centre} / (_length + {centre}), {row.power})"
-            term = f"{dot(features, row.sums)} * {ratio} / (_length + {centre})"
-            bands.setdefault(row.centre, []).append(term)
+    shortest = min((row.shortest for row in moments if row.shortest), default=1.0)
+
+    if _terms_needed(COSINE_SMOOTHING / shortest / shortest) > _USUAL_TERMS:
+        unit = shortest
+        centre = f"if(3 * _e > {double_literal(shortest)}, 1.5 * pow(2, floor(log2(_e))), 0D)"
+        moments = _band_moments(measured, features, centre, unit, _terms_needed(1 / 3))
+
+    bands = defaultdict(list)
+    for row in sorted(moments, key=lambda row: (row.centre, row.power)):
+        if row.shortest and row.power < _terms_needed(row.reach / (shortest + row.centre)):
+            divisor = f"(_length + {double_literal(row.centre)})"
+            ratio = f"pow({double_literal(unit + row.centre)} / {divisor}, {row.power})"
+            bands[row.centre].append(f"{dot(features, row.sums)} * {ratio} / {divisor}")
     similarity = f"{total(map(total, bands.values()))} / {max(n_rows, 1)}"
-    distance = f"if(_length IS NULL, NULL, least(greatest(1 - {similarity}, 0D), 2D))"
+    distance = f"""CASE
+        WHEN _length = 0 THEN 1D
+        WHEN _length > 0 THEN least(greatest(1 - {similarity}, 0D), 2D)
+    END"""
     return measured.withColumn("_dissimilarity", F.expr(distance)).drop("_length")
 
 
-def _band_moments(measured: DataFrame, features: Sequence[str], n_terms: int) -> list[Row]:
-    """One row per power and band. A band is an octave of lengths; zero vectors have no centre."""
-    octave = "if(_length > 0 AND _length < double('inf'), floor(-log2(_length)), NULL)"
-    centre = f"{double_literal(1.5 * COSINE_SMOOTHING)} * pow(2, {octave})"
-    offset = f"try_divide({double_literal(COSINE_SMOOTHING)}, _length * _centre) - 1"
+def _terms_needed(ratio: float) -> float:
+    """How many terms a geometric series with this ratio needs."""
+    if ratio >= 1:
+        return math.inf
+    return math.ceil(math.log(_SERIES_ERROR) / math.log(max(ratio, _SERIES_ERROR)))
+
+
+def _band_moments(
+    measured: DataFrame, features: Sequence[str], centre: str, unit: float, n_terms: int
+) -> list[Row]:
+    """One row per band and power. Offsets are divided by ``unit + centre``, to stay in range."""
+    offset = f"(_centre - _e) / ({double_literal(unit)} + _centre)"
     sums = ", ".join(f"sum({quoted(name)} * _factor)" for name in features)
     return (
         measured.where("_length IS NOT NULL")
+        .selectExpr("*", f"try_divide({double_literal(COSINE_SMOOTHING)}, _length) AS _e")
         .selectExpr("*", f"{centre} AS _centre", f"explode(sequence(0, {n_terms - 1})) AS _power")
         .selectExpr("*", f"try_divide(pow({offset}, _power), _length) AS _factor")
         .groupBy(F.expr("_centre AS centre"), F.expr("_power AS power"))
         .agg(
             F.expr("count(*) AS n"),
-            F.expr("min(_length) AS shortest"),
+            F.expr("min(nullif(_length, 0D)) AS shortest"),
+            F.expr("max(abs(_centre - _e)) AS reach"),
             F.expr(f"array({sums}) AS sums"),
         )
         .collect()

@@ -85,7 +85,7 @@ def match(table: DataFrame, conditions: DataFrame) -> DataFrame:
             excess -= size
 
     lookups = [_positions(name) for name in frequent if name not in shuffled]
-    lookups += [(position,) for position in range(len(columns))] + [()]
+    lookups = list(dict.fromkeys([*lookups, *((p,) for p in range(len(columns))), ()]))
     is_shuffled = F.col("_set").isin(shuffled)
     parts = [_join(table, conditions.where(~is_shuffled), columns, lookups, excess <= 0)]
     if shuffled:
@@ -99,12 +99,12 @@ def _positions(column_set: str) -> ColumnSet:
 
 
 def _frequent_column_sets(conditions: DataFrame) -> tuple[dict[str, int], int]:
-    """The bytes of the most used sets of several columns, largest first, and of all conditions."""
+    """The bytes of the most used column sets, largest first, and of all conditions."""
     sizes = (
         conditions.selectExpr("_set", f"{row_bytes(conditions)} AS bytes")
         .rollup("_set")
         .agg(F.expr("count(*) AS n"), F.expr("sum(bytes) AS bytes"))
-        .where(f"_set IS NULL OR (contains(_set, ' ') AND n >= {_CONDITIONS_PER_LOOKUP})")
+        .where(f"_set IS NULL OR n >= {_CONDITIONS_PER_LOOKUP}")
         .select("_set", "bytes")
         .orderBy(F.desc("bytes"), "_set")
     )
@@ -119,31 +119,40 @@ def _join(
     lookups: Sequence[ColumnSet],
     broadcast: bool,
 ) -> DataFrame:
-    """File each condition under the widest of ``lookups`` that it constrains in full, and join."""
+    """Join rows and conditions on their keys, and check all clauses of the joined pairs."""
     cells = [as_double(name) for name in columns]
     wanted = [f"_wanted.{quoted(name)}" for name in columns]
     hashes = [f"_hash_{position}" for position in range(len(columns))]
-    widest_first = sorted(lookups, key=len, reverse=True)
-    # The upper 16 bits number the lookup, so a row never reaches one condition by two keys.
-    keys = ", ".join(
-        " ^ ".join([f"{number << 48}L", *(hashes[position] for position in lookup)])
-        for number, lookup in enumerate(widest_first)
-    )
+
+    # The upper 16 bits of a key number its lookup, so a row never reaches a condition twice.
+    tags = {lookup: f"{number << 48}L" for number, lookup in enumerate(lookups)}
+    keys = {lookup: " ^ ".join([tags[lookup], *(hashes[p] for p in lookup)]) for lookup in lookups}
 
     def hashed(position: int, value: str) -> str:
         return f"shiftrightunsigned(xxhash64({position}, {value}), 16)"
 
     cell_hashes = (f"{hashed(p, cell)} AS {hashes[p]}" for p, cell in enumerate(cells))
-    probes = table.selectExpr("*", *cell_hashes)
-    probes = probes.selectExpr("*", f"explode(array({keys})) AS _key").drop(*hashes)
+    probes = (
+        table.selectExpr("*", *cell_hashes)
+        .selectExpr("*", f"explode(array({', '.join(keys.values())})) AS _key")
+        .drop(*hashes)
+    )
 
-    # A key is null if the condition leaves any of its columns open.
+    # A condition is filed under all its clauses if they have a lookup, else under two or one.
+    tag_by_set = ", ".join(f"'{' '.join(map(str, lookup))}', {tag}" for lookup, tag in tags.items())
+    own_tag = f"try_element_at(map({tag_by_set}), _set)"
+    own_key = " ^ ".join([own_tag, *(f"coalesce({name}, 0L)" for name in hashes)])
+    partial_keys = [keys[lookup] for size in (2, 1) for lookup in lookups if len(lookup) == size]
     clause_hashes = (
         f"if({value} IS NULL, NULL, {hashed(p, value)}) AS {hashes[p]}"
         for p, value in enumerate(wanted)
     )
-    filed = conditions.selectExpr("*", *clause_hashes)
-    filed = filed.selectExpr("*", f"coalesce({keys}, 0L) AS _key").drop("_set", *hashes)
+    # The final 0 is never used. Without it, Spark would compute each key again to test it for null.
+    filed = (
+        conditions.selectExpr("*", *clause_hashes)
+        .selectExpr("*", f"coalesce({', '.join([own_key, *partial_keys])}, 0L) AS _key")
+        .drop("_set", *hashes)
+    )
 
     if broadcast:
         candidates = probes.join(F.broadcast(filed), "_key")
