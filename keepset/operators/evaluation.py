@@ -13,7 +13,7 @@ from keepset.functions.vectors import as_vector, is_complete, norm
 from keepset.operators import cosine
 from keepset.operators.euclidean import pair_distance_totals, weighted_points
 from keepset.plans.joins import lookup
-from keepset.plans.storage import checkpoint
+from keepset.plans.storage import checkpoint_with
 from keepset.schema import check_metric
 
 _EUCLIDEAN_DIVERSITY = "if(n_complete < 2, 0D, pair_total / n_complete / (n_complete - 1))"
@@ -81,12 +81,13 @@ def with_jaccard(
     """
     if baseline is None:
         return grades.selectExpr("*", "double(NULL) AS jaccard")
-    baseline_ids = checkpoint(baseline.select("row_id").dropna().distinct())
+    baseline_ids = baseline.select("row_id").dropna().distinct()
+    baseline_ids, (n_baseline,) = checkpoint_with(baseline_ids, "count(*)")
     ids = selections.select(key, "row_id").where("row_id IS NOT NULL").distinct()
     shared = "count(shared)"
     overlaps = (
         lookup(ids, baseline_ids.selectExpr("row_id", "true AS shared"), ["row_id"], "left")
         .groupBy(key)
-        .agg(F.expr(f"{shared} / (count(*) + {baseline_ids.count()} - {shared}) AS jaccard"))
+        .agg(F.expr(f"{shared} / (count(*) + {n_baseline} - {shared}) AS jaccard"))
     )
     return grades.join(overlaps, key, "left").fillna({"jaccard": 0.0})

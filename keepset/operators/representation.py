@@ -9,7 +9,7 @@ from keepset.functions.kernels import as_matrix, nearest
 from keepset.functions.text import quoted
 from keepset.functions.vectors import is_complete
 from keepset.plans.ranking import ranked_top_rows
-from keepset.plans.storage import checkpoint, spread
+from keepset.plans.storage import checkpoint, checkpoint_with, spread
 from keepset.schema import SCORE_DECIMALS, feature_columns
 from keepset.settings import GATHER_ROWS
 
@@ -24,8 +24,8 @@ def representation(table: DataFrame, selection: DataFrame) -> DataFrame:
     spark = table.sparkSession
     features = feature_columns(table)
     cells = [quoted(name) for name in features]
-    complete = checkpoint(selection.where(is_complete(features)).select("row_id", *cells))
-    n_picks = complete.count()
+    complete = selection.where(is_complete(features)).select("row_id", *cells)
+    complete, (n_picks,) = checkpoint_with(complete, "count(*)")
     picks = ranked_top_rows(complete, ["row_id"], n_picks)
 
     rows = spread(table.where(is_complete(features)).select(*cells))

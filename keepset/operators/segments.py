@@ -8,7 +8,7 @@ from keepset.operators.popularity import popularity_by_slot
 from keepset.operators.selection import popularity_order
 from keepset.plans.joins import lookup
 from keepset.plans.ranking import ranked_top_rows, top_per_group
-from keepset.plans.storage import checkpoint
+from keepset.plans.storage import checkpoint, checkpoint_with
 from keepset.schema import check_budget
 
 
@@ -67,8 +67,7 @@ def _score_segments(
     table: DataFrame, lines: DataFrame, segment: str, segments: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The segments with a ``slot`` from 0 in their order, and the table's popularity by slot."""
-    segments = checkpoint(segments)
-    count = segments.count()
+    segments, (count,) = checkpoint_with(segments, "count(*)")
     ranked = ranked_top_rows(segments, [segment], count)
     slots = ranked.selectExpr("*", "rank - 1L AS slot").drop("rank")
     slotted = lookup(lines, slots.select(segment, "slot"), [segment])

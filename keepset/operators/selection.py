@@ -13,7 +13,7 @@ from keepset.functions.text import quoted
 from keepset.operators import cosine, euclidean
 from keepset.operators.bounds import DissimilarityBounds
 from keepset.plans.ranking import ranked_top_rows, top_rows, with_rank, with_running_totals
-from keepset.plans.storage import checkpoint
+from keepset.plans.storage import checkpoint, checkpoint_with
 from keepset.schema import SCORE_DECIMALS, check_budget, check_metric, feature_columns
 
 # Method 2 first scores this many times its budget exactly, which usually settles the selection.
@@ -48,15 +48,15 @@ def select_important(scored: DataFrame, budget: int, metric: str = "euclidean")
     features = feature_columns(scored)
     if budget == 0 or not features:
         unranked = scored.selectExpr("*", "double(NULL) AS _dissimilarity")
-        return _most_important(unranked, budget)
+        return checkpoint(_most_important(unranked, budget))
     if metric == "cosine":
-        return _most_important(cosine.with_dissimilarity(scored, features), budget)
+        return checkpoint(_most_important(cosine.with_dissimilarity(scored, features), budget))
     return _select_by_bounds(scored, features, budget)
 
 
 def _most_important(rows: DataFrame, budget: int) -> DataFrame:
     weighed = rows.withColumn("importance", F.expr("pop * _dissimilarity")).drop("_dissimilarity")
-    return checkpoint(top_rows(weighed, importance_order(), budget))
+    return top_rows(weighed, importance_order(), budget)
 
 
 def _select_by_bounds(scored: DataFrame, features: Sequence[str], budget: int) -> DataFrame:
@@ -77,11 +77,10 @@ def _select_by_bounds(scored: DataFrame, features: Sequence[str], budget: int) -
     contenders = scored
     for bound in (bounds.rough, bounds.tight):
         contenders = contenders.withColumn("_bound", F.col("pop") * bound())
-        first = checkpoint(top_rows(contenders, [F.desc_nulls_last("_bound"), "row_id"], n_first))
-        picks = best_of(first)
+        first = top_rows(contenders, [F.desc_nulls_last("_bound"), "row_id"], n_first)
+        first, (n_bounded, unseen) = checkpoint_with(first, "count(_bound)", "min(_bound)")
+        picks, (lowest, last_id) = checkpoint_with(best_of(first), "min(importance)", "max(row_id)")
 
-        n_bounded, unseen = first.selectExpr("count(_bound)", "min(_bound)").collect()[0]
-        lowest, last_id = picks.selectExpr("min(importance)", "max(row_id)").collect()[0]
         # Importances that differ by less than the last compared decimal may still tie.
         bar = (lowest or 0) - 10**-SCORE_DECIMALS
         if n_bounded < n_first or unseen == 0 or unseen < bar:
@@ -89,10 +88,11 @@ def _select_by_bounds(scored: DataFrame, features: Sequence[str], budget: int) -
 
         # A row whose importance is surely 0 can only win a tie, by a lower id.
         can_win = (F.col("_bound") > 0) | (F.col("row_id") <= last_id)
-        contenders = checkpoint(contenders.where((F.col("_bound") >= bar) & can_win))
-        if contenders.count() <= n_first + _CHEAPER_THAN_TIGHTENING:
+        contenders = contenders.where((F.col("_bound") >= bar) & can_win)
+        contenders, (n_contenders,) = checkpoint_with(contenders, "count(*)")
+        if n_contenders <= n_first + _CHEAPER_THAN_TIGHTENING:
             break
-    return best_of(contenders)
+    return checkpoint(best_of(contenders))
 
 
 def select_distinct_vectors(scored: DataFrame, budget: int) -> DataFrame:
@@ -121,8 +121,9 @@ def popularity_histogram(scored: DataFrame) -> DataFrame:
 
     ``budget`` counts the rows at least that popular, and ``hit_share`` is their share of all hits.
     """
-    levels = checkpoint(scored.groupBy("pop").agg(F.expr("count(*) AS n_rows")))
     hits = "double(pop) * n_rows"
+    levels = scored.groupBy("pop").agg(F.expr("count(*) AS n_rows"))
+    levels, (all_hits,) = checkpoint_with(levels, f"coalesce(sum({hits}), 0D)")
     running = with_running_totals(levels, [F.desc("pop")], {"budget": "n_rows", "hits": hits})
-    share = F.try_divide("hits", levels.selectExpr(f"sum({hits})").scalar())
+    share = F.try_divide("hits", F.lit(all_hits))
     return running.select("pop", "n_rows", "budget", share.alias("hit_share"))

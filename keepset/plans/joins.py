@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from keepset.functions.text import quoted
-from keepset.plans.storage import checkpoint
+from keepset.plans.storage import checkpoint_with
 from keepset.settings import BROADCAST_BYTES, shuffle_partitions
 
 # Hot keys are recognised in this share of the rows. The sample steers the plan, not the result.
@@ -34,19 +34,14 @@ def row_bytes(rows: DataFrame) -> str:
     return f"(16L + {' + '.join(sizes)})"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    size = rows.selectExpr(f"sum({row_bytes(rows)})").collect()[0][0] or 0
-    return size <= BROADCAST_BYTES.get(rows.sparkSession)
-
-
 def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which any key may be hot, with a derived ``side`` of unknown size.
 
     The side is computed once and measured. It is broadcast if it is small enough; otherwise the
     join is salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    side = checkpoint(side)
-    if fits_broadcast(side):
+    side, (size,) = checkpoint_with(side, f"coalesce(sum({row_bytes(side)}), 0)")
+    if size <= BROADCAST_BYTES.get(side.sparkSession):
         return rows.join(F.broadcast(side), list(keys), how)
     return salted_join(rows, side, keys, how)
 

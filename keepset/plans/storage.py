@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +34,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """A :func:`checkpoint`, and the values of some SQL aggregates over it, from the same pass.
+
+    The values are exact also when tasks are retried, since they come from the last stage.
+    """
+    observation = Observation()
+    named = {f"figure_{number}": text for number, text in enumerate(aggregates)}
+    figures = (F.expr(text).alias(name) for name, text in named.items())
+    stored = checkpoint(rows.observe(observation, *figures))
+    values = observation.get
+    return stored, [values[name] for name in named]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that are scanned several times, and release them afterwards.

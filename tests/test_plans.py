@@ -11,7 +11,7 @@ from keepset.operators.euclidean import weighted_points
 from keepset.operators.selection import select_popular
 from keepset.plans.joins import lookup, salted_join
 from keepset.plans.ranking import top_per_group, top_rows, with_rank, with_running_totals
-from keepset.plans.storage import cached, new_folder, shared_folder
+from keepset.plans.storage import cached, checkpoint_with, new_folder, shared_folder
 from keepset.plans.tiles import tiles
 from keepset.queries import features, popularity
 from keepset.sources.catalog import Catalog
@@ -112,6 +112,20 @@ def test_a_top_list_over_many_partitions_is_merged_in_two_levels(spark, configur
     assert tuples(top) == [(i,) for i in range(995, 1000)]
 
 
+def test_rows_are_measured_by_the_one_job_that_stores_them(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "measuring")
+    stored, figures = checkpoint_with(spark.range(100), "count(*)", "sum(id)", "max(id)")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert figures == [100, 4950, 99] and stored.count() == 100
+    assert len(context.statusTracker().getJobIdsForGroup("measuring")) == 1
+
+
+def test_rows_that_turn_out_to_be_none_are_measured_too(spark):
+    for rows in (spark.range(9).limit(0), spark.range(9).where("id % 9 > 9").groupBy("id").count()):
+        assert checkpoint_with(rows, "count(*)", "min(id)")[1] == [0, None]
+
+
 def test_scratch_output_goes_to_the_configured_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x-")
 
