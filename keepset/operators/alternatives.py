@@ -25,6 +25,7 @@ class Terms(NamedTuple):
 
     Attributes:
         single: ``keys, q_id, conds`` of the queries that have one line, as nearly all do.
+        single_texts: ``keys, conds, sign``, where the sign counts those queries with that text.
         several: ``keys, q_id, condition, sign`` of the others. The signs of the terms that a row
             satisfies add up to 1 if it answers the query, and to 0 if not. A *long* query, with
             too many terms, keeps its conditions with a null sign; see
@@ -33,6 +34,7 @@ class Terms(NamedTuple):
     """
 
     single: DataFrame
+    single_texts: DataFrame
     several: DataFrame
     several_ids: DataFrame
 
@@ -53,8 +55,17 @@ def mark_repeated_ids(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Terms:
     """Split valid lines into :class:`Terms`. A query is one ``q_id`` within ``keys``."""
     query = [*keys, "q_id"]
-    lines = mark_repeated_ids(lines.select(*query, "conds"), keys)
-    others = checkpoint(lines.where("repeated").distinct())
+    marked = mark_repeated_ids(lines.select(*query, "conds"), keys)
+    others = checkpoint(marked.where("repeated").groupBy(*query, "conds", "crowded").count())
+
+    # Counted as all lines less the others, so that the log need not be joined a second time.
+    single_texts = (
+        lines.selectExpr(*keys, "conds", "1L AS count")
+        .unionByName(others.selectExpr(*keys, "conds", "-count AS count"))
+        .groupBy(*keys, "conds")
+        .agg(F.expr("sum(count) AS sign"))
+        .where("sign > 0")
+    )
 
     # The conditions of a crowded query are never gathered: each stays a group of its own.
     choices = (
@@ -74,7 +85,8 @@ def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     END"""
     shaped = choices.selectExpr("*", f"{shapes} AS shapes")
     return Terms(
-        single=lines.where("NOT repeated").select(*query, "conds"),
+        single=marked.where("NOT repeated").select(*query, "conds"),
+        single_texts=single_texts,
         several=shaped.selectExpr(*query, f"inline({terms})"),
         several_ids=others.select(*query).distinct(),
     )

@@ -51,7 +51,7 @@ def answer_counts(
     several = checkpoint(terms.several)
     signed = several.where("sign IS NOT NULL")
     asked = checkpoint(
-        with_condition(terms.single.select("conds").distinct(), columns)
+        with_condition(terms.single_texts.select("conds"), columns)
         .unionByName(signed.select("condition").distinct(), allowMissingColumns=True)
         .selectExpr("*", "monotonically_increasing_id() AS _number")
     )

@@ -118,12 +118,12 @@ def _count_by_slot(
 
 def _merged_terms(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``slot, condition, q_id, sign``, with the signs of all but the long queries added up."""
-    single, several, _ = signed_terms(lines, columns, ["slot"])
-    texts = single.groupBy("slot", "conds").agg(F.expr("count(*) AS sign"))
+    terms = signed_terms(lines, columns, ["slot"])
+    single = with_condition(terms.single_texts, columns).drop("conds")
     return checkpoint(
-        several.groupBy("slot", "condition", F.expr("if(sign IS NULL, q_id, NULL) AS q_id"))
+        terms.several.groupBy("slot", "condition", F.expr("if(sign IS NULL, q_id, NULL) AS q_id"))
         .agg(F.expr("sum(sign) AS sign"))
-        .unionByName(with_condition(texts, columns).drop("conds"), allowMissingColumns=True)
+        .unionByName(single, allowMissingColumns=True)
     )
 
 
