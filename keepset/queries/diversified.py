@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keepset.operators import clustering, greedy
+from keepset.operators.features import standardize
 from keepset.operators.selection import popularity_order
 from keepset.plans.storage import new_folder
 from keepset.sources.catalog import Catalog
@@ -23,6 +24,16 @@ def greedy_centroid_selection(
     return picks.select("rank", "row_id", "pop", "gain")
 
 
+def greedy_centroid_selection_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick by popularity times cosine distance to the centroid of the picks so far, in z-scores.
+
+    Each pick is a popular row that deviates from the table's mean in another way than those before.
+    """
+    scored = standardize(Catalog(spark, data_dir).scored_table())
+    picks = greedy.select_by_centroid(scored, GREEDY_PICKS, "cosine")
+    return picks.select("rank", "row_id", "pop", "gain")
+
+
 def greedy_set_score_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a selection that aims directly at the evaluator's score."""
     picks = greedy.select_by_set_score(Catalog(spark, data_dir).scored_table(), GREEDY_PICKS)

@@ -1,17 +1,22 @@
 """DuckDB statements of the greedy selections in :mod:`keepset.queries.diversified`."""
 
-from keepset.queries.common_sql import BY_POPULARITY, SCORED
+from keepset.queries.common_sql import BY_POPULARITY, SCORED, standardized
 
 _CANDIDATES = "candidates AS MATERIALIZED (FROM scored WHERE vector IS NOT NULL)"
+_STANDARDIZED = f"candidates AS MATERIALIZED ({standardized('scored')} WHERE vector IS NOT NULL)"
+_CENTROID = "[x / rank FOR x IN total]"
+_LENGTHS = f"sqrt(list_dot_product(vector, vector) * list_dot_product({_CENTROID}, {_CENTROID}))"
 
-CENTROID_PICKS = f"""
-WITH RECURSIVE {SCORED}, {_CANDIDATES},
+
+def _centroid_picks(candidates: str, distance: str) -> str:
+    return f"""
+WITH RECURSIVE {SCORED}, {candidates},
 picks AS (
     (SELECT 1 AS rank, row_id, pop, NULL::DOUBLE AS gain, [row_id] AS ids, vector AS total
     FROM candidates ORDER BY {BY_POPULARITY} LIMIT 1)
     UNION ALL
     (SELECT rank + 1, c.row_id, c.pop,
-        c.pop * list_distance(vector, [x / rank FOR x IN total]) AS next_gain,
+        c.pop * ({distance}) AS next_gain,
         list_append(ids, c.row_id), [pair[1] + pair[2] FOR pair IN list_zip(total, vector)]
     FROM picks, candidates c
     WHERE rank < 50 AND NOT list_contains(ids, c.row_id)
@@ -19,6 +24,13 @@ picks AS (
 SELECT rank, row_id, pop, gain FROM picks
 """
 
+
+CENTROID_PICKS = _centroid_picks(_CANDIDATES, f"list_distance(vector, {_CENTROID})")
+
+CENTROID_PICKS_BY_COSINE = _centroid_picks(
+    _STANDARDIZED, f"1 - list_dot_product(vector, {_CENTROID}) / ({_LENGTHS} + 1e-8)"
+)
+
 SET_SCORE_PICKS = f"""
 WITH RECURSIVE {SCORED}, {_CANDIDATES},
 picks AS (

@@ -29,6 +29,7 @@ from tests.support import assert_matches_sql
 
 STATEMENTS = {
     diversified.greedy_centroid_selection: diversified_sql.CENTROID_PICKS,
+    diversified.greedy_centroid_selection_cosine: diversified_sql.CENTROID_PICKS_BY_COSINE,
     diversified.greedy_set_score_selection: diversified_sql.SET_SCORE_PICKS,
     diversified.greedy_coverage_selection: diversified_sql.COVERAGE_PICKS,
     evaluation.evaluate_selections: evaluation_sql.EUCLIDEAN_GRADES,
