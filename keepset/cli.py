@@ -13,6 +13,7 @@ from keepset.jobs.selection import SelectionRequest, run_selection
 from keepset.operators.sampling import DEFAULT_SEED
 from keepset.schema import METRICS
 from keepset.sources import synthetic
+from keepset.sources.folders import check_apart
 from keepset.sources.sinks import write_csv, write_ordered_csv
 from keepset.sources.tables import read_feature_names, read_table
 
@@ -39,11 +40,11 @@ def _select(args: argparse.Namespace) -> None:
 
 
 def _evaluate(args: argparse.Namespace) -> None:
+    check_apart(args.output, args.dataset)
     spark = _session(args)
     features = read_feature_names(spark, args.dataset, args.encoding)
-    summary = evaluate_results(
-        spark, args.results_dir, args.output, features, args.metric, args.baseline, args.encoding
-    )
+    options = args.metric, args.baseline, args.encoding, args.text_ids
+    summary = evaluate_results(spark, args.results_dir, args.output, features, *options)
     summary.orderBy("file").show(truncate=False)
 
 
@@ -56,6 +57,7 @@ def _generate_workload(args: argparse.Namespace) -> None:
     if args.input is None:
         workload = synthetic.uniform_workload(spark, args.num_queries, args.cols, args.seed)
     else:
+        check_apart(args.output, args.input)
         table = read_table(spark, args.input, args.encoding)
         workload = synthetic.workload_from_table(table, args.num_queries, args.tightness, args.seed)
     write_csv(workload.select("q_id", "conds"), args.output)
@@ -107,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--dataset", required=True, help="the table whose header names the features")
     add("--metric", choices=METRICS, default="euclidean")
     add("--baseline", help="file name or path of the selection to compare with")
+    add("--text-ids", action="store_true", help="compare row_id as text")
     add("--encoding", **encoding)
 
     add = command("generate-table", _generate_table, "Generate a table of uniform integers.")

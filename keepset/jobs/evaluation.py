@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.operators.evaluation import grade, with_jaccard
-from keepset.plans.storage import checkpoint
+from keepset.plans.storage import checkpoint_with
 from keepset.schema import check_metric
+from keepset.sources.folders import check_apart
 from keepset.sources.results import Results, read_results
 from keepset.sources.sinks import write_csv, write_ordered_csv
 from keepset.sources.tables import read_table
@@ -26,22 +27,28 @@ def evaluate_results(
     metric: str = "euclidean",
     baseline: str | None = None,
     encoding: str = "UTF-8",
+    text_ids: bool = False,
 ) -> DataFrame:
     """Grade every selection in ``results``, and write the summary as CSV to ``output``.
 
     The summary has ``method, file, rows, imp_mean, diversity, imp_rprime, jaccard``. ``baseline``
     is the name of one of the files, or the path of a selection elsewhere. Files with incomplete
     rows, which count for everything but diversity, are listed in a report beside the summary.
+    Ids in CSV files are compared as integers, unless ``text_ids`` is set.
     """
     check_metric(metric)
-    found = read_results(spark, results, features, encoding)
+    check_apart(output, results, baseline or results)
+    found = read_results(spark, results, features, encoding, text_ids)
     grades = grade(found.rows, "file_name", features, metric)
     if found.files is not None:
         grades = found.files.join(grades, "file_name", "left").fillna(_EMPTY_GRADE)
-    baseline_rows = _baseline_rows(found, baseline, encoding) if baseline else None
-    grades = checkpoint(with_jaccard(grades, found.rows, "file_name", baseline_rows))
+    baseline_rows = _baseline_rows(found, baseline, encoding, text_ids) if baseline else None
+    grades, (n_files, n_affected) = checkpoint_with(
+        with_jaccard(grades, found.rows, "file_name", baseline_rows),
+        "count(*)",
+        "count(nullif(n_incomplete, 0))",
+    )
 
-    n_files, n_affected = grades.selectExpr("count(*)", "count_if(n_incomplete > 0)").collect()[0]
     report = f"{output.rstrip('/')}.incomplete"
     write_csv(grades.where("n_incomplete > 0").select("file_name", "rows", "n_incomplete"), report)
     if n_affected:
@@ -60,9 +67,11 @@ def evaluate_results(
     return summary
 
 
-def _baseline_rows(found: Results, baseline: str, encoding: str) -> DataFrame | None:
+def _baseline_rows(
+    found: Results, baseline: str, encoding: str, text_ids: bool
+) -> DataFrame | None:
     if "/" in baseline:
-        return read_table(found.rows.sparkSession, baseline, encoding)
+        return read_table(found.rows.sparkSession, baseline, encoding, text_ids)
     is_baseline = F.col("file_name") == baseline
     if (found.rows if found.files is None else found.files).where(is_baseline).isEmpty():
         logger.warning("the baseline %s is not among the selections", baseline)

@@ -2,12 +2,14 @@
 
 import logging
 from collections import defaultdict
+from copy import deepcopy
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
 
 from keepset.jobs.selection import SelectionRequest, publish, scored_input, select
+from keepset.plans.concurrency import side_by_side
 from keepset.plans.ranking import ranked_top_rows
 from keepset.sources.run_log import Stopwatch
 
@@ -20,6 +22,7 @@ def run_requests(queue: DataFrame, table_path: str, workload_path: str, output:
     The queue has ``request_id, method_no, threshold, distance, standardize``, with null for an
     argument that was not given. The result has ``request_id, status, n_rows, sum_pop, row_ids``.
     The table is scored once, and requests that differ only in their threshold share one ranking.
+    Different rankings are computed side by side.
     """
     base = SelectionRequest(
         method=2,
@@ -44,8 +47,11 @@ def run_requests(queue: DataFrame, table_path: str, workload_path: str, output:
     if by_ranking:
         watch = Stopwatch()
         with scored_input(queue.sparkSession, base, watch) as scored:
-            for requests in by_ranking.values():
-                outcomes += _run_shared_ranking(scored, requests, watch)
+            runs = {
+                ranking: partial(_run_shared_ranking, scored, requests, deepcopy(watch))
+                for ranking, requests in by_ranking.items()
+            }
+            outcomes += side_by_side(queue.sparkSession, runs).values()
     done = reduce(DataFrame.unionByName, outcomes)
     return queue.join(done, "request_id", "left").selectExpr(
         "request_id", "if(n_rows IS NULL, 'rejected', 'done') AS status", *done.columns[1:]
@@ -64,7 +70,7 @@ def _checked_request(row: Row, base: SelectionRequest) -> SelectionRequest:
 
 def _run_shared_ranking(
     scored: DataFrame, requests: dict[int, SelectionRequest], watch: Stopwatch
-) -> list[DataFrame]:
+) -> DataFrame:
     """Serve the requests as beginnings of the longest one's selection. Gives one row for each."""
     longest = select(scored, max(requests.values(), key=lambda request: request.threshold))
     watch.lap("t_compute")
@@ -81,4 +87,4 @@ def _run_shared_ranking(
                 "sort_array(collect_list(struct(rank, row_id))).row_id AS row_ids",
             )
         )
-    return outcomes
+    return reduce(DataFrame.unionByName, outcomes)

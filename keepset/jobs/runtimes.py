@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepset.operators.runtimes import runtime_series
 from keepset.plans.storage import checkpoint
+from keepset.sources.folders import check_apart
 from keepset.sources.run_log import invalid_runs, parse_runs, read_run_log
 from keepset.sources.sinks import write_csv
 
 
 def write_runtime_series(spark: SparkSession, run_log: str, output: str) -> DataFrame:
     """Write ``method, rows, t_total`` in chart order, and set invalid lines aside beside it."""
+    check_apart(output, run_log)
     log = read_run_log(spark, run_log)
     write_csv(invalid_runs(log), f"{output.rstrip('/')}.quarantine")
     series = runtime_series(checkpoint(parse_runs(log)))

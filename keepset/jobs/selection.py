@@ -23,6 +23,7 @@ from keepset.operators.workload import invalid_lines, require_valid
 from keepset.plans.joins import lookup
 from keepset.plans.storage import cached, checkpoint
 from keepset.schema import check_budget, check_metric, feature_columns, query_columns
+from keepset.sources.folders import check_apart
 from keepset.sources.run_log import Stopwatch, append_run
 from keepset.sources.sinks import write_csv, write_ordered_csv
 from keepset.sources.tables import is_parquet, read_table, read_workload
@@ -75,9 +76,15 @@ class SelectionRequest:
         if self.method == 2:
             check_metric(self.distance)
             check_sample_rate(self.sample_rate)
-        for source in (self.input, self.queries):
-            if f"{source.rstrip('/')}/".startswith(f"{self.output.rstrip('/')}/"):
-                raise ValueError(f"the output {self.output!r} would replace {source!r}")
+        for replaced in (self.output, self.quarantine_folder()):
+            check_apart(replaced, self.input, self.queries)
+
+    def quarantine_folder(self) -> str:
+        return self.quarantine or f"{self.output.rstrip('/')}.quarantine"
+
+    def run_log_folder(self) -> str:
+        beside_output = posixpath.dirname(self.output.rstrip("/"))
+        return self.run_log or posixpath.join(beside_output, "timings_summary.csv")
 
     def order(self) -> list[Column]:
         """Best pick first."""
@@ -123,8 +130,7 @@ def scored_input(
     workload = read_workload(spark, request.queries, request.encoding)
     if request.strict:
         require_valid(workload, query_columns(table))
-    quarantine = request.quarantine or f"{request.output.rstrip('/')}.quarantine"
-    write_csv(invalid_lines(workload, query_columns(table)), quarantine)
+    write_csv(invalid_lines(workload, query_columns(table)), request.quarantine_folder())
     watch.lap("t_read")
 
     # Method 2 scans the table several times. Only CSV is dearer to read again than to cache.
@@ -153,7 +159,5 @@ def publish(selection: DataFrame, request: SelectionRequest, watch: Stopwatch) -
     """Write the selection, best row first, and add the run to the log."""
     write_ordered_csv(selection, request.output, request.order(), at_most=request.threshold)
     watch.lap("t_write")
-    beside_output = posixpath.dirname(request.output.rstrip("/"))
-    run_log = request.run_log or posixpath.join(beside_output, "timings_summary.csv")
-    method = f"method{request.method}"
+    run_log, method = request.run_log_folder(), f"method{request.method}"
     append_run(selection.sparkSession, run_log, method, request.input, request.threshold, watch)

@@ -1,9 +1,12 @@
 """Look into folders on whichever file system Spark reaches."""
 
+import posixpath
+import re
+
 from pyspark.sql import SparkSession
 
-# What a finished or an interrupted Spark write leaves in its folder.
-_OUTPUT_MARKS = "{_SUCCESS,_temporary,part-*}"
+# What a finished or an interrupted write leaves in its folder.
+_OUTPUT_NAMES = "{_SUCCESS,_temporary,.spark-staging-*,.*.crc,part-*,folder=*}"
 
 
 def _locate(spark: SparkSession, text: str):
@@ -17,6 +20,11 @@ def _glob(spark: SparkSession, pattern: str):
     return file_system.globStatus(path) or []
 
 
+def _literally(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     path, file_system = _locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
@@ -38,8 +46,17 @@ def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but earlier output, so that a slip destroys no data."""
-    found = _glob(spark, path)
-    if not found or _glob(spark, f"{path}/{_OUTPUT_MARKS}"):
+    folder = _literally(path)
+    found = _glob(spark, folder)
+    if not found:
         return
-    if found[0].isFile() or _glob(spark, f"{path}/*"):
+    n_foreign = len(_glob(spark, f"{folder}/*")) - len(_glob(spark, f"{folder}/{_OUTPUT_NAMES}"))
+    if found[0].isFile() or n_foreign:
         raise ValueError(f"{path} exists and is not the output of an earlier run")
+
+
+def check_apart(output: str, *inputs: str) -> None:
+    """Refuse an output that is, or contains, one of the inputs. Only the names are compared."""
+    for source in inputs:
+        if f"{posixpath.abspath(source)}/".startswith(f"{posixpath.abspath(output)}/"):
+            raise ValueError(f"the output {output!r} would replace {source!r}")

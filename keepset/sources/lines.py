@@ -7,13 +7,20 @@ from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint
 from keepset.sources.folders import depth
 
+# The bytes that UTF-16 adds to ASCII text: a byte order mark, either way round, and zeros.
+_UTF16_EXTRAS = ("FFFE", "FEFF", "00")
+
 
 def read_csv_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """``file_name, line_no, line_text`` for the ``*.csv`` entries directly in a folder.
 
     An entry is a file, or a folder of part files as Spark writes it, which is read as one file
-    with one header. Large files are read in splits, so line ends must be single bytes.
+    with one header. Large files are read in splits, so ``encoding`` must have line ends of a
+    single byte. ASCII text saved as UTF-16, as Windows shells do, is read under any encoding.
     """
+    text = "value"
+    for extra in _UTF16_EXTRAS:
+        text = f"replace({text}, string(X'{extra}'), '')"
     absolute = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', '')"
     names = f"split(url_decode(replace({absolute}, '+', '%2B')), '/')"
     lines = checkpoint(
@@ -21,7 +28,7 @@ def read_csv_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") ->
         .select(
             F.expr(f"slice({names}, {depth(spark, folder) + 1}, 3) AS path"),
             F.expr("_metadata.file_block_start AS start"),
-            F.decode(F.expr("binary(value)"), encoding).alias("line_text"),
+            F.decode(F.expr(f"binary({text})"), encoding).alias("line_text"),
         )
         .where("size(path) = 1 OR (size(path) = 2 AND startswith(get(path, 1), 'part-'))")
         .where("endswith(get(path, 0), '.csv')")

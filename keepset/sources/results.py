@@ -40,7 +40,11 @@ def graded_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def read_results(
-    spark: SparkSession, path: str, features: Sequence[str], encoding: str = "UTF-8"
+    spark: SparkSession,
+    path: str,
+    features: Sequence[str],
+    encoding: str = "UTF-8",
+    text_ids: bool = False,
 ) -> Results:
     """Read a results folder, or a Parquet table of its rows with their ``file_name``.
 
@@ -54,5 +58,5 @@ def read_results(
     lines = lines.selectExpr("file_name", "line_no", f"{_UNQUOTED} AS line_text")
     headers = file_headers(lines).where("id_position IS NOT NULL")
     cells = named_values("names", "cells", [*features, "pop"])
-    rows = parse_data_lines(lines, headers).selectExpr("file_name", "row_id", *cells)
+    rows = parse_data_lines(lines, headers, text_ids).selectExpr("file_name", "row_id", *cells)
     return Results(checkpoint(rows), headers.select("file_name"))

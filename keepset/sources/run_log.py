@@ -4,6 +4,7 @@ A line holds the method, the dataset's path, the budget, and five timings in sec
 """
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,17 +39,20 @@ class Stopwatch:
 def append_run(
     spark: SparkSession, path: str, method: str, dataset: str, budget: int, watch: Stopwatch
 ) -> None:
-    """Add one line to the log folder. The log has no quoting, so commas in paths are escaped."""
+    """Add one line to the log folder. The log has no quoting, so commas in paths are escaped.
+
+    Each line gets a subfolder, since two writes at once into one folder can undo each other.
+    """
     timings = (f"{watch.seconds[name]:.2f}" for name in TIMINGS)
     line = ",".join([method, dataset.replace(",", "%2C"), str(budget), *timings])
-    spark.sql("SELECT ?", [line]).write.mode("append").text(path)
+    spark.sql("SELECT ?", [line]).write.mode("append").text(f"{path}/run-{uuid.uuid4().hex}")
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     """The log's raw ``line_text``, from text files or from a Parquet table of lines."""
     if is_parquet(path):
         return spark.read.schema("line_text string").parquet(path)
-    return spark.read.text(path).toDF("line_text")
+    return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
 
 
 def parse_runs(log: DataFrame) -> DataFrame:

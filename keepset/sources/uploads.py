@@ -41,23 +41,25 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def parse_data_lines(lines: DataFrame, headers: DataFrame, text_ids: bool = False) -> DataFrame:
     """Every data line with its ``row_id``, ``names`` and ``cells``, and whether it is ``accepted``.
 
     A cell that is absent or not a number is null, and surplus fields are dropped. A line is
-    accepted unless its header has ``row_id`` and the line has no integer there.
+    accepted unless its header has ``row_id`` and the line has no id there: an integer, or with
+    ``text_ids`` any text.
     """
     id_text = trimmed("try_element_at(split(line_text, ','), id_position)")
+    row_id = "nullif(id_text, '')" if text_ids else to_integer("id_text")
     features = f"filter({comma_fields('line_text')}, (field, i) -> get(is_feature, i))"
     return (
         _data_lines(lines, headers)
         .selectExpr("*", f"{id_text} AS id_text")
         .selectExpr(
             *lines.columns,
-            f"{to_integer('id_text')} AS row_id",
+            f"{row_id} AS row_id",
             "names",
             f"zip_with(names, {features}, (name, text) -> {to_number('text')}) AS cells",
-            f"id_position IS NULL OR {to_integer('id_text')} IS NOT NULL AS accepted",
+            f"id_position IS NULL OR {row_id} IS NOT NULL AS accepted",
         )
     )
 

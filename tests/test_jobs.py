@@ -1,6 +1,7 @@
 """The jobs from files to files, mostly through the command line."""
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,11 +16,20 @@ from keepset.operators.workload import InvalidWorkloadError
 from keepset.queries.popularity import merge_row_changes
 from keepset.queries.selection import select_per_app, split_keep_and_archive
 from keepset.sources.catalog import SCHEMAS
-from keepset.sources.run_log import parse_runs, read_run_log
+from keepset.sources.run_log import Stopwatch, append_run, parse_runs, read_run_log
 from keepset.sources.sinks import read_key, write_csv
 from keepset.sources.tables import read_table, read_workload
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import TINY_ROWS, TINY_WORKLOAD, csv_lines, frame, table_of, tuples, workload_of
+from tests.support import (
+    TINY_ROWS,
+    TINY_WORKLOAD,
+    by_id,
+    csv_lines,
+    frame,
+    table_of,
+    tuples,
+    workload_of,
+)
 
 
 def write_file(path, header, rows):
@@ -125,6 +135,43 @@ def test_only_earlier_output_is_ever_replaced(spark, inputs, tmp_path):
     assert read_table(spark, inputs[0]).count() == len(TINY_ROWS)
 
 
+@pytest.mark.parametrize("name", ["results", "results[1]", "{a,b}*"])
+def test_earlier_output_that_has_gained_other_files_is_not_replaced(spark, tmp_path, name):
+    folder = tmp_path / name
+    for _ in range(2):
+        write_csv(spark.range(1), str(folder))
+    (folder / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="not the output of an earlier run"):
+        write_csv(spark.range(1), str(folder))
+    assert (folder / "notes.txt").read_text() == "keep"
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "select --method 1 --threshold 1 --input x/../data/t --queries q --output ./data",
+        "select --method 1 --threshold 1 --input t --queries q --output o --quarantine q",
+        "evaluate --results-dir results --dataset t --output t",
+        "generate-workload --input t --output t/",
+        "runtime-series --run-log log --output log",
+    ],
+)
+def test_no_command_writes_over_its_own_input(spark, command, capsys):
+    with pytest.raises(SystemExit):
+        main(command.split())
+    assert "would replace" in capsys.readouterr().err
+
+
+def test_runs_that_end_at_the_same_time_are_all_logged(spark, tmp_path):
+    def log_run(budget):
+        append_run(spark, str(tmp_path), "method1", "R_1k.csv", budget, Stopwatch())
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(log_run, range(16)))
+    runs = parse_runs(read_run_log(spark, str(tmp_path)))
+    assert sorted(run.threshold for run in runs.collect()) == list(range(16))
+
+
 def test_a_table_without_ids_gets_them_and_a_broken_id_fails(spark, tmp_path):
     table = read_table(spark, write_file(tmp_path / "a.csv", " a ,b", [(" 1", "NA"), (1, "")]))
     assert table.columns == ["row_id", "a", "b"]
@@ -181,6 +228,25 @@ def test_the_evaluator_grades_a_folder_of_unlike_files(spark, inputs, tmp_path):
     assert [record["file_name"] for record in records(f"{summary}.incomplete")] == ["gaps.csv"]
 
 
+def test_the_evaluator_compares_text_ids(spark, tmp_path):
+    first = write_file(tmp_path / "first.csv", "row_id,a", [("item 1", 0), ("item 2", 1)])
+    write_file(tmp_path / "second.csv", "row_id,a", [("item 2", 1), ("item 3", 2), ("", 3)])
+    for baseline in ("first.csv", first):
+        summary = evaluate_results(
+            spark, str(tmp_path), f"{tmp_path}/summary.csv", ["a"], baseline=baseline, text_ids=True
+        )
+        assert by_id(summary, "jaccard", "file") == {"first.csv": 1, "second.csv": 1 / 3}
+
+
+def test_the_evaluator_reads_files_saved_in_different_encodings(spark, tmp_path):
+    encodings = ["utf-8", "utf-16-le", "utf-16-be"]
+    for encoding in encodings:
+        text = "\ufeffrow_id,a,b,pop\r\n1,3,4,4\r\n0,0,0,2\r\n"
+        (tmp_path / f"{encoding}.csv").write_bytes(text.encode(encoding))
+    summary = evaluate_results(spark, str(tmp_path), f"{tmp_path}/summary.csv", ["a", "b"])
+    assert tuples(summary.select("rows", "imp_rprime")) == [(2, 15)] * len(encodings)
+
+
 def test_the_evaluator_refuses_other_metrics(spark):
     with pytest.raises(ValueError, match="manhattan"):
         evaluate_results(spark, "absent", "unused", ["a"], metric="manhattan")
