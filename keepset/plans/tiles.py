@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.plans.joins import lookup
+from keepset.plans.storage import checkpoint_with
 from keepset.settings import BLOCK_ROWS, shuffle_partitions
 
 _TILE_KEY = ["group", "left_no", "right_no"]
+_BLOCK = "collect_list(struct(vector, weight))"
 
 
 class Block(NamedTuple):
@@ -39,19 +41,37 @@ def tiles(points: DataFrame, targets: str = "true") -> DataFrame:
         F.expr(f"ceil(count_if({targets}) / {block_rows}) AS n_left"),
         F.expr(f"ceil(count(*) / {block_rows}) AS n_right"),
     )
-    counted = lookup(points, block_counts.where("n_left > 0"), ["group"])
+    large_groups, (n_large,) = checkpoint_with(block_counts.where("n_right > 1"), "count(*)")
+    if n_large == 0:
+        return _whole_groups(points, targets, tasks)
+    counted = lookup(points, large_groups, ["group"], "left")
+    small = _whole_groups(counted.where("n_right IS NULL"), targets, tasks)
+    return small.unionByName(_block_pairs(counted.where("n_left > 0"), targets, tasks))
+
+
+def _whole_groups(points: DataFrame, targets: str, tasks: int) -> DataFrame:
+    """A tile for each of these groups, which fit in one block. It takes one shuffle and no join."""
+    return (
+        points.repartition(tasks, "group")
+        .groupBy("group")
+        .agg(F.expr(f"{_BLOCK} FILTER (WHERE {targets}) AS `left`"), F.expr(f"{_BLOCK} AS `right`"))
+        .where("size(`left`) > 0")
+        .selectExpr("group", "0L AS left_no", "0L AS right_no", "`left`", "`right`")
+    )
+
+
+def _block_pairs(points: DataFrame, targets: str, tasks: int) -> DataFrame:
+    """The tiles of groups that are dealt into ``n_left`` and ``n_right`` blocks."""
 
     def blocks(members: DataFrame, side: str, other: str) -> DataFrame:
         number = F.expr(f"pmod(xxhash64(vector), n_{side}) AS {side}_no")
-        packed = members.groupBy("group", f"n_{other}", number).agg(
-            F.expr(f"collect_list(struct(vector, weight)) AS `{side}`")
-        )
+        packed = members.groupBy("group", f"n_{other}", number).agg(F.expr(f"{_BLOCK} AS `{side}`"))
         partners = f"explode(sequence(0, n_{other} - 1)) AS {other}_no"
         copies = packed.selectExpr("group", f"{side}_no", f"`{side}`", partners)
         return copies.repartition(tasks, *_TILE_KEY)
 
-    left = blocks(counted.where(targets), "left", "right")
-    return left.join(blocks(counted, "right", "left").hint("merge"), _TILE_KEY)
+    left = blocks(points.where(targets), "left", "right")
+    return left.join(blocks(points, "right", "left").hint("merge"), _TILE_KEY)
 
 
 def unpack_tiles(batch: pa.RecordBatch) -> Iterator[tuple[Block, Block]]:

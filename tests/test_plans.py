@@ -88,6 +88,15 @@ def test_tiles_stay_small_and_cover_every_pair_once(spark, configure):
     assert sizes.where("a > 150 OR b > 150").isEmpty()
 
 
+def test_small_groups_become_tiles_in_one_shuffle(spark):
+    rows = spark.range(60).selectExpr("id DIV 20 AS key", "array(double(id)) AS vector")
+    small = tiles(weighted_points(rows, "key"), targets="vector[0] < 25")
+    plan = physical_plan(small)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    sizes = small.selectExpr("group", "size(left)", "size(right)")
+    assert tuples(sizes) == [(0, 20, 20), (1, 5, 20)]
+
+
 def test_ranks_and_running_totals_continue_across_partitions(spark, configure):
     configure("spark.sql.adaptive.enabled", "false")
     rows = spark.range(1000).selectExpr("id AS row_id", "id % 7 AS n")
