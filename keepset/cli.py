@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--sample-rate", "--sample_rate", type=float, default=1.0, help="method 2: share of rows")
     add("--greedy", action="store_true", help="method 2: distance to the centroid of the picks")
     add("--text-ids", action="store_true", help="keep row_id as text")
+    add("--repeated-ids", action="store_true", help="rows that share a row_id pool their hits")
     add("--strict", action="store_true", help="stop at a faulty workload line")
     add("--quarantine", help="folder for invalid workload lines")
     add("--run-log", help="folder that collects the timings")

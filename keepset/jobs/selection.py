@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepset.functions.text import quoted
 from keepset.operators.features import standardize
 from keepset.operators.greedy import select_by_centroid
-from keepset.operators.popularity import score
+from keepset.operators.popularity import score, score_pooled
 from keepset.operators.sampling import DEFAULT_SEED, check_sample_rate, exact_sample
 from keepset.operators.selection import (
     importance_order,
@@ -46,6 +47,8 @@ class SelectionRequest:
         greedy: For Method 2, measure distances to the centroid of the earlier picks instead of
             to the whole table.
         text_ids: Keep the ids of a CSV table as text instead of reading them as integers.
+        repeated_ids: Allow ids to repeat, at the cost of sorting the table. Rows that share an
+            id pool their hits, and each of them can be picked.
         strict: Stop at a faulty workload line instead of setting it aside.
         quarantine: The folder for invalid workload lines; by default beside the output.
         run_log: The folder that collects the timings; by default beside the output.
@@ -64,6 +67,7 @@ class SelectionRequest:
     seed: int = DEFAULT_SEED
     strict: bool = False
     text_ids: bool = False
+    repeated_ids: bool = False
     encoding: str = "UTF-8"
     quarantine: str | None = None
     run_log: str | None = None
@@ -136,12 +140,26 @@ def scored_input(
     # Method 2 scans the table several times. Only CSV is dearer to read again than to cache.
     worth_caching = request.method == 2 and not is_parquet(request.input)
     with cached(table) if worth_caching else nullcontext():
-        scored = score(table, workload)
+        scored = (score_pooled if request.repeated_ids else score)(table, workload)
         watch.lap("t_popularity")
         yield scored
 
 
 def select(scored: DataFrame, request: SelectionRequest) -> SelectionRun:
+    """Pick from the result of :func:`scored_input`. Numbers stand in for ids that may repeat."""
+    if not request.repeated_ids:
+        return _select_unique(scored, request)
+
+    def with_own_ids(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumnRenamed("row_id", "_number")
+        restored = numbered.join(scored.select("_number", "row_id"), "_number")
+        return restored.select(*map(quoted, rows.columns))
+
+    run = _select_unique(scored.withColumn("row_id", F.col("_number")).drop("_number"), request)
+    return SelectionRun(checkpoint(with_own_ids(run.selection)), with_own_ids(run.candidates))
+
+
+def _select_unique(scored: DataFrame, request: SelectionRequest) -> SelectionRun:
     """Popularity comes from raw values and z-scores from the whole table; sampling comes last."""
     if request.method == 1:
         return SelectionRun(checkpoint(select_popular(scored, request.threshold)), scored)

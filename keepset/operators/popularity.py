@@ -1,7 +1,7 @@
 """Popularity: the number of distinct queries that a row answers.
 
 Every function takes the ``lines`` that :func:`keepset.operators.workload.valid_lines` returns,
-except :func:`score`, which starts from the raw workload.
+except :func:`score` and :func:`score_pooled`, which start from the raw workload.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from keepset.operators.alternatives import long_query_answers, number_long_queri
 from keepset.operators.matching import match, with_condition
 from keepset.operators.workload import valid_lines, with_satisfiable_clauses
 from keepset.plans.joins import lookup
+from keepset.plans.ranking import with_rank
 from keepset.plans.storage import checkpoint
 from keepset.schema import query_columns
 from keepset.settings import BITMAP_LINES
@@ -37,6 +38,17 @@ def score(table: DataFrame, workload: DataFrame) -> DataFrame:
     return checkpoint(_count_by_join(table, lines, columns))
 
 
+def score_pooled(table: DataFrame, workload: DataFrame) -> DataFrame:
+    """Like :func:`score`, for a table whose ids repeat. Rows that share an id pool their hits.
+
+    The column ``_number`` tells all rows apart, and rises with their ids.
+    """
+    columns = query_columns(table)
+    numbered = with_rank(table, [quoted(name) for name in columns], "_number")
+    lines = valid_lines(workload, columns)
+    return checkpoint(with_pooled_popularity(numbered, lines, columns, ["row_id"]))
+
+
 def with_popularity(table: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``pop`` to every row, 0 where no query matches. No two rows may be identical.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint
 from keepset.sources.folders import depth
+from keepset.sources.tables import is_splittable
 
 # The bytes that UTF-16 adds to ASCII text: a byte order mark, either way round, and zeros.
 _UTF16_EXTRAS = ("FFFE", "FEFF", "00")
@@ -15,9 +16,10 @@ def read_csv_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") ->
     """``file_name, line_no, line_text`` for the ``*.csv`` entries directly in a folder.
 
     An entry is a file, or a folder of part files as Spark writes it, which is read as one file
-    with one header. Large files are read in splits, so ``encoding`` must have line ends of a
-    single byte. ASCII text saved as UTF-16, as Windows shells do, is read under any encoding.
+    with one header. Large files are read in splits. Files saved as UTF-16, as Windows shells do,
+    may lie among the others whatever the ``encoding`` is, but must hold ASCII characters only.
     """
+    encoding = encoding if is_splittable(encoding) else "US-ASCII"
     text = "value"
     for extra in _UTF16_EXTRAS:
         text = f"replace({text}, string(X'{extra}'), '')"

@@ -15,9 +15,15 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def is_splittable(encoding: str) -> bool:
+    """Whether a line ends with a single byte, so that several tasks can share one file."""
+    return not encoding.upper().startswith(("UTF-16", "UTF-32"))
+
+
 def _read(spark: SparkSession, path: str, encoding: str, multi_line: bool) -> DataFrame:
     if is_parquet(path):
         return spark.read.parquet(path)
+    multi_line = multi_line or not is_splittable(encoding)
     rows = spark.read.csv(
         path, header=True, enforceSchema=False, escape='"', encoding=encoding, multiLine=multi_line
     )

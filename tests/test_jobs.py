@@ -4,6 +4,7 @@ import csv
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from keepset.cli import main
@@ -23,6 +24,9 @@ from tests.odd_tables import odd_tables, write_tables
 from tests.support import (
     TINY_ROWS,
     TINY_WORKLOAD,
+    brute_dissimilarity,
+    brute_pops,
+    brute_top,
     by_id,
     csv_lines,
     frame,
@@ -96,6 +100,29 @@ def test_ids_can_be_text(spark, inputs, tmp_path, both_plans):
     assert [r["row_id"] for r in records(tmp_path / "out")] == ["item 1", "item 2", "item 4"]
 
 
+def test_rows_that_share_an_id_can_pool_their_hits(spark, tmp_path, both_plans):
+    rows = [*TINY_ROWS, (5, 3, 4), (3, 0, 0), (3, 0, 0), (0, None, 8)]
+    lines = [*TINY_WORKLOAD, (9, "row_id=5")]
+    table = write_file(tmp_path / "table.csv", "row_id,a,b", rows)
+    queries = write_file(tmp_path / "queries.csv", "q_id,conds", lines)
+    select((table, queries), tmp_path / "out", "--method 2 --threshold 7 --repeated-ids")
+
+    pops = brute_pops(rows, lines, "ab")
+    distances = brute_dissimilarity(np.array(rows, dtype=float)[:, 1:])
+    scores = {(row[0], n): pops[row[0]] * distances[n] for n, row in enumerate(rows)}
+    best = brute_top(scores, 7)
+    assert picked(tmp_path / "out") == [row_id for row_id, _ in best]
+    importances = [float(record["importance"]) for record in records(tmp_path / "out")]
+    assert importances == pytest.approx([scores[key] for key in best])
+
+
+@pytest.mark.parametrize("encoding", ["UTF-16", "ISO-8859-1"])
+def test_a_table_can_have_another_encoding(spark, tmp_path, encoding):
+    (tmp_path / "table.csv").write_bytes("row_id,größe\r\n1,2\r\n3,4\r\n".encode(encoding))
+    table = read_table(spark, f"{tmp_path}/table.csv", encoding)
+    assert by_id(table, "größe") == {1: 2, 3: 4}
+
+
 def test_features_may_have_everyday_names(spark, tmp_path, both_plans):
     names = "condition,weight,size,count,group,vector,mean,value,rank,n,sign"
     rows = [(i, *[i] * 11) for i in range(4)]
@@ -238,12 +265,13 @@ def test_the_evaluator_compares_text_ids(spark, tmp_path):
         assert by_id(summary, "jaccard", "file") == {"first.csv": 1, "second.csv": 1 / 3}
 
 
-def test_the_evaluator_reads_files_saved_in_different_encodings(spark, tmp_path):
+@pytest.mark.parametrize("stated", ["UTF-8", "UTF-16"])
+def test_the_evaluator_reads_files_saved_in_different_encodings(spark, tmp_path, stated):
     encodings = ["utf-8", "utf-16-le", "utf-16-be"]
     for encoding in encodings:
         text = "\ufeffrow_id,a,b,pop\r\n1,3,4,4\r\n0,0,0,2\r\n"
         (tmp_path / f"{encoding}.csv").write_bytes(text.encode(encoding))
-    summary = evaluate_results(spark, str(tmp_path), f"{tmp_path}/summary.csv", ["a", "b"])
+    summary = evaluate_results(spark, str(tmp_path), f"{tmp_path}/out", ["a", "b"], encoding=stated)
     assert tuples(summary.select("rows", "imp_rprime")) == [(2, 15)] * len(encodings)
 
 
