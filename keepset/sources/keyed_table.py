@@ -43,8 +43,11 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Merge in ``rows``, which have one row per key, unless this version is already stored."""
         folded = self._worth_folding(self._live_spans())
-        first = folded[0].first if folded else version
-        self._write(self._combine([*map(self._read_span, folded), rows]), _Span(first, version))
+        if folded:
+            # In key order, a reader that wants only recent hours or days can skip the old ones.
+            rows = self._combine([*map(self._read_span, folded), rows])
+            rows = rows.sortWithinPartitions(*self.keys)
+        self._write(rows, _Span(folded[0].first if folded else version, version))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table, unless this version is already stored."""
