@@ -15,9 +15,11 @@ _TABLE = f"tbl AS MATERIALIZED (SELECT *, 1 AS pop FROM ({cleaned('feature_rows'
 
 FEATURE_STATS = f"""
 WITH {_TABLE}
-SELECT feature, count(value) AS n_values, count(*) - count(value) AS n_missing,
+SELECT feature, count(value) AS n_values, count(row_id) - count(value) AS n_missing,
     coalesce(avg(value), 0) AS mean, coalesce(nullif(stddev_samp(value), 0), 1) AS deviation
-FROM (SELECT unnest({FEATURES}) AS feature, unnest([{CELLS}]) AS value FROM tbl) GROUP BY feature
+FROM (SELECT unnest({FEATURES}) AS feature)
+LEFT JOIN (SELECT row_id, unnest({FEATURES}) AS feature, unnest([{CELLS}]) AS value FROM tbl)
+USING (feature) GROUP BY feature
 """
 
 Z_SCORES = f"WITH {_TABLE} SELECT row_id, {CELLS} FROM ({standardized('tbl')})"
