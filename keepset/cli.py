@@ -2,6 +2,7 @@
 
 import argparse
 import dataclasses
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -11,10 +12,11 @@ from keepset.jobs.experiments import scale_sweep
 from keepset.jobs.runtimes import write_runtime_series
 from keepset.jobs.selection import SelectionRequest, run_selection
 from keepset.operators.sampling import DEFAULT_SEED
+from keepset.queries import ready_made_runs
 from keepset.schema import METRICS
 from keepset.sources import synthetic
 from keepset.sources.folders import check_apart
-from keepset.sources.sinks import write_csv, write_ordered_csv
+from keepset.sources.sinks import write_csv, write_ordered_csv, write_table
 from keepset.sources.tables import read_feature_names, read_table
 
 
@@ -73,12 +75,18 @@ def _scale_sweep(args: argparse.Namespace) -> None:
     write_ordered_csv(report, args.output, ["method", "scale"], at_most=2 * len(args.scales))
 
 
+def _run_ready_made(args: argparse.Namespace) -> None:
+    run = ready_made_runs()[args.name]
+    options = {"output": args.output} if "output" in inspect.signature(run).parameters else {}
+    write_table(run(_session(args), args.data_dir, **options), f"{args.output}/{args.name}.result")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keepset", description="Workload-aware row selection.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name, run, purpose):
-        sub = commands.add_parser(name, help=purpose, description=purpose)
+    def command(name, run, purpose, among=commands):
+        sub = among.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
         sub.set_defaults(run=run)
         sub.add_argument("--output", required=True, help="folder to write; replaces earlier output")
         sub.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
@@ -136,4 +144,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--num-queries", "--num_queries", type=int, default=500)
     add("--threshold", type=int, default=500)
     add("--seed", **seed)
+
+    purpose = "Run a ready-made job on a data folder. Its rows go to OUTPUT/NAME.result as Parquet."
+    run = commands.add_parser("run", help=purpose, description=purpose)
+    runs = run.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in ready_made_runs().items():
+        add = command(name, _run_ready_made, inspect.getdoc(function).splitlines()[0], among=runs)
+        add("--data-dir", required=True, help="the folder with the standard Parquet tables")
     return parser

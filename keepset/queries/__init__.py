@@ -6,5 +6,24 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that write files
 the tests compare the two.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 # The number of rows that a selection keeps, where a run does not say otherwise.
 BUDGET = 500
+
+
+def ready_made_runs() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    names = (found.name for found in pkgutil.iter_modules(__path__))
+    modules = (importlib.import_module(f".{n}", __name__) for n in names if not n.endswith("_sql"))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -14,6 +14,7 @@ from keepset.jobs.request_queue import run_requests
 from keepset.jobs.selection import SelectionRequest, run_selection
 from keepset.operators.popularity import score
 from keepset.operators.workload import InvalidWorkloadError
+from keepset.queries import ready_made_runs
 from keepset.queries.popularity import merge_row_changes
 from keepset.queries.selection import select_per_app, split_keep_and_archive
 from keepset.sources.catalog import SCHEMAS
@@ -312,6 +313,19 @@ def test_the_scale_sweep_reports_both_methods_at_each_size(spark, tmp_path):
     assert all(float(run["seconds"]) > 0 and run["rows"] == "20" for run in runs.values())
 
 
+def test_ready_made_runs_are_listed_and_store_their_results(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--help"])
+    assert set(ready_made_runs()) <= set(capsys.readouterr().out.split())
+
+    data_dir, output = write_tables(odd_tables(), tmp_path), tmp_path / "out"
+    for name in ("feature_stats", "compact_workload", "compact_workload"):
+        main(["run", name, "--data-dir", data_dir, "--output", str(output)])
+        stored = spark.read.parquet(f"{output}/{name}.result")
+        assert tuples(stored) == tuples(ready_made_runs()[name](spark, data_dir))
+    assert (output / "compact_workload.parquet").is_dir()
+
+
 def test_a_rerun_leaves_every_row_in_exactly_one_folder(spark, data_dir, tmp_path):
     for _ in range(2):
         n_rows = split_keep_and_archive(spark, data_dir, str(tmp_path)).count()
