@@ -17,7 +17,7 @@ N_CLUSTERS = 16
 def greedy_centroid_selection(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Pick by popularity times distance to the centroid of the picks so far; write the picks."""
+    """Write 50 rows, each picked by popularity times distance to the centroid of earlier picks."""
     output = output or new_folder(spark, "greedy")
     picks = greedy.select_by_centroid(Catalog(spark, data_dir).scored_table(), GREEDY_PICKS)
     write_ordered_csv(picks, f"{output}/greedy_T{GREEDY_PICKS}.csv", ["rank"], GREEDY_PICKS)
@@ -25,7 +25,7 @@ def greedy_centroid_selection(
 
 
 def greedy_centroid_selection_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick by popularity times cosine distance to the centroid of the picks so far, in z-scores.
+    """Pick 50 rows by popularity times cosine distance to the earlier picks' mean z-scores.
 
     Each pick is a popular row that deviates from the table's mean in another way than those before.
     """
@@ -35,19 +35,19 @@ def greedy_centroid_selection_cosine(spark: SparkSession, data_dir: str) -> Data
 
 
 def greedy_set_score_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow a selection that aims directly at the evaluator's score."""
+    """Grow a selection of 50 rows that aims directly at the evaluator's score."""
     picks = greedy.select_by_set_score(Catalog(spark, data_dir).scored_table(), GREEDY_PICKS)
     return picks.select("rank", "row_id", "pop", "imp_rprime")
 
 
 def greedy_coverage_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick rows so that as many different standing queries as possible keep an answer."""
+    """Pick up to 50 rows so that as many different standing queries as possible keep an answer."""
     catalog = Catalog(spark, data_dir)
     return greedy.select_by_coverage(catalog.table(), catalog.workload_lines(), GREEDY_PICKS)
 
 
 def swap_improve_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exchange rows of a Method 1 selection until no exchange raises its score noticeably."""
+    """Exchange rows among 25 Method 1 picks until no exchange raises their score noticeably."""
     picks = greedy.improve_by_swaps(Catalog(spark, data_dir).scored_table(), SWAPPED_PICKS)
     return picks.select("row_id", "pop", "imp_rprime")
 
@@ -55,7 +55,7 @@ def swap_improve_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_representatives(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Cluster the complete rows; store the model and each cluster's most popular row."""
+    """Learn 16 clusters of complete rows; store the model and each cluster's most popular row."""
     output = output or new_folder(spark, "clusters")
     scored = Catalog(spark, data_dir).scored_table()
     model = clustering.learn_clusters(scored, N_CLUSTERS)

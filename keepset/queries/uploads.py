@@ -27,7 +27,7 @@ def assign_row_ids(spark: SparkSession, data_dir: str, output: str | None = None
 def select_per_file_by_popularity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store every uploaded file's most popular lines."""
+    """Store every uploaded file's 25 most popular lines."""
     output = output or new_folder(spark, "per-file")
     picks = per_file.select_popular_per_file(_scored_rows(spark, data_dir, output), PICKS_PER_FILE)
     return _store(picks, output).select("file_name", "rank", "line_no", "row_id", "pop")
@@ -36,7 +36,7 @@ def select_per_file_by_popularity(
 def select_per_file_by_importance(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store every uploaded file's most important lines, by the z-scores of its own features."""
+    """Store every uploaded file's 25 most important lines, by the z-scores of its features."""
     output = output or new_folder(spark, "per-file")
     scored = _scored_rows(spark, data_dir, output)
     stored = _store(per_file.select_important_per_file(scored, PICKS_PER_FILE), output)

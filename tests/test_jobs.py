@@ -1,6 +1,8 @@
 """The jobs from files to files, mostly through the command line."""
 
 import csv
+import random
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -15,9 +17,12 @@ from keepset.jobs.selection import SelectionRequest, run_selection
 from keepset.operators.popularity import score
 from keepset.operators.workload import InvalidWorkloadError
 from keepset.queries import ready_made_runs
+from keepset.queries.evaluation import BASELINE_FILE
+from keepset.queries.evaluation_sql import EUCLIDEAN_GRADES
 from keepset.queries.popularity import merge_row_changes
 from keepset.queries.selection import select_per_app, split_keep_and_archive
-from keepset.sources.catalog import SCHEMAS
+from keepset.schema import SCORE_COLUMNS
+from keepset.sources.catalog import FEATURES, SCHEMAS, Catalog
 from keepset.sources.run_log import Stopwatch, append_run, parse_runs, read_run_log
 from keepset.sources.sinks import read_key, write_csv
 from keepset.sources.tables import read_table, read_workload
@@ -25,6 +30,7 @@ from tests.odd_tables import odd_tables, write_tables
 from tests.support import (
     TINY_ROWS,
     TINY_WORKLOAD,
+    assert_matches_sql,
     brute_dissimilarity,
     brute_pops,
     brute_top,
@@ -256,6 +262,23 @@ def test_the_evaluator_grades_a_folder_of_unlike_files(spark, inputs, tmp_path):
     assert [record["file_name"] for record in records(f"{summary}.incomplete")] == ["gaps.csv"]
 
 
+def test_stored_selections_get_the_same_grades_as_csv_files(spark, data_dir, tmp_path):
+    stored = defaultdict(list)
+    for row in Catalog(spark, data_dir).read("selection_rows").collect():
+        stored[row.file_name].append(row)
+    results, rng = tmp_path / "results", random.Random(0)
+    for name, rows in stored.items():
+        scores = [c for c in SCORE_COLUMNS if any(row[c] is not None for row in rows)]
+        header = ["row_id", *FEATURES, *scores]
+        rng.shuffle(header)
+        (results / name).parent.mkdir(parents=True, exist_ok=True)
+        write_file(results / name, ",".join(header), ([row[c] for c in header] for row in rows))
+
+    output = f"{tmp_path}/summary.csv"
+    summary = evaluate_results(spark, str(results), output, FEATURES, baseline=BASELINE_FILE)
+    assert_matches_sql(summary, EUCLIDEAN_GRADES, data_dir)
+
+
 def test_the_evaluator_compares_text_ids(spark, tmp_path):
     first = write_file(tmp_path / "first.csv", "row_id,a", [("item 1", 0), ("item 2", 1)])
     write_file(tmp_path / "second.csv", "row_id,a", [("item 2", 1), ("item 3", 2), ("", 3)])
