@@ -53,8 +53,16 @@ def read_feature_names(spark: SparkSession, path: str, encoding: str = "UTF-8")
 
 
 def read_workload(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """A workload as ``q_id, conds``. An id that is not an integer is read as missing."""
-    return as_workload(_read(spark, path, encoding, multi_line=True))
+    """A workload as ``q_id, conds``. An id that is not an integer is read as missing.
+
+    Several tasks share a large CSV file, unless the workload has line breaks within quotes.
+    """
+    multi_line = not is_parquet(path) and _has_open_quote(spark, path)
+    return as_workload(_read(spark, path, encoding, multi_line))
+
+
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def as_workload(rows: DataFrame) -> DataFrame:

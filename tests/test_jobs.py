@@ -223,6 +223,14 @@ def test_any_workload_text_survives_a_csv_file(spark, tmp_path):
         read_workload(spark, write_file(tmp_path / "other.csv", "id,text", []))
 
 
+def test_a_large_workload_file_is_shared_among_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    lines = [(i, f' say "a, b";a={i} ') for i in range(300)] + [(None, None)]
+    workload = read_workload(spark, write_file(tmp_path / "queries.csv", "q_id,conds", lines))
+    assert workload.rdd.getNumPartitions() > 1
+    assert tuples(workload) == sorted(lines, key=repr)
+
+
 def test_each_accepted_request_gets_a_folder_and_a_log_line(spark, inputs, tmp_path, caplog):
     queue = [(1, 2, 4, "cosine", None), (2, 2, 1, "cosine", False), (3, 1, 0, "x", True)]
     queue = frame(spark, [*queue, (4, 2, None, None, None)], SCHEMAS["run_requests"])
