@@ -20,7 +20,7 @@ from keepset.plans.joins import lookup
 from keepset.plans.ranking import with_rank
 from keepset.plans.storage import checkpoint
 from keepset.schema import query_columns
-from keepset.settings import BITMAP_LINES
+from keepset.settings import BITMAP_LINES, shuffle_partitions
 
 # How many sub-workloads share one lookup, each with a weight column of its own.
 SLOTS_PER_BAND = 32
@@ -117,8 +117,9 @@ def _count_by_slot(
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
     )
 
-    # Partitioned by row first, the lookups and the sums of a row happen in one stage.
-    table = table.repartition(*row_key)
+    # Partitioned by row first, the lookups and the sums of a row happen in one stage. Its width is
+    # fixed, since lookups cost far more time than their bytes suggest to adaptive coalescing.
+    table = table.repartition(shuffle_partitions(spark), *row_key)
     gains = match(table, weighted).select(*row_key, "first_slot", *weights)
     if (long_queries := number_long_queries(terms, ["slot"])) is not None:
         answers = long_query_answers(table, long_queries, row_key, ["slot"])
