@@ -49,13 +49,13 @@ def checkpoint_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]
     return stored, [values[name] for name in named]
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write the rows as Parquet in the shared folder and read them back.
 
     Unlike a checkpoint, the copy is compressed and its readers skip the columns they do not use.
     """
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -25,6 +25,17 @@ def _literally(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def full_uri(spark: SparkSession, text: str) -> str:
+    """A path with the scheme and host that Spark takes it to have."""
+    path, file_system = _locate(spark, text)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def exists(spark: SparkSession, text: str) -> bool:
+    path, file_system = _locate(spark, text)
+    return file_system.exists(path)
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     path, file_system = _locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
