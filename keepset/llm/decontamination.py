@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepset.llm.corpus import id_and_text
+from keepset.llm.corpus import id_and_text, unused_name
 from keepset.llm.words import ALPHANUMERIC, Words, run_starts, text_slices, window_hashes
 from keepset.plans.joins import lookup
 from keepset.plans.storage import store
@@ -22,6 +22,7 @@ _SEEDS = (
     "array<struct<fingerprint: bigint, width: int, position: int,"
     " before: array<string>, gram: array<string>, after: array<string>>>"
 )
+_IDENTITY = "struct(bigint(doc_id) AS doc_id, xxhash64(string(text)) AS text_hash)"
 _MAX_FILTER_BITS = 30
 
 
@@ -72,8 +73,8 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. An item with fewer words is one window. Words are
     runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered. The result has
-    ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids``, ``contaminated``, and the disjoint
-    ``spans`` of hit words as start and exclusive end.
+    ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, the sorted ``item_ids``, ``contaminated``,
+    and the disjoint ``spans`` of hit words as start and exclusive end.
 
     Documents are read once and never shuffled. A bitmap of ``2 ** filter_bits`` bits stops most of
     their fingerprints before the join. Its size is fixed, and affects only the speed.
@@ -105,6 +106,7 @@ def find_contamination(
     )
     return scanned.join(found, "document", "left").selectExpr(
         "document.doc_id",
+        "document.text_hash",
         "n_words",
         "bigint(coalesce(array_size(hit), 0)) AS n_hit",
         "coalesce(item_ids, array()) AS item_ids",
@@ -113,6 +115,15 @@ def find_contamination(
     )
 
 
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    """The rows, with all their columns, in which :func:`find_contamination` finds nothing."""
+    name = unused_name(documents, "document")
+    leaks = find_contamination(documents, benchmark, **options).where("contaminated")
+    leaks = leaks.select(F.struct("doc_id", "text_hash").alias(name)).distinct()
+    keyed = documents.withColumn(name, F.expr(_IDENTITY))
+    return lookup(keyed, leaks, [name], "left_anti").drop(name)
+
+
 def _item_seeds(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -154,8 +165,8 @@ def _document_seeds(
             columns = [batch["document"], words.counts, _by_text(words, places, seeds)]
             yield pa.record_batch(columns, ["document", "n_words", "seeds"])
 
-    keyed = documents.selectExpr("struct(doc_id, xxhash64(text) AS content) AS document", "text")
-    identity = "struct<doc_id: bigint, content: bigint>"
+    keyed = documents.selectExpr(f"{_IDENTITY} AS document", "text")
+    identity = "struct<doc_id: bigint, text_hash: bigint>"
     return keyed.mapInArrow(winnow, f"document {identity}, n_words bigint, seeds {_SEEDS}")
 
 

@@ -58,7 +58,7 @@ class _SumIndex:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Fill the gap behind each piece exactly if the stock allows, longest first; best-fit the rest."""
+    """Fill the gap behind each piece exactly where possible, longest first; best-fit the rest."""
     index, patterns = _SumIndex(counts, capacity), []
     for length in sorted(index.stock, reverse=True):
         for parts in range(_MAX_PARTS + 1):

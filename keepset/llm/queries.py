@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from keepset.llm.boilerplate import drop_boilerplate_lines
 from keepset.llm.decontamination import find_contamination
+from keepset.llm.main_text import extract_main_text
+from keepset.llm.minhash import MinHash
+from keepset.llm.near_duplicates import group_near_duplicates
 from keepset.llm.packing import pack_pieces
+from keepset.llm.pii import redact_personal_data, train_detector
+from keepset.llm.pii_examples import planted_examples
 from keepset.llm.quality import judge_quality
 from keepset.llm.secret_scan import BASE_RULES, SecretLedger
+from keepset.llm.substrings import remove_repeated_passages
 from keepset.llm.tokens import tokenize_pieces
 from keepset.plans.storage import new_folder, spread
 
@@ -62,6 +68,18 @@ def packing_layout(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where 85% of five-word shingles in common make a link."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), MinHash(threshold=0.85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word passages of earlier documents."""
+    shortened = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    words = F.trim(F.regexp_replace(F.ifnull("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return shortened.withColumn("kept_sha256", F.sha2(words, 256)).drop("text")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats ten consecutive words of benchmark items."""
     documents = read_table(spark, data_dir, "documents")
@@ -76,6 +94,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(spread(read_table(spark, data_dir, "pages")))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, by a detector trained on planted examples."""
+    documents = read_table(spark, data_dir, "documents")
+    found = redact_personal_data(spread(documents), train_detector(planted_examples(documents)))
+    certain = F.filter("spans", lambda span: span["certain"])
+    return _span_report(found, certain, ["email", "ip", "card", "phone"])
+
+
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     """Counts by kind and a digest of the ``base`` spans, and all spans as text."""
 

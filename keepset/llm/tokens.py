@@ -136,7 +136,8 @@ class _ChunkEncoder(_Encoder):
         self._learn(self.chunks[n_known:])
         firsts = self.offsets[numbers]
         counts = self.offsets[numbers + 1] - firsts
-        return self.ids[expand_ranges(firsts, counts)], offsets_of(counts)[cuts.searchsorted(bounds)]
+        ids = self.ids[expand_ranges(firsts, counts)]
+        return ids, offsets_of(counts)[cuts.searchsorted(bounds)]
 
     def _learn(self, chunks: pa.Array) -> None:
         """Encode new chunks in bulk. The bytes of the tokens show where each chunk's ids end."""
