@@ -58,10 +58,19 @@ class _SumIndex:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Fill the gap behind each piece exactly where possible, longest first; best-fit the rest."""
+    """Fill gaps exactly where possible, and place the remaining pieces by best fit.
+
+    Where short pieces are scarce, triples or pairs can use up those that best fit needs. So plans
+    are made with complements of up to three, two and one piece, and the shortest is taken.
+    """
+    plans = (_plan(counts, capacity, max_parts) for max_parts in range(_MAX_PARTS, 0, -1))
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, max_parts: int) -> list[Pattern]:
     index, patterns = _SumIndex(counts, capacity), []
     for length in sorted(index.stock, reverse=True):
-        for parts in range(_MAX_PARTS + 1):
+        for parts in range(max_parts + 1):
             for others in index.complements(capacity - length, parts):
                 if length not in index.stock:
                     break
