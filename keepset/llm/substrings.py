@@ -65,9 +65,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     variant = "dense_rank() OVER (PARTITION BY doc_id ORDER BY text) AS variant"
     variants = ordered.selectExpr("*", variant)
     repeats = _repeated_windows(variants.join(suspects, "doc_id"), window, n_buckets)
-    cuts = _by_document(repeats, "doc_id", "variant")
-    marked = variants.join(cuts, ["doc_id", "variant"], "left")
-    everything = marked.unionByName(texts.where("doc_id IS NULL"), allowMissingColumns=True)
+    by_variant = F.expr("map_from_entries(collect_list(struct(variant, stretches))) AS cuts")
+    cuts = _by_document(repeats, "doc_id", "variant").groupBy("doc_id").agg(by_variant)
+    marked = variants.join(cuts, "doc_id", "left")
+    marked = marked.selectExpr("doc_id", "text", "try_element_at(cuts, variant) AS stretches")
+    everything = texts.where("doc_id IS NULL").unionByName(marked, allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut_windows(batch, window) for batch in text_slices(batches))

@@ -6,12 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keepset.llm.queries import repeated_passages
+from keepset.llm.queries import read_table, repeated_passages
 from keepset.llm.recompression import window_anchors
 from keepset.llm.substrings import remove_repeated_passages
 from keepset.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, corpus, in_order, prose, stored_rows, words_of
-from tests.support import by_id, tuples
+from tests.support import by_id, physical_plan, tuples
 
 
 def brute_force(rows, width):
@@ -79,6 +79,15 @@ def test_the_rest_keeps_its_layout(spark):
     assert remove_repeated_passages(documents.limit(0)).count() == 0
 
 
+def test_the_texts_are_shuffled_once(spark, data_dir, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    read_table(spark, data_dir, "documents").repartition(64).write.parquet(f"{tmp_path}/parts")
+    shortened = remove_repeated_passages(spark.read.parquet(f"{tmp_path}/parts"))
+    shortened.collect()
+    executed = physical_plan(shortened).split("Initial Plan")[0]
+    assert executed.count("ReusedExchange") == 1
+
+
 def test_the_ready_made_run_matches_brute_force(spark, larger_data_dir):
     rows = stored_rows(larger_data_dir, "documents", "doc_id", "text")
     expected = [
