@@ -2,7 +2,7 @@
 
 The volume of queries drifts, while a row's share of them wobbles from week to week. Every past week
 is therefore rescaled to the volume of the latest one. A row's forecast blends its last, mean and
-median rescaled week, with the weights that best forecast the most recent weeks of the history.
+median rescaled week, with the weights that best forecast each past week from those before it.
 """
 
 from dataclasses import dataclass
@@ -13,29 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.functions.text import double_literal
-from keepset.functions.vectors import dot, total
-from keepset.operators.popularity import SLOTS_PER_BAND, popularity_by_slot
+from keepset.functions.vectors import dot
+from keepset.operators.popularity import popularity_by_slot
 from keepset.operators.segments import with_week
 
 _SUMMARIES = ("last", "mean", "median")
-_TRAINING_WEEKS = 3
+
+# In training, a week's errors count this much as those of the week after it.
+_AGE_DISCOUNT = 0.75
 
 # The blends that are tried: all weights in quarters that add up to 1, the last week's first.
 _BLENDS = [w for w in product((1, 0.75, 0.5, 0.25, 0), repeat=len(_SUMMARIES)) if sum(w) == 1]
 
 
 def weekly_history(table: DataFrame, lines: DataFrame) -> DataFrame:
-    """``row_id, pops``, where ``pops[i]`` is the popularity i weeks before the log's latest week.
+    """``row_id, pops``: the popularity in every week that has lines, latest first.
 
-    The model looks back at most 31 weeks. A week without queries has popularity 0.
+    The calendar week before the latest one is always second, with 0 if it has no lines.
     """
-    lines = with_week(lines)
-    span = lines.selectExpr("min(unix_date(week_start))", "max(unix_date(week_start))")
-    first, latest = (day or 0 for day in span.collect()[0])
-    n_weeks = min(SLOTS_PER_BAND, max(2, (latest - first) // 7 + 1))
-    slotted = lines.selectExpr("*", f"({latest} - unix_date(week_start)) DIV 7 AS slot")
-    pops = popularity_by_slot(table, slotted.where(f"slot < {n_weeks}"), n_weeks)
-    return pops.select("row_id", "pops")
+    lines = with_week(lines).selectExpr("*", "unix_date(week_start) AS day")
+    days = {row.day for row in lines.select("day").distinct().collect()} or {0}
+    days = sorted({*days, max(days) - 7}, reverse=True)
+    slotted = lines.withColumn("slot", F.array_position(F.lit(days), F.col("day")) - 1)
+    bands = "flatten(sort_array(collect_list(struct(first_slot, pops))).pops)"
+    by_row = popularity_by_slot(table, slotted, len(days)).groupBy("row_id")
+    return by_row.agg(F.expr(f"slice({bands}, 1, {len(days)}) AS pops"))
 
 
 @dataclass(frozen=True)
@@ -51,28 +53,24 @@ class Forecaster:
         by_age = history.selectExpr("posexplode(pops) AS (age, pop)").groupBy("age")
         volumes = dict(sorted(by_age.agg(F.expr("avg(pop) AS mean")).where("mean > 0").collect()))
         factors = {age: volumes[min(volumes)] / volume for age, volume in volumes.items()}
-
-        weeks = [f"week_{age}" for age in factors]
-        examples = [
-            f"struct({weeks[i]} AS actual, {', '.join(_summaries(weeks[i + 1 :]))})"
-            for i in range(min(_TRAINING_WEEKS, len(weeks) - 1))
-        ]
-        if not examples:
+        if len(factors) < 2:
             return cls(factors, _BLENDS[0])
-        errors = (
-            history.selectExpr(*_rescale(factors))
-            .selectExpr(f"inline(array({', '.join(examples)}))")
-            .selectExpr(*(f"avg(abs(actual - {dot(_SUMMARIES, blend)}))" for blend in _BLENDS))
-            .collect()[0]
+
+        examples = (
+            history.selectExpr(f"{_rescaled(factors)} AS weeks")
+            .selectExpr("*", "posexplode(slice(weeks, 1, size(weeks) - 1)) AS (age, actual)")
+            .selectExpr("age", "actual", "slice(weeks, age + 2, size(weeks)) AS earlier")
+            .selectExpr(f"pow({_AGE_DISCOUNT}, age) AS share", "actual", *_summaries("earlier"))
         )
+        losses = (f"avg(share * abs(actual - {dot(_SUMMARIES, blend)}))" for blend in _BLENDS)
+        errors = examples.selectExpr(*losses).collect()[0]
         return cls(factors, _BLENDS[np.round(errors, 9).argmin()])
 
     def predict(self, history: DataFrame) -> DataFrame:
         """Add ``predicted_pop`` for the week after those in ``pops``."""
-        weeks = [f"week_{age}" for age in self.week_factors] or ["0D"]
         return (
-            history.selectExpr("*", *_rescale(self.week_factors))
-            .selectExpr("*", *_summaries(weeks))
+            history.selectExpr("*", f"{_rescaled(self.week_factors)} AS weeks")
+            .selectExpr("*", *_summaries("weeks"))
             .selectExpr(*history.columns, f"{dot(_SUMMARIES, self.weights)} AS predicted_pop")
         )
 
@@ -86,17 +84,18 @@ class Forecaster:
         )
 
 
-def _rescale(factors: dict[int, float]) -> list[str]:
-    return [f"pops[{age}] * {double_literal(x)} AS week_{age}" for age, x in factors.items()]
+def _rescaled(factors: dict[int, float]) -> str:
+    weeks = ", ".join(f"pops[{age}] * {double_literal(x)}" for age, x in factors.items())
+    return f"array({weeks or '0D'})"
 
 
-def _summaries(weeks: list[str]) -> list[str]:
-    """SQL text for the summaries of some weeks, latest first."""
-    ordered = f"sort_array(array({', '.join(weeks)}))"
+def _summaries(weeks: str) -> list[str]:
+    """SQL text for the summaries of an array of weeks, latest first."""
+    ordered, count = f"sort_array({weeks})", f"size({weeks})"
     return [
-        f"{weeks[0]} AS last",
-        f"{total(weeks)} / {len(weeks)} AS mean",
-        f"({ordered}[{(len(weeks) - 1) // 2}] + {ordered}[{len(weeks) // 2}]) / 2 AS median",
+        f"{weeks}[0] AS last",
+        f"aggregate({weeks}, 0D, (summed, week) -> summed + week) / {count} AS mean",
+        f"({ordered}[({count} - 1) DIV 2] + {ordered}[{count} DIV 2]) / 2 AS median",
     ]
 
 

@@ -4,7 +4,9 @@ import pytest
 
 from keepset.operators.forecast import Forecaster, backtest, weekly_history
 from keepset.operators.workload import valid_lines
+from keepset.plans.storage import checkpoint
 from keepset.queries.popularity import forecast_row_popularity
+from keepset.sources.catalog import Catalog
 from tests.odd_tables import MONDAY
 from tests.support import by_id, frame, table_of
 
@@ -27,6 +29,20 @@ def test_weeks_run_from_monday_utc_and_gaps_count_as_zero(spark):
     assert by_id(history, "pops") == {1: [1, 0, 0, 2], 2: [0, 0, 1, 1]}
 
 
+def test_a_long_log_keeps_all_its_weeks(spark):
+    lines = [(i, "a=1", MONDAY + timedelta(weeks=week)) for week in range(41) for i in range(week)]
+    log = frame(spark, lines, "q_id bigint, conds string, issued_at timestamp")
+    history = weekly_history(table_of(spark, [(1, 1)], "a"), valid_lines(log, ["a"]))
+    assert by_id(history, "pops") == {1: list(range(40, 0, -1))}
+
+
+def test_old_weeks_are_trained_on_too(spark):
+    calm_lately = [(i, [90 if week == 4 + i else 5 for week in range(13)]) for i in range(9)]
+    assert Forecaster.fit(frame(spark, calm_lately, HISTORY)).weights[0] == 0
+    only_lately = [(i, pops[:4]) for i, pops in calm_lately]
+    assert Forecaster.fit(frame(spark, only_lately, HISTORY)).weights[0] == 1
+
+
 def test_quieter_and_empty_weeks_do_not_drag_the_forecast_down(spark):
     rising = frame(spark, [(1, [60, 0, 40, 30, 20]), (2, [6, 0, 4, 3, 2])], HISTORY)
     forecasts = Forecaster.fit(rising).predict(rising)
@@ -62,3 +78,12 @@ def test_the_forecast_beats_repeating_last_week(spark, request, folder, tmp_path
     ).first()
     assert error <= naive_error and lowest >= 0
     assert sum(spark.read.parquet(f"{tmp_path}/model.parquet").drop("week_factors").first()) == 1
+
+
+def test_the_forecast_is_no_worse_whichever_week_is_held_out(spark, larger_data_dir):
+    catalog = Catalog(spark, larger_data_dir)
+    history = checkpoint(weekly_history(catalog.table(), catalog.log_lines()))
+    for first in range(2, 8):
+        _, forecasts = backtest(history.selectExpr("row_id", f"slice(pops, {first}, 99) AS pops"))
+        gain = "avg(abs(previous_pop - actual_pop) - abs(predicted_pop - actual_pop))"
+        assert forecasts.selectExpr(gain).first()[0] >= 0
