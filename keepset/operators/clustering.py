@@ -1,25 +1,22 @@
 """A popular yet varied selection: cluster the rows, and keep the best row of each cluster."""
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.functions.kernels import as_matrix, nearest
 from keepset.functions.text import quoted
-from keepset.functions.vectors import is_complete
+from keepset.functions.vectors import is_complete, squared_distance_to
 from keepset.operators.features import Scaler
-from keepset.operators.landmarks import Landmarks, distinct_points, draw_landmarks
-from keepset.plans.storage import checkpoint
+from keepset.operators.landmarks import distinct_points
+from keepset.plans.ranking import top_rows
+from keepset.plans.storage import store
 from keepset.schema import SCORE_DECIMALS, feature_columns
 
-_LANDMARKS_PER_CLUSTER = 1024
-_MAX_LANDMARKS = 65_536
-
 # The centres are final once a further pass would move at most this share of the rows.
 _SETTLED_SHARE = 0.015
 
@@ -58,53 +55,62 @@ class Clustering:
 def learn_clusters(table: DataFrame, n_clusters: int, seed: int = 42) -> Clustering:
     """k-means on the z-scores of the complete rows.
 
-    The many early iterations run on a weighted sample that depends only on the vectors, which
-    also makes the result independent of partitioning. Passes over all distinct vectors then
-    settle the centres.
+    Every step is a pass over all distinct vectors, each weighted by its copies. The starting
+    centres are drawn by hashes of the vectors, so the result does not depend on partitioning.
     """
     features = feature_columns(table)
     scaler = Scaler.fit(table)
     points = distinct_points(table, features)
-    size = min(n_clusters * _LANDMARKS_PER_CLUSTER, _MAX_LANDMARKS)
-    landmarks = draw_landmarks(points, features, size, seed)
-    if len(landmarks.vectors) <= n_clusters:
-        return Clustering(scaler, (landmarks.vectors - scaler.means) / scaler.deviations)
+    current = Clustering(scaler, _starting_centres(points, scaler, n_clusters, seed))
+    if len(current.centres) < n_clusters:
+        return current
 
-    current = Clustering(scaler, _sample_centres(table, landmarks, scaler, n_clusters, seed))
     means = ", ".join(f"sum(_copies * {quoted(name)}) / sum(_copies)" for name in features)
     previous = None
-    while True:
+    for n_passes in itertools.count():
         assigned = (previous or current).assign(current.assign(points, "_now"), "_before")
         clusters = (
             assigned.groupBy("_now")
             .agg(
                 F.expr(f"array({means}) AS mean"),
                 F.expr("sum(if(_now = _before, 0, _copies)) AS moved"),
+                F.expr("sum(_copies) AS n_rows"),
             )
             .collect()
         )
-        if previous and sum(row.moved for row in clusters) <= _SETTLED_SHARE * landmarks.n_rows:
+        if previous and sum(row.moved - _SETTLED_SHARE * row.n_rows for row in clusters) <= 0:
             return previous
         centres = current.centres.copy()
-        for number, mean, _ in clusters:
+        for number, mean, *_ in clusters:
             centres[number] = (np.array(mean) - scaler.means) / scaler.deviations
-        previous, current = current, Clustering(scaler, centres)
+        # The starting centres are single rows, so they are never the result.
+        previous, current = current if n_passes else None, Clustering(scaler, centres)
+
 
+def _starting_centres(points: DataFrame, scaler: Scaler, count: int, seed: int) -> np.ndarray:
+    """k-means++: a vector's chance goes with its copies and its squared distance to the centres.
 
-def _sample_centres(
-    table: DataFrame, landmarks: Landmarks, scaler: Scaler, n_clusters: int, seed: int
-) -> np.ndarray:
-    scores = (landmarks.vectors - scaler.means) / scaler.deviations
-    sample = pa.table({"features": scores.tolist(), "weight": landmarks.weights.clip(min=0)})
-    k_means = KMeans(k=n_clusters, seed=seed, weightCol="weight", maxIter=20, tol=0.02)
-    rows = table.sparkSession.createDataFrame(sample).coalesce(1)
-    model = k_means.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
-    return np.array(model.clusterCenters())
+    Each draw is a race in which a vector arrives after a random time with that rate.
+    """
+    cells = [quoted(name) for name in scaler.features]
+    scores, centres = scaler.transform(points), []
+    while len(centres) < count:
+        gaps = [squared_distance_to(scaler.features, centre) for centre in centres]
+        rate = f"_copies * array_min(array({', '.join(gaps) or '1D'}))"
+        rounded = ", ".join(f"rint({cell} * 1e{SCORE_DECIMALS}) + 0D" for cell in cells)
+        lot = f"shiftrightunsigned(xxhash64({seed}L, {len(centres)}, {rounded}), 11) + 1"
+        arrival = F.expr(f"-ln(({lot}) / {2**53}) / ({rate})")
+        winner = top_rows(scores.where(f"{rate} > 0"), [arrival], 1).select(*cells).collect()
+        if not winner:
+            break
+        centres += winner
+    return np.array(centres).reshape(len(centres), len(cells))
 
 
 def mark_representatives(scored: DataFrame, clustering: Clustering) -> DataFrame:
     """The complete rows with their ``cluster``; its most popular row is its ``representative``."""
-    assigned = checkpoint(clustering.assign(scored.where(is_complete(clustering.scaler.features))))
+    complete = scored.where(is_complete(clustering.scaler.features))
+    assigned = store(clustering.assign(complete), "clusters")
     one_per_cluster = assigned.groupBy("cluster").agg(
         F.expr("min(struct(-pop, row_id)).row_id AS _chosen")
     )

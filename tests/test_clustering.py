@@ -39,6 +39,13 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     assert by_id(one.assign(scored), "cluster") == by_id(other.assign(scored), "cluster")
 
 
+def test_centres_are_the_means_of_all_rows(spark):
+    vectors = np.random.default_rng(0).normal(size=(40_000, 2)) + [[0, 0], [50, 50]] * 20_000
+    model = learn_clusters(scored_of(spark, vectors, np.ones(40_000)), 2)
+    centres = np.sort(model.centres * model.scaler.deviations + model.scaler.means, axis=0)
+    assert centres == pytest.approx(vectors.reshape(-1, 2, 2).mean(axis=0), abs=1e-9)
+
+
 def test_fewer_vectors_than_clusters(spark):
     scored = scored_of(spark, np.array([[1, 1], [1, 1], [2, 1], [np.nan, 1]]), [1, 2, 0, 9])
     marked = mark_representatives(scored, learn_clusters(scored, 16))
