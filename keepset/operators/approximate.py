@@ -13,11 +13,13 @@ from keepset.operators.landmarks import distinct_points, draw_landmarks
 from keepset.operators.popularity import with_popularity
 from keepset.operators.workload import valid_lines
 from keepset.plans.ranking import top_rows
-from keepset.plans.storage import checkpoint, spread
+from keepset.plans.storage import checkpoint, spread, store
 from keepset.schema import feature_columns, query_columns
 
-# With this many query ids, four standard errors stay within 5% of a pop or 0.1% of all queries.
-SAMPLED_QUERIES = 400_000
+# A popularity's allowance must cover so many standard errors, and so many queries besides, since
+# small counts are not normally distributed.
+_STANDARD_ERRORS = 4
+_SPARE_QUERIES = 2
 
 # An estimated quantile is off by at most one row in this many.
 _QUANTILE_ACCURACY = 10_000
@@ -43,11 +45,9 @@ def select_important_share(scored: DataFrame, percent: int) -> DataFrame:
 
     Keeps ``percent`` of the rows that have an importance, rounded up.
     """
-    candidates = checkpoint(
-        with_estimated_dissimilarity(scored)
-        .withColumn("importance", F.expr("pop * dissimilarity"))
-        .drop("dissimilarity")
-    ).where("importance IS NOT NULL")
+    estimated = with_estimated_dissimilarity(scored)
+    weighed = estimated.withColumn("importance", F.expr("pop * dissimilarity"))
+    candidates = store(weighed.drop("dissimilarity"), "estimates").where("importance IS NOT NULL")
     # A quantile safely below the cut spares most of the rows the sort.
     share = double_literal(min(1, percent / 100 + 0.001))
     n_rows, floor = candidates.selectExpr(
@@ -75,34 +75,49 @@ def estimate_diversity(table: DataFrame) -> DataFrame:
     )
 
 
+def sampling_rate(n_queries: float, relative_error: float, absolute_error: float) -> float:
+    """The share of the queries from which every ``pop`` is estimated within its allowance.
+
+    The hardest ``pop`` is the one at which both errors allow the same. As the log grows, the size
+    of the sample approaches 16 divided by the product of the errors.
+    """
+    if not (relative_error > 0 and absolute_error > 0):
+        raise ValueError("both errors must be above 0")
+    allowance = max(absolute_error * n_queries, _SPARE_QUERIES)
+    variance = ((allowance - _SPARE_QUERIES) / _STANDARD_ERRORS) ** 2
+    return 1 / (1 + variance * relative_error / allowance)
+
+
 def estimate_popularity(
-    table: DataFrame, workload: DataFrame, n_queries: int = SAMPLED_QUERIES, seed: int = 42
+    table: DataFrame,
+    workload: DataFrame,
+    relative_error: float = 0.05,
+    absolute_error: float = 0.001,
+    seed: int = 42,
 ) -> DataFrame:
-    """``row_id, pop_estimate`` from a hash sample of about ``n_queries`` valid query ids.
+    """``row_id, pop_estimate`` from a hash sample of the query ids, at the :func:`sampling_rate`.
 
-    An id is drawn with all its lines, so alternatives and redeliveries still count once. The other
-    lines are never parsed, and what meets the table has the same size however long the log is. A
-    workload with fewer ids is counted exactly.
+    An estimate may be off by ``relative_error`` times the true ``pop`` or ``absolute_error`` times
+    the number of valid queries, whichever is more. An id is drawn with all its lines, so
+    alternatives and redeliveries still count once. The other lines are never parsed.
     """
     columns = query_columns(table)
-
-    def count_ids(rows: DataFrame) -> int:
-        return rows.selectExpr("hll_sketch_estimate(hll_sketch_agg(q_id))").collect()[0][0]
-
-    rate = n_queries / max(count_ids(workload), 1)
-    while rate < 1:
-        drawn = workload.where(f"xxhash64({seed}L, q_id) < {int((2 * rate - 1) * 2**63)}")
+    assumed = workload.selectExpr("hll_sketch_estimate(hll_sketch_agg(q_id))").collect()[0][0]
+    while True:
+        rate = sampling_rate(assumed, relative_error, absolute_error)
+        lot = f"shiftrightunsigned(xxhash64({seed}L, q_id), 11) / {2**53}"
+        drawn = workload.where(f"{lot} < {double_literal(rate)}")
         lines = checkpoint(valid_lines(drawn, columns).select("q_id", "conds"))
         n_drawn = lines.select("q_id").distinct().count()
-        if n_drawn >= 0.9 * n_queries:
-            # Six standard errors less, so that no estimate exceeds the true number of queries.
-            ceiling = n_drawn - 6 * math.sqrt(n_drawn * (1 - rate))
-            estimate = f"least(pop, {double_literal(max(ceiling, 0))}) / {double_literal(rate)}"
-            scored = with_popularity(table, lines, columns)
-            return scored.selectExpr("row_id", f"bigint({estimate}) AS pop_estimate")
-        rate *= n_queries / max(n_drawn, 1)
-    lines = valid_lines(workload, columns)
-    return with_popularity(table, lines, columns).selectExpr("row_id", "pop AS pop_estimate")
+        # If many ids turn out to be invalid, the allowance is smaller and more must be drawn.
+        if n_drawn >= 0.9 * rate * assumed:
+            break
+        assumed = n_drawn / rate
+
+    # Six standard errors less, so that no estimate exceeds the true number of queries.
+    ceiling = max(n_drawn, int((n_drawn - 6 * math.sqrt(n_drawn * (1 - rate))) / rate))
+    estimate = f"least(bigint(rint(pop / {double_literal(rate)})), {ceiling}) AS pop_estimate"
+    return with_popularity(table, lines, columns).selectExpr("row_id", estimate)
 
 
 def heavy_queries(workload: DataFrame, share: float) -> DataFrame:

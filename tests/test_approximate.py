@@ -92,20 +92,39 @@ def test_popularity_from_a_sample_of_a_mostly_invalid_log(spark):
         "if(q_id % 3 = 0, concat(if(id % 2 = 0, 'a=', 'b='), pmod(hash(id), 3)), 'c=1') AS conds",
     )
     exact = by_id(score(table, log), "pop")
-    estimates = by_id(approximate.estimate_popularity(table, log, n_queries=20_000), "pop_estimate")
+    estimated = approximate.estimate_popularity(table, log, absolute_error=0.016)
+    estimates = by_id(estimated, "pop_estimate")
     assert estimates != exact
     assert estimates == pytest.approx(exact, rel=0.05)
 
 
 def test_an_estimate_never_exceeds_the_number_of_queries(spark):
     log = spark.range(100_000).selectExpr("id AS q_id", "'' AS conds")
-    estimate = approximate.estimate_popularity(table_of(spark, [(1, 0, 0)]), log, n_queries=30_000)
+    estimate = approximate.estimate_popularity(table_of(spark, [(1, 0, 0)]), log, 0.05, 0.0075)
     assert 95_000 <= estimate.first().pop_estimate <= 100_000
 
 
-def test_a_short_log_is_counted_exactly(spark, data_dir):
+def test_the_sample_is_all_of_a_short_log_and_bounded_for_a_long_one():
+    assert approximate.sampling_rate(2000, 0.05, 0.001) == 1
+    assert 1e12 * approximate.sampling_rate(1e12, 0.05, 0.001) == pytest.approx(320_000, rel=1e-3)
+
+
+@pytest.mark.parametrize("errors", [(0.05, 0.001), (0.2, 0.01)])
+def test_estimates_of_the_standard_log_keep_their_allowance(spark, larger_data_dir, errors):
+    catalog = Catalog(spark, larger_data_dir)
+    n_queries = catalog.log_lines().select("q_id").distinct().count()
+    exact = column_of(catalog.log_scored_table(), "pop")
+    estimated = approximate.estimate_popularity(catalog.table(), catalog.read("query_log"), *errors)
+    allowance = np.maximum(errors[0] * exact, errors[1] * n_queries)
+    used = np.abs(column_of(estimated, "pop_estimate") - exact) / allowance
+    assert approximate.sampling_rate(n_queries, *errors) < 0.95
+    assert (used <= 1).mean() >= 0.99 and 0 < used.max() <= 3
+
+
+def test_the_ready_made_estimate_covers_every_row(spark, data_dir):
     exact = by_id(Catalog(spark, data_dir).log_scored_table(), "pop")
-    assert by_id(queries.approx_log_popularity(spark, data_dir), "pop_estimate") == exact
+    estimates = by_id(queries.approx_log_popularity(spark, data_dir), "pop_estimate")
+    assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
 @pytest.mark.parametrize("heavy_first", [True, False])
