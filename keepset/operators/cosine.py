@@ -37,7 +37,8 @@ def with_dissimilarity(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
     if _terms_needed(COSINE_SMOOTHING / shortest / shortest) > _USUAL_TERMS:
         unit = shortest
-        centre = f"if(3 * _e > {double_literal(shortest)}, 1.5 * pow(2, floor(log2(_e))), 0D)"
+        middle = "1.5 * pow(2, floor(log2(_epsilon)))"
+        centre = f"if(3 * _epsilon > {double_literal(shortest)}, {middle}, 0D)"
         moments = _band_moments(measured, features, centre, unit, _terms_needed(1 / 3))
 
     bands = defaultdict(list)
@@ -65,18 +66,18 @@ def _band_moments(
     measured: DataFrame, features: Sequence[str], centre: str, unit: float, n_terms: int
 ) -> list[Row]:
     """One row per band and power. Offsets are divided by ``unit + centre``, to stay in range."""
-    offset = f"(_centre - _e) / ({double_literal(unit)} + _centre)"
+    offset = f"(_centre - _epsilon) / ({double_literal(unit)} + _centre)"
     sums = ", ".join(f"sum({quoted(name)} * _factor)" for name in features)
     return (
         measured.where("_length IS NOT NULL")
-        .selectExpr("*", f"try_divide({double_literal(COSINE_SMOOTHING)}, _length) AS _e")
+        .selectExpr("*", f"try_divide({double_literal(COSINE_SMOOTHING)}, _length) AS _epsilon")
         .selectExpr("*", f"{centre} AS _centre", f"explode(sequence(0, {n_terms - 1})) AS _power")
         .selectExpr("*", f"try_divide(pow({offset}, _power), _length) AS _factor")
         .groupBy(F.expr("_centre AS centre"), F.expr("_power AS power"))
         .agg(
             F.expr("count(*) AS n"),
             F.expr("min(nullif(_length, 0D)) AS shortest"),
-            F.expr("max(abs(_centre - _e)) AS reach"),
+            F.expr("max(abs(_centre - _epsilon)) AS reach"),
             F.expr(f"array({sums}) AS sums"),
         )
         .collect()

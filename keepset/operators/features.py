@@ -1,5 +1,6 @@
 """Prepare features: ids, doubles, statistics and z-scores."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,14 @@ from keepset.functions.text import double_literal, finite, quoted, string_litera
 from keepset.functions.vectors import usable_vector
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint
-from keepset.schema import feature_columns
+from keepset.schema import SCORE_COLUMNS, check_feature_names, feature_columns
+
+logger = logging.getLogger(__name__)
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Add ``row_id`` if it is absent. New ids are stored, so that every later scan agrees."""
-    if "row_id" in rows.columns:
+    if "row_id" in map(str.lower, rows.columns):
         return rows
     return checkpoint(rows.selectExpr("monotonically_increasing_id() AS row_id", "*"))
 
@@ -24,8 +27,12 @@ def as_table(rows: DataFrame) -> DataFrame:
     """Bring any rows into the form that the operators expect.
 
     The result has ``row_id`` and every feature as a double. Cells that are NaN, infinite or not
-    numbers become null, and scores left from an earlier run are dropped.
+    numbers become null. Scores left from an earlier run are dropped with a warning, and a column
+    with a reserved name is refused.
     """
+    check_feature_names(rows)
+    if scores := [name for name in rows.columns if name.lower() in SCORE_COLUMNS]:
+        logger.warning("dropping the column %s: it is a score, not a feature", ", ".join(scores))
     cells = [quoted(name) for name in feature_columns(rows)]
     whole = {quoted(f.name) for f in rows.schema.fields if isinstance(f.dataType, IntegralType)}
     return (

@@ -1,9 +1,13 @@
 """Column conventions shared by all operators.
 
 A *table* has a unique, non-null ``row_id`` and double features in which a missing cell is null.
-A *scored table* adds ``pop`` and perhaps ``importance``. Working columns start with an underscore.
+A *scored table* adds ``pop`` and perhaps ``importance``. Every other column is a feature, except
+for the working columns that operators add, whose names are reserved.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 SCORE_COLUMNS = ("pop", "importance")
@@ -15,13 +19,26 @@ COSINE_SMOOTHING = 1e-8
 # Scores are compared at this many decimals, so that summation order never decides a ranking.
 SCORE_DECIMALS = 6
 
+# A working column is one of these after an underscore, perhaps followed by numbers.
+_WORKING_NAMES = """
+    before best beyond bit bits bound centre change chosen copies dissimilarity epsilon factor first
+    gain hash identity kept key key_hash latest length lines n_answers n_kept near nearest newest
+    now number offset order part pile pooled power priority query rank salt salts scales serial set
+    shift size span step total until vector wanted weight word
+""".split()
+_WORKING_COLUMN = re.compile(rf"_({'|'.join(_WORKING_NAMES)})(_\d*)*", re.IGNORECASE)
+
+
+def is_working_column(name: str) -> bool:
+    return _WORKING_COLUMN.fullmatch(name) is not None
+
 
 def feature_columns(table: DataFrame) -> list[str]:
     """Every column but the id, the scores and working columns."""
     return [
         name
         for name in table.columns
-        if name not in ("row_id", *SCORE_COLUMNS) and not name.startswith("_")
+        if name.lower() not in ("row_id", *SCORE_COLUMNS) and not is_working_column(name)
     ]
 
 
@@ -34,6 +51,13 @@ def numbered_features(count: int, first: int = 1) -> list[str]:
     return [f"col_{number}" for number in range(first, first + count)]
 
 
+def check_feature_names(rows: DataFrame, outputs: Iterable[str] = ()) -> None:
+    """Refuse columns that would be taken for a working column or for one of the ``outputs``."""
+    taken = [name for name in rows.columns if is_working_column(name) or name.lower() in outputs]
+    if taken:
+        raise ValueError(f"rename the column {', '.join(taken)}: this job uses that name itself")
+
+
 def check_metric(metric: str) -> None:
     if metric not in METRICS:
         raise ValueError(f"distance must be 'euclidean' or 'cosine', not {metric!r}")

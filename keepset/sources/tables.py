@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keepset.functions.text import quoted
 from keepset.operators.features import as_table
-from keepset.schema import feature_columns
+from keepset.schema import check_feature_names, feature_columns
 
 # The two headers under which workloads are found.
 WORKLOAD_HEADERS = (("q_id", "conds"), ("query_id", "conditions"))
@@ -48,8 +48,9 @@ def read_table(
 
 def read_feature_names(spark: SparkSession, path: str, encoding: str = "UTF-8") -> list[str]:
     """The features that a table's header names. No rows are read."""
-    names = feature_columns(_read(spark, path, encoding, multi_line=False))
-    return [name for name in names if name.lower() != "row_id"]
+    rows = _read(spark, path, encoding, multi_line=False)
+    check_feature_names(rows)
+    return feature_columns(rows)
 
 
 def read_workload(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:

@@ -1,9 +1,14 @@
+import ast
 import math
+import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+import keepset
 from keepset.operators.features import as_table, feature_stats, standardize, standardize_by_group
+from keepset.schema import is_working_column
 from tests.support import TINY_ROWS, by_id, column_of, frame, table_of, tuples
 
 
@@ -13,6 +18,22 @@ def test_cells_become_doubles_and_missing_ones_null(spark):
     assert tuples(table) == [(1, 12.0, None), (2, None, None), (3, None, 1.5)]
 
 
+def test_only_scores_are_dropped_and_reserved_names_are_refused(spark, caplog):
+    table = as_table(frame(spark, [], "row_id bigint, _x int, rank int, Importance int"))
+    assert table.columns == ["row_id", "_x", "rank"] and "column Importance" in caplog.text
+    with pytest.raises(ValueError, match="rename the column _weight_3"):
+        as_table(frame(spark, [], "row_id bigint, _weight_3 int"))
+
+
+def test_every_working_column_has_a_reserved_name():
+    library = Path(keepset.__file__).parent
+    sources = [*library.glob("operators/*.py"), *library.glob("plans/*.py")]
+    nodes = (node for source in sources for node in ast.walk(ast.parse(source.read_text())))
+    texts = " ".join(str(node.value) for node in nodes if isinstance(node, ast.Constant))
+    names = set(re.findall(r"\b_[a-z]{3}\w*", texts))
+    assert "_bound" in names and not {name for name in names if not is_working_column(name)}
+
+
 def test_new_ids_are_unique_and_stay_put(spark):
     table = as_table(spark.range(500).toDF("a").repartition(5))
     ids = by_id(table, "a")
