@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keepset.functions.vectors import as_vector
 from keepset.operators.answers import covered_queries
 from keepset.operators.popularity import with_popularity
-from keepset.plans.joins import salted_join
+from keepset.plans.joins import lookup, salted_join
 from keepset.plans.storage import checkpoint
 from keepset.schema import feature_columns, query_columns
 
@@ -20,7 +20,8 @@ def audit(selections: DataFrame, table: DataFrame) -> DataFrame:
     recorded = checkpoint(
         selections.groupBy("file_name", "row_id", F.expr(f"{vector} AS recorded")).count()
     )
-    current = table.selectExpr("row_id", f"{vector} AS current")
+    listed = lookup(table, recorded.select("row_id").distinct(), ["row_id"], "left_semi")
+    current = listed.selectExpr("row_id", f"{vector} AS current")
     return (
         salted_join(recorded, current, ["row_id"], "left")
         .groupBy("file_name")

@@ -4,11 +4,10 @@ The rows are put in the order of a seeded hash of their ids. That order is never
 histogram of the hashes tells where any position lies, so the table is scanned but not shuffled.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepset.plans.joins import lookup
-from keepset.plans.storage import checkpoint
+from keepset.plans.ranking import ranked_top_rows
 from keepset.settings import GATHER_ROWS
 
 DEFAULT_SEED = 42
@@ -61,34 +60,16 @@ def exact_sample(table: DataFrame, rate: float, seed: int = DEFAULT_SEED) -> Dat
 def draw_with_replacement(table: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``count`` independent uniform draws of a row, numbered from 0 in the column ``draw``.
 
-    Only the hash buckets that a draw falls into are sorted. An empty table gives no draws.
+    The draws are first made among the positions of the table, which settles which of them coincide.
+    The distinct positions then get the rows with the least hashes, a uniform sample in random
+    order. So no more than ``count`` rows are ever sorted. An empty table gives no draws.
     """
-    shift = 64 - _HISTOGRAM_BITS
-    lot = f"xxhash64({seed}L, row_id)"
-    buckets = checkpoint(
-        _histogram(table.selectExpr(f"{lot} AS lot"), shift).selectExpr(
-            "bucket AS _bucket", "size", "sum(size) OVER (ORDER BY bucket) - size AS start"
-        )
-    )
-    n_rows, stride = buckets.selectExpr("sum(size)", "max(size)").first()
-    if n_rows is None:
-        return table.selectExpr("*", "0L AS draw")
-
-    # No bucket is longer than the stride, so it is found under one of at most two stretches.
-    stretches = f"explode(sequence(start DIV {stride}, (start + size - 1) DIV {stride}))"
-    draws = checkpoint(
-        table.sparkSession.range(count)
-        .selectExpr("id AS draw", f"pmod(xxhash64({seed}L, 'draw', id), {n_rows}) AS position")
-        .selectExpr("*", f"position DIV {stride} AS stretch")
-        .join(F.broadcast(buckets.selectExpr("*", f"{stretches} AS stretch")), "stretch")
-        .where("position >= start AND position < start + size")
-        .selectExpr("draw", "_bucket", "position - start + 1 AS _place")
-    )
-    bucketed = table.selectExpr("*", f"shiftright({lot}, {shift}) AS _bucket")
-    touched = lookup(bucketed, draws.select("_bucket").distinct(), ["_bucket"], "left_semi")
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("row_id"))
-    drawn = touched.withColumn("_place", place).join(draws, ["_bucket", "_place"])
-    return drawn.drop("_bucket", "_place")
+    n_rows = table.count()
+    position = f"pmod(xxhash64({seed}L, 'draw', id), {max(n_rows, 1)}) AS position"
+    draws = table.sparkSession.range(count).selectExpr("id AS draw", position)
+    positions = ranked_top_rows(draws.select("position").distinct(), ["position"], count, "_rank")
+    rows = ranked_top_rows(table, [F.expr(f"xxhash64({seed}L, row_id)"), "row_id"], count, "_rank")
+    return rows.join(draws.join(positions, "position").drop("position"), "_rank").drop("_rank")
 
 
 def _histogram(lots: DataFrame, shift: int) -> DataFrame:

@@ -8,7 +8,7 @@ from keepset.operators.popularity import popularity_by_slot
 from keepset.operators.selection import popularity_order
 from keepset.plans.joins import lookup
 from keepset.plans.ranking import ranked_top_rows, top_per_group
-from keepset.plans.storage import checkpoint, checkpoint_with
+from keepset.plans.storage import checkpoint_with, store
 from keepset.schema import check_budget
 
 
@@ -71,7 +71,7 @@ def _score_segments(
     ranked = ranked_top_rows(segments, [segment], count)
     slots = ranked.selectExpr("*", "rank - 1L AS slot").drop("rank")
     slotted = lookup(lines, slots.select(segment, "slot"), [segment])
-    return slots, checkpoint(popularity_by_slot(table, slotted, count))
+    return slots, store(popularity_by_slot(table, slotted, count), "segment-popularity")
 
 
 def _most_popular_by_slot(pops: DataFrame, budget: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Top-k, global ranks and running totals that never sort a whole table in one task."""
+"""Top-k, global ranks, running totals and medians that never sort a whole table in one task."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepset.plans.storage import checkpoint
+from keepset.plans.joins import lookup
+from keepset.plans.storage import checkpoint, store
 from keepset.settings import GATHER_ROWS, shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -18,25 +19,45 @@ _MERGED_PER_GATHERED = 100
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows under a total order.
 
-    A short list is merged from the best rows of every partition, in two levels if the partitions
-    are many. A long one comes from a distributed sort.
+    A short list is merged from the best rows of every task, in as many levels as it takes for no
+    task to receive too many. A long one comes from a distributed sort.
     """
-    limit, partitions = GATHER_ROWS.get(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+    limit = GATHER_ROWS.get(rows.sparkSession)
     if count > limit:
         return with_rank(rows, order, "_rank").where(f"_rank <= {count}").drop("_rank")
-    if count * partitions > limit * _MERGED_PER_GATHERED:
-        piled = rows.withColumn("_pile", F.spark_partition_id() % math.isqrt(partitions))
+    fan_in, n_lists = limit * _MERGED_PER_GATHERED // max(count, 1), _most_tasks(rows)
+    while count and n_lists > fan_in:
+        n_lists = max(math.isqrt(n_lists), math.ceil(n_lists / fan_in))
+        piled = rows.withColumn("_pile", F.spark_partition_id() % n_lists)
         rows = top_per_group(piled, ["_pile"], order, count, "_rank").drop("_pile", "_rank")
     return rows.orderBy(*order).limit(count)
 
 
-def ranked_top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows under a total order, with their ``rank`` from 1."""
+def _most_tasks(rows: DataFrame) -> int:
+    """How many tasks may produce the rows: the splits of all inputs, or the width of a shuffle.
+
+    This reads the plan's sources. Asking the rows for their partitions would run their shuffles.
+    """
+    split_bytes = rows.sparkSession._jconf.filesMaxPartitionBytes()
+    sources, n_splits = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for source in map(sources.apply, range(sources.size())):
+        match source.nodeName():
+            case "LogicalRDD":
+                n_splits += source.rdd().getNumPartitions()
+            case "Range" if source.numSlices().isDefined():
+                n_splits += source.numSlices().get()
+            case _:
+                n_splits += math.ceil(int(str(source.stats().sizeInBytes())) / split_bytes)
+    return max(n_splits, shuffle_partitions(rows.sparkSession))
+
+
+def ranked_top_rows(rows: DataFrame, order: Order, count: int, name: str = "rank") -> DataFrame:
+    """The first ``count`` rows under a total order, numbered from 1."""
     if count <= GATHER_ROWS.get(rows.sparkSession):
         rank = F.row_number().over(Window.orderBy(*order))
-        return top_rows(rows, order, count).withColumn("rank", rank)
-    top = with_rank(rows, order).where(f"rank <= {count}")
-    return top.withColumn("rank", F.expr("int(rank)"))
+        return top_rows(rows, order, count).withColumn(name, rank)
+    top = with_rank(rows, order, name).where(f"{name} <= {count}")
+    return top.withColumn(name, F.expr(f"int({name})"))
 
 
 def top_per_group(
@@ -83,10 +104,26 @@ def with_running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str]
     return _join_parts(parts, offsets).withColumns(running).drop("_part", "_serial")
 
 
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``keys, n, median`` of a column without nulls, for keys without nulls.
+
+    The median is exact. It is read off a running count over the distinct values, so no group is
+    gathered in one task.
+    """
+    values = checkpoint(rows.groupBy(*keys, value).agg(F.expr("count(*) AS n")))
+    counted = with_running_totals(values, [*keys, value], {"through": "n"})
+    middles = counted.groupBy(*keys).agg(
+        F.expr("(min(through - n) + 1 + max(through)) / 2 AS middle")
+    )
+    at_middle = "through >= floor(middle) AND through - n < ceil(middle)"
+    median = F.expr(f"avg(if({at_middle}, {value}, NULL)) AS median")
+    return lookup(counted, middles, keys).groupBy(*keys).agg(F.expr("sum(n) AS n"), median)
+
+
 def _sorted_parts(rows: DataFrame, order: Order) -> DataFrame:
     """Range-sorted rows. They are stored, because a second sort could draw other ranges."""
     positions = ["spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial"]
-    return checkpoint(rows.orderBy(*order).selectExpr("*", *positions))
+    return store(rows.orderBy(*order).selectExpr("*", *positions), "sorted")
 
 
 def _sum_before(value: str) -> str:
