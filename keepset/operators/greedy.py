@@ -3,7 +3,8 @@
 Scanning the table once per pick would take as many scans as there are picks. Instead, a whole plan
 is drafted on a short list of promising rows, and one scan replays that plan against every row.
 Rows that would have won some step join the list, and the plan is drafted again. When no row
-challenges any step, the plan is exactly what one scan per pick would have produced.
+challenges any step, the plan is exactly what one scan per pick would have produced. A long
+selection is settled in portions, each drafted after the picks of those before it.
 """
 
 from collections import defaultdict
@@ -36,6 +37,7 @@ from keepset.plans.storage import cached, checkpoint, spread
 from keepset.schema import (
     SCORE_DECIMALS,
     check_budget,
+    check_feature_names,
     check_metric,
     feature_columns,
     query_columns,
@@ -57,6 +59,7 @@ def select_by_centroid(scored: DataFrame, budget: int, metric: str = "euclidean"
     times distance to the centroid of the picks so far.
     """
     check_metric(metric)
+    check_feature_names(scored, ["rank", "gain"])
     picks = _run_greedy(_complete_rows(scored), partial(CentroidGain, metric), budget)
     return picks.withColumn("gain", F.expr("if(rank = 1, NULL, gain)"))
 
@@ -67,6 +70,7 @@ def select_by_set_score(scored: DataFrame, budget: int) -> DataFrame:
     The first pick is the most popular complete row. Each later one gives the enlarged set the
     highest mean popularity times diversity.
     """
+    check_feature_names(scored, ["rank", "gain", "imp_rprime"])
     picks = _run_greedy(_complete_rows(scored), SetScore, budget)
     return picks.withColumn("imp_rprime", F.expr("if(rank = 1, 0D, gain)")).drop("gain")
 
@@ -77,6 +81,7 @@ def select_by_coverage(table: DataFrame, lines: DataFrame, budget: int) -> DataF
     Each pick answers the most queries that have no answer yet. Picking stops once no row adds any.
     """
     check_budget(budget)
+    check_feature_names(table, ["rank", "gain"])
     columns = query_columns(table)
     matcher = bitmap_matcher(lines, columns)
     if matcher is None:
@@ -97,6 +102,8 @@ def improve_by_swaps(scored: DataFrame, budget: int, tolerance: float = 0.0005)
 
     In the end no exchange with any row of the table raises that score by more than ``tolerance``.
     """
+    check_budget(budget)
+    check_feature_names(scored, ["rank", "gain", "imp_rprime"])
     chosen = None
 
     def draft(short_list: pa.Table) -> tuple[pa.Table, Contest]:
@@ -107,11 +114,8 @@ def improve_by_swaps(scored: DataFrame, budget: int, tolerance: float = 0.0005)
         else:
             members = np.searchsorted(rows.ids, chosen.ids)
         while True:
-            scores = np.array(list(swap_scores(rows.take(members), rows)))
-            score = scores[0, members[0]]
-            scores[:, members] = 0
-            place, best = np.unravel_index(scores.argmax(), scores.shape)
-            if scores[place, best] <= score * (1 + tolerance):
+            score, improved, place, best = _best_swap(rows, members)
+            if improved <= score * (1 + tolerance):
                 break
             members[place] = best
         chosen = rows.take(members)
@@ -123,7 +127,21 @@ def improve_by_swaps(scored: DataFrame, budget: int, tolerance: float = 0.0005)
         scores = pa.array(np.full(len(members), score))
         return short_list.take(members).append_column("gain", scores), contest
 
-    return _settle(_complete_rows(scored), draft, budget).withColumnRenamed("gain", "imp_rprime")
+    with cached(_as_candidates(_complete_rows(scored))) as candidates:
+        picks = _as_picks(candidates, _settle(candidates, draft, budget))
+    return picks.withColumnRenamed("gain", "imp_rprime")
+
+
+def _best_swap(rows: Rows, members: np.ndarray) -> tuple[float, float, int, int]:
+    """The members' score, and the score, place and newcomer of their best exchange."""
+    best = (0.0, 0, 0)
+    for place, scores in enumerate(swap_scores(rows.take(members), rows)):
+        if place == 0:
+            unchanged = scores[members[0]]
+        scores[members] = 0
+        if scores.max() > best[0]:
+            best = (scores.max(), place, scores.argmax())
+    return unchanged, *best
 
 
 def _complete_rows(scored: DataFrame) -> DataFrame:
@@ -132,6 +150,42 @@ def _complete_rows(scored: DataFrame) -> DataFrame:
 
 def _run_greedy(candidates: DataFrame, new_gain: Callable[[Rows], Gain], budget: int) -> DataFrame:
     """Pick the highest gain at every step. Ties go to the lower ``row_id``."""
+    check_budget(budget)
+    spark = candidates.sparkSession
+    portion = max(GATHER_ROWS.get(spark), 1)
+    with cached(_as_candidates(candidates)) as candidates:
+        plan = _settle_portion(candidates, new_gain, min(budget, portion))
+        for done in range(portion, budget, portion):
+            if len(plan) < done:
+                break
+            picked = spark.createDataFrame(plan.select(["row_id"]))
+            others = lookup(candidates, picked, ["row_id"], "left_anti")
+            continued = partial(_gain_after, Rows.of(plan.drop_columns("gain")), new_gain)
+            more = _settle_portion(others, continued, min(budget - done, portion))
+            plan = pa.concat_tables([plan, more.cast(plan.schema)])
+        return _as_picks(candidates, plan)
+
+
+def _gain_after(picks: Rows, new_gain: Callable[[Rows], Gain], rows: Rows) -> Gain:
+    gain = new_gain(rows)
+    for step in range(len(picks.ids)):
+        gain.add(picks.take([step]))
+    return gain
+
+
+def _as_candidates(scored: DataFrame) -> DataFrame:
+    return scored.select("row_id", *map(quoted, feature_columns(scored)), "pop")
+
+
+def _as_picks(candidates: DataFrame, plan: pa.Table) -> DataFrame:
+    ranks = pa.array(range(1, len(plan) + 1), pa.int32())
+    return candidates.sparkSession.createDataFrame(plan.append_column("rank", ranks))
+
+
+def _settle_portion(
+    candidates: DataFrame, new_gain: Callable[[Rows], Gain], budget: int
+) -> pa.Table:
+    """The next ``budget`` picks, with their ``gain``."""
 
     def draft(short_list: pa.Table) -> tuple[pa.Table, Contest]:
         rows = Rows.of(short_list)
@@ -161,30 +215,22 @@ def _run_greedy(candidates: DataFrame, new_gain: Callable[[Rows], Gain], budget:
 
 def _settle(
     candidates: DataFrame, draft: Callable[[pa.Table], tuple[pa.Table, Contest]], budget: int
-) -> DataFrame:
-    """Draft a plan on the short list until no other candidate challenges it. Adds ``rank``."""
-    spark = candidates.sparkSession
-    check_budget(budget)
-    if budget > GATHER_ROWS.get(spark):
-        raise ValueError(f"a stepwise selection cannot keep more than {GATHER_ROWS.key} rows")
-    features = [quoted(name) for name in feature_columns(candidates)]
-
-    with cached(candidates.select("row_id", *features, "pop")) as candidates:
-        short_list = select_popular(candidates, max(FIRST_LIST_ROWS, budget)).toArrow()
-        if budget == 0 or len(short_list) == 0:
-            return candidates.limit(0).selectExpr("*", "0D AS gain", "0 AS rank")
-        per_step = min(ADDED_LIST_ROWS // budget + 1, FIRST_LIST_ROWS)
-        while True:
-            plan, contest = draft(short_list.sort_by("row_id"))
-            found = _challengers(candidates, contest, short_list, per_step)
-            if len(found) == 0:
-                ranks = pa.array(range(1, len(plan) + 1), pa.int32())
-                return spark.createDataFrame(plan.append_column("rank", ranks))
-            # Keeping the picks is enough to make progress. Other rows may fall off a full list.
-            is_pick = pc.field("row_id").isin(plan["row_id"])
-            others = short_list.filter(~is_pick)[: GATHER_ROWS.get(spark)]
-            parts = [found.cast(short_list.schema), short_list.filter(is_pick), others]
-            short_list = pa.concat_tables(parts)
+) -> pa.Table:
+    """Draft a plan on the short list until no other candidate challenges it."""
+    short_list = select_popular(candidates, max(FIRST_LIST_ROWS, budget)).toArrow()
+    if budget == 0 or len(short_list) == 0:
+        return short_list[:0].append_column("gain", pa.array([], pa.float64()))
+    per_step = min(ADDED_LIST_ROWS // budget + 1, FIRST_LIST_ROWS)
+    while True:
+        plan, contest = draft(short_list.sort_by("row_id"))
+        found = _challengers(candidates, contest, short_list, per_step)
+        if len(found) == 0:
+            return plan
+        # Keeping the picks is enough to make progress. Other rows may fall off a full list.
+        is_pick = pc.field("row_id").isin(plan["row_id"])
+        others = short_list.filter(~is_pick)[: GATHER_ROWS.get(candidates.sparkSession)]
+        parts = [found.cast(short_list.schema), short_list.filter(is_pick), others]
+        short_list = pa.concat_tables(parts)
 
 
 def _challengers(

@@ -26,7 +26,7 @@ BITMAP_LINES = Limit("spark.keepset.bitmapLines", 8192)
 # The number of vectors in one block of a tiled distance computation.
 BLOCK_ROWS = Limit("spark.keepset.blockRows", 4096)
 
-# The most rows gathered in one place: a top-k list, a single CSV file, a set of candidates.
+# The most rows gathered in one place: a top-k list, a set of candidates, a drafted plan.
 GATHER_ROWS = Limit("spark.keepset.gatherRows", 100_000)
 
 

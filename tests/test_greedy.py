@@ -80,6 +80,15 @@ def test_set_score_selection_equals_one_scan_per_pick(spark):
     assert in_order(picks, "imp_rprime") == pytest.approx([0, *scores])
 
 
+def test_a_budget_above_the_gather_limit_is_settled_in_portions(spark, configure):
+    configure(settings.GATHER_ROWS.key, 3)
+    expected, _ = brute_greedy(lambda picks, i: set_score([*picks, i]), 7)
+    picks = greedy.select_by_set_score(scored_of(spark, VECTORS, POPS), 7)
+    assert in_order(picks, "row_id") == expected
+    tiny = scored_of(spark, np.array(TINY_ROWS, dtype=float)[:, 1:], list(TINY_POPS.values()))
+    assert in_order(greedy.select_by_centroid(tiny, 10**9), "row_id") == [1, 4, 3, 0, 2, 5]
+
+
 def test_coverage_selection_stops_when_nothing_is_left_to_cover(spark, both_plans):
     rows, workload = random_rows(5, 80, 3), random_workload(6, 16, 14, "abc")
     answers = {row[0]: set() for row in rows}
