@@ -72,7 +72,7 @@ def _runtime_series(args: argparse.Namespace) -> None:
 def _scale_sweep(args: argparse.Namespace) -> None:
     shape = args.base_rows, args.scales, args.cols, args.num_queries
     report = scale_sweep(_session(args), *shape, args.threshold, args.seed)
-    write_ordered_csv(report, args.output, ["method", "scale"], at_most=2 * len(args.scales))
+    write_ordered_csv(report, args.output, ["method", "scale"])
 
 
 def _run_ready_made(args: argparse.Namespace) -> None:
@@ -106,7 +106,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--sample-rate", "--sample_rate", type=float, default=1.0, help="method 2: share of rows")
     add("--greedy", action="store_true", help="method 2: distance to the centroid of the picks")
     add("--text-ids", action="store_true", help="keep row_id as text")
-    add("--repeated-ids", action="store_true", help="rows that share a row_id pool their hits")
+    known = "say whether row ids repeat, which spares the pass that finds out"
+    add("--repeated-ids", action=argparse.BooleanOptionalAction, help=known)
+    add("--output-files", type=int, default=1, help="CSV files for a huge selection")
     add("--strict", action="store_true", help="stop at a faulty workload line")
     add("--quarantine", help="folder for invalid workload lines")
     add("--run-log", help="folder that collects the timings")

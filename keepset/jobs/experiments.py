@@ -27,13 +27,13 @@ from keepset.sources.synthetic import uniform_table, uniform_workload
 def select_and_evaluate(scored: DataFrame, budget: int, results: str) -> DataFrame:
     """Write both methods' selections into a results folder, then grade the files as written.
 
-    Method 1 is the baseline. The summary lands in the same folder; it has no ``row_id``, so a
+    Method 1 is the baseline. The summary lands in the same folder; it has no features, so a
     rerun does not take it for a selection.
     """
     baseline = f"method1_T{budget}.csv"
     popular, important = select_popular(scored, budget), select_important(scored, budget)
-    write_ordered_csv(popular, f"{results}/{baseline}", popularity_order(), budget)
-    write_ordered_csv(important, f"{results}/method2_T{budget}.csv", importance_order(), budget)
+    write_ordered_csv(popular, f"{results}/{baseline}", popularity_order())
+    write_ordered_csv(important, f"{results}/method2_T{budget}.csv", importance_order())
     summary = f"{results}/evaluation_summary.csv"
     features = feature_columns(scored)
     return evaluate_results(scored.sparkSession, results, summary, features, baseline=baseline)

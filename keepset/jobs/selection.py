@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from keepset.functions.text import quoted
 from keepset.operators.features import standardize
 from keepset.operators.greedy import select_by_centroid
-from keepset.operators.popularity import score, score_pooled
+from keepset.operators.pooling import has_repeated_ids, score_pooled
+from keepset.operators.popularity import score
 from keepset.operators.sampling import DEFAULT_SEED, check_sample_rate, exact_sample
 from keepset.operators.selection import (
     importance_order,
@@ -22,8 +23,15 @@ from keepset.operators.selection import (
 )
 from keepset.operators.workload import invalid_lines, require_valid
 from keepset.plans.joins import lookup
+from keepset.plans.ranking import top_rows
 from keepset.plans.storage import cached, checkpoint
-from keepset.schema import check_budget, check_metric, feature_columns, query_columns
+from keepset.schema import (
+    check_budget,
+    check_feature_names,
+    check_metric,
+    feature_columns,
+    query_columns,
+)
 from keepset.sources.folders import check_apart
 from keepset.sources.run_log import Stopwatch, append_run
 from keepset.sources.sinks import write_csv, write_ordered_csv
@@ -47,8 +55,9 @@ class SelectionRequest:
         greedy: For Method 2, measure distances to the centroid of the earlier picks instead of
             to the whole table.
         text_ids: Keep the ids of a CSV table as text instead of reading them as integers.
-        repeated_ids: Allow ids to repeat, at the cost of sorting the table. Rows that share an
-            id pool their hits, and each of them can be picked.
+        repeated_ids: Whether ids repeat; by default a pass over the ids finds out. Rows that share
+            an id pool their hits, and each of them can be picked. That takes a sort of the table.
+        output_files: How many CSV files share the selection, in the order of their names.
         strict: Stop at a faulty workload line instead of setting it aside.
         quarantine: The folder for invalid workload lines; by default beside the output.
         run_log: The folder that collects the timings; by default beside the output.
@@ -67,7 +76,8 @@ class SelectionRequest:
     seed: int = DEFAULT_SEED
     strict: bool = False
     text_ids: bool = False
-    repeated_ids: bool = False
+    repeated_ids: bool | None = None
+    output_files: int = 1
     encoding: str = "UTF-8"
     quarantine: str | None = None
     run_log: str | None = None
@@ -77,6 +87,8 @@ class SelectionRequest:
         if self.method not in (1, 2):
             raise ValueError(f"the method must be 1 or 2, not {self.method}")
         check_budget(self.threshold)
+        if self.output_files < 1:
+            raise ValueError(f"a selection needs at least one file, not {self.output_files}")
         if self.method == 2:
             check_metric(self.distance)
             check_sample_rate(self.sample_rate)
@@ -131,6 +143,8 @@ def scored_input(
 ) -> Iterator[DataFrame]:
     """The request's table with its ``pop``. Invalid workload lines are set aside on the way."""
     table = read_table(spark, request.input, request.encoding, request.text_ids)
+    if request.method == 2 and request.greedy:
+        check_feature_names(table, ["rank", "gain"])
     workload = read_workload(spark, request.queries, request.encoding)
     if request.strict:
         require_valid(workload, query_columns(table))
@@ -140,14 +154,15 @@ def scored_input(
     # Method 2 scans the table several times. Only CSV is dearer to read again than to cache.
     worth_caching = request.method == 2 and not is_parquet(request.input)
     with cached(table) if worth_caching else nullcontext():
-        scored = (score_pooled if request.repeated_ids else score)(table, workload)
+        pooled = has_repeated_ids(table) if request.repeated_ids is None else request.repeated_ids
+        scored = (score_pooled if pooled else score)(table, workload)
         watch.lap("t_popularity")
         yield scored
 
 
 def select(scored: DataFrame, request: SelectionRequest) -> SelectionRun:
     """Pick from the result of :func:`scored_input`. Numbers stand in for ids that may repeat."""
-    if not request.repeated_ids:
+    if "_number" not in scored.columns:
         return _select_unique(scored, request)
 
     def with_own_ids(rows: DataFrame) -> DataFrame:
@@ -175,7 +190,26 @@ def _select_unique(scored: DataFrame, request: SelectionRequest) -> SelectionRun
 
 def publish(selection: DataFrame, request: SelectionRequest, watch: Stopwatch) -> None:
     """Write the selection, best row first, and add the run to the log."""
-    write_ordered_csv(selection, request.output, request.order(), at_most=request.threshold)
+    write_ordered_csv(selection, request.output, request.order(), n_files=request.output_files)
     watch.lap("t_write")
     run_log, method = request.run_log_folder(), f"method{request.method}"
     append_run(selection.sparkSession, run_log, method, request.input, request.threshold, watch)
+
+
+def select_from_stacked_files(
+    rows: DataFrame, workload: DataFrame, request: SelectionRequest
+) -> DataFrame:
+    """Method 1 on the rows of many files as one table: ``file_name, row_id, pop, selected``.
+
+    ``rows`` has ``file_name``, ``row_id`` and clean features, and every row comes back. Ties go to
+    the lower id, then to the lower file name. The picks are published as the request says.
+    """
+    request.check()
+    watch = Stopwatch()
+    scored = score_pooled(rows, workload, labels=["file_name"])
+    watch.lap("t_popularity")
+    picks = checkpoint(top_rows(scored, [F.desc("pop"), "_number"], request.threshold))
+    watch.lap("t_compute")
+    publish(picks.drop("file_name", "_number"), request, watch)
+    marked = lookup(scored, picks.selectExpr("_number", "true AS _kept"), ["_number"], "left")
+    return marked.selectExpr("file_name", "row_id", "pop", "_kept IS NOT NULL AS selected")

@@ -1,4 +1,4 @@
-"""Match a table against any number of equality conditions with one equi-join.
+"""Match a table against any number of equality conditions with equi-joins.
 
 A *condition* is a struct with one field per queryable column: the value asked for, or null. Each
 condition is filed under a key made from some of its clauses, each row looks up the keys that it
@@ -6,17 +6,19 @@ could satisfy, and the remaining clauses are checked on the joined rows. The num
 row depends on the width of the table, not on the size of the workload.
 """
 
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepset.functions.clauses import clause_set
-from keepset.functions.text import as_double, quoted
+from keepset.functions.text import as_double, double_literal, quoted
 from keepset.functions.vectors import named_values
 from keepset.operators.workload import require_valid, valid_lines, with_satisfiable_clauses
-from keepset.plans.joins import row_bytes, salted_join
+from keepset.plans.joins import lookup, row_bytes, salted_join
 from keepset.plans.storage import checkpoint
 from keepset.schema import query_columns
 from keepset.settings import BROADCAST_BYTES
@@ -27,6 +29,13 @@ ColumnSet = tuple[int, ...]
 _CONDITIONS_PER_LOOKUP = 32
 _MAX_LOOKUPS = 256
 
+# From this many conditions without a lookup of their own, it pays to file each under its rarest
+# values. Rarity is judged on a few rows of the table, which steers the plan but not the result.
+_CONDITIONS_WORTH_RANKING = 2048
+_CONDITIONS_PER_PAIR = 8
+_RANKING_ROWS = 1000
+_RANKED_VALUES = 32
+
 # Beyond this many bytes of conditions, rows are sorted so that neighbours look up the same keys.
 _CPU_CACHE_BYTES = 4 * 1024 * 1024
 
@@ -51,6 +60,14 @@ def with_condition(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return satisfiable.selectExpr("*", f"struct({fields}) AS condition").drop("clauses")
 
 
+def number_conditions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``_number`` for their ``condition``, and each numbered condition once."""
+    rows = checkpoint(rows)
+    distinct = rows.select("condition").distinct().sortWithinPartitions("condition")
+    conditions = checkpoint(distinct.selectExpr("*", "monotonically_increasing_id() AS _number"))
+    return lookup(rows, conditions, ["condition"]).drop("condition"), conditions
+
+
 def constrained_columns(condition: str, columns: Sequence[str]) -> str:
     """SQL text that lists the positions of the columns that a condition constrains."""
     positions = ", ".join(
@@ -61,55 +78,123 @@ def constrained_columns(condition: str, columns: Sequence[str]) -> str:
 
 
 def match(table: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Each row of the table beside the other columns of each ``condition`` that it satisfies.
+    """Each row of the table beside the other columns of each ``condition`` that it satisfies."""
+    index = ConditionIndex.build(conditions, table)
+    parts = [index.match_small_sets(table), index.match_large_sets(table)]
+    return reduce(DataFrame.unionByName, [part for part in parts if part is not None])
 
-    The conditions are measured by column set. As many as fit are broadcast, so the table stays
-    where it is; only the largest column sets beyond that go through a salted shuffle join.
-    """
-    columns = conditions.schema["condition"].dataType.names
-    conditions = checkpoint(
-        conditions.withColumnRenamed("condition", "_wanted").selectExpr(
-            "*", f"{constrained_columns('_wanted', columns)} AS _set"
-        )
-    )
-    frequent, total_bytes = _frequent_column_sets(conditions)
 
-    if total_bytes > _CPU_CACHE_BYTES:
-        table = table.sortWithinPartitions(*map(quoted, columns[1:] or columns))
+@dataclass(frozen=True)
+class ConditionIndex:
+    """Stored conditions, measured by column set.
 
-    excess = total_bytes - BROADCAST_BYTES.get(table.sparkSession)
-    shuffled = []
-    for name, size in frequent.items():
-        if excess > 0:
-            shuffled.append(name)
-            excess -= size
+    As many as fit are broadcast, so the table stays where it is. The largest sets beyond that go
+    through a salted shuffle join, to which a row sends only the cells that the set constrains.
+    """
 
-    lookups = [_positions(name) for name in frequent if name not in shuffled]
-    lookups = list(dict.fromkeys([*lookups, *((p,) for p in range(len(columns))), ()]))
-    is_shuffled = F.col("_set").isin(shuffled)
-    parts = [_join(table, conditions.where(~is_shuffled), columns, lookups, excess <= 0)]
-    if shuffled:
-        lookups = [_positions(name) for name in shuffled]
-        parts.append(_join(table, conditions.where(is_shuffled), columns, lookups, False))
-    return reduce(DataFrame.unionByName, parts)
+    columns: Sequence[str]
+    small: DataFrame | None
+    small_lookups: Sequence[ColumnSet]
+    small_bytes: int
+    large: DataFrame
+    large_sets: Sequence[ColumnSet]
+
+    @classmethod
+    def build(cls, conditions: DataFrame, table: DataFrame) -> "ConditionIndex":
+        columns = conditions.schema["condition"].dataType.names
+        conditions = checkpoint(
+            conditions.withColumnRenamed("condition", "_wanted").selectExpr(
+                "*", f"{constrained_columns('_wanted', columns)} AS _set"
+            )
+        )
+        sets, (n_rare, small_bytes) = _largest_sets(conditions)
+        large, frequent = [], []
+        for name, (count, size) in sets.items():
+            if small_bytes > BROADCAST_BYTES.get(table.sparkSession):
+                large.append(name)
+                n_rare, small_bytes = n_rare - count, small_bytes - size
+            elif count >= _CONDITIONS_PER_LOOKUP:
+                frequent.append(name)
+                n_rare -= count
+
+        is_large = F.col("_set").isin(large)
+        small = None if large and not small_bytes else conditions.where(~is_large)
+        if n_rare >= _CONDITIONS_WORTH_RANKING:
+            small = checkpoint(small.withColumn("_best", _most_selective(table, columns)))
+            rare = small.where(~F.col("_set").isin(frequent))
+            pairs, _ = _largest_sets(rare.selectExpr("array_join(sort_array(_best), ' ') AS _set"))
+            frequent += [name for name, (n, _) in pairs.items() if n >= _CONDITIONS_PER_PAIR]
+        singles = [(position,) for position in range(len(columns))]
+        lookups = list(dict.fromkeys([*map(_positions, frequent), *singles, ()]))
+        large_sets = [_positions(name) for name in large]
+        return cls(columns, small, lookups, small_bytes, conditions.where(is_large), large_sets)
+
+    def candidates(self, table: DataFrame) -> DataFrame:
+        """The rows beside the conditions of the small sets whose keys they have."""
+        if self.small_bytes > _CPU_CACHE_BYTES:
+            table = table.sortWithinPartitions(*map(quoted, self.columns[1:] or self.columns))
+        fits = self.small_bytes <= BROADCAST_BYTES.get(table.sparkSession)
+        return _join(table, self.small, self.columns, self.small_lookups, fits)
+
+    def match_small_sets(self, table: DataFrame) -> DataFrame | None:
+        if self.small is None:
+            return None
+        pairs = ((f"_wanted.{quoted(name)}", as_double(name)) for name in self.columns)
+        holds = " AND ".join(f"({value} IS NULL OR {value} = {cell})" for value, cell in pairs)
+        return self.candidates(table).where(holds).drop("_key", "_wanted")
+
+    def match_large_sets(self, table: DataFrame) -> DataFrame | None:
+        """Keys hold the values themselves, so only columns that the caller uses are shuffled."""
+        if not self.large_sets:
+            return None
+
+        def keys(values: Sequence[str]) -> str:
+            numbered = enumerate(self.large_sets)
+            lists = ([f"{number}D", *(values[p] for p in own)] for number, own in numbered)
+            return ", ".join(f"array({', '.join(parts)})" for parts in lists)
+
+        cells = keys([as_double(name) for name in self.columns])
+        wanted = keys([f"_wanted.{quoted(name)}" for name in self.columns])
+        names = ", ".join(f"'{_set_name(positions)}'" for positions in self.large_sets)
+        own_key = f"element_at(array({wanted}), int(array_position(array({names}), _set)))"
+        probes = table.selectExpr("*", f"explode(array({cells})) AS _key")
+        filed = self.large.selectExpr("*", f"{own_key} AS _key").drop("_set", "_wanted")
+        return salted_join(probes, filed, ["_key"]).drop("_key")
 
 
 def _positions(column_set: str) -> ColumnSet:
     return tuple(map(int, column_set.split()))
 
 
-def _frequent_column_sets(conditions: DataFrame) -> tuple[dict[str, int], int]:
-    """The bytes of the most used column sets, largest first, and of all conditions."""
+def _set_name(positions: ColumnSet) -> str:
+    return " ".join(map(str, positions))
+
+
+def _largest_sets(conditions: DataFrame) -> tuple[dict[str, tuple[int, int]], tuple[int, int]]:
+    """The conditions and bytes of the largest column sets, largest first, and of all together."""
     sizes = (
         conditions.selectExpr("_set", f"{row_bytes(conditions)} AS bytes")
         .rollup("_set")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(bytes) AS bytes"))
-        .where(f"_set IS NULL OR n >= {_CONDITIONS_PER_LOOKUP}")
-        .select("_set", "bytes")
-        .orderBy(F.desc("bytes"), "_set")
+        .agg(F.expr("struct(count(*) AS n, sum(bytes) AS bytes) AS size"))
+        .orderBy(F.desc("size.bytes"), "_set")
     )
-    frequent = dict(sizes.take(_MAX_LOOKUPS + 1))
-    return frequent, frequent.pop(None, 0)
+    largest = dict(sizes.take(_MAX_LOOKUPS + 1))
+    return largest, largest.pop(None, (0, 0))
+
+
+def _most_selective(table: DataFrame, columns: Sequence[str]) -> Column:
+    """The positions of the two clauses of a condition that the fewest rows satisfy, best first."""
+    sample = table.selectExpr(*map(as_double, columns)).take(_RANKING_ROWS)
+    clauses = []
+    for position, name in enumerate(columns):
+        seen = Counter(row[position] for row in sample if row[position] is not None)
+        common = seen.most_common(_RANKED_VALUES) or [(0.0, 0)]
+        counts = ", ".join(f"{double_literal(value)}, {count}" for value, count in common)
+        value = f"_wanted.{quoted(name)}"
+        rank = f"coalesce(try_element_at(map({counts}), {value}), 0) * {len(columns)} + {position}"
+        clauses.append(f"if({value} IS NULL, NULL, {rank})")
+    best = f"slice(sort_array(array_compact(array({', '.join(clauses)}))), 1, 2)"
+    return F.expr(f"transform({best}, rank -> rank % {len(columns)})")
 
 
 def _join(
@@ -119,14 +204,14 @@ def _join(
     lookups: Sequence[ColumnSet],
     broadcast: bool,
 ) -> DataFrame:
-    """Join rows and conditions on their keys, and check all clauses of the joined pairs."""
+    """Join rows and conditions on hashed keys."""
     cells = [as_double(name) for name in columns]
     wanted = [f"_wanted.{quoted(name)}" for name in columns]
     hashes = [f"_hash_{position}" for position in range(len(columns))]
 
     # The upper 16 bits of a key number its lookup, so a row never reaches a condition twice.
-    tags = {lookup: f"{number << 48}L" for number, lookup in enumerate(lookups)}
-    keys = {lookup: " ^ ".join([tags[lookup], *(hashes[p] for p in lookup)]) for lookup in lookups}
+    tags = {probed: f"{number << 48}L" for number, probed in enumerate(lookups)}
+    keys = {probed: " ^ ".join([tags[probed], *(hashes[p] for p in probed)]) for probed in lookups}
 
     def hashed(position: int, value: str) -> str:
         return f"shiftrightunsigned(xxhash64({position}, {value}), 16)"
@@ -139,10 +224,13 @@ def _join(
     )
 
     # A condition is filed under all its clauses if they have a lookup, else under two or one.
-    tag_by_set = ", ".join(f"'{' '.join(map(str, lookup))}', {tag}" for lookup, tag in tags.items())
+    tag_by_set = ", ".join(f"'{_set_name(probed)}', {tag}" for probed, tag in tags.items())
     own_tag = f"try_element_at(map({tag_by_set}), _set)"
     own_key = " ^ ".join([own_tag, *(f"coalesce({name}, 0L)" for name in hashes)])
-    partial_keys = [keys[lookup] for size in (2, 1) for lookup in lookups if len(lookup) == size]
+    single_keys = ", ".join(keys[position,] for position in range(len(columns)))
+    if "_best" in conditions.columns:
+        single_keys = f"get(array({single_keys}), get(_best, 0))"
+    partial_keys = [*(keys[probed] for probed in lookups if len(probed) == 2), single_keys]
     clause_hashes = (
         f"if({value} IS NULL, NULL, {hashed(p, value)}) AS {hashes[p]}"
         for p, value in enumerate(wanted)
@@ -151,12 +239,9 @@ def _join(
     filed = (
         conditions.selectExpr("*", *clause_hashes)
         .selectExpr("*", f"coalesce({', '.join([own_key, *partial_keys])}, 0L) AS _key")
-        .drop("_set", *hashes)
+        .drop("_set", "_best", *hashes)
     )
 
     if broadcast:
-        candidates = probes.join(F.broadcast(filed), "_key")
-    else:
-        candidates = salted_join(probes, filed, ["_key"])
-    holds = (f"({value} IS NULL OR {value} = {cell})" for value, cell in zip(wanted, cells))
-    return candidates.where(" AND ".join(holds)).drop("_key", "_wanted")
+        return probes.join(F.broadcast(filed), "_key")
+    return salted_join(probes, filed, ["_key"])

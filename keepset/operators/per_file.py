@@ -13,7 +13,7 @@ from keepset.functions.vectors import named_values
 from keepset.operators.bounds import BOUND_SLACK
 from keepset.operators.euclidean import point_dissimilarity
 from keepset.operators.features import standardize_by_group
-from keepset.operators.popularity import with_pooled_popularity
+from keepset.operators.pooling import with_pooled_popularity
 from keepset.operators.selection import importance_order
 from keepset.operators.workload import valid_lines
 from keepset.plans.joins import lookup

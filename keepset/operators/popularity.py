@@ -1,10 +1,12 @@
 """Popularity: the number of distinct queries that a row answers.
 
 Every function takes the ``lines`` that :func:`keepset.operators.workload.valid_lines` returns,
-except :func:`score` and :func:`score_pooled`, which start from the raw workload.
+except :func:`score`, which starts from the raw workload. Every row is scored by its own cells;
+see :mod:`keepset.operators.pooling` for rows that share their hits.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,10 +16,8 @@ from keepset.functions.bitmaps import BitmapMatcher
 from keepset.functions.kernels import as_matrix
 from keepset.functions.text import as_double, quoted
 from keepset.operators.alternatives import long_query_answers, number_long_queries, signed_terms
-from keepset.operators.matching import match, with_condition
+from keepset.operators.matching import ConditionIndex, with_condition
 from keepset.operators.workload import valid_lines, with_satisfiable_clauses
-from keepset.plans.joins import lookup
-from keepset.plans.ranking import with_rank
 from keepset.plans.storage import checkpoint
 from keepset.schema import query_columns
 from keepset.settings import BITMAP_LINES, shuffle_partitions
@@ -25,6 +25,8 @@ from keepset.settings import BITMAP_LINES, shuffle_partitions
 # How many sub-workloads share one lookup, each with a weight column of its own.
 SLOTS_PER_BAND = 32
 
+_IDENTITY = ["_identity_0", "_identity_1"]
+
 
 def score(table: DataFrame, workload: DataFrame) -> DataFrame:
     """The table with its ``pop`` under a raw workload. Invalid lines count for nothing.
@@ -38,19 +40,8 @@ def score(table: DataFrame, workload: DataFrame) -> DataFrame:
     return checkpoint(_count_by_join(table, lines, columns))
 
 
-def score_pooled(table: DataFrame, workload: DataFrame) -> DataFrame:
-    """Like :func:`score`, for a table whose ids repeat. Rows that share an id pool their hits.
-
-    The column ``_number`` tells all rows apart, and rises with their ids.
-    """
-    columns = query_columns(table)
-    numbered = with_rank(table, [quoted(name) for name in columns], "_number")
-    lines = valid_lines(workload, columns)
-    return checkpoint(with_pooled_popularity(numbered, lines, columns, ["row_id"]))
-
-
 def with_popularity(table: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``pop`` to every row, 0 where no query matches. No two rows may be identical.
+    """Add ``pop`` to every row, 0 where no query matches.
 
     A workload of a few thousand lines is applied during the scan, without any shuffle. A larger
     one is joined, which shuffles each row once.
@@ -76,10 +67,19 @@ def _count_in_scan(table: DataFrame, matcher: BitmapMatcher, columns: Sequence[s
 
 
 def _count_by_join(table: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    whole_row = [quoted(name) for name in table.columns]
     one_slot = lines.selectExpr("q_id", "conds", "0 AS slot")
-    counted = _count_by_slot(table, whole_row, one_slot, columns, n_slots=1)
-    return counted.selectExpr(*whole_row, "pops[0] AS pop")
+    counted = _count_by_slot(table, table.columns, one_slot, columns, n_slots=1)
+    return counted.selectExpr(*map(quoted, table.columns), "pops[0] AS pop")
+
+
+def popularity_gain(table: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``row_id, pop``: how much more popular each row is under other lines, from one scan."""
+    columns = query_columns(table)
+    if (later := bitmap_matcher(after, columns)) and (earlier := bitmap_matcher(before, columns)):
+        counted = _count_in_scan(table, earlier, columns).withColumnRenamed("pop", "_before")
+        return _count_in_scan(counted, later, columns).selectExpr("row_id", "pop - _before AS pop")
+    both = before.selectExpr("*", "0 AS slot").unionByName(after.selectExpr("*", "1 AS slot"))
+    return popularity_by_slot(table, both, 2).selectExpr("row_id", "pops[1] - pops[0] AS pop")
 
 
 def popularity_by_slot(table: DataFrame, lines: DataFrame, n_slots: int) -> DataFrame:
@@ -92,7 +92,7 @@ def popularity_by_slot(table: DataFrame, lines: DataFrame, n_slots: int) -> Data
 
 
 def _count_by_slot(
-    table: DataFrame, row_key: Sequence[str], lines: DataFrame, columns: Sequence[str], n_slots: int
+    table: DataFrame, kept: Sequence[str], lines: DataFrame, columns: Sequence[str], n_slots: int
 ) -> DataFrame:
     spark = table.sparkSession
     width = max(1, min(n_slots, SLOTS_PER_BAND))
@@ -117,16 +117,38 @@ def _count_by_slot(
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
     )
 
-    # Partitioned by row first, the lookups and the sums of a row happen in one stage. Its width is
-    # fixed, since lookups cost far more time than their bytes suggest to adaptive coalescing.
-    table = table.repartition(shuffle_partitions(spark), *row_key)
-    gains = match(table, weighted).select(*row_key, "first_slot", *weights)
+    index = ConditionIndex.build(weighted, table)
+    rows = _distinct_rows(table, list(dict.fromkeys([*kept, *columns])))
+    row_key = [*_IDENTITY, "_copies", *map(quoted, kept)]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in weights]
+
+    # Gains that need a shuffle travel with the row's identity alone, and return to it summed.
+    apart = [index.match_large_sets(rows)]
     if (long_queries := number_long_queries(terms, ["slot"])) is not None:
-        answers = long_query_answers(table, long_queries, row_key, ["slot"])
-        gains = gains.unionByName(by_band(answers, row_key, "bit_count(_bits)"))
+        answers = long_query_answers(rows, long_queries, _IDENTITY, ["slot"])
+        apart.append(by_band(answers, _IDENTITY, "bit_count(_bits)"))
+    summed = (p.groupBy(*_IDENTITY, "first_slot").agg(*sums) for p in apart if p is not None)
+    parts = [index.match_small_sets(rows), *(rows.join(part, _IDENTITY) for part in summed)]
+    gains = (part.select(*row_key, "first_slot", *weights) for part in parts if part is not None)
 
-    pops = ", ".join(f"sum({name})" for name in weights)
-    return gains.groupBy(*row_key, "first_slot").agg(F.expr(f"array({pops}) AS pops"))
+    totals = reduce(DataFrame.unionByName, gains).groupBy(*row_key, "first_slot").agg(*sums)
+    every_copy = totals.withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
+    pops = f"array({', '.join(weights)}) AS pops"
+    return every_copy.selectExpr(*map(quoted, kept), "first_slot", pops)
+
+
+def _distinct_rows(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each distinct row once, with its ``_copies`` and a 128-bit identity.
+
+    Partitioned by that, the lookups and the sums of a row happen in one stage. Its width is fixed,
+    since lookups cost far more time than their bytes suggest to adaptive coalescing.
+    """
+    cells = [quoted(name) for name in names]
+    content = ", ".join(f"{cell} IS NULL, {cell}" for cell in cells)
+    halves = (f"xxhash64({seed}, {content}) AS {name}" for seed, name in enumerate(_IDENTITY))
+    width = shuffle_partitions(table.sparkSession)
+    rows = table.selectExpr(*cells, *halves).repartition(width, *_IDENTITY)
+    return rows.groupBy(*_IDENTITY, *cells).agg(F.expr("count(*) AS _copies"))
 
 
 def _merged_terms(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -138,22 +160,3 @@ def _merged_terms(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.expr("sum(sign) AS sign"))
         .unionByName(single, allowMissingColumns=True)
     )
-
-
-def with_pooled_popularity(
-    rows: DataFrame, lines: DataFrame, columns: Sequence[str], pool: Sequence[str]
-) -> DataFrame:
-    """Add ``pop`` where ids may repeat: rows that agree in ``pool`` share all their hits.
-
-    A row with a null in ``pool`` stands alone. Only the hits of repeated ids are ever listed.
-    """
-    repeated = rows.dropna(subset=list(pool)).groupBy(*pool).count().where("count > 1")
-    members = lookup(rows, repeated.select(*pool), pool, "left_semi")
-    variants = members.select(*map(quoted, dict.fromkeys([*pool, *columns]))).distinct()
-    pooled = (
-        match(variants, with_condition(lines, columns).select("q_id", "condition"))
-        .groupBy(*pool)
-        .agg(F.expr("count(DISTINCT q_id) AS _pooled"))
-    )
-    scored = lookup(with_popularity(rows, lines, columns), pooled, pool, "left")
-    return scored.selectExpr(*map(quoted, rows.columns), "coalesce(_pooled, pop) AS pop")

@@ -24,11 +24,12 @@ _CHEAPER_THAN_TIGHTENING = 4000
 
 
 def popularity_order() -> list[Column]:
-    return [F.desc("pop"), F.asc("row_id")]
+    return [F.desc("pop"), F.asc_nulls_last("row_id")]
 
 
 def importance_order(tie_break: str = "row_id") -> list[Column]:
-    return [F.expr(f"rint(importance * 1e{SCORE_DECIMALS})").desc_nulls_last(), F.asc(tie_break)]
+    compared = F.expr(f"rint(importance * 1e{SCORE_DECIMALS})")
+    return [compared.desc_nulls_last(), F.asc_nulls_last(tie_break)]
 
 
 def select_popular(scored: DataFrame, budget: int) -> DataFrame:

@@ -20,7 +20,7 @@ def greedy_centroid_selection(
     """Write 50 rows, each picked by popularity times distance to the centroid of earlier picks."""
     output = output or new_folder(spark, "greedy")
     picks = greedy.select_by_centroid(Catalog(spark, data_dir).scored_table(), GREEDY_PICKS)
-    write_ordered_csv(picks, f"{output}/greedy_T{GREEDY_PICKS}.csv", ["rank"], GREEDY_PICKS)
+    write_ordered_csv(picks, f"{output}/greedy_T{GREEDY_PICKS}.csv", ["rank"])
     return picks.select("rank", "row_id", "pop", "gain")
 
 
@@ -63,5 +63,5 @@ def cluster_representatives(
 
     marked = clustering.mark_representatives(scored, model)
     picks = marked.where("representative").select(*scored.columns)
-    write_ordered_csv(picks, f"{output}/clusters_T{N_CLUSTERS}.csv", popularity_order(), N_CLUSTERS)
+    write_ordered_csv(picks, f"{output}/clusters_T{N_CLUSTERS}.csv", popularity_order())
     return marked.select("row_id", "pop", "cluster", "representative")

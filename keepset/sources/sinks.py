@@ -4,14 +4,12 @@ Every writer replaces earlier output, so a job can be rerun after a stop, and re
 holds anything else.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.plans.ranking import Order
-from keepset.settings import GATHER_ROWS
 from keepset.sources.folders import check_replaceable
 
 _SHARED_FOLDERS = 16
@@ -24,16 +22,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def write_ordered_csv(rows: DataFrame, path: str, order: Order, at_most: int | None = None) -> None:
-    """Write a report as a folder with one headered CSV file, in order.
+def write_ordered_csv(rows: DataFrame, path: str, order: Order, *, n_files: int = 1) -> None:
+    """Write a report as a folder with one headered CSV file, in order, however long it is.
 
-    A report too large for one task is cut into several files whose names follow the order. The
-    rows are counted for that, unless ``at_most`` already shows that they are few.
+    Ask for more files to have several tasks share a huge report. Their names follow the order.
     """
-    per_file = GATHER_ROWS.get(rows.sparkSession)
-    n_rows = at_most if at_most is not None and at_most <= per_file else rows.count()
-    parts = rows.repartitionByRange(max(1, math.ceil(n_rows / per_file)), *order)
-    write_csv(parts.sortWithinPartitions(*order), path)
+    write_csv(rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order), path)
+
+
+def write_csv_lines(lines: DataFrame, path: str) -> None:
+    """Write many CSV files at once, each into its ``folder``, from their ``line_no`` and ``line``.
+
+    The lines are finished text, so every file can have a header of its own.
+    """
+    arranged = lines.repartition("folder").sortWithinPartitions("folder", "line_no")
+    writer = _replacing(arranged.select("folder", "line"), path).partitionBy("folder")
+    writer.csv(path, sep="\N{START OF HEADING}", quote="", ignoreLeadingWhiteSpace=False)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The properties of plans that matter at scale: what is shuffled, broadcast or left in one task."""
 
 import itertools
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -37,6 +38,14 @@ def test_a_long_log_shuffles_the_table_once(spark, data_dir, configure):
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
 
 
+def test_probes_that_are_shuffled_carry_no_whole_rows(spark, data_dir, configure):
+    configure(settings.BITMAP_LINES.key, 0)
+    configure(settings.BROADCAST_BYTES.key, 0)
+    plan = physical_plan(Catalog(spark, data_dir).log_scored_table())
+    (carried,) = re.findall(r"Generate explode\(array\(array.*\), \[(.*)\], false, \[_key", plan)
+    assert re.findall(r"(\w+)#", carried) == ["_identity_0", "_identity_1"]
+
+
 def test_a_single_query_is_pushed_into_the_scan(spark, data_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = physical_plan(popularity.answer_query(spark, data_dir))
@@ -121,6 +130,18 @@ def test_a_top_list_over_many_partitions_is_merged_in_two_levels(spark, configur
     assert tuples(top) == [(i,) for i in range(995, 1000)]
 
 
+@pytest.mark.parametrize(("splits", "levels"), [(20_000, 0), (800_000, 1), (2_000_000_000, 2)])
+def test_a_top_list_gets_more_levels_with_more_input_splits(spark, splits, levels):
+    plan = physical_plan(top_rows(spark.range(0, 10**12, 1, splits), [F.desc("id")], 500))
+    assert plan.count("Exchange hashpartitioning(_pile") == levels
+
+
+def test_the_splits_of_files_count_towards_those_levels(spark, data_dir, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1)
+    configure(settings.GATHER_ROWS.key, 1000)
+    assert "_pile" in physical_plan(top_rows(Catalog(spark, data_dir).table(), ["row_id"], 500))
+
+
 def test_rows_are_measured_by_the_one_job_that_stores_them(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "measuring")

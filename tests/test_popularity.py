@@ -4,12 +4,17 @@ from collections import Counter
 import pytest
 
 from keepset import settings
+from keepset.operators import matching
 from keepset.operators.alternatives import signed_terms
 from keepset.operators.answers import answer_counts, hits
-from keepset.operators.matching import answer_query
-from keepset.operators.popularity import score, with_pooled_popularity
+from keepset.operators.features import as_table
+from keepset.operators.matching import answer_query, with_condition
+from keepset.operators.pooling import score_pooled, with_pooled_popularity
+from keepset.operators.popularity import score
 from keepset.operators.segments import select_per_segment
 from keepset.operators.workload import InvalidWorkloadError, valid_lines
+from keepset.sources.catalog import Catalog
+from keepset.sources.tables import as_workload
 from tests.support import (
     TINY_POPS,
     TINY_ROWS,
@@ -90,6 +95,30 @@ def test_popularity_when_only_some_conditions_fit_a_broadcast(spark, table, conf
     assert by_id(scored, "pop") == brute_pops(ROWS, workload, FEATURES)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_identical_rows_keep_their_own_popularity(spark, configure, broadcast_bytes):
+    rows = [(1, 5, None), (1, 5, None), (1, None, 5), (2, 6, 6), (None, 5, 5)]
+    table, workload = table_of(spark, rows), workload_of(spark, [(1, "a=5"), (2, "a=5;b=5")])
+    expected = sorted(((*row, pop) for row, pop in zip(table.collect(), [1, 1, 0, 0, 2])), key=repr)
+    assert tuples(score(table, workload)) == expected
+    configure(settings.BITMAP_LINES.key, 0)
+    configure(settings.BROADCAST_BYTES.key, broadcast_bytes)
+    assert tuples(score(table, workload)) == expected
+
+
+def test_rare_conditions_are_filed_under_their_rarest_values(spark, data_dir, monkeypatch):
+    catalog = Catalog(spark, data_dir)
+    table = as_table(catalog.read("wide_rows"))
+    lines = valid_lines(as_workload(catalog.read("wide_workload")), table.columns)
+    conditions = with_condition(lines, table.columns)
+    ranked = matching.ConditionIndex.build(conditions, table)
+    monkeypatch.setattr(matching, "_CONDITIONS_WORTH_RANKING", 10**9)
+    plain = matching.ConditionIndex.build(conditions, table)
+    assert 2 * ranked.candidates(table).count() < plain.candidates(table).count()
+    found, expected = (i.match_small_sets(table).select("row_id", "q_id") for i in (ranked, plain))
+    assert tuples(found) == tuples(expected)
+
+
 def test_only_queries_with_too_many_terms_stay_unexpanded(lines):
     long_queries = signed_terms(lines, COLUMNS).several.where("sign IS NULL")
     assert {row.q_id for row in long_queries.collect()} == {-1, -2}
@@ -119,6 +148,14 @@ def test_rows_with_one_id_pool_their_hits_but_not_their_cells(spark, both_plans)
     assert by_id(pooled, "pop", "line") == {1: 4, 2: 4, 3: 4, 4: 0}
 
 
+def test_pooled_popularity_equals_brute_force(spark, both_plans):
+    rows = [(row_id % 170, *cells) for row_id, *cells in ROWS] + [(3, None, None, None, None)]
+    pops = brute_pops(rows, WORKLOAD, FEATURES) | {None: 0}
+    table = table_of(spark, [*rows, (None, 1, 1, 1, 1)], FEATURES)
+    pooled = score_pooled(table, workload_of(spark, WORKLOAD)).select("row_id", "pop").collect()
+    assert len(pooled) == len(rows) + 1 and set(pooled) == set(pops.items())
+
+
 def test_more_segments_than_share_one_lookup(spark, table):
     tagged = [(q_id, conds, i % 40) for i, (q_id, conds) in enumerate(WORKLOAD)]
     lines = valid_lines(frame(spark, tagged, "q_id bigint, conds string, team int"), COLUMNS)
