@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.operators.evaluation import grade, with_jaccard
-from keepset.plans.storage import checkpoint_with
+from keepset.plans.storage import checkpoint, checkpoint_with, spread
 from keepset.schema import check_metric
 from keepset.sources.folders import check_apart
-from keepset.sources.results import Results, read_results
+from keepset.sources.results import Results, read_results, results_from_lines
 from keepset.sources.sinks import write_csv, write_ordered_csv
 from keepset.sources.tables import read_table
 
@@ -32,15 +32,18 @@ def evaluate_results(
     """Grade every selection in ``results``, and write the summary as CSV to ``output``.
 
     The summary has ``method, file, rows, imp_mean, diversity, imp_rprime, jaccard``. ``baseline``
-    is the name of one of the files, or the path of a selection elsewhere. Files with incomplete
-    rows, which count for everything but diversity, are listed in a report beside the summary.
-    Ids in CSV files are compared as integers, unless ``text_ids`` is set.
+    is the name of one of the files, or the path of a selection elsewhere. Ids in CSV files are
+    compared as integers, unless ``text_ids`` is set.
+
+    Two reports lie beside the summary. ``.incomplete`` lists the files with incomplete rows, which
+    count for everything but diversity. For a folder, ``.skipped`` lists those that lack features.
     """
     check_metric(metric)
     check_apart(output, results, baseline or results)
     found = read_results(spark, results, features, encoding, text_ids)
     grades = grade(found.rows, "file_name", features, metric)
     if found.files is not None:
+        found = found._replace(files=_set_skipped_aside(found.files, output))
         grades = found.files.join(grades, "file_name", "left").fillna(_EMPTY_GRADE)
     baseline_rows = _baseline_rows(found, baseline, encoding, text_ids) if baseline else None
     grades, (n_files, n_affected) = checkpoint_with(
@@ -63,10 +66,38 @@ def evaluate_results(
         "imp_rprime",
         "jaccard",
     )
-    write_ordered_csv(summary, output, ["file"], at_most=n_files)
+    write_ordered_csv(summary, output, ["file"])
     return summary
 
 
+def evaluate_uploads(lines: DataFrame, output: str, features: Sequence[str]) -> DataFrame:
+    """Grade CSV files that are given as raw lines, and write the summary as CSV to ``output``.
+
+    Every ``file`` is listed with its ``status``. Its ``rows, imp_mean, diversity, imp_rprime`` are
+    null unless it is graded.
+    """
+    found = results_from_lines(spread(lines), features)
+    grades = found.files.join(grade(found.rows, "file_name", features), "file_name", "left")
+    figures = (
+        F.when(F.col("status") == "graded", F.col(name)).alias(name)
+        for name in ("rows", "imp_mean", "diversity", "imp_rprime")
+    )
+    filled = grades.fillna(_EMPTY_GRADE).withColumnRenamed("file_name", "file")
+    summary = checkpoint(filled.select("file", "status", *figures))
+    write_ordered_csv(summary, output, ["file"])
+    return summary
+
+
+def _set_skipped_aside(files: DataFrame, output: str) -> DataFrame:
+    """Report the files that are not graded, and return the names of the others."""
+    files, (n_skipped,) = checkpoint_with(files, "count_if(status != 'graded')")
+    report = f"{output.rstrip('/')}.skipped"
+    write_csv(files.where("status != 'graded'"), report)
+    if n_skipped:
+        logger.warning("%d files lack features and are not graded; see %s", n_skipped, report)
+    return files.where("status = 'graded'").drop("status")
+
+
 def _baseline_rows(
     found: Results, baseline: str, encoding: str, text_ids: bool
 ) -> DataFrame | None:

@@ -62,15 +62,17 @@ def compare_methods(scored: DataFrame, lines: DataFrame, budget: int) -> DataFra
 def budget_curve(scored: DataFrame, budgets: Sequence[int]) -> DataFrame:
     """Both methods' grades at each budget, and the ``jaccard`` overlap of their picks there.
 
-    A smaller budget picks the beginning of a larger one, so each method runs only once.
+    A smaller budget picks the beginning of a larger one, so each method runs only once. An empty
+    table has no mean popularity, but still gives all rows.
     """
     largest = max(budgets)
+    every_budget = f"explode(array({', '.join(map(str, set(budgets)))})) AS budget"
     popular = ranked_top_rows(scored, popularity_order(), largest)
     important = ranked_top_rows(select_important(scored, largest), importance_order(), largest)
     picks = checkpoint(
         popular.selectExpr("*", "'method1' AS method")
         .unionByName(important.drop("importance").selectExpr("*", "'method2' AS method"))
-        .selectExpr("*", f"explode(array({', '.join(map(str, set(budgets)))})) AS budget")
+        .selectExpr("*", every_budget)
         .where("rank <= budget")
     )
     overlaps = picks.groupBy("budget").agg(
@@ -78,7 +80,11 @@ def budget_curve(scored: DataFrame, budgets: Sequence[int]) -> DataFrame:
     )
     keyed = picks.selectExpr("*", "struct(method, budget) AS run")
     grades = grade(keyed, "run", feature_columns(scored)).select("run.*", *GRADES)
-    return grades.join(overlaps, "budget").select("method", "budget", *GRADES, "jaccard")
+    runs = scored.sparkSession.range(0, 1, 1, 1).selectExpr(every_budget)
+    runs = runs.selectExpr("explode(array('method1', 'method2')) AS method", "budget")
+    curve = runs.join(grades, ["method", "budget"], "left").join(overlaps, "budget", "left")
+    curve = curve.fillna({"diversity": 0.0, "jaccard": 0.0})
+    return curve.select("method", "budget", *GRADES, "jaccard")
 
 
 def sample_rate_sweep(

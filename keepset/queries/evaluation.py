@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keepset.jobs import experiments
-from keepset.jobs.evaluation import evaluate_results
+from keepset.jobs.evaluation import evaluate_results, evaluate_uploads
 from keepset.operators import answers, comparison, evaluation
 from keepset.operators.features import with_vector
 from keepset.operators.representation import representation
@@ -37,6 +37,14 @@ def _evaluate_stored(
     return evaluate_results(spark, results, summary, FEATURES, metric, baseline)
 
 
+def evaluate_uploaded_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Grade every uploaded CSV file that has the table's features, and report the others."""
+    summary = f"{output or new_folder(spark, 'evaluation')}/upload_summary.csv"
+    return evaluate_uploads(Catalog(spark, data_dir).read("table_lines"), summary, FEATURES)
+
+
 def select_and_evaluate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole experiment: run both methods, write their selections, and grade those files."""
     output = output or new_folder(spark, "experiment")
@@ -47,7 +55,13 @@ def select_and_evaluate(spark: SparkSession, data_dir: str, output: str | None =
 def table_diversity_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the whole table as if it were a selection, as a yardstick for real ones."""
     whole = Catalog(spark, data_dir).scored_table().selectExpr("*", "'table' AS name")
-    return evaluation.grade(whole, "name", FEATURES, "cosine").select("rows", *comparison.GRADES)
+    # An aggregate over no grade still gives a row, that of an empty table.
+    return evaluation.grade(whole, "name", FEATURES, "cosine").selectExpr(
+        "coalesce(max(rows), 0) AS rows",
+        "max(imp_mean) AS imp_mean",
+        "coalesce(max(diversity), 0D) AS diversity",
+        "max(imp_rprime) AS imp_rprime",
+    )
 
 
 def vector_set_diversity(spark: SparkSession, data_dir: str) -> DataFrame:

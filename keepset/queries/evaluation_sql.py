@@ -1,7 +1,19 @@
 """DuckDB statements of what :mod:`keepset.queries.evaluation` returns."""
 
-from keepset.queries.common_sql import COSINE, EUCLIDEAN, KEPT, SCORED, STORED, VECTORS, graded
+from keepset.queries.common_sql import (
+    COSINE,
+    EUCLIDEAN,
+    KEPT,
+    SCORED,
+    STORED,
+    VECTORS,
+    cleaned,
+    graded,
+    number,
+)
 from keepset.queries.selection_sql import RANKINGS
+from keepset.queries.uploads_sql import HEADERS
+from keepset.sources.catalog import FEATURES
 
 _FILE_GRADES = """split_part(file_name, '_', 1) AS method, file_name AS file,
     "rows", imp_mean, diversity, imp_rprime"""
@@ -21,6 +33,33 @@ WITH {STORED}
 SELECT {_FILE_GRADES}, NULL::DOUBLE AS jaccard FROM ({graded("stored", "file_name", COSINE)})
 """
 
+_NAMED_CELLS = ", ".join(
+    number(f"fields[list_position(header, '{name}')]") + f" AS {name}"
+    for name in [*FEATURES, "pop"]
+)
+
+UPLOAD_GRADES = f"""
+WITH {HEADERS},
+files AS (
+    SELECT DISTINCT file_name, CASE
+        WHEN file_name NOT LIKE '%.csv' OR file_name LIKE '%/%' OR file_name ILIKE '%timing%'
+            THEN 'skipped_name'
+        WHEN list_has_all(header, {FEATURES}) THEN 'graded'
+        ELSE 'missing_features' END AS status
+    FROM table_lines LEFT JOIN headers USING (file_name)),
+cells AS (
+    SELECT file_name, {_NAMED_CELLS}
+    FROM filled JOIN headers USING (file_name) JOIN files USING (file_name)
+    WHERE NOT is_header AND status = 'graded'),
+picks AS ({cleaned("cells")}),
+grades AS ({graded("picks", "file_name", EUCLIDEAN)})
+SELECT file_name AS file, status, grades.* EXCLUDE (file_name)
+FROM files LEFT JOIN grades USING (file_name) WHERE status != 'graded' OR "rows" > 0
+UNION ALL
+SELECT file_name, status, 0, 1, 0, 0
+FROM files ANTI JOIN grades USING (file_name) WHERE status = 'graded'
+"""
+
 
 def _both_methods(budgets: list[int]) -> str:
     return f"""{RANKINGS},

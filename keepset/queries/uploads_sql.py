@@ -3,7 +3,7 @@
 from keepset.queries.common_sql import NONZERO_EUCLIDEAN, integer, matched, number, parsed, trim
 from keepset.sources.catalog import FEATURES
 
-_UPLOADED = f"""
+HEADERS = f"""
 filled AS (
     SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
         [{trim("f")} FOR f IN string_split(line_text, ',')] AS fields
@@ -11,7 +11,9 @@ filled AS (
 headers AS (
     SELECT file_name, [lower(f) FOR f IN fields] AS header,
         [h FOR h, i IN header IF h != 'row_id' AND list_position(header, h) = i] AS names
-    FROM filled WHERE is_header),
+    FROM filled WHERE is_header)"""
+
+_UPLOADED = f"""{HEADERS},
 uploaded AS MATERIALIZED (
     SELECT file_name, line_no, {integer("fields[list_position(header, 'row_id')]")} AS row_id,
         names, [{number("t")} FOR t IN [fields[list_position(header, n)] FOR n IN names]] AS cells

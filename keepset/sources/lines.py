@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.plans.joins import lookup
-from keepset.plans.storage import checkpoint
+from keepset.plans.storage import checkpoint_with
 from keepset.sources.folders import depth
 from keepset.sources.tables import is_splittable
 
@@ -12,12 +12,17 @@ from keepset.sources.tables import is_splittable
 _UTF16_EXTRAS = ("FFFE", "FEFF", "00")
 
 
-def read_csv_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+def read_csv_lines(
+    spark: SparkSession, folder: str, encoding: str = "UTF-8", wanted: str = "true"
+) -> DataFrame:
     """``file_name, line_no, line_text`` for the ``*.csv`` entries directly in a folder.
 
     An entry is a file, or a folder of part files as Spark writes it, which is read as one file
     with one header. Large files are read in splits. Files saved as UTF-16, as Windows shells do,
     may lie among the others whatever the ``encoding`` is, but must hold ASCII characters only.
+
+    ``wanted`` is a SQL test of ``file_name``. Other entries are never decoded, so they may hold any
+    bytes. A wanted entry that is not valid UTF-8, when that is the encoding, is refused by name.
     """
     encoding = encoding if is_splittable(encoding) else "US-ASCII"
     text = "value"
@@ -25,23 +30,29 @@ def read_csv_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") ->
         text = f"replace({text}, string(X'{extra}'), '')"
     absolute = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', '')"
     names = f"split(url_decode(replace({absolute}, '+', '%2B')), '/')"
-    lines = checkpoint(
+    is_utf8 = encoding.upper() == "UTF-8"
+    decoded = F.try_validate_utf8("raw") if is_utf8 else F.decode(F.expr("binary(raw)"), encoding)
+    lines, (undecodable,) = checkpoint_with(
         spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .select(
-            F.expr(f"slice({names}, {depth(spark, folder) + 1}, 3) AS path"),
-            F.expr("_metadata.file_block_start AS start"),
-            F.decode(F.expr(f"binary({text})"), encoding).alias("line_text"),
+        .selectExpr(
+            f"slice({names}, {depth(spark, folder) + 1}, 3) AS path",
+            "_metadata.file_block_start AS start",
+            f"{text} AS raw",
         )
         .where("size(path) = 1 OR (size(path) = 2 AND startswith(get(path, 1), 'part-'))")
-        .where("endswith(get(path, 0), '.csv')")
-        .selectExpr(
-            "path[0] AS file_name",
-            "element_at(path, -1) AS part",
+        .withColumn("file_name", F.expr("regexp_replace(get(path, 0), '^folder=', '')"))
+        .where(f"endswith(file_name, '.csv') AND ({wanted})")
+        .select(
+            "file_name",
+            F.expr("element_at(path, -1) AS part"),
             "start",
-            "monotonically_increasing_id() AS serial",
-            "line_text",
-        )
+            F.monotonically_increasing_id().alias("serial"),
+            decoded.alias("line_text"),
+        ),
+        "min(if(line_text IS NULL, file_name, NULL))",
     )
+    if undecodable is not None:
+        raise ValueError(f"{undecodable} is not in {encoding}; state its encoding")
     split_key = ["file_name", "part", "start"]
     before = "sum(count(*)) OVER (PARTITION BY file_name ORDER BY part, start) - count(*)"
     splits = lines.groupBy(*split_key).agg(

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepset.functions.text import finite, quoted
+from keepset.functions.text import finite, quoted, string_literal
 from keepset.functions.vectors import named_values
 from keepset.plans.storage import checkpoint
 from keepset.sources.lines import read_csv_lines
@@ -26,7 +26,8 @@ _UNQUOTED = """array_join(
 class Results(NamedTuple):
     """``rows`` has ``file_name, row_id``, the features and ``pop``.
 
-    ``files`` lists every ``file_name`` if some files may have no rows, and is None otherwise.
+    ``files`` lists every ``file_name`` with its ``status`` if some files may have no rows, and is
+    None otherwise. The status is ``graded``, ``skipped_name`` or ``missing_features``.
     """
 
     rows: DataFrame
@@ -48,15 +49,36 @@ def read_results(
 ) -> Results:
     """Read a results folder, or a Parquet table of its rows with their ``file_name``.
 
-    Columns are matched by name, whatever their order in each file, and one that a file lacks is
-    null. A file without ``row_id``, such as an earlier summary, is not a selection.
+    Timing logs are left out whatever they hold. See :func:`results_from_lines` for the others.
     """
     if is_parquet(path):
         return Results(graded_rows(spark.read.parquet(path), features), None)
 
-    lines = read_csv_lines(spark, path, encoding).where(_IS_GRADED)
+    lines = read_csv_lines(spark, path, encoding, wanted=_IS_GRADED)
     lines = lines.selectExpr("file_name", "line_no", f"{_UNQUOTED} AS line_text")
-    headers = file_headers(lines).where("id_position IS NOT NULL")
+    return results_from_lines(lines, features, text_ids)
+
+
+def results_from_lines(
+    lines: DataFrame, features: Sequence[str], text_ids: bool = False
+) -> Results:
+    """The selections among CSV files that are given as ``file_name, line_no, line_text``.
+
+    Columns are matched by name, whatever their order in each file. A selection has all the
+    features, which an earlier summary has not. It may lack ``row_id`` and ``pop``, which are null.
+    """
+    headers = checkpoint(file_headers(lines.where(_IS_GRADED)))
+    needed = ", ".join(string_literal(name.lower()) for name in features)
+    has_features = f"size(array_except(CAST(array({needed}) AS ARRAY<STRING>), names)) = 0"
+    status = f"""CASE
+        WHEN NOT ({_IS_GRADED}) THEN 'skipped_name'
+        WHEN {has_features} THEN 'graded'
+        ELSE 'missing_features'
+    END"""
+    files = lines.select("file_name").distinct().join(headers, "file_name", "left")
     cells = named_values("names", "cells", [*features, "pop"])
-    rows = parse_data_lines(lines, headers, text_ids).selectExpr("file_name", "row_id", *cells)
-    return Results(checkpoint(rows), headers.select("file_name"))
+    rows = parse_data_lines(lines, headers.where(has_features), text_ids)
+    return Results(
+        checkpoint(rows.selectExpr("file_name", "row_id", *cells)),
+        files.selectExpr("file_name", f"{status} AS status"),
+    )
