@@ -1,90 +1,128 @@
-"""Work off a queue of selection requests on one table and workload."""
+"""Work off a queue of selection requests on one table and workload.
+
+The queue stays a DataFrame throughout. It is joined to the at most five rankings that requests can
+ask for, so the number of Spark jobs does not depend on its length.
+"""
 
 import logging
-from collections import defaultdict
+from collections.abc import Iterable
 from copy import deepcopy
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from keepset.jobs.selection import SelectionRequest, publish, scored_input, select
+from keepset.functions.text import quoted, string_literal
+from keepset.jobs.selection import SelectionRequest, scored_input, select
 from keepset.plans.concurrency import side_by_side
+from keepset.plans.joins import lookup
 from keepset.plans.ranking import ranked_top_rows
-from keepset.sources.run_log import Stopwatch
+from keepset.plans.storage import checkpoint_with
+from keepset.schema import METRICS
+from keepset.sources.folders import check_apart
+from keepset.sources.run_log import Stopwatch, append_lines, run_line
+from keepset.sources.sinks import write_csv, write_csv_lines
 
 logger = logging.getLogger(__name__)
 
+_DISTANCE = "if(method_no = 2, coalesce(distance, 'euclidean'), 'euclidean')"
+_RANKING = f"""struct(
+    method_no AS method,
+    {_DISTANCE} AS distance,
+    method_no = 2 AND standardize IS TRUE AS standardize)"""
+_REASON = f"""CASE
+    WHEN method_no IS NULL OR method_no NOT IN (1, 2) THEN 'the method must be 1 or 2'
+    WHEN threshold IS NULL OR threshold < 0 THEN 'the number of rows to keep must be 0 or more'
+    WHEN {_DISTANCE} NOT IN {METRICS} THEN 'the distance must be euclidean or cosine'
+END"""
+
 
 def run_requests(queue: DataFrame, table_path: str, workload_path: str, output: str) -> DataFrame:
-    """Run every sound request into a folder of its own in ``output``, and log why others are not.
+    """Run every sound request, and list the others with their reason in ``output/rejected``.
 
     The queue has ``request_id, method_no, threshold, distance, standardize``, with null for an
     argument that was not given. The result has ``request_id, status, n_rows, sum_pop, row_ids``.
-    The table is scored once, and requests that differ only in their threshold share one ranking.
-    Different rankings are computed side by side.
+    Each selection is one CSV file in ``output/selections/folder=method<M>_request<ID>.csv``. A
+    request's line in the run log has the full time of every step that it shared with others.
     """
-    base = SelectionRequest(
-        method=2,
-        input=table_path,
-        queries=workload_path,
-        threshold=0,
-        output=output,
-        quarantine=f"{output}/quarantine",
+    base = SelectionRequest(2, table_path, workload_path, 0, f"{output}/selections")
+    check_apart(output, table_path, workload_path)
+    checked = queue.selectExpr("*", f"{_RANKING} AS ranking", f"{_REASON} AS reason")
+    checked, (n_rejected, example) = checkpoint_with(
+        checked, "count(reason)", "min(request_id || ' is rejected: ' || reason)"
+    )
+    write_csv(checked.where("reason IS NOT NULL").drop("ranking"), f"{output}/rejected")
+    if n_rejected:
+        logger.warning("request %s; see %s/rejected for all %d", example, output, n_rejected)
+
+    accepted = checked.where("reason IS NULL").select("request_id", "threshold", "ranking")
+    by_request = _serve(accepted, base).groupBy("request_id")
+    outcomes = by_request.agg(
+        F.expr("count_if(rank > 0) AS n_rows"),
+        F.expr("coalesce(sum(pop), 0) AS sum_pop"),
+        F.expr("sort_array(collect_list(if(rank > 0, (rank, row_id), NULL))).row_id AS row_ids"),
     )
-    by_ranking = defaultdict(dict)
-    for row in queue.toLocalIterator():
-        try:
-            request = _checked_request(row, base)
-        except ValueError as fault:
-            logger.warning("request %s is rejected: %s", row.request_id, fault)
-        else:
-            ranking = request.method, request.distance, request.standardize
-            by_ranking[ranking][row.request_id] = request
-
-    outcome_columns = ["0L AS n_rows", "0L AS sum_pop", "array(0L) AS row_ids"]
-    outcomes = [queue.selectExpr("request_id", *outcome_columns).limit(0)]
-    if by_ranking:
-        watch = Stopwatch()
-        with scored_input(queue.sparkSession, base, watch) as scored:
-            runs = {
-                ranking: partial(_run_shared_ranking, scored, requests, deepcopy(watch))
-                for ranking, requests in by_ranking.items()
-            }
-            outcomes += side_by_side(queue.sparkSession, runs).values()
-    done = reduce(DataFrame.unionByName, outcomes)
-    return queue.join(done, "request_id", "left").selectExpr(
-        "request_id", "if(n_rows IS NULL, 'rejected', 'done') AS status", *done.columns[1:]
+    return checked.join(outcomes, "request_id", "left").selectExpr(
+        "request_id", "if(reason IS NULL, 'done', 'rejected') AS status", *outcomes.columns[1:]
     )
 
 
-def _checked_request(row: Row, base: SelectionRequest) -> SelectionRequest:
-    output = f"{base.output}/method{row.method_no}_request{row.request_id}.csv"
-    request = replace(base, method=row.method_no, threshold=row.threshold, output=output)
-    if row.method_no == 2:
-        distance = base.distance if row.distance is None else row.distance
-        request = replace(request, distance=distance, standardize=bool(row.standardize))
-    request.check()
-    return request
+def _serve(accepted: DataFrame, base: SelectionRequest) -> DataFrame:
+    """Write and log all selections. Gives each request's lines, with the header at ``rank`` 0."""
+    spark = accepted.sparkSession
+    wanted = accepted.groupBy("ranking").max("threshold").collect()
+    longest = [replace(base, threshold=count, **ranking.asDict()) for ranking, count in wanted]
+    if not longest:
+        lines = accepted.selectExpr("*", "0 AS rank", "0L AS row_id", "0L AS pop", "'' AS line")
+        _write_selections(lines, base.output)
+        return lines
 
+    shared = Stopwatch()
+    with scored_input(spark, base, shared) as scored:
+        watches = {request: deepcopy(shared) for request in longest}
+        runs = {key: partial(_ranking_lines, scored, key, watch) for key, watch in watches.items()}
+        rankings = side_by_side(spark, runs)
 
-def _run_shared_ranking(
-    scored: DataFrame, requests: dict[int, SelectionRequest], watch: Stopwatch
-) -> DataFrame:
-    """Serve the requests as beginnings of the longest one's selection. Gives one row for each."""
-    longest = select(scored, max(requests.values(), key=lambda request: request.threshold))
-    watch.lap("t_compute")
-    outcomes = []
-    for request_id, request in requests.items():
-        picks = ranked_top_rows(longest.selection, request.order(), request.threshold)
-        publish(picks.drop("rank"), request, watch)
-        watch.reset()
-        outcomes.append(
-            picks.selectExpr(
-                f"bigint({request_id}) AS request_id",
-                "count(*) AS n_rows",
-                "coalesce(sum(pop), 0) AS sum_pop",
-                "sort_array(collect_list(struct(rank, row_id))).row_id AS row_ids",
-            )
+    writing = Stopwatch()
+    all_lines = reduce(DataFrame.unionByName, rankings.values())
+    n_ranks = all_lines.agg(F.max("rank")).first()[0]
+    ranks = f"explode(sequence(0, least(threshold, {n_ranks}))) AS rank"
+    lines = lookup(accepted.selectExpr("*", ranks), all_lines, ["ranking", "rank"])
+    _write_selections(lines, base.output)
+    writing.lap("t_write")
+
+    logged = (
+        accepted.where(F.col("ranking") == _ranking_of(request)).select(
+            run_line(f"method{request.method}", base.input, F.col("threshold"), watch, writing)
         )
-    return reduce(DataFrame.unionByName, outcomes)
+        for request, watch in watches.items()
+    )
+    append_lines(reduce(DataFrame.union, logged), base.run_log_folder())
+    return lines
+
+
+def _ranking_of(request: SelectionRequest) -> Column:
+    names = ("method", "distance", "standardize")
+    return F.struct(*(F.lit(getattr(request, name)).alias(name) for name in names))
+
+
+def _ranking_lines(scored: DataFrame, request: SelectionRequest, watch: Stopwatch) -> DataFrame:
+    """A ranking as CSV lines. Every selection of its kind is a beginning of them."""
+    picks = select(scored, request).selection
+    watch.lap("t_compute")
+
+    def line(values: Iterable[str]) -> str:
+        return f"""to_csv(struct({", ".join(values)}), map('escape', '"')) AS line"""
+
+    ranked = ranked_top_rows(picks, request.order(), request.threshold, "_rank")
+    body = ranked.selectExpr("_rank AS rank", "row_id", "pop", line(map(quoted, picks.columns)))
+    names = line(map(string_literal, picks.columns))
+    header = scored.sparkSession.range(0, 1, 1, 1).selectExpr("0 AS rank", names)
+    lines = body.unionByName(header, allowMissingColumns=True)
+    return lines.withColumn("ranking", _ranking_of(request))
+
+
+def _write_selections(lines: DataFrame, path: str) -> None:
+    folder = "concat('method', ranking.method, '_request', request_id, '.csv') AS folder"
+    write_csv_lines(lines.selectExpr(folder, "rank AS line_no", "line"), path)

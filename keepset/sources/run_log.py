@@ -6,7 +6,8 @@ A line holds the method, the dataset's path, the budget, and five timings in sec
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepset.functions.text import comma_fields, to_integer, to_number
 from keepset.plans.storage import spread
@@ -23,9 +24,6 @@ class Stopwatch:
     """Adds the time since the previous lap to a phase."""
 
     def __init__(self) -> None:
-        self.reset()
-
-    def reset(self) -> None:
         self.seconds = dict.fromkeys(TIMINGS, 0.0)
         self._last = time.perf_counter()
 
@@ -39,13 +37,21 @@ class Stopwatch:
 def append_run(
     spark: SparkSession, path: str, method: str, dataset: str, budget: int, watch: Stopwatch
 ) -> None:
-    """Add one line to the log folder. The log has no quoting, so commas in paths are escaped.
+    """Add one line to the log folder."""
+    line = run_line(method, dataset, F.lit(budget), watch)
+    append_lines(spark.sql("SELECT 1").select(line), path)
+
+
+def run_line(method: str, dataset: str, budget: Column, *watches: Stopwatch) -> Column:
+    """The line of a run that took the time of all watches. Commas in paths are escaped."""
+    timings = (f"{sum(watch.seconds[name] for watch in watches):.2f}" for name in TIMINGS)
+    origin = f"{method},{dataset.replace(',', '%2C')}"
+    return F.concat_ws(",", F.lit(origin), budget.cast("string"), F.lit(",".join(timings)))
+
 
-    Each line gets a subfolder, since two writes at once into one folder can undo each other.
-    """
-    timings = (f"{watch.seconds[name]:.2f}" for name in TIMINGS)
-    line = ",".join([method, dataset.replace(",", "%2C"), str(budget), *timings])
-    spark.sql("SELECT ?", [line]).write.mode("append").text(f"{path}/run-{uuid.uuid4().hex}")
+def append_lines(lines: DataFrame, path: str) -> None:
+    """Each call gets a subfolder, since two writes at once into one folder can undo each other."""
+    lines.write.mode("append").text(f"{path}/run-{uuid.uuid4().hex}")
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:

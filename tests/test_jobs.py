@@ -24,7 +24,7 @@ from keepset.queries.selection import select_per_app, split_keep_and_archive
 from keepset.schema import SCORE_COLUMNS
 from keepset.sources.catalog import FEATURES, SCHEMAS, Catalog
 from keepset.sources.run_log import Stopwatch, append_run, parse_runs, read_run_log
-from keepset.sources.sinks import read_key, write_csv
+from keepset.sources.sinks import read_key, write_csv, write_ordered_csv
 from keepset.sources.tables import read_table, read_workload
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import (
@@ -107,12 +107,12 @@ def test_ids_can_be_text(spark, inputs, tmp_path, both_plans):
     assert [r["row_id"] for r in records(tmp_path / "out")] == ["item 1", "item 2", "item 4"]
 
 
-def test_rows_that_share_an_id_can_pool_their_hits(spark, tmp_path, both_plans):
+def test_rows_that_share_an_id_pool_their_hits(spark, tmp_path, both_plans):
     rows = [*TINY_ROWS, (5, 3, 4), (3, 0, 0), (3, 0, 0), (0, None, 8)]
     lines = [*TINY_WORKLOAD, (9, "row_id=5")]
     table = write_file(tmp_path / "table.csv", "row_id,a,b", rows)
     queries = write_file(tmp_path / "queries.csv", "q_id,conds", lines)
-    select((table, queries), tmp_path / "out", "--method 2 --threshold 7 --repeated-ids")
+    select((table, queries), tmp_path / "out", "--method 2 --threshold 7")
 
     pops = brute_pops(rows, lines, "ab")
     distances = brute_dissimilarity(np.array(rows, dtype=float)[:, 1:])
@@ -140,6 +140,33 @@ def test_features_may_have_everyday_names(spark, tmp_path, both_plans):
     assert picked(tmp_path / "out") == [3, 2]
 
 
+def test_no_feature_is_lost_to_a_name_that_the_jobs_use(spark, tmp_path, capsys):
+    header = "row_id,_x,rank,gain,line,ranking"
+    table = write_file(tmp_path / "table.csv", header, [(i, *[5 + i] * 5) for i in range(3)])
+    inputs = table, write_file(tmp_path / "q.csv", "q_id,conds", [(1, "_x=6")])
+    best = "1,6.0,6.0,6.0,6.0,6.0,1"
+    for method in (1, 2):
+        select(inputs, tmp_path / "out", f"--method {method} --threshold 1")
+        assert csv_lines(tmp_path / "out")[1].startswith(best)
+
+    queue = frame(spark, [(1, 1, 1, None, None)], SCHEMAS["run_requests"])
+    run_requests(queue, *inputs, f"{tmp_path}/queue")
+    written = csv_lines(tmp_path / "queue/selections/folder=method1_request1.csv")
+    assert written == [f"{header},pop", best]
+
+    with pytest.raises(SystemExit):
+        select(inputs, tmp_path / "out", "--method 2 --threshold 1 --greedy")
+    assert "rename the column rank, gain" in capsys.readouterr().err
+
+
+def test_a_report_is_one_file_however_long_unless_more_are_asked_for(spark, tmp_path):
+    rows = spark.range(118_300).selectExpr("118299 - id AS row_id")
+    for n_files in (1, 3):
+        write_ordered_csv(rows, str(tmp_path), ["row_id"], n_files=n_files)
+        assert len(list(tmp_path.glob("part-*"))) == n_files
+        assert picked(tmp_path) == list(range(118_300))
+
+
 def test_a_strict_run_stops_before_writing(spark, inputs, tmp_path):
     with pytest.raises(InvalidWorkloadError, match="query 9"):
         run_selection(spark, SelectionRequest(1, *inputs, 3, f"{tmp_path}/out", strict=True))
@@ -240,10 +267,30 @@ def test_each_accepted_request_gets_a_folder_and_a_log_line(spark, inputs, tmp_p
         (3, "done", 0, 0, []),
         (4, "rejected", None, None, None),
     ]
-    assert picked(tmp_path / "out/method2_request1.csv") == [4, 0, 1, 2]
-    assert csv_lines(tmp_path / "out/method1_request3.csv") == ["row_id,a,b,pop"]
-    assert read_run_log(spark, f"{tmp_path}/out/timings_summary.csv").count() == 3
+    assert picked(tmp_path / "out/selections/folder=method2_request1.csv") == [4, 0, 1, 2]
+    assert csv_lines(tmp_path / "out/selections/folder=method1_request3.csv") == ["row_id,a,b,pop"]
+    runs = parse_runs(read_run_log(spark, f"{tmp_path}/out/timings_summary.csv"))
+    timings = by_id(runs, "t_compute", "threshold")
+    assert sorted(timings) == [0, 1, 4] and timings[1] == timings[4] > 0
     assert "request 4 is rejected" in caplog.text
+    assert "0 or more" in records(tmp_path / "out/rejected")[0]["reason"]
+
+    grades = evaluate_results(spark, f"{tmp_path}/out/selections", f"{tmp_path}/grades", ["a", "b"])
+    assert by_id(grades, "method", "rows") == {0: "method1", 1: "method2", 4: "method2"}
+
+
+def test_a_longer_queue_takes_no_more_jobs(spark, inputs, tmp_path):
+    def n_jobs(length):
+        requests = [(i, 1, i + 1, None, None) for i in range(length)]
+        queue = frame(spark, requests, SCHEMAS["run_requests"])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"queue of {length}")
+        assert len(run_requests(queue, *inputs, f"{tmp_path}/out").collect()) == length
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(list(tmp_path.glob("out/selections/folder=*/part-*"))) == length
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"queue of {length}"))
+
+    assert n_jobs(40) <= n_jobs(2) + 2
+    assert n_jobs(0) > 0
 
 
 def test_the_evaluator_grades_a_folder_of_unlike_files(spark, inputs, tmp_path):
@@ -270,6 +317,21 @@ def test_the_evaluator_grades_a_folder_of_unlike_files(spark, inputs, tmp_path):
     assert [record["file_name"] for record in records(f"{summary}.incomplete")] == ["gaps.csv"]
 
 
+def test_the_evaluator_needs_features_but_no_ids_and_names_what_it_cannot_read(spark, tmp_path):
+    results, output = tmp_path / "results", f"{tmp_path}/summary.csv"
+    results.mkdir()
+    write_file(results / "no_ids.csv", "a,b,pop", [(3, 4, 4), (0, 0, 2)])
+    write_file(results / "other.csv", "row_id,a", [(1, 1)])
+    (results / "timings.csv").write_bytes("größe".encode("latin-1"))
+    summary = evaluate_results(spark, str(results), output, ["a", "b"])
+    assert by_id(summary, "imp_rprime", "file") == {"no_ids.csv": 15}
+    assert csv_lines(f"{output}.skipped") == ["file_name,status", "other.csv,missing_features"]
+
+    (results / "latin.csv").write_bytes("a,b,größe".encode("latin-1"))
+    with pytest.raises(ValueError, match="latin.csv is not in UTF-8"):
+        evaluate_results(spark, str(results), output, ["a", "b"])
+
+
 def test_stored_selections_get_the_same_grades_as_csv_files(spark, data_dir, tmp_path):
     stored = defaultdict(list)
     for row in Catalog(spark, data_dir).read("selection_rows").collect():
