@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keepset.functions.text import finite, quoted
 from keepset.operators.popularity import score
+from keepset.plans.joins import lookup
 from keepset.sources.keyed_table import KeyedTable
 
 # What a change says about itself. All its other columns but row_id are the row's new features.
@@ -50,5 +51,14 @@ class ScoredTable:
 
     def rows(self) -> DataFrame:
         """The rows that exist now, with ``pop``, and ``changed`` if they come from a change."""
-        existing = self._stored.read().where("_change IS NULL OR _change.op != 'delete'")
-        return existing.selectExpr("*", "_change IS NOT NULL AS changed").drop("_change")
+        return _existing(self._stored.read())
+
+    def changed_rows(self, ids: DataFrame) -> DataFrame:
+        """Like :meth:`rows`, for ids that have had a change. The original table is not read."""
+        changes = self._stored.read_unmerged(since=1).where("_change.change_id IS NOT NULL")
+        return _existing(_latest_per_row(lookup(changes, ids, ["row_id"], "left_semi")))
+
+
+def _existing(rows: DataFrame) -> DataFrame:
+    existing = rows.where("_change IS NULL OR _change.op != 'delete'")
+    return existing.selectExpr("*", "_change IS NOT NULL AS changed").drop("_change")

@@ -49,6 +49,11 @@ def depth(spark: SparkSession, folder: str) -> int:
     return found[0].getPath().depth()
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    entries = _glob(spark, f"{_literally(folder)}/*")
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that Spark has written completely."""
     markers = _glob(spark, f"{folder}/*/_SUCCESS")

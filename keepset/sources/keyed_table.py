@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.functions.text import quoted
-from keepset.sources.folders import finished_outputs, folder_bytes
+from keepset.sources.folders import exists, folder_bytes, subfolders
 
 # The most folders that a reader has to merge.
 _MAX_LIVE_FOLDERS = 8
@@ -58,6 +58,14 @@ class KeyedTable:
         live = self._live_spans(before)
         return self._combine([self._read_span(span) for span in live]) if live else None
 
+    def read_unmerged(self, since: int = 0, before: int | None = None) -> DataFrame | None:
+        """All rows of the folders that hold versions in a range, so a key may occur repeatedly.
+
+        A caller that wants only a few keys can pick them out first, and merge just those.
+        """
+        live = [self._read_span(span) for span in self._live_spans(before) if span.last >= since]
+        return reduce(DataFrame.unionByName, live) if live else None
+
     def latest_version(self) -> int:
         """The highest version that is completely stored, or -1."""
         return max((span.last for span in self._live_spans()), default=-1)
@@ -72,13 +80,12 @@ class KeyedTable:
             (rows.withColumn("_order", F.lit(number)) for number, rows in enumerate(later, 1)),
         )
         keys = list(self.keys)
-        affected = oldest.join(changes, keys, "left_semi").withColumn("_order", F.lit(0))
-        affected = affected.unionByName(changes)
         if self.merge:
-            merged = self.merge(affected.drop("_order"))
+            affected = oldest.join(changes, keys, "left_semi")
+            merged = self.merge(affected.unionByName(changes.drop("_order")))
         else:
             newest = F.max_by(F.struct(*map(quoted, oldest.columns)), "_order")
-            merged = affected.groupBy(*keys).agg(newest.alias("_newest")).select("_newest.*")
+            merged = changes.groupBy(*keys).agg(newest.alias("_newest")).select("_newest.*")
         return oldest.join(changes, keys, "left_anti").unionByName(merged)
 
     def _worth_folding(self, live: list[_Span]) -> list[_Span]:
@@ -89,11 +96,14 @@ class KeyedTable:
         return live[next(outgrown, -1) :]
 
     def _live_spans(self, before: int | None = None) -> list[_Span]:
-        spans = (_Span(*map(int, n.split("-"))) for n in finished_outputs(self.spark, self.path))
+        """From one listing, newest first. Folders that were folded since are never opened."""
+        spans = (_Span(*map(int, name.split("-"))) for name in subfolders(self.spark, self.path))
         live = []
-        for span in sorted(spans, key=lambda span: span.last):
-            if before is None or span.last < before:
-                live = [*(earlier for earlier in live if earlier.last < span.first), span]
+        for span in sorted(spans, key=lambda span: span.last, reverse=True):
+            is_due = before is None or span.last < before
+            if is_due and exists(self.spark, f"{self._folder(span)}/_SUCCESS"):
+                live.insert(0, span)
+                before = span.first
         return live
 
     def _folder(self, span: _Span) -> str:

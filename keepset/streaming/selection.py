@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.jobs.scored_table import ScoredTable
-from keepset.operators.popularity import with_popularity
+from keepset.operators.popularity import popularity_gain, with_popularity
 from keepset.operators.selection import popularity_order
 from keepset.operators.workload import valid_lines
 from keepset.plans.joins import lookup
-from keepset.plans.ranking import ranked_top_rows
-from keepset.plans.storage import checkpoint
+from keepset.plans.ranking import ranked_top_rows, top_rows
+from keepset.plans.storage import checkpoint, checkpoint_with
 from keepset.schema import check_budget, query_columns
 from keepset.sources.keyed_table import KeyedTable
 from keepset.streaming.base import StreamJob
 
+_RESERVE_PER_PICK = 4
+
 
 class _PublishingJob(StreamJob):
     """Publishes ``rank, row_id, pop`` after each batch. Readers switch to it all at once."""
@@ -40,7 +42,9 @@ class TopPopular(_PublishingJob):
     """The selection from a fixed table under all the queries that have arrived.
 
     A batch is matched without the history. Only for ids that get a further line are the earlier
-    lines fetched, and the rows gain the difference that the new lines make.
+    lines fetched, and the rows gain the difference that the new lines make, in one scan. Lines are
+    stored in the order of their ids, so those outside a batch's range are skipped unread. A batch
+    of nothing but redeliveries does not touch the table.
     """
 
     def __init__(self, table: DataFrame, folder: str, budget: int):
@@ -52,40 +56,58 @@ class TopPopular(_PublishingJob):
         self._pops = KeyedTable(self.spark, f"{folder}/popularity", ["row_id"], _add_pops)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = valid_lines(batch, self._columns).select("q_id", "conds").distinct()
-        known = self._lines.read(before=batch_id)
+        arrived = valid_lines(batch, self._columns).select("q_id", "conds").distinct()
+        arrived, (low, high) = checkpoint_with(arrived, "min(q_id)", "max(q_id)")
+        known = self._lines.read_unmerged(before=batch_id)
         if known is None:
-            fresh = checkpoint(fresh)
-            gains = self._score(fresh)
+            fresh = arrived
+            gains = with_popularity(self._table, fresh, self._columns).select("row_id", "pop")
         else:
-            fresh = checkpoint(fresh.join(known, ["q_id", "conds"], "left_anti"))
-            ids = fresh.select("q_id").distinct()
-            earlier = checkpoint(lookup(known, ids, ["q_id"], "left_semi"))
-            gains = self._score(fresh.unionByName(earlier))
-            if not earlier.isEmpty():
-                counted = self._score(earlier).selectExpr("row_id", "-pop AS pop")
-                gains = _add_pops(gains.unionByName(counted))
-            gains = gains.where("pop > 0")
-        self._lines.upsert(fresh, batch_id)
+            nearby = known.where(F.col("q_id").between(F.lit(low), F.lit(high)))
+            earlier = checkpoint(lookup(nearby, arrived.select("q_id"), ["q_id"], "left_semi"))
+            fresh, (n_fresh,) = checkpoint_with(arrived.subtract(earlier), "count(*)")
+            if n_fresh == 0:
+                return
+            gains = popularity_gain(self._table, earlier, earlier.union(fresh)).where("pop > 0")
+        self._lines.upsert(fresh.sortWithinPartitions("q_id"), batch_id)
         self._pops.upsert(gains, batch_id)
         self._publish(self._pops.read(), batch_id)
 
-    def _score(self, lines: DataFrame) -> DataFrame:
-        return with_popularity(self._table, lines, self._columns).select("row_id", "pop")
-
 
 class SelectionUnderChanges(_PublishingJob):
     """The selection under a fixed workload while rows are inserted, updated and deleted.
 
-    The whole scored table is stored, so a deleted pick makes room for the next best row.
+    Beside the whole scored table, a *reserve* is stored: all rows down to some rank, a few times
+    the budget. A batch updates the reserve from its own rows. The table is ranked again only when
+    changes have left fewer rows in the reserve than the budget, so the selection is always exact.
     """
 
     def __init__(self, table: DataFrame, workload: DataFrame, folder: str, budget: int):
         super().__init__(table.sparkSession, folder, budget)
         self._table = table
         self._scored = ScoredTable(self.spark, f"{folder}/table", workload)
+        self._reserve = KeyedTable(self.spark, f"{folder}/reserve", ["row_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._scored.initialize(self._table)
         self._scored.merge(batch)
-        self._publish(self._scored.rows(), batch_id)
+        reserve = self._reserve.read(before=batch_id)
+        best = self._updated(reserve, batch) if reserve is not None else None
+        if best is None:
+            best = self._scored.rows().select("row_id", "pop")
+        size = _RESERVE_PER_PICK * self._budget
+        self._reserve.replace(top_rows(best, popularity_order(), size), batch_id)
+        self._publish(self._reserve.read(), batch_id)
+
+    def _updated(self, reserve: DataFrame, batch: DataFrame) -> DataFrame | None:
+        """All rows that now rank as high as the reserve's last did; None if they are too few."""
+        last = reserve.orderBy("pop", F.desc("row_id")).first()
+        if last is None:
+            return None
+        ids = batch.select("row_id").distinct()
+        pop, row_id = F.col("pop"), F.col("row_id")
+        as_high = (pop > last["pop"]) | ((pop == last["pop"]) & (row_id <= last.row_id))
+        changed = self._scored.changed_rows(ids).where(as_high).select("row_id", "pop")
+        rows = reserve.join(ids, "row_id", "left_anti").unionByName(changed)
+        rows, (n_rows,) = checkpoint_with(rows, "count(*)")
+        return rows if n_rows >= self._budget else None

@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keepset.jobs.scored_table import ScoredTable
 from keepset.queries import streams, streams_sql
 from keepset.sources.catalog import SCHEMAS
 from keepset.sources.keyed_table import KeyedTable
-from tests.odd_tables import odd_tables, write_tables
-from tests.support import arrow_table, assert_matches_sql
+from keepset.streaming.selection import SelectionUnderChanges, TopPopular
+from tests.odd_tables import MONDAY, odd_tables, write_tables
+from tests.support import arrow_table, assert_matches_sql, frame, table_of, tuples, workload_of
 
 JOBS = {
     streams.stream_query_ingest: ("query_log", streams_sql.STORED_WORKLOAD),
@@ -56,6 +58,32 @@ def test_a_job_resumes_after_a_stop_within_a_batch(spark, tmp_path, monkeypatch,
     assert_matches_sql(job(spark, data_dir, output), sql, data_dir)
 
 
+def test_the_table_is_ranked_again_only_when_the_reserve_runs_out(spark, tmp_path, monkeypatch):
+    table = table_of(spark, [(row_id, 0) for row_id in range(20)], "a")
+    job = SelectionUnderChanges(table, workload_of(spark, [(1, "a=1")]), str(tmp_path), budget=1)
+    scans, rows = [], ScoredTable.rows
+    monkeypatch.setattr(ScoredTable, "rows", lambda stored: scans.append(1) or rows(stored))
+
+    def pick_after(batch_id, *changes):
+        dated = [(*change, MONDAY) for change in changes]
+        schema = "change_id bigint, row_id bigint, op string, a double, changed_at timestamp"
+        job.process(frame(spark, dated, schema), batch_id)
+        return job.result().first().row_id, len(scans)
+
+    assert pick_after(0, (5, 15, "delete", None)) == (0, 1)
+    assert pick_after(1, (6, 0, "delete", None), (4, 15, "upsert", 1)) == (1, 1)
+    assert pick_after(2, (7, 17, "upsert", 1)) == (17, 1)
+    assert pick_after(3, *((10 + i, i, "delete", None) for i in (1, 2, 3, 17))) == (4, 2)
+
+
+def test_a_batch_of_redeliveries_is_not_scored(spark, tmp_path):
+    job = TopPopular(table_of(spark, [(1, 0), (2, 1)], "a"), str(tmp_path), budget=1)
+    for batch_id in range(2):
+        job.process(workload_of(spark, [(1, "a=1")]), batch_id)
+    assert tuples(job.result()) == [(1, 2, 1)]
+    assert len(list(tmp_path.glob("popularity/*"))) == 1
+
+
 def test_ingest_accounts_for_every_line(spark, tmp_path):
     log = odd_tables()["query_log"]
     data_dir, output = write_tables({"query_log": log}, tmp_path), f"{tmp_path}/output"
