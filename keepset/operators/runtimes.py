@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepset.plans.joins import lookup
-from keepset.plans.ranking import with_running_totals
+from keepset.plans.ranking import medians
 from keepset.plans.storage import checkpoint
 
 _PHASES = ("read", "popularity", "compute", "write")
@@ -16,32 +15,47 @@ def runtime_series(runs: DataFrame) -> DataFrame:
 
 
 def runtime_summary(runs: DataFrame) -> DataFrame:
-    """Per method and size: the median and largest total time, and the mean of each phase.
+    """Per method and size: the exact median and the largest total time, and each phase's mean."""
+    group, sized = ["method", "rows"], checkpoint(runs.where("rows IS NOT NULL").drop("dataset"))
+    phases = sized.groupBy(*group).agg(
+        F.expr("max(t_total) AS max_total"),
+        *(F.expr(f"avg(t_{name}) AS mean_{name}") for name in _PHASES),
+    )
+    typical = medians(sized, group, "t_total").toDF(*group, "n_runs", "median_total")
+    return typical.join(phases, group)
+
+
+def quality_report(grades: DataFrame, runs: DataFrame) -> DataFrame:
+    """Median diversity, score and total time side by side, per ``method``, ``rows`` and ``budget``.
 
-    The median is exact. It is read off a running count over the distinct totals, so no group is
-    gathered in one task.
+    ``grades`` are those of selection files whose ``file_name`` :func:`names_its_run`. A point that
+    only files or only runs have is kept, with a count of 0 and null medians on the other side.
     """
-    group = ["method", "rows"]
-    totals = checkpoint(
-        runs.where("rows IS NOT NULL")
-        .groupBy(*group, "t_total")
-        .agg(F.expr("count(*) AS n"), *(F.expr(f"sum(t_{name}) AS t_{name}") for name in _PHASES))
+    group = ["method", "rows", "budget"]
+    figures = grades.selectExpr(
+        "substring_index(file_name, '_', 1) AS method",
+        f"try_cast({_part_of_name(1)} AS DOUBLE) * 1000 AS rows",
+        f"try_cast({_part_of_name(2)} AS BIGINT) AS budget",
+        "stack(2, false, diversity, true, imp_rprime) AS (is_score, figure)",
     )
-    counted = with_running_totals(totals, [*group, "t_total"], {"through": "n"})
-    spans = counted.groupBy(*group).agg(
-        F.expr("(min(through - n) + 1 + max(through)) / 2 AS middle")
-    )
-    at_middle = "through >= floor(middle) AND through - n < ceil(middle)"
-    return (
-        lookup(counted, spans, group)
-        .groupBy(*group)
-        .agg(
-            F.expr("sum(n) AS n_runs"),
-            F.expr(f"avg(if({at_middle}, t_total, NULL)) AS median_total"),
-            F.expr("max(t_total) AS max_total"),
-            *(F.expr(f"sum(t_{name}) / sum(n) AS mean_{name}") for name in _PHASES),
-        )
+    by_point = medians(figures, [*group, "is_score"], "figure").groupBy(*group)
+    quality = by_point.agg(
+        F.expr("max(n) AS n_files"),
+        F.expr("min_by(median, is_score) AS median_diversity"),
+        F.expr("max_by(median, is_score) AS median_imp_rprime"),
     )
+    sized = runs.where("rows IS NOT NULL").withColumnRenamed("threshold", "budget")
+    times = medians(sized, group, "t_total").toDF(*group, "n_runs", "median_total")
+    return quality.join(times, group, "full").fillna({"n_files": 0, "n_runs": 0})
+
+
+def names_its_run() -> str:
+    """SQL text for whether ``file_name`` has a size and a budget, like ``m_R20k_T500.csv``."""
+    return f"try_cast({_part_of_name(2)} AS BIGINT) IS NOT NULL"
+
+
+def _part_of_name(number: int) -> str:
+    return f"regexp_extract(file_name, '_R([0-9]+)k_T([0-9]+)', {number})"
 
 
 def scaling_fit(runs: DataFrame, predict_rows: int) -> DataFrame:

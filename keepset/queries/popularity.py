@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepset.jobs.scored_table import ScoredTable
 from keepset.operators import answers, forecast, matching, selection
+from keepset.operators.history import popularity_over_time
 from keepset.plans.storage import checkpoint, new_folder, spread
 from keepset.sources.catalog import Catalog
 from keepset.sources.sinks import write_table
@@ -39,6 +40,12 @@ def log_popularity(spark: SparkSession, data_dir: str, output: str | None = None
     return write_table(scored, f"{output}/scored_rows.parquet").select("row_id", "pop")
 
 
+def point_in_time_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many logged queries each row answered, as the row stood when each of them ran."""
+    catalog = Catalog(spark, data_dir)
+    return popularity_over_time(catalog.table(), catalog.read("row_changes"), catalog.log_lines())
+
+
 def query_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows answer each logged query, which shows the empty and the sweeping ones."""
     catalog = Catalog(spark, data_dir)

@@ -1,6 +1,15 @@
 """DuckDB statements of what :mod:`keepset.queries.popularity` returns."""
 
-from keepset.queries.common_sql import CELLS, LOG_SCORED, MERGED_SCORED, SCORED, WIDE_SCORED
+from keepset.queries.common_sql import (
+    CELLS,
+    LOG_SCORED,
+    MERGED_SCORED,
+    SCORED,
+    WIDE_SCORED,
+    cleaned,
+    matched,
+    parsed,
+)
 
 ONE_ANSWER = "SELECT row_id, 0::BIGINT AS q_id FROM feature_rows WHERE col_1 = 10 AND col_3 = 11"
 
@@ -27,3 +36,22 @@ FROM scored GROUP BY pop
 """
 
 MERGED_TABLE = f"WITH {MERGED_SCORED} SELECT row_id, {CELLS}, pop, changed FROM scored"
+
+POPULARITY_OVER_TIME = f"""
+WITH states AS (FROM feature_rows UNION BY NAME FROM row_changes),
+tbl AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS serial, op IS DISTINCT FROM 'delete' AS alive,
+        lead(changed_at) OVER (
+            PARTITION BY row_id ORDER BY changed_at NULLS FIRST, change_id) AS replaced_at
+    FROM ({cleaned("states")})),
+{parsed("query_log")},
+{matched(key="serial")},
+times AS (SELECT q_id, min(issued_at) AS ran_at FROM lines GROUP BY ALL HAVING ran_at IS NOT NULL),
+pops AS (
+    SELECT row_id, count(DISTINCT q_id) AS n
+    FROM hits JOIN times USING (q_id) JOIN tbl USING (serial)
+    WHERE alive AND coalesce(changed_at <= ran_at, true) AND coalesce(ran_at < replaced_at, true)
+    GROUP BY ALL)
+SELECT row_id, coalesce(n, 0) AS pop, alive AS present
+FROM tbl LEFT JOIN pops USING (row_id) WHERE replaced_at IS NULL
+"""

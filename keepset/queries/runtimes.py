@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepset.jobs.runtimes import write_runtime_series
 from keepset.operators import runtimes
-from keepset.plans.storage import new_folder
-from keepset.sources.catalog import Catalog
+from keepset.operators.evaluation import grade
+from keepset.plans.storage import checkpoint, new_folder
+from keepset.sources.catalog import FEATURES, Catalog
 from keepset.sources.run_log import parse_runs
+from keepset.sources.sinks import write_ordered_csv
 
 
 def runtime_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,3 +27,15 @@ def runtime_scaling_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each method's runtime grows with the table, and the time for 100 million rows."""
     runs = parse_runs(Catalog(spark, data_dir).read("run_log"))
     return runtimes.scaling_fit(runs, predict_rows=100_000_000)
+
+
+def runtime_quality_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write runtime, diversity and score side by side, by method, dataset size and budget."""
+    output = output or new_folder(spark, "runtimes")
+    catalog = Catalog(spark, data_dir)
+    grades = grade(catalog.selections().where(runtimes.names_its_run()), "file_name", FEATURES)
+    report = checkpoint(runtimes.quality_report(grades, parse_runs(catalog.read("run_log"))))
+    write_ordered_csv(report, f"{output}/runtime_quality.csv", ["method", "budget", "rows"])
+    return report

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepset.functions.text import finite
 from keepset.jobs import archive
 from keepset.jobs.request_queue import run_requests
+from keepset.jobs.selection import SelectionRequest, select_from_stacked_files
 from keepset.operators import segments, selection
 from keepset.operators.popularity import score
 from keepset.plans.ranking import ranked_top_rows
 from keepset.plans.storage import new_folder
 from keepset.queries import BUDGET
-from keepset.sources.catalog import Catalog
+from keepset.sources.catalog import FEATURES, Catalog
 from keepset.sources.sinks import write_by_key
 
 
@@ -23,6 +25,19 @@ def run_selection_requests(
     return run_requests(catalog.read("run_requests"), table, workload, output)
 
 
+def select_with_repeated_ids(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Method 1 on all stored selections as one table, where rows of one id pool their hits."""
+    output = f"{output or new_folder(spark, 'pooled')}/method1_T{BUDGET}.csv"
+    catalog = Catalog(spark, data_dir)
+    cells = (f"{finite(name)} AS {name}" for name in FEATURES)
+    rows = catalog.read("selection_rows").selectExpr("file_name", "row_id", *cells)
+    inputs = catalog.path("selection_rows"), catalog.path("query_log")
+    request = SelectionRequest(1, *inputs, BUDGET, output)
+    return select_from_stacked_files(rows, catalog.read("query_log"), request)
+
+
 def wide_select_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Method 2 on the 32-column table, where many rows tie in popularity."""
     return _ranked_by_importance(Catalog(spark, data_dir).scored_wide_table())

@@ -9,6 +9,9 @@ from keepset.queries.common_sql import (
     SCORED,
     SMOOTHED_COSINE,
     WIDE_SCORED,
+    cleaned,
+    matched,
+    parsed,
     ranked,
     standardized,
     weighed,
@@ -103,3 +106,14 @@ SELECT segment AS week_start, n_queries,
         THEN count(*) FILTER (own AND carried) / count(*) FILTER (own OR carried) END AS jaccard
 FROM roles JOIN segments USING (segment) GROUP BY segment, n_queries
 """
+
+POOLED_PICKS = f"""
+WITH tbl AS MATERIALIZED (
+    SELECT row_number() OVER () AS serial, * EXCLUDE (pop) FROM ({cleaned("selection_rows")})),
+{parsed("query_log")},
+{matched(key="serial, row_id")},
+pools AS (SELECT row_id, count(DISTINCT q_id) AS n FROM hits GROUP BY ALL)
+SELECT file_name, row_id, coalesce(n, 0) AS pop,
+    row_number() OVER (ORDER BY pop DESC, row_id NULLS LAST, file_name) <= 500 AS selected
+FROM tbl LEFT JOIN pools USING (row_id)
+"""

@@ -34,6 +34,7 @@ STATEMENTS = {
     diversified.greedy_coverage_selection: diversified_sql.COVERAGE_PICKS,
     evaluation.evaluate_selections: evaluation_sql.EUCLIDEAN_GRADES,
     evaluation.evaluate_selections_cosine: evaluation_sql.COSINE_GRADES,
+    evaluation.evaluate_uploaded_files: evaluation_sql.UPLOAD_GRADES,
     evaluation.select_and_evaluate: evaluation_sql.METHOD_GRADES,
     evaluation.table_diversity_cosine: evaluation_sql.TABLE_COSINE_GRADE,
     evaluation.vector_set_diversity: evaluation_sql.LABEL_DIVERSITY,
@@ -49,12 +50,15 @@ STATEMENTS = {
     popularity.row_popularity: popularity_sql.ROW_POPULARITY,
     popularity.log_popularity: popularity_sql.LOG_POPULARITY,
     popularity.wide_row_popularity: popularity_sql.WIDE_ROW_POPULARITY,
+    popularity.point_in_time_popularity: popularity_sql.POPULARITY_OVER_TIME,
     popularity.query_answer_counts: popularity_sql.ANSWER_COUNTS,
     popularity.popularity_histogram: popularity_sql.POPULARITY_HISTOGRAM,
     popularity.merge_row_changes: popularity_sql.MERGED_TABLE,
     runtimes.runtime_series: runtimes_sql.RUNTIME_SERIES,
     runtimes.run_time_summary: runtimes_sql.RUNTIME_SUMMARY,
     runtimes.runtime_scaling_fit: runtimes_sql.SCALING_FIT,
+    runtimes.runtime_quality_report: runtimes_sql.RUNTIME_AND_QUALITY,
+    selection.select_with_repeated_ids: selection_sql.POOLED_PICKS,
     selection.run_selection_requests: selection_sql.REQUEST_OUTCOMES,
     selection.log_select_by_importance: selection_sql.MOST_IMPORTANT_IN_LOG,
     selection.wide_select_by_importance: selection_sql.WIDE_MOST_IMPORTANT,
