@@ -3,6 +3,8 @@
 Each limit is read from the session, so it can be tuned with ``--conf``. None changes a result.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -33,3 +35,14 @@ GATHER_ROWS = Limit("spark.keepset.gatherRows", 100_000)
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which is also its user's word on how large the data is."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for the jobs within a block, and then put it back."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
