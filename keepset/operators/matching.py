@@ -18,7 +18,7 @@ from keepset.functions.clauses import clause_set
 from keepset.functions.text import as_double, double_literal, quoted
 from keepset.functions.vectors import named_values
 from keepset.operators.workload import require_valid, valid_lines, with_satisfiable_clauses
-from keepset.plans.joins import lookup, row_bytes, salted_join
+from keepset.plans.joins import likely_matches, lookup, row_bytes, salted_join
 from keepset.plans.storage import checkpoint
 from keepset.schema import query_columns
 from keepset.settings import BROADCAST_BYTES
@@ -159,7 +159,7 @@ class ConditionIndex:
         own_key = f"element_at(array({wanted}), int(array_position(array({names}), _set)))"
         probes = table.selectExpr("*", f"explode(array({cells})) AS _key")
         filed = self.large.selectExpr("*", f"{own_key} AS _key").drop("_set", "_wanted")
-        return salted_join(probes, filed, ["_key"]).drop("_key")
+        return salted_join(likely_matches(probes, filed, "_key"), filed, ["_key"]).drop("_key")
 
 
 def _positions(column_set: str) -> ColumnSet:

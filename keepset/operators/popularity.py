@@ -18,15 +18,13 @@ from keepset.functions.text import as_double, quoted
 from keepset.operators.alternatives import long_query_answers, number_long_queries, signed_terms
 from keepset.operators.matching import ConditionIndex, with_condition
 from keepset.operators.workload import valid_lines, with_satisfiable_clauses
-from keepset.plans.storage import checkpoint
+from keepset.plans.storage import checkpoint, spread, store
 from keepset.schema import query_columns
 from keepset.settings import BITMAP_LINES, shuffle_partitions
 
 # How many sub-workloads share one lookup, each with a weight column of its own.
 SLOTS_PER_BAND = 32
 
-_IDENTITY = ["_identity_0", "_identity_1"]
-
 
 def score(table: DataFrame, workload: DataFrame) -> DataFrame:
     """The table with its ``pop`` under a raw workload. Invalid lines count for nothing.
@@ -118,39 +116,36 @@ def _count_by_slot(
     )
 
     index = ConditionIndex.build(weighted, table)
-    rows = _distinct_rows(table, list(dict.fromkeys([*kept, *columns])))
-    row_key = [*_IDENTITY, "_copies", *map(quoted, kept)]
-    sums = [F.expr(f"sum({name}) AS {name}") for name in weights]
-
-    # Gains that need a shuffle travel with the row's identity alone, and return to it summed.
-    apart = [index.match_large_sets(rows)]
-    if (long_queries := number_long_queries(terms, ["slot"])) is not None:
-        answers = long_query_answers(rows, long_queries, _IDENTITY, ["slot"])
-        apart.append(by_band(answers, _IDENTITY, "bit_count(_bits)"))
-    summed = (p.groupBy(*_IDENTITY, "first_slot").agg(*sums) for p in apart if p is not None)
-    parts = [index.match_small_sets(rows), *(rows.join(part, _IDENTITY) for part in summed)]
-    gains = (part.select(*row_key, "first_slot", *weights) for part in parts if part is not None)
-
-    totals = reduce(DataFrame.unionByName, gains).groupBy(*row_key, "first_slot").agg(*sums)
+    long_queries = number_long_queries(terms, ["slot"])
+    cells = [quoted(name) for name in dict.fromkeys([*kept, *columns])]
+    row_key, sums = [*map(quoted, kept)], [F.expr(f"sum({name}) AS {name}") for name in weights]
+
+    # Partitioned by row first, the lookups and the sums of a row happen in one stage. Its width is
+    # fixed, since lookups cost far more time than their bytes suggest to adaptive coalescing.
+    n_tasks = shuffle_partitions(spark)
+    if not index.large_sets and long_queries is None:
+        distinct = table.repartition(n_tasks, *row_key).groupBy(*cells)
+        parts = [index.match_small_sets(distinct.agg(F.expr("count(*) AS _copies")))]
+    else:
+        # What needs a further shuffle travels under a serial number, and returns to its row summed.
+        serial = "monotonically_increasing_id() AS _serial"
+        numbered = store(table.selectExpr(*cells, serial, "1L AS _copies"), "numbered")
+        apart = [index.match_large_sets(spread(numbered))]
+        if long_queries is not None:
+            answers = long_query_answers(spread(numbered), long_queries, ["_serial"], ["slot"])
+            apart.append(by_band(answers, ["_serial"], "bit_count(_bits)"))
+        summed = (p.groupBy("_serial", "first_slot").agg(*sums) for p in apart if p is not None)
+        rows, row_key = numbered.repartition(n_tasks, "_serial"), ["_serial", *row_key]
+        parts = [index.match_small_sets(rows), *(rows.join(part, "_serial") for part in summed)]
+
+    group = [*row_key, "_copies", "first_slot"]
+    gains = (part.select(*group, *weights) for part in parts if part is not None)
+    totals = reduce(DataFrame.unionByName, gains).groupBy(*group).agg(*sums)
     every_copy = totals.withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
     pops = f"array({', '.join(weights)}) AS pops"
     return every_copy.selectExpr(*map(quoted, kept), "first_slot", pops)
 
 
-def _distinct_rows(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each distinct row once, with its ``_copies`` and a 128-bit identity.
-
-    Partitioned by that, the lookups and the sums of a row happen in one stage. Its width is fixed,
-    since lookups cost far more time than their bytes suggest to adaptive coalescing.
-    """
-    cells = [quoted(name) for name in names]
-    content = ", ".join(f"{cell} IS NULL, {cell}" for cell in cells)
-    halves = (f"xxhash64({seed}, {content}) AS {name}" for seed, name in enumerate(_IDENTITY))
-    width = shuffle_partitions(table.sparkSession)
-    rows = table.selectExpr(*cells, *halves).repartition(width, *_IDENTITY)
-    return rows.groupBy(*_IDENTITY, *cells).agg(F.expr("count(*) AS _copies"))
-
-
 def _merged_terms(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``slot, condition, q_id, sign``, with the signs of all but the long queries added up."""
     terms = signed_terms(lines, columns, ["slot"])

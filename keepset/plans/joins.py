@@ -46,6 +46,19 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "in
     return salted_join(rows, side, keys, how)
 
 
+def likely_matches(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """The rows without most of those whose key the side lacks, which spares them a shuffle.
+
+    The side's keys set bits in a bitmap whose size follows the broadcast limit, not the side.
+    """
+    n_words = BROADCAST_BYTES.get(side.sparkSession) // 64 + 1
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {n_words}) AS _word")
+    bit = f"int(xxhash64({key}) & 63)"
+    bitmap = side.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+    tested = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return tested.where(f"getbit(_bits, {bit}) = 1").drop("_word", "_bits")
+
+
 def salted_join(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", paired: bool = False
 ) -> DataFrame:

@@ -22,7 +22,7 @@ SCORE_DECIMALS = 6
 # A working column is one of these after an underscore, perhaps followed by numbers.
 _WORKING_NAMES = """
     before best beyond bit bits bound centre change chosen copies dissimilarity epsilon factor first
-    gain hash identity kept key key_hash latest length lines n_answers n_kept near nearest newest
+    gain hash kept key key_hash latest length lines n_answers n_kept near nearest newest
     now number offset order part pile pooled power priority query rank salt salts scales serial set
     shift size span step total until vector wanted weight word
 """.split()

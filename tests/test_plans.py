@@ -43,7 +43,7 @@ def test_probes_that_are_shuffled_carry_no_whole_rows(spark, data_dir, configure
     configure(settings.BROADCAST_BYTES.key, 0)
     plan = physical_plan(Catalog(spark, data_dir).log_scored_table())
     (carried,) = re.findall(r"Generate explode\(array\(array.*\), \[(.*)\], false, \[_key", plan)
-    assert re.findall(r"(\w+)#", carried) == ["_identity_0", "_identity_1"]
+    assert re.findall(r"(\w+)#", carried) == ["_serial"]
 
 
 def test_a_single_query_is_pushed_into_the_scan(spark, data_dir, configure):
