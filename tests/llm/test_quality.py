@@ -40,7 +40,7 @@ def test_each_rule_catches_its_kind_of_text(spark):
         "few_real_words": GOOD.replace("w", "").replace("x", ""),
         "few_stop_words": GOOD.replace("the", "thy"),
         "repeated_lines": GOOD + "\nagain" * 4,
-        "only_bullets": GOOD.replace("the", "\n-").replace("x", "xxxx the"),
+        "only_bullets": re.sub(r"the (\S+)", r"\n- the \1 and \1", GOOD),
         "cut_off_lines": GOOD.replace("x ", "x...\n"),
     }
     judged = judge_quality(corpus(spark, [*enumerate(texts.values()), (-1, " ".join(words[:50]))]))
