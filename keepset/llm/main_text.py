@@ -21,11 +21,15 @@ from keepset.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
 # The tags, and the words in a class, id or role, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar
-    header masthead footer contentinfo copyright sidebar aside complementary widget related
-    cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login
-    search share sharing social comment comments reply replies respond disqus""".split()
+    """ad ads adv promo banner nav pagination toolbar topbar header masthead foot contentinfo
+    copyright aside complementary widget related recommended trending consent gdpr notice alert
+    popup modal dialog subscribe signup login search share sharing social reply replies respond
+    disqus""".split()
+)
+# These tell as much inside a longer word, as in "mainmenu" or "commentlist".
+_FURNITURE_STEMS = re.compile(
+    "advert|adsby|sponsor|menu|navbar|navigation|topnav|breadcrumb|footer|sidebar|cookie"
+    "|newsletter|comment(?!ary)"
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -150,6 +154,7 @@ def _is_furniture(element: Element, parent: _TagPath, wraps_article: bool) -> bo
     """Whether the page itself says so. A wrapper's labels, like ``has-sidebar``, do not count."""
     words = {word.lower() for word in _LABEL_WORD.findall(element.labels)}
     marks = ({element.tag} & _FURNITURE_TAGS) | (words & _FURNITURE_WORDS)
+    marks.update(_FURNITURE_STEMS.findall(element.labels.lower()))
     if wraps_article:
         marks &= {element.tag, "header", "masthead"} - {"form"}
     if parent.in_main or words & _ARTICLE_WORDS:

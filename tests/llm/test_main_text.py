@@ -28,6 +28,8 @@ LAYOUTS = {
     "named_divs": f"""<div class="cookieBanner"><p>{NOTICE * 9}</div><div class="has-sidebar">
         <div class="post">{TITLE}<div class="ad-slot">{NOTICE}</div>{BODY}
         <div id="comments">{COMMENTS}</div></div><div role="complementary">{NOTICE}</div></div>""",
+    "joined_names": f"""<div id="cookiebar">{NOTICE * 9}</div><div class="commentary">{TITLE}{BODY}
+        <ol class="commentlist"><li>{NOTICE * 3}</ol></div><div id="pagefooter">{NOTICE}</div>""",
     "unnamed_divs": f"""<div>{LINKS}</div><div>{NOTICE}</div><div>{TITLE}{BODY}</div>
         <div><h3>About</h3><p>{NOTICE}</p></div><div>{COMMENTS}</div><div><p>{NOTICE}</p></div>""",
     "opaque_classes": f"""<div class="x1">{LINKS}</div><div class="x2">{TITLE}<div class="x3">{BODY}
