@@ -142,13 +142,22 @@ class _ChunkEncoder(_Encoder):
     def _learn(self, chunks: pa.Array) -> None:
         """Encode new chunks in bulk. The bytes of the tokens show where each chunk's ids end."""
         calls = range(0, len(chunks), _CHUNKS_PER_CALL)
-        parts = [self._ids(chunks[at : at + _CHUNKS_PER_CALL].to_pylist()) for at in calls]
+        parts = [self._ids(_strung_together(chunks[at : at + _CHUNKS_PER_CALL])) for at in calls]
         n_known, self.ids = len(self.ids), np.concatenate([self.ids, *parts])
         token_ends = np.cumsum(self.token_bytes[self.ids[n_known:]])
         ends = token_ends.searchsorted(np.cumsum(pc.binary_length(chunks).to_numpy()), "right")
         self.offsets = np.concatenate([self.offsets, n_known + ends])
 
 
+def _strung_together(chunks: pa.Array) -> list[str]:
+    """Fewer and longer strings with the same tokens. A space before a word parts them by itself."""
+    data, bounds = text_bytes(chunks)
+    codes, starts = np.frombuffer(data + b" ", np.uint8), bounds[1:-1]
+    self_parting = (codes[starts] == ord(" ")) & ~_MAYBE_SPACE[codes[starts + 1]]
+    cuts = starts[~self_parting | (bounds[2:] - starts < 2)]
+    return pieces_of(data, np.concatenate([[0], cuts, [len(data)]])).to_pylist()
+
+
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Byte offsets at which the standard split parts two words, whatever lies further away."""
     before, after = data[:-1], data[1:]
