@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepset.plans.storage import spread
+from keepset.plans.storage import spread, store
+from keepset.settings import overridden
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
@@ -11,6 +12,15 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return spread(documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
 
 
+def store_text_pass(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store what a Python pass makes of all texts, which reach it in small batches.
+
+    Each batch is held several times over on its way, outside of the memory that Spark manages.
+    """
+    with overridden(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        return store(rows, purpose)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A working name that none of the columns has, in any case."""
     taken = {column.lower() for column in rows.columns}

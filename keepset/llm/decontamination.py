@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepset.llm.corpus import id_and_text, unused_name
+from keepset.llm.corpus import id_and_text, store_text_pass, unused_name
 from keepset.llm.words import ALPHANUMERIC, Words, run_starts, text_slices, window_hashes
 from keepset.plans.joins import lookup
 from keepset.plans.storage import store
@@ -89,7 +89,7 @@ def find_contamination(
     widths = sorted(row.width for row in items.select("width").distinct().collect())
     schemes = [_Winnowing(width, min(gram, width)) for width in widths]
     scanned = _document_seeds(id_and_text(documents), schemes, items, filter_bits)
-    scanned = store(scanned, "document-seeds")
+    scanned = store_text_pass(scanned, "document-seeds")
 
     probes = scanned.selectExpr("document", "inline(seeds)")
     hits = _extend(probes, items)

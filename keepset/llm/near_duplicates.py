@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.llm.components import connected_components
-from keepset.llm.corpus import id_and_text
+from keepset.llm.corpus import id_and_text, store_text_pass
 from keepset.llm.minhash import MinHash
 from keepset.llm.words import text_slices
 from keepset.plans.joins import lookup, salted_join
@@ -45,7 +45,7 @@ def group_near_duplicates(
     """
     texts = id_and_text(documents)
     with releasing_shuffles(documents.sparkSession):
-        sketches = store(_sketch(texts, minhash), "sketches")
+        sketches = store_text_pass(_sketch(texts, minhash), "sketches")
         copies, distinct = _set_copies_aside(sketches)
         members = store(_bucket_members(distinct), "buckets")
 

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keepset.llm.corpus import store_text_pass
 from keepset.llm.packing_plan import Pattern, plan_sequences
-from keepset.plans.storage import store
 from keepset.settings import shuffle_partitions
 
 _SLOT_COLUMNS = ("length", "first_rank", "stop_rank", "each", "first_sequence", "first_offset")
@@ -30,7 +30,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     columns pass through, except that the two results replace columns of their names.
     """
     spark = pieces.sparkSession
-    pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = store_text_pass(pieces.drop("sequence_id", "offset"), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(fitting).count().collect())
     if None in counts:

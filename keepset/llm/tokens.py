@@ -17,7 +17,6 @@ from keepset.llm.words import expand_ranges, offsets_of, pieces_of, text_bytes,
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 4 << 20
 _REMEMBERED_IDS = 4_000_000
 _CHUNKS_PER_CALL = 2048
 
@@ -54,7 +53,7 @@ def tokenize_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value).encode
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             ids, bounds = encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
@@ -130,15 +129,22 @@ class _ChunkEncoder(_Encoder):
             self._forget()
         data, bounds = text_bytes(texts)
         cuts = _safe_cuts(np.frombuffer(data, np.uint8), bounds)
-        n_known = len(self.chunks)
-        coded = pa.concat_arrays([self.chunks, pieces_of(data, cuts)]).dictionary_encode()
-        self.chunks, numbers = coded.dictionary, coded.indices.to_numpy()[n_known:]
-        self._learn(self.chunks[n_known:])
+        coded = pieces_of(data, cuts).dictionary_encode()
+        numbers = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
         firsts = self.offsets[numbers]
         counts = self.offsets[numbers + 1] - firsts
         ids = self.ids[expand_ranges(firsts, counts)]
         return ids, offsets_of(counts)[cuts.searchsorted(bounds)]
 
+    def _numbers(self, distinct: pa.Array) -> np.ndarray:
+        """Where each chunk is remembered. Only these few are hashed, not all known ones."""
+        places, numbers = pc.index_in(self.chunks, distinct), np.full(len(distinct), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self.chunks) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return numbers
+
     def _learn(self, chunks: pa.Array) -> None:
         """Encode new chunks in bulk. The bytes of the tokens show where each chunk's ids end."""
         calls = range(0, len(chunks), _CHUNKS_PER_CALL)
@@ -147,6 +153,7 @@ class _ChunkEncoder(_Encoder):
         token_ends = np.cumsum(self.token_bytes[self.ids[n_known:]])
         ends = token_ends.searchsorted(np.cumsum(pc.binary_length(chunks).to_numpy()), "right")
         self.offsets = np.concatenate([self.offsets, n_known + ends])
+        self.chunks = pa.concat_arrays([self.chunks, chunks])
 
 
 def _strung_together(chunks: pa.Array) -> list[str]:
