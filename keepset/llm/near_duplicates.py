@@ -4,7 +4,8 @@
 2. Documents that share a band fall into one *bucket*. Each is tried against its bucket's first
    document, which joins a group of near copies of any size in linear work.
 3. In buckets that still hold several components, the documents outside the largest one are tried
-   against all others, block by block, so that no link is lost. Pairs never become rows.
+   against all others, block by block, so that no link is lost. Pairs never become rows. Where a
+   common template crowds a bucket, an exact bound first excuses the documents that cannot match.
 
 To try a pair is to compare odd sketches first. Texts are fetched only for pairs that pass.
 """
@@ -23,12 +24,15 @@ from keepset.llm.corpus import id_and_text, store_text_pass
 from keepset.llm.minhash import MinHash
 from keepset.llm.words import text_slices
 from keepset.plans.joins import lookup, salted_join
-from keepset.plans.storage import releasing_shuffles, store
+from keepset.plans.storage import checkpoint_with, releasing_shuffles, store
 
 # A block has about this many documents. A long one counts once per so many shingles.
 _BLOCK_DOCUMENTS = 256
 _SHINGLES_PER_DOCUMENT = 2048
 
+# Up to this many blocks, trying all pairs of blocks costs less than excusing documents.
+_FEW_BLOCKS = 4
+
 
 def group_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), block: int = _BLOCK_DOCUMENTS
@@ -51,7 +55,8 @@ def group_near_duplicates(
 
         pairs = _close_to_leaders(members, distinct, minhash)
         known = connected_components(_confirm(pairs, texts, minhash))
-        strays = _close_across_components(members, known, distinct, minhash, block)
+        blocked = _blocks(members, known, texts, minhash, block)
+        strays = _close_across_components(blocked, distinct, minhash)
         links = known.union(_confirm(strays, texts, minhash)).union(copies)
         sizes = sketches.select("doc_id", "n_shingles")
         labelled = salted_join(sizes, connected_components(links), ["doc_id"], "left")
@@ -124,13 +129,68 @@ def _close_to_leaders(members: DataFrame, sketches: DataFrame, minhash: MinHash)
     return ends.selectExpr("group", "col AS doc_id", "col AS component")
 
 
+def _blocks(
+    members: DataFrame, known: DataFrame, texts: DataFrame, minhash: MinHash, block: int
+) -> DataFrame:
+    """Deal the members of mixed buckets into blocks, each to meet the first ``n_partners`` blocks.
+
+    The blocks of a bucket's largest component come last, as they need not meet each other.
+    """
+    component = F.coalesce("parent", "doc_id").alias("component")
+    members = members.join(known, "doc_id", "left").select(*members.columns, component)
+    members = store(members.drop("leader"), "labelled-buckets")
+    buckets, (n_crowded,) = checkpoint_with(_mixed_buckets(members, block), "count_if(crowded)")
+    if n_crowded:
+        crowd = salted_join(members, buckets.where("crowded"), ["bucket"], "left_semi")
+        excused = crowd.join(_may_match(crowd, texts, minhash), "doc_id", "left_anti")
+        members = store(members.join(excused, ["doc_id", "bucket"], "left_anti"), "thinned-buckets")
+        buckets = _mixed_buckets(members, block)
+    return salted_join(members, buckets, ["bucket"]).selectExpr(
+        "doc_id",
+        "component",
+        "bucket",
+        "band",
+        """CASE WHEN component = largest THEN n_outside + pmod(xxhash64(doc_id), n_inside)
+                ELSE pmod(xxhash64(doc_id), n_outside) END AS block""",
+        "n_outside + if(component = largest, 0, n_inside) AS n_partners",
+    )
+
+
+def _mixed_buckets(members: DataFrame, block: int) -> DataFrame:
+    """Each bucket's ``largest`` component, and the blocks needed inside and outside of it."""
+    shares = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    buckets = shares.groupBy("bucket").agg(
+        F.expr("max(struct(weight, component)).component AS largest"),
+        F.expr(f"ceil(max(weight) / {block}) AS n_inside"),
+        F.expr(f"ceil((sum(weight) - max(weight)) / {block}) AS n_outside"),
+    )
+    return buckets.where("n_outside > 0").selectExpr("*", f"n_outside > {_FEW_BLOCKS} AS crowded")
+
+
+def _may_match(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ids of which other components have enough shingles, even if only all taken together."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            shingles, offsets = minhash.shingle_sets(batch["text"])
+            sets = pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+            yield batch.drop_columns("text").append_column("shingles", sets)
+
+    documents = lookup(texts, crowd.select("doc_id", "component").distinct(), ["doc_id"])
+    sets = documents.mapInArrow(shingle, "doc_id bigint, component bigint, shingles array<bigint>")
+    listed = store_text_pass(sets, "shingles").selectExpr(
+        "doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
+    )
+    holders = listed.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared"))
+    shared = salted_join(listed, holders.where("shared"), ["shingle"], "left_semi")
+    counts = shared.groupBy("doc_id", "size").count()
+    return counts.where(F.col("count") + 1 > minhash.threshold * F.col("size")).select("doc_id")
+
+
 def _close_across_components(
-    members: DataFrame, known: DataFrame, sketches: DataFrame, minhash: MinHash, block: int
+    blocked: DataFrame, sketches: DataFrame, minhash: MinHash
 ) -> DataFrame:
     """For each pair of blocks, the documents whose sketch is close to one of another component."""
-    component = F.coalesce("parent", "doc_id").alias("component")
-    labelled = members.join(known, "doc_id", "left").select(*members.columns, component)
-    blocked = _blocks(store(labelled.drop("leader"), "labelled-buckets"), block)
     tiled = blocked.join(sketches, "doc_id").selectExpr(
         "bucket",
         "block",
@@ -153,28 +213,6 @@ def _close_across_components(
     return tiles.mapInArrow(sift, "group bigint, doc_id bigint, component bigint")
 
 
-def _blocks(members: DataFrame, block: int) -> DataFrame:
-    """Deal the members of mixed buckets into blocks, each to meet the first ``n_partners`` blocks.
-
-    The blocks of a bucket's largest component come last, as they need not meet each other.
-    """
-    shares = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    buckets = shares.groupBy("bucket").agg(
-        F.expr("max(struct(weight, component)).component AS largest"),
-        F.expr(f"ceil(max(weight) / {block}) AS n_inside"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {block}) AS n_outside"),
-    )
-    return salted_join(members, buckets.where("n_outside > 0"), ["bucket"]).selectExpr(
-        "doc_id",
-        "component",
-        "bucket",
-        "band",
-        """CASE WHEN component = largest THEN n_outside + pmod(xxhash64(doc_id), n_inside)
-                ELSE pmod(xxhash64(doc_id), n_outside) END AS block""",
-        "n_outside + if(component = largest, 0, n_inside) AS n_partners",
-    )
-
-
 def _has_close_partner(members: pa.StructArray, max_distance: int) -> np.ndarray:
     """A pair counts only in the first band that it shares, so it is confirmed in one bucket."""
     components, sketches = members.field("component").to_numpy(), _as_matrix(members, "sketch")

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from keepset.llm import near_duplicates
 from keepset.llm.components import connected_components
 from keepset.llm.minhash import MinHash
 from keepset.llm.near_duplicates import group_near_duplicates
@@ -66,6 +67,18 @@ def test_crowded_buckets_lose_no_link(spark, both_plans):
     assert tuples(group_near_duplicates(corpus(spark, rows), block=8)) == brute_force(rows, 80)
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    def spy(blocked, *others):
+        compared.update(row.doc_id for row in blocked.collect())
+        return compare(blocked, *others)
+
+    compared, compare = set(), near_duplicates._close_across_components
+    monkeypatch.setattr(near_duplicates, "_close_across_components", spy)
+    rows = [(n, " ".join(prose(0, 70) + prose(n + 1, 30))) for n in range(1500)]
+    found = group_near_duplicates(corpus(spark, rows), block=1)
+    assert found.where("kept").count() == len(rows) and len(compared) < len(rows) / 20
+
+
 def test_no_rows(spark):
     assert group_near_duplicates(corpus(spark, [])).count() == 0
 
