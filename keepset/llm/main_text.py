@@ -8,7 +8,6 @@ paths that come close to the best one are the content.
 
 import math
 import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,14 +31,26 @@ _FURNITURE_STEMS = re.compile(
     "|newsletter|comment(?!ary)"
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# Labels such as "has-sidebar" say what an element has beside it, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S*|\b(?:ad-free|comments-(?:open|closed))")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？]")
 
 # The share of a score that gets out of a region of the page, and into a further div.
 _OUTWARD = 0.1
 _INWARD = 0.6
-# How much more a path scores by (lies in an article or main element, lies beside a headline).
-_PRIORS = {(False, False): 1, (True, False): 2, (False, True): 4, (True, True): 64}
+# How much more a path scores beside a headline, in an article element, and in the page's main
+# element or an article element with the headline.
+_BESIDE_HEADLINE = 4
+_IN_ANY_ARTICLE = 2
+_IN_MAIN_ARTICLE = 16
+# A region counts this much if it looks like a sidebar, by its links, or like a reader's comment: a
+# few blocks, of which the first is no more than a name.
+_ASIDE = 0.25
+_ASIDE_LINK_SHARE = 0.35
+_COMMENT_BLOCKS = 4
+_NAME_CHARS = 40
+# A path with more of its text in links is a menu.
 _MAX_LINK_SHARE = 0.7
 
 
@@ -51,7 +62,9 @@ class _TagPath:
     tag: str
     is_region: bool = True
     in_article: bool = False
-    in_main: bool = False
+    under_headline: bool = False
+    is_aside: bool = False
+    prior: int = 1
     n_blocks: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
@@ -67,7 +80,32 @@ class _TagPath:
             return 0.0
         text_ratio = max(self.n_chars - self.n_link_chars, 1) / self.n_blocks
         punctuation_ratio = self.n_marks / self.n_blocks
-        return text_ratio * math.sqrt((1 + punctuation_ratio) * self.n_blocks)
+        weight = self.prior * (_ASIDE if self.is_aside else 1)
+        return weight * text_ratio * math.sqrt((1 + punctuation_ratio) * self.n_blocks)
+
+
+@dataclass
+class _Contents:
+    """What an element holds at any depth. It is titled if that has a headline or a main element."""
+
+    first: Block | None = None
+    n_blocks: int = 0
+    n_chars: int = 0
+    n_link_chars: int = 0
+    is_titled: bool = False
+
+    def add(self, other: "_Contents") -> None:
+        self.n_blocks += other.n_blocks
+        self.n_chars += other.n_chars
+        self.n_link_chars += other.n_link_chars
+        self.is_titled |= other.is_titled
+
+    def looks_like_an_aside(self) -> bool:
+        element, text, link_chars = self.first
+        is_name = len(text) <= _NAME_CHARS and (element.tag == "div" or link_chars > 0)
+        is_comment = is_name and self.n_blocks <= _COMMENT_BLOCKS
+        is_linked = self.n_link_chars > _ASIDE_LINK_SHARE * self.n_chars
+        return (is_comment or is_linked) and not self.is_titled
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -104,11 +142,14 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
     paths = list(dict.fromkeys(path_of.values()))
     headline = _smooth({path: float(path.tag == "h1") for path in paths}, outward=0, inward=1)
-    fused = {path: path.fused_ratio() * _PRIORS[path.in_main, headline[path] > 0] for path in paths}
+    fused = {p: p.fused_ratio() * (_BESIDE_HEADLINE if headline[p] else 1) for p in paths}
     scores, needed = _smooth(fused, _OUTWARD, _INWARD), threshold * max(fused.values())
     content = {path for path in paths if scores[path] >= needed and not path.is_links}
 
     chosen = [number for number, block in enumerate(blocks) if path_of[block.element] in content]
+    last = path_of[blocks[chosen[-1]].element] if chosen else None
+    if last and last.tag in HEADINGS and scores[last] < max(fused.values()):
+        chosen.pop()  # It heads a part that was left out.
     if chosen and blocks[chosen[0]].element.tag not in HEADINGS:
         headlines = [number for number in range(chosen[0]) if blocks[number].element.tag == "h1"]
         chosen = headlines[-1:] + chosen
@@ -121,54 +162,71 @@ def _tag_paths(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[Ele
     A *region* is an element that lays out several blocks. One without classes is a step of its own,
     since nothing else would tell it from its siblings.
     """
-    n_blocks, n_chars = Counter(), Counter()
-    for block in blocks:
-        n_blocks[block.element] += 1
-        n_chars[block.element] += len(block.text)
-    titled = {element for element in elements if element.tag in ("h1", "main")}
-    root, *inner = elements
-    for element in reversed(inner):
-        n_blocks[element.parent] += n_blocks[element]
-        n_chars[element.parent] += n_chars[element]
-        if element in titled:
-            titled.add(element.parent)
-
+    contents, (root, *inner) = _contents(elements, blocks), elements
+    headed = {element.parent for element in elements if element.tag == "h1"}
     path_of, steps = {root: _TagPath(None, root.tag)}, {}
     for element in inner:
-        parent, tag = path_of.get(element.parent), element.tag
-        wraps_article = element in titled and 3 * n_chars[element] > n_chars[root]
-        if not parent or not n_blocks[element] or _is_furniture(element, parent, wraps_article):
+        parent, tag, held = path_of.get(element.parent), element.tag, contents[element]
+        wraps_article = held.is_titled and 3 * held.n_chars > contents[root].n_chars
+        if not parent or not held.n_blocks or _is_furniture(element, parent, wraps_article):
             continue
-        lays_out = tag in ("div", "td", "form") or (tag == "section" and element in titled)
-        is_region = tag in ("article", "main") or (lays_out and n_blocks[element] > 1)
-        step = (parent, tag, element.classes or (is_region and element))
+        is_article = tag in ("article", "main")
+        lays_out = tag in ("div", "td", "form") or (tag == "section" and held.is_titled)
+        is_region = is_article or (lays_out and held.n_blocks > 1)
+        is_aside = is_region and not is_article and held.looks_like_an_aside()
+        step = (parent, tag, is_aside, element.classes or (is_region and element))
         if step not in steps:
-            in_article = parent.in_article or tag == "article"
-            in_main = parent.in_main or in_article or tag == "main"
-            steps[step] = _TagPath(parent, tag, is_region, in_article, in_main)
+            prior = _IN_MAIN_ARTICLE if held.is_titled else _IN_ANY_ARTICLE
+            steps[step] = _TagPath(
+                parent,
+                tag,
+                is_region,
+                in_article=parent.in_article or tag == "article",
+                under_headline=parent.under_headline or (is_region and element in headed),
+                is_aside=is_aside if is_region else parent.is_aside,
+                prior=max(parent.prior, prior if is_article else 1),
+            )
         path_of[element] = steps[step]
     return path_of
 
 
+def _contents(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[Element, _Contents]:
+    contents = {element: _Contents(is_titled=element.tag in ("h1", "main")) for element in elements}
+    for block in blocks:
+        contents[block.element].add(_Contents(block, 1, len(block.text), block.link_chars))
+        element = block.element
+        while element and not contents[element].first:
+            contents[element].first, element = block, element.parent
+    for element in reversed(elements[1:]):
+        contents[element.parent].add(contents[element])
+    return contents
+
+
 def _is_furniture(element: Element, parent: _TagPath, wraps_article: bool) -> bool:
-    """Whether the page itself says so. A wrapper's labels, like ``has-sidebar``, do not count."""
-    words = {word.lower() for word in _LABEL_WORD.findall(element.labels)}
-    marks = ({element.tag} & _FURNITURE_TAGS) | (words & _FURNITURE_WORDS)
-    marks.update(_FURNITURE_STEMS.findall(element.labels.lower()))
+    """Whether the page itself says so. The labels of a wrapper around the article do not count."""
+    labels = _MODIFIER.sub("", element.labels)
+    marks = ({element.tag} & _FURNITURE_TAGS) | (_words_of(labels) & _FURNITURE_WORDS)
+    marks.update(_FURNITURE_STEMS.findall(labels.lower()))
     if wraps_article:
         marks &= {element.tag, "header", "masthead"} - {"form"}
-    if parent.in_main or words & _ARTICLE_WORDS:
+    if parent.prior > 1 or _words_of(f"{labels} {element.parent.labels}") & _ARTICLE_WORDS:
         marks.discard("header")
     return bool(marks) or (element.tag == "article" and parent.in_article and not wraps_article)
 
 
+def _words_of(labels: str) -> set[str]:
+    return {word.lower() for word in _LABEL_WORD.findall(labels)}
+
+
 def _smooth(scores: dict[_TagPath, float], outward: float, inward: float) -> dict[_TagPath, float]:
     """Raise each path to the best score that reaches it through the tree. Parents come first."""
     smoothed, (_, *inner) = dict(scores), scores
     for path in reversed(inner):
-        share = outward if path.is_region and not path.parent.in_article else 1
+        belongs_together = path.parent.in_article or path.parent.under_headline
+        share = outward if path.is_region and not belongs_together else 1
         smoothed[path.parent] = max(smoothed[path.parent], share * smoothed[path])
     for path in inner:
-        share = inward if path.tag == "div" else 1
+        enters_aside = path.is_aside and path.is_region
+        share = (inward if path.tag == "div" else 1) * (_ASIDE if enters_aside else 1)
         smoothed[path] = max(smoothed[path], share * smoothed[path.parent])
     return smoothed

@@ -30,6 +30,12 @@ LAYOUTS = {
         <div id="comments">{COMMENTS}</div></div><div role="complementary">{NOTICE}</div></div>""",
     "joined_names": f"""<div id="cookiebar">{NOTICE * 9}</div><div class="commentary">{TITLE}{BODY}
         <ol class="commentlist"><li>{NOTICE * 3}</ol></div><div id="pagefooter">{NOTICE}</div>""",
+    "title_apart": f"""<div>{NOTICE * 4}</div><main><div>{TITLE}<p><a href=a>Author</a></div>
+        <div class="text with-ads"><div>{BODY}</div></div></main>""",
+    "header_of_a_post": f"""<header><h1>Site</h1></header>
+        <div class="post"><header>{TITLE}</header><div class="no-sidebar">{BODY}</div></div>""",
+    "in_two_parts": f"""<div>{NOTICE}</div><div>{TITLE}<div>{BODY.replace("<h2", "</div><div><h2")}
+        </div><div>{LINKS}<p>{NOTICE}</div><div><h3>Your say</h3>{COMMENTS}</div></div>""",
     "unnamed_divs": f"""<div>{LINKS}</div><div>{NOTICE}</div><div>{TITLE}{BODY}</div>
         <div><h3>About</h3><p>{NOTICE}</p></div><div>{COMMENTS}</div><div><p>{NOTICE}</p></div>""",
     "opaque_classes": f"""<div class="x1">{LINKS}</div><div class="x2">{TITLE}<div class="x3">{BODY}
