@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.plans.storage import spread, store
+from keepset.settings import shuffle_partitions
 from keepset.sources.folders import exists, full_uri
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -77,10 +78,11 @@ def write_archives(
     n_archives = max(math.ceil(pages.count() / pages_per_archive), 1)
     typed = pages.selectExpr("string(page_id)", "string(url)", "binary(string(html)) AS html")
     members = spread(typed).select(
-        F.pmod(F.xxhash64("page_id", "url", "html"), F.lit(n_archives)).alias("number"),
+        F.expr(f"int(pmod(xxhash64(page_id, url, html), {n_archives})) AS number"),
         member("page_id", "url", "html").alias("member"),
     )
-    in_order = members.repartition("number").sortWithinPartitions("number", "member")
+    dealt = members.repartitionById(min(n_archives, shuffle_partitions(spark)), "number")
+    in_order = dealt.sortWithinPartitions("number", "member")
     schema = "archive string, n_records bigint, n_bytes bigint"
     return store(in_order.groupBy("number").applyInArrow(write, schema), "archive-list")
 
