@@ -96,19 +96,19 @@ _HARMLESS = (
 _LINKS = (" ", ": ", " is ", " no. ", " number ", " on ", " me at ")
 _PLACEHOLDERS = {"#": "0123456789", "!": "2345678", "~": "0123456789abcdef"}
 
-_PROSE_WORDS = 40
+_OPENING_CHARS = 200
+_WORD = re.compile(r"[^\W\d_]{1,20}[.,]?")
 _SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 
 def planted_examples(documents: DataFrame, count: int = 4000, prose_rows: int = 200) -> DataFrame:
     """``count`` rows of ``text`` and true ``spans``, the same on every run.
 
-    The words between the planted values come from at most ``prose_rows`` documents.
+    The words between the planted values come from the openings of ``prose_rows`` documents.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    sample = top_rows(documents.select(text.alias("text")), [F.xxhash64("text")], prose_rows)
-    words = F.slice(F.regexp_extract_all("text", F.lit(r"\p{L}{1,20}[.,]?"), 0), 1, _PROSE_WORDS)
-    prose = sorted(row.col for row in sample.select(F.explode(words)).collect()) or ["and"]
+    openings = documents.selectExpr(f"left(string(text), {_OPENING_CHARS}) AS text").dropna()
+    sample = top_rows(openings, [F.xxhash64("text")], prose_rows).collect()
+    prose = sorted(word for row in sample for word in _WORD.findall(row.text)) or ["and"]
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
