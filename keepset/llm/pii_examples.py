@@ -107,8 +107,8 @@ def planted_examples(documents: DataFrame, count: int = 4000, prose_rows: int =
     The words between the planted values come from the openings of ``prose_rows`` documents.
     """
     openings = documents.selectExpr(f"left(string(text), {_OPENING_CHARS}) AS text").dropna()
-    sample = top_rows(openings, [F.xxhash64("text")], prose_rows).collect()
-    prose = sorted(word for row in sample for word in _WORD.findall(row.text)) or ["and"]
+    sample = top_rows(openings, [F.xxhash64("text")], prose_rows).toArrow()["text"].to_pylist()
+    prose = sorted(word for text in sample for word in _WORD.findall(text)) or ["and"]
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
