@@ -2,11 +2,14 @@
 
 The *fingerprint* of a window of words is its k-gram with the least hash. Equal windows choose the
 same k-gram, so a join on fingerprints misses no shared window, though most k-grams are never kept.
-Each joined pair is then extended word by word in both directions, which also makes it exact.
+Each hit is then extended to the whole windows around it, and these are looked up by their words,
+which makes the result exact. A stock phrase that many items share therefore costs a document no
+more than a rare one: documents are paired only with the items that they really repeat.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +21,12 @@ from keepset.llm.words import ALPHANUMERIC, Words, run_starts, text_slices, wind
 from keepset.plans.joins import lookup
 from keepset.plans.storage import store
 
-_SEEDS = (
-    "array<struct<fingerprint: bigint, width: int, position: int,"
-    " before: array<string>, gram: array<string>, after: array<string>>>"
-)
+_SEEDS = "array<struct<fingerprint: bigint, width: int, position: int, context: array<string>>>"
 _IDENTITY = "struct(bigint(doc_id) AS doc_id, xxhash64(string(text)) AS text_hash)"
+
+_WINDOW = 10
+_GRAM = 6
+_FILTER_BITS = 26
 _MAX_FILTER_BITS = 30
 
 
@@ -47,17 +51,15 @@ class _Winnowing:
         return chosen, grams[chosen]
 
     def seeds(self, words: Words, positions: np.ndarray, prints: np.ndarray) -> pa.StructArray:
-        """Each fingerprint with its words and as many neighbours as a window around it can have."""
-        texts, reach = words.text_of(positions), self.width - self.gram
-        places, stops = positions - words.firsts[texts], positions + self.gram
-        n_before = np.minimum(places, reach)
+        """Each fingerprint with all words that a window around it can have, and their position."""
+        texts = words.text_of(positions)
+        starts = np.maximum(positions + self.gram - self.width, words.firsts[texts])
+        stops = np.minimum(positions + self.width, words.firsts[texts + 1])
         fields = {
             "fingerprint": pa.array(prints.view(np.int64)),
-            "width": pa.array(np.full(len(places), self.width, np.int32)),
-            "position": pa.array(places.astype(np.int32)),
-            "before": words.lists(positions - n_before, n_before),
-            "gram": words.lists(positions, stops - positions),
-            "after": words.lists(stops, np.minimum(words.firsts[texts + 1] - stops, reach)),
+            "width": pa.array(np.full(len(starts), self.width, np.int32)),
+            "position": pa.array((starts - words.firsts[texts]).astype(np.int32)),
+            "context": words.lists(starts, stops - starts),
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
@@ -65,9 +67,9 @@ class _Winnowing:
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
-    window: int = 10,
-    gram: int = 6,
-    filter_bits: int = 26,
+    window: int = _WINDOW,
+    gram: int = _GRAM,
+    filter_bits: int = _FILTER_BITS,
 ) -> DataFrame:
     """Find the words of each document that lie in ``window`` consecutive words of a benchmark item.
 
@@ -83,28 +85,20 @@ def find_contamination(
     empty texts have no words, and long ones are read whole. Items that share an id count as one;
     an item with a null id hits words but is not listed. Other columns are ignored.
     """
-    if not 1 <= gram <= window or not 6 <= filter_bits <= _MAX_FILTER_BITS:
-        raise ValueError(f"need 1 <= gram <= window and 6 <= filter_bits <= {_MAX_FILTER_BITS}")
-    items = store(_item_seeds(benchmark, window, gram), "benchmark-seeds")
-    widths = sorted(row.width for row in items.select("width").distinct().collect())
-    schemes = [_Winnowing(width, min(gram, width)) for width in widths]
-    scanned = _document_seeds(id_and_text(documents), schemes, items, filter_bits)
-    scanned = store_text_pass(scanned, "document-seeds")
+    scanned, hits, items = _search(documents, benchmark, window, gram, filter_bits)
+    hits = store(hits, "benchmark-hits")
+    repeated = lookup(hits.select("document", "window").distinct(), items, ["window"])
+    named = repeated.groupBy("document").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
 
-    probes = scanned.selectExpr("document", "inline(seeds)")
-    hits = _extend(probes, items)
-    found = hits.groupBy("document").agg(
-        F.expr("sort_array(collect_set(item_id)) AS item_ids"),
-        F.expr("collect_set(struct(start, end)) AS ranges"),
-    )
+    found = hits.groupBy("document").agg(F.expr("collect_set(struct(start, end)) AS ranges"))
     covered = "array_distinct(flatten(transform(ranges, r -> sequence(r.start, r.end - 1))))"
-    found = found.selectExpr("document", "item_ids", f"sort_array({covered}) AS hit")
+    found = found.selectExpr("document", f"sort_array({covered}) AS hit")
     following = "transform(hit, place -> place + 1)"
     spans = (
         f"zip_with(array_except(hit, {following}), array_except({following}, hit),"
         " (first, stop) -> struct(first AS start, stop AS end))"
     )
-    return scanned.join(found, "document", "left").selectExpr(
+    return scanned.join(found.join(named, "document"), "document", "left").selectExpr(
         "document.doc_id",
         "document.text_hash",
         "n_words",
@@ -116,14 +110,48 @@ def find_contamination(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_contamination` finds nothing."""
+    """The rows, with all their columns, in which :func:`find_contamination` finds nothing.
+
+    No items are listed, so the work does not depend on how many of them share a passage.
+    """
     name = unused_name(documents, "document")
-    leaks = find_contamination(documents, benchmark, **options).where("contaminated")
-    leaks = leaks.select(F.struct("doc_id", "text_hash").alias(name)).distinct()
+    hits = _search(documents, benchmark, **options).hits
+    leaks = hits.select(F.col("document").alias(name)).distinct()
     keyed = documents.withColumn(name, F.expr(_IDENTITY))
     return lookup(keyed, leaks, [name], "left_anti").drop(name)
 
 
+class _Search(NamedTuple):
+    """A row per document, a row per occurrence of a window, and the items of each window."""
+
+    scanned: DataFrame
+    hits: DataFrame
+    items: DataFrame
+
+
+def _search(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = _WINDOW,
+    gram: int = _GRAM,
+    filter_bits: int = _FILTER_BITS,
+) -> _Search:
+    if not 1 <= gram <= window or not 6 <= filter_bits <= _MAX_FILTER_BITS:
+        raise ValueError(f"need 1 <= gram <= window and 6 <= filter_bits <= {_MAX_FILTER_BITS}")
+    seeds = store(_item_seeds(benchmark, window, gram), "benchmark-seeds")
+    widths = sorted(row.width for row in seeds.select("width").distinct().collect())
+    schemes = [_Winnowing(width, min(gram, width)) for width in widths]
+    scanned = _document_seeds(id_and_text(documents), schemes, seeds, filter_bits)
+    scanned = store_text_pass(scanned, "document-seeds")
+
+    probes, key = scanned.selectExpr("document", "inline(seeds)"), ["fingerprint", "width"]
+    joined = lookup(probes, seeds.select(key).distinct(), key, "left_semi")
+    items = _extend(seeds, "item_id").select("window", "item_id")
+    windows = items.select("window").distinct()
+    hits = lookup(_extend(joined, "document"), windows, ["window"], "left_semi")
+    return _Search(scanned, hits, items.distinct())
+
+
 def _item_seeds(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -137,8 +165,7 @@ def _item_seeds(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
 
     items = benchmark.selectExpr("item_id", "string(text) AS text")
     schema = f"item_id {items.schema[0].dataType.simpleString()}, seeds {_SEEDS}"
-    seeds = items.mapInArrow(winnow, schema).selectExpr("item_id", "inline(seeds)")
-    return seeds.drop("position").distinct()
+    return items.mapInArrow(winnow, schema).selectExpr("item_id", "inline(seeds)")
 
 
 def _document_seeds(
@@ -177,20 +204,12 @@ def _by_text(words: Words, positions: list[np.ndarray], seeds: list[pa.Array]) -
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(seeds).take(order))
 
 
-def _extend(probes: DataFrame, items: DataFrame) -> DataFrame:
-    """The stretches around equal fingerprints in which document and item agree for a window."""
-
-    def agreeing(ours: str, theirs: str) -> str:
-        same = f"zip_with({ours}, {theirs}, (a, b) -> a <=> b)"
-        return f"int(array_position(array_append({same}, false), false) - 1)"
-
-    items = items.withColumnsRenamed({name: f"item_{name}" for name in ("before", "gram", "after")})
-    pairs = lookup(probes, items, ["fingerprint", "width"]).where("gram = item_gram")
-    stretches = pairs.selectExpr(
-        "document",
-        "item_id",
-        "width",
-        f"position - {agreeing('reverse(before)', 'reverse(item_before)')} AS start",
-        f"position + size(gram) + {agreeing('after', 'item_after')} AS end",
+def _extend(seeds: DataFrame, owner: str) -> DataFrame:
+    """Every whole ``window`` around each fingerprint, with its ``start`` and exclusive ``end``."""
+    shifted = seeds.selectExpr("*", "explode(sequence(0, size(context) - width)) AS shift")
+    return shifted.selectExpr(
+        owner,
+        "array_join(slice(context, shift + 1, width), ' ') AS window",
+        "position + shift AS start",
+        "position + shift + width AS end",
     )
-    return stretches.where("end - start >= width")

@@ -64,6 +64,14 @@ def test_repetitive_texts_with_many_ties(spark, window, gram, filter_bits):
     assert_matches(spark, documents, items, window=window, gram=gram, filter_bits=filter_bits)
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
+    # Pairing each use of the phrase with each item would make over a billion rows.
+    phrase = "which of the following statements is true about the"
+    items = [(number, f"{phrase} topic{number}") for number in range(30_000)]
+    documents = [(number, f"{phrase} weather " * 40) for number in range(1000)]
+    assert_matches(spark, [*documents, (1000, f"So {phrase} topic7?")], items)
+
+
 def test_empty_tables_and_dropping_by_row(spark):
     assert_matches(spark, [(1, "some words")], [])
     assert_matches(spark, [], [(1, "some words")])
