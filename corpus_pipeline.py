@@ -16,12 +16,14 @@ from keepset.llm.decontamination import drop_contaminated
 from keepset.llm.near_duplicates import drop_near_duplicates
 from keepset.llm.quality import judge_quality
 from keepset.llm.queries import packing_layout, read_table
-from keepset.plans.storage import releasing_shuffles, store
+from keepset.plans.storage import releasing_shuffles, spread, store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, which null and empty texts do."""
-    return judge_quality(_with_row(docs, "text")).where("kept").select("row.*")
+    judged = judge_quality(_with_row(spread(docs), "text"))
+    # A filter would be moved before the spread, and take all the work with it.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
