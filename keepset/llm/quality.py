@@ -1,5 +1,6 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions."""
 
+import csv
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -54,6 +55,18 @@ DEFAULT_RULES = (
 )
 
 
+def read_rules(path: str) -> list[Rule]:
+    """A threshold table from a CSV file of ``name,signal,at_least,at_most``. Empty is no bound."""
+    with open(path, newline="", encoding="utf-8") as file:
+        header, *lines = [line for line in csv.reader(file) if line] or [[]]
+    if header != ["name", "signal", "at_least", "at_most"] or any(len(line) != 4 for line in lines):
+        raise ValueError(f"{path} must have the four columns name,signal,at_least,at_most")
+    return [
+        Rule(name, signal, *(float(bound) if bound.strip() else None for bound in bounds))
+        for name, signal, *bounds in lines
+    ]
+
+
 def judge_quality(
     documents: DataFrame,
     rules: Sequence[Rule] = DEFAULT_RULES,
