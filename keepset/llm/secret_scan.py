@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepset.functions.text import quoted
-from keepset.plans.joins import salted_join
+from keepset.plans.joins import likely_matches, salted_join
 from keepset.plans.storage import store
 from keepset.sources.folders import finished_outputs
 
@@ -100,8 +100,10 @@ class SecretLedger:
         )
         places = store(blobs.drop("text"), "blob-places")
 
-        # A blob is read from one of its places, so its copies never meet in one task.
-        unseen = blobs.join(self._unseen(places, rules), ["blob", "copy"])
+        # A blob is read from one of its places, so its copies never meet in one task. A bitmap of
+        # these places keeps nearly all other texts, seen or copied, out of the shuffle.
+        due = store(self._unseen(places, rules), "unseen-blobs")
+        unseen = likely_matches(blobs, due, "xxhash64(blob, copy)").join(due, ["blob", "copy"])
         _scan_blobs(unseen, rules).write.parquet(f"{self.folder}/scan-{uuid.uuid4().hex}")
 
         reported = salted_join(places, self._spans(rules), ["blob"], "left")

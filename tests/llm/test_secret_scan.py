@@ -5,7 +5,7 @@ import pytest
 
 from keepset.llm.queries import secret_findings
 from keepset.llm.secret_scan import BASE_RULES, SecretLedger, SecretRule
-from tests.llm.corpora import ODD_TEXTS, corpus, in_order, stored_rows
+from tests.llm.corpora import ODD_TEXTS, corpus, in_order, prose, stored_rows
 from tests.support import frame, tuples
 
 # All credentials in this file are made up for the tests.
@@ -68,6 +68,23 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger):
     assert n_pairs == 12 + 3
 
 
+def test_a_later_scan_does_not_shuffle_the_texts_that_were_seen(spark, ledger, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    history = [(number, " ".join(prose(number, 3000))) for number in range(200)]
+    context = spark.sparkContext._jsc.sc()
+
+    def shuffled_so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    def bytes_shuffled(rows):
+        before = shuffled_so_far()
+        assert len(ledger.scan(corpus(spark, rows)).collect()) == len(rows)
+        return shuffled_so_far() - before
+
+    assert bytes_shuffled(history) > 10 * bytes_shuffled([*history, (200, ACCESS_KEY)])
+
+
 def test_further_formats_and_no_rows(spark, ledger):
     texts = {
         "private_key": "-----BEGIN RSA PRIVATE KEY-----\nMADEUP==\n-----END RSA PRIVATE KEY-----",
