@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepset.functions.text import as_double, quoted
 from keepset.operators.alternatives import (
     long_query_answers,
     mark_repeated_ids,
@@ -13,25 +14,52 @@ from keepset.operators.alternatives import (
 )
 from keepset.operators.matching import match, with_condition
 from keepset.plans.joins import lookup
-from keepset.plans.storage import checkpoint
+from keepset.plans.storage import checkpoint, checkpoint_with
 from keepset.schema import query_columns
 
+# Up to this many conditions of one query carry each other along.
+_MAX_CARRIED = 16
+
 
 def hits(table: DataFrame, lines: DataFrame) -> DataFrame:
     """``row_id, q_id, n_lines`` for each query that a row answers, by ``n_lines`` of its lines.
 
-    Only the hits of queries with several different texts are shuffled.
+    A hit tests its query's other conditions on the spot, and the first that holds reports for all.
+    So the table is scanned once and no hit is shuffled. Only queries with too many texts to carry
+    along take a second scan, whose hits are summed in a shuffle.
     """
+    columns = query_columns(table)
+    conditions = _with_alternatives(lines, columns)
+    conditions, (n_pooled,) = checkpoint_with(conditions, "count_if(_pooled)")
+
+    wanted = {name: f"_part.condition.{quoted(name)}" for name in columns}
+    holds = " AND ".join(f"({w} IS NULL OR {w} <=> {as_double(n)})" for n, w in wanted.items())
+    total = f"aggregate(_beyond, _lines, (_total, _part) -> _total + if({holds}, _part._lines, 0))"
+    report = f"explode(if(exists(_before, _part -> {holds}), NULL, array({total}))) AS n_lines"
+    found = match(table, conditions.where("NOT _pooled")).selectExpr("row_id", "q_id", report)
+    if not n_pooled:
+        return found
+    pooled = match(table, conditions.where("_pooled")).groupBy("row_id", "q_id")
+    return found.unionByName(pooled.agg(F.expr("sum(_lines) AS n_lines")))
+
+
+def _with_alternatives(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each text's ``condition`` and ``_lines``, with those ``_before`` and ``_beyond`` it."""
     texts = lines.groupBy("q_id", "conds").agg(F.expr("count(*) AS _lines"))
-    conditions = with_condition(mark_repeated_ids(texts), query_columns(table))
-    matches = match(table, conditions.drop("conds", "crowded"))
-    merged = (
-        matches.where("repeated")
-        .groupBy("row_id", "q_id")
-        .agg(F.expr("sum(_lines) AS n_lines"))
+    # The conditions of a crowded query are never gathered: each stays a group of its own.
+    queries = (
+        with_condition(mark_repeated_ids(texts), columns)
+        .groupBy("q_id", "crowded", F.expr("if(crowded, conds, NULL)"))
+        .agg(F.expr("collect_list(struct(condition, _lines)) AS parts"))
+    )
+    pooled = f"crowded OR size(parts) > {_MAX_CARRIED} AS _pooled"
+    return queries.selectExpr("q_id", "parts", pooled, "posexplode(parts) AS (at, own)").selectExpr(
+        "q_id",
+        "own.*",
+        "_pooled",
+        "slice(parts, 1, if(_pooled, 0, at)) AS _before",
+        "slice(parts, at + 2, if(_pooled, 0, size(parts))) AS _beyond",
     )
-    direct = matches.where("NOT repeated").selectExpr("row_id", "q_id", "_lines AS n_lines")
-    return direct.unionByName(merged)
 
 
 def answer_counts(

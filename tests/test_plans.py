@@ -32,6 +32,11 @@ def test_method_1_is_one_scan_without_a_shuffle(spark, data_dir):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
+def test_hits_take_one_scan_and_are_not_shuffled(spark, data_dir):
+    plan = physical_plan(popularity.workload_hits(spark, data_dir))
+    assert plan.count("FileScan") == 1 and "Exchange hashpartitioning" not in plan
+
+
 def test_a_long_log_shuffles_the_table_once(spark, data_dir, configure):
     configure(settings.BITMAP_LINES.key, 0)
     plan = physical_plan(Catalog(spark, data_dir).log_scored_table())
