@@ -12,7 +12,7 @@ from keepset.operators.alternatives import (
     number_long_queries,
     signed_terms,
 )
-from keepset.operators.matching import match, with_condition
+from keepset.operators.matching import match, number_conditions, with_condition
 from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint, checkpoint_with
 from keepset.schema import query_columns
@@ -68,7 +68,7 @@ def answer_counts(
     """``q_id, n_answers`` for every query, counting each row once.
 
     ``subsets`` names further counts, each over the rows for which a SQL condition is true. Rows
-    are counted per distinct condition where they lie, so the table is not shuffled.
+    are counted once per distinct condition, in however many ways the lines spell it.
     """
     subsets = {"n_answers": "true", **(subsets or {})}
     columns = query_columns(table)
@@ -78,17 +78,13 @@ def answer_counts(
     terms = signed_terms(lines, columns)
     several = checkpoint(terms.several)
     signed = several.where("sign IS NOT NULL")
-    asked = checkpoint(
-        with_condition(terms.single_texts.select("conds"), columns)
-        .unionByName(signed.select("condition").distinct(), allowMissingColumns=True)
-        .selectExpr("*", "monotonically_increasing_id() AS _number")
-    )
-    matches = match(table, asked.drop("conds"))
-    counted = checkpoint(matches.groupBy("_number").agg(*counts).join(asked, "_number"))
+    texts = with_condition(terms.single_texts.select("conds"), columns)
+    asked, conditions = number_conditions(texts.unionByName(signed, allowMissingColumns=True))
+    by_condition = match(table, conditions).groupBy("_number").agg(*counts)
+    counted = checkpoint(lookup(asked, by_condition, ["_number"]))
 
-    by_condition = counted.where("conds IS NULL").select("condition", *subsets)
     shares = (
-        lookup(signed, by_condition, ["condition"])
+        counted.where("conds IS NULL")
         .selectExpr("q_id", *(f"sign * {name} AS {name}" for name in subsets))
         .unionByName(terms.several_ids, allowMissingColumns=True)
     )
@@ -101,7 +97,8 @@ def answer_counts(
     summed = shares.groupBy("q_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in subsets))
 
     by_text = counted.where("conds IS NOT NULL").select("conds", *subsets)
-    direct = lookup(terms.single, by_text, ["conds"], "left").select("q_id", *subsets)
+    single = lookup(lines.select("q_id", "conds"), terms.several_ids, ["q_id"], "left_anti")
+    direct = lookup(single, by_text, ["conds"], "left").select("q_id", *subsets)
     return direct.unionByName(summed).fillna(dict.fromkeys(subsets, 0))
 
 

@@ -82,6 +82,36 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """Run the rows' own plan, and count the rows that its shuffles write."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children = node.children()
+        below = sum(written(children.apply(i)) for i in range(children.size()))
+        if node.nodeName() != "Exchange":
+            return below
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+def record_calls(monkeypatch, module, name):
+    """A list that receives the arguments of each call that the module makes to a function."""
+    calls, function = [], getattr(module, name)
+
+    def recorded(*args, **options):
+        calls.append(args)
+        return function(*args, **options)
+
+    monkeypatch.setattr(module, name, recorded)
+    return calls
+
+
 def random_rows(seed, count, width, values=(0, 1, 2, 2.5, None)):
     rng = random.Random(seed)
     return [(3 * i, *rng.choices(values, k=width)) for i in range(count)]
