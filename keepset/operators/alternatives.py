@@ -24,8 +24,8 @@ class Terms(NamedTuple):
     """A workload, split so that each part can be counted in the cheapest way.
 
     Attributes:
-        single: ``keys, q_id, conds`` of the queries that have one line, as nearly all do.
-        single_texts: ``keys, conds, sign``, where the sign counts those queries with that text.
+        single_texts: ``keys, conds, sign`` of the queries that have one line, as nearly all do.
+            The sign counts those with that text.
         several: ``keys, q_id, condition, sign`` of the others. The signs of the terms that a row
             satisfies add up to 1 if it answers the query, and to 0 if not. A *long* query, with
             too many terms, keeps its conditions with a null sign; see
@@ -33,7 +33,6 @@ class Terms(NamedTuple):
         several_ids: ``keys, q_id`` of those others, also if none of their lines can hold.
     """
 
-    single: DataFrame
     single_texts: DataFrame
     several: DataFrame
     several_ids: DataFrame
@@ -42,21 +41,31 @@ class Terms(NamedTuple):
 def mark_repeated_ids(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``repeated`` for a query with several lines, and ``crowded`` for one with hundreds."""
     query = [*keys, "q_id"]
+    marked = lookup(lines, _repeated_ids(lines, query), query, "left")
+    return marked.fillna({"repeated": False, "crowded": False})
+
+
+def repeated_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The lines of the queries that have several, with ``crowded`` for one with hundreds."""
+    query = [*keys, "q_id"]
+    return lookup(lines, _repeated_ids(lines, query).drop("repeated"), query, rare=True)
+
+
+def _repeated_ids(lines: DataFrame, query: Sequence[str]) -> DataFrame:
     # Each distinct text sets one of 64 bits. It takes about 300 texts to set them all.
     all_bits_set = "bit_or(shiftleft(1L, pmod(hash(conds), 64))) = -1"
-    repeated = (
+    return (
         lines.groupBy(*query)
         .agg(F.expr("count(*) > 1 AS repeated"), F.expr(f"{all_bits_set} AS crowded"))
         .where("repeated")
     )
-    return lookup(lines, repeated, query, "left").fillna({"repeated": False, "crowded": False})
 
 
 def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Terms:
     """Split valid lines into :class:`Terms`. A query is one ``q_id`` within ``keys``."""
     query = [*keys, "q_id"]
-    marked = mark_repeated_ids(lines.select(*query, "conds"), keys)
-    others = checkpoint(marked.where("repeated").groupBy(*query, "conds", "crowded").count())
+    repeated = repeated_lines(lines.select(*query, "conds"), keys)
+    others = checkpoint(repeated.groupBy(*query, "conds", "crowded").count())
 
     # Counted as all lines less the others, so that the log need not be joined a second time.
     single_texts = (
@@ -85,7 +94,6 @@ def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     END"""
     shaped = choices.selectExpr("*", f"{shapes} AS shapes")
     return Terms(
-        single=marked.where("NOT repeated").select(*query, "conds"),
         single_texts=single_texts,
         several=shaped.selectExpr(*query, f"inline({terms})"),
         several_ids=others.select(*query).distinct(),

@@ -6,6 +6,7 @@ could satisfy, and the remaining clauses are checked on the joined rows. The num
 row depends on the width of the table, not on the size of the workload.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from keepset.functions.clauses import clause_set
 from keepset.functions.text import as_double, double_literal, quoted
 from keepset.functions.vectors import named_values
 from keepset.operators.workload import require_valid, valid_lines, with_satisfiable_clauses
+from keepset.plans.grid import Grid, choose_shares, pile_count
 from keepset.plans.joins import likely_matches, lookup, row_bytes, salted_join
 from keepset.plans.storage import checkpoint
 from keepset.schema import query_columns
@@ -39,6 +41,11 @@ _RANKED_VALUES = 32
 # Beyond this many bytes of conditions, rows are sorted so that neighbours look up the same keys.
 _CPU_CACHE_BYTES = 4 * 1024 * 1024
 
+# A grid spreads a set over about this many cells per column that it constrains. It takes the sets
+# of which that many would then fit the broadcast limit.
+_SHARES_PER_COLUMN = 4
+_SETS_PER_CELL = 64
+
 
 def answer_query(table: DataFrame, q_id: int, conds: str) -> DataFrame:
     """``row_id, q_id`` of the rows that satisfy one query, as a plain filter on the table."""
@@ -81,7 +88,7 @@ def match(table: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each row of the table beside the other columns of each ``condition`` that it satisfies."""
     index = ConditionIndex.build(conditions, table)
     parts = [index.match_small_sets(table), index.match_large_sets(table)]
-    return reduce(DataFrame.unionByName, [part for part in parts if part is not None])
+    return reduce(DataFrame.unionByName, [part.drop("_pile") for part in parts if part is not None])
 
 
 @dataclass(frozen=True)
@@ -90,6 +97,9 @@ class ConditionIndex:
 
     As many as fit are broadcast, so the table stays where it is. The largest sets beyond that go
     through a salted shuffle join, to which a row sends only the cells that the set constrains.
+
+    Where that would send each row many times, a ``grid`` takes the place of the broadcast: a row
+    is shuffled once, and meets all the small sets in its ``_pile``.
     """
 
     columns: Sequence[str]
@@ -98,6 +108,7 @@ class ConditionIndex:
     small_bytes: int
     large: DataFrame
     large_sets: Sequence[ColumnSet]
+    grid: Grid | None
 
     @classmethod
     def build(cls, conditions: DataFrame, table: DataFrame) -> "ConditionIndex":
@@ -108,10 +119,10 @@ class ConditionIndex:
             )
         )
         sets, (n_rare, small_bytes) = _largest_sets(conditions)
-        large, frequent = [], []
+        large, grid = _divide_sets(sets, small_bytes, table, columns)
+        frequent = []
         for name, (count, size) in sets.items():
-            if small_bytes > BROADCAST_BYTES.get(table.sparkSession):
-                large.append(name)
+            if name in large:
                 n_rare, small_bytes = n_rare - count, small_bytes - size
             elif count >= _CONDITIONS_PER_LOOKUP:
                 frequent.append(name)
@@ -124,17 +135,32 @@ class ConditionIndex:
             rare = small.where(~F.col("_set").isin(frequent))
             pairs, _ = _largest_sets(rare.selectExpr("array_join(sort_array(_best), ' ') AS _set"))
             frequent += [name for name, (n, _) in pairs.items() if n >= _CONDITIONS_PER_PAIR]
+        if grid and columns[0] == "row_id":
+            # An id leaves next to nothing to check, so all the sets with one share its lookup.
+            frequent = [name for name in frequent if 0 not in _positions(name)]
+            small = small.withColumn("_set", F.expr("if(_wanted.row_id IS NULL, _set, '0')"))
         singles = [(position,) for position in range(len(columns))]
         lookups = list(dict.fromkeys([*map(_positions, frequent), *singles, ()]))
         large_sets = [_positions(name) for name in large]
-        return cls(columns, small, lookups, small_bytes, conditions.where(is_large), large_sets)
+        others = conditions.where(is_large)
+        return cls(columns, small, lookups, small_bytes, others, large_sets, grid)
 
     def candidates(self, table: DataFrame) -> DataFrame:
         """The rows beside the conditions of the small sets whose keys they have."""
+        if self.grid:
+            table = self.grid.deal(self.grid.place_rows(table))
         if self.small_bytes > _CPU_CACHE_BYTES:
             table = table.sortWithinPartitions(*map(quoted, self.columns[1:] or self.columns))
-        fits = self.small_bytes <= BROADCAST_BYTES.get(table.sparkSession)
-        return _join(table, self.small, self.columns, self.small_lookups, fits)
+        probes, filed = _with_keys(table, self.small, self.columns, self.small_lookups)
+        if self.grid:
+            # Cut to its upper bits, a key fits into one word with its pile, for a faster join.
+            short = F.expr(f"int(shiftright(_key, {17 + len(self.small_lookups).bit_length()}))")
+            probes, filed = probes.withColumn("_key", short), filed.withColumn("_key", short)
+            copies = self.grid.deal(self.grid.place_keys(filed, "_wanted"))
+            return probes.join(copies.hint("shuffle_hash"), ["_pile", "_key"])
+        if self.small_bytes <= BROADCAST_BYTES.get(table.sparkSession):
+            return probes.join(F.broadcast(filed), "_key")
+        return salted_join(probes, filed, ["_key"])
 
     def match_small_sets(self, table: DataFrame) -> DataFrame | None:
         if self.small is None:
@@ -182,6 +208,39 @@ def _largest_sets(conditions: DataFrame) -> tuple[dict[str, tuple[int, int]], tu
     return largest, largest.pop(None, (0, 0))
 
 
+def _divide_sets(
+    sets: dict[str, tuple[int, int]], all_bytes: int, table: DataFrame, columns: Sequence[str]
+) -> tuple[list[str], Grid | None]:
+    """The sets that are joined one by one, and a grid for the others if that shuffles less."""
+    spark = table.sparkSession
+    limit, large, left = BROADCAST_BYTES.get(spark), [], all_bytes
+    for name, (_, size) in sets.items():
+        if left > limit:
+            large.append(name)
+            left -= size
+    if len(large) < 2 or len(sets) == _MAX_LOOKUPS:
+        return large, None
+
+    sizes = {
+        _positions(name): size
+        for name, (_, size) in sets.items()
+        if not name or size * _SETS_PER_CELL <= limit * _SHARES_PER_COLUMN ** len(name.split())
+    }
+    narrow = [name for name in sets if _positions(name) not in sizes]
+    if len(narrow) + 1 >= len(large):
+        return large, None
+    if sum(sizes.values()) <= limit:
+        return narrow, None
+
+    n_rows = table.count()
+    n_cells = pile_count(n_rows, spark.sparkContext.defaultParallelism)
+    if shares := choose_shares(sizes, len(columns), n_cells, limit / 2):
+        per_cell = (sets[_set_name(own)][0] / math.prod(shares[p] for p in own) for own in sizes)
+        if math.prod(shares) * sum(per_cell) < n_rows * (len(large) - len(narrow) - 1):
+            return narrow, Grid.over(table, dict(zip(columns, shares)))
+    return large, None
+
+
 def _most_selective(table: DataFrame, columns: Sequence[str]) -> Column:
     """The positions of the two clauses of a condition that the fewest rows satisfy, best first."""
     sample = table.selectExpr(*map(as_double, columns)).take(_RANKING_ROWS)
@@ -197,14 +256,10 @@ def _most_selective(table: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(f"transform({best}, rank -> rank % {len(columns)})")
 
 
-def _join(
-    table: DataFrame,
-    conditions: DataFrame,
-    columns: Sequence[str],
-    lookups: Sequence[ColumnSet],
-    broadcast: bool,
-) -> DataFrame:
-    """Join rows and conditions on hashed keys."""
+def _with_keys(
+    table: DataFrame, conditions: DataFrame, columns: Sequence[str], lookups: Sequence[ColumnSet]
+) -> tuple[DataFrame, DataFrame]:
+    """Each row with every hashed ``_key`` that it looks up, and each condition with its own."""
     cells = [as_double(name) for name in columns]
     wanted = [f"_wanted.{quoted(name)}" for name in columns]
     hashes = [f"_hash_{position}" for position in range(len(columns))]
@@ -227,6 +282,7 @@ def _join(
     tag_by_set = ", ".join(f"'{_set_name(probed)}', {tag}" for probed, tag in tags.items())
     own_tag = f"try_element_at(map({tag_by_set}), _set)"
     own_key = " ^ ".join([own_tag, *(f"coalesce({name}, 0L)" for name in hashes)])
+    own_key = f"if(_set = '0', {keys[0,]}, {own_key})"
     single_keys = ", ".join(keys[position,] for position in range(len(columns)))
     if "_best" in conditions.columns:
         single_keys = f"get(array({single_keys}), get(_best, 0))"
@@ -241,7 +297,4 @@ def _join(
         .selectExpr("*", f"coalesce({', '.join([own_key, *partial_keys])}, 0L) AS _key")
         .drop("_set", "_best", *hashes)
     )
-
-    if broadcast:
-        return probes.join(F.broadcast(filed), "_key")
-    return salted_join(probes, filed, ["_key"])
+    return probes, filed

@@ -5,7 +5,7 @@ except :func:`score`, which starts from the raw workload. Every row is scored by
 see :mod:`keepset.operators.pooling` for rows that share their hits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -25,6 +25,10 @@ from keepset.settings import BITMAP_LINES, shuffle_partitions
 # How many sub-workloads share one lookup, each with a weight column of its own.
 SLOTS_PER_BAND = 32
 
+# So many long queries are looked up along with the weights, each as one bit of a positive number.
+_BITS_PER_WORD = 63
+_CARRIED_QUERIES = 4 * _BITS_PER_WORD
+
 
 def score(table: DataFrame, workload: DataFrame) -> DataFrame:
     """The table with its ``pop`` under a raw workload. Invalid lines count for nothing.
@@ -103,55 +107,106 @@ def _count_by_slot(
         return rows.selectExpr("*", *band).selectExpr(*keys, "first_slot", *own)
 
     terms = _merged_terms(lines, columns)
+    long_terms = terms.where("sign IS NULL")
+    long_ids = long_terms.select("slot", "q_id").distinct().limit(_CARRIED_QUERIES + 1).toArrow()
+    long_queries = None
+    if len(long_ids) > _CARRIED_QUERIES:
+        long_ids, long_queries = long_ids[:0], number_long_queries(terms, ["slot"])
+    masks = _masks(long_ids["slot"].to_pylist(), width)
+    sums = [F.expr(f"sum({name}) AS {name}") for name in weights]
+    sums += [F.expr(f"coalesce(bit_or({name}), 0) AS {name}") for name in masks]
+
     # A weightless condition that always holds keeps the rows without hits, with no join back.
     anything = ", ".join(f"double(NULL) AS {quoted(name)}" for name in columns)
     always = spark.range(0, n_slots, width, 1).selectExpr(
         "id AS slot", f"struct({anything}) AS condition", "0L AS sign"
     )
     signed = terms.where("sign != 0").drop("q_id").unionByName(always)
-    weighted = (
-        by_band(signed, ["condition"], "sign")
-        .groupBy("condition", "first_slot")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
-    )
+    weighted = by_band(signed, ["condition"], "sign")
+    if masks:
+        carried = by_band(_with_own_bit(long_terms, long_ids, masks), ["condition", *masks], "0L")
+        weighted = weighted.unionByName(carried, allowMissingColumns=True)
 
-    index = ConditionIndex.build(weighted, table)
-    long_queries = number_long_queries(terms, ["slot"])
+    index = ConditionIndex.build(weighted.groupBy("condition", "first_slot").agg(*sums), table)
     cells = [quoted(name) for name in dict.fromkeys([*kept, *columns])]
-    row_key, sums = [*map(quoted, kept)], [F.expr(f"sum({name}) AS {name}") for name in weights]
+    row_key = [*map(quoted, kept), "_copies"]
+
+    def summed(parts: Sequence[DataFrame | None], *key: str) -> DataFrame:
+        gains = (p.select(*key, "first_slot", *weights, *masks) for p in parts if p is not None)
+        return reduce(DataFrame.unionByName, gains).groupBy(*key, "first_slot").agg(*sums)
 
     # Partitioned by row first, the lookups and the sums of a row happen in one stage. Its width is
     # fixed, since lookups cost far more time than their bytes suggest to adaptive coalescing.
     n_tasks = shuffle_partitions(spark)
-    if not index.large_sets and long_queries is None:
-        distinct = table.repartition(n_tasks, *row_key).groupBy(*cells)
-        parts = [index.match_small_sets(distinct.agg(F.expr("count(*) AS _copies")))]
+    if not index.grid and not index.large_sets and long_queries is None:
+        distinct = table.repartition(n_tasks, *map(quoted, kept)).groupBy(*cells)
+        rows = distinct.agg(F.expr("count(*) AS _copies"))
+        totals = summed([index.match_small_sets(rows)], *row_key)
     else:
         # What needs a further shuffle travels under a serial number, and returns to its row summed.
         serial = "monotonically_increasing_id() AS _serial"
         numbered = store(table.selectExpr(*cells, serial, "1L AS _copies"), "numbered")
-        apart = [index.match_large_sets(spread(numbered))]
+        address = ["_pile", "_serial"] if index.grid else ["_serial"]
+        sent = index.grid.place_rows(spread(numbered)) if index.grid else spread(numbered)
+        apart = [index.match_large_sets(sent)] if index.large_sets else []
         if long_queries is not None:
-            answers = long_query_answers(spread(numbered), long_queries, ["_serial"], ["slot"])
-            apart.append(by_band(answers, ["_serial"], "bit_count(_bits)"))
-        summed = (p.groupBy("_serial", "first_slot").agg(*sums) for p in apart if p is not None)
-        rows, row_key = numbered.repartition(n_tasks, "_serial"), ["_serial", *row_key]
-        parts = [index.match_small_sets(rows), *(rows.join(part, "_serial") for part in summed)]
-
-    group = [*row_key, "_copies", "first_slot"]
-    gains = (part.select(*group, *weights) for part in parts if part is not None)
-    totals = reduce(DataFrame.unionByName, gains).groupBy(*group).agg(*sums)
+            packed = sent.withColumn("_serial", F.struct(*address)).drop("_pile")
+            answers = long_query_answers(packed, long_queries, ["_serial"], ["slot"])
+            answers = answers.select("_serial.*", "slot", "_bits")
+            apart.append(by_band(answers, address, "bit_count(_bits)"))
+        if index.grid:
+            totals = summed([index.match_small_sets(numbered)], *address, *row_key)
+            if apart:
+                gains = index.grid.deal(summed(apart, *address))
+                totals = _add_gains(totals, gains, weights, masks)
+        else:
+            rows = numbered.repartition(n_tasks, "_serial")
+            returned = (rows.join(summed([part], "_serial"), "_serial") for part in apart)
+            totals = summed([index.match_small_sets(rows), *returned], "_serial", *row_key)
+
+    def pop(offset: int) -> str:
+        answered = (f"bit_count({name} & {mask[offset]}L)" for name, mask in masks.items())
+        return " + ".join([weights[offset], *answered])
+
     every_copy = totals.withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
-    pops = f"array({', '.join(weights)}) AS pops"
+    pops = f"array({', '.join(map(pop, range(width)))}) AS pops"
     return every_copy.selectExpr(*map(quoted, kept), "first_slot", pops)
 
 
+def _masks(slots: Sequence[int], width: int) -> dict[str, list[int]]:
+    """Per column of bits and place in a band, the bits of the long queries that count there."""
+    masks = {}
+    for number, slot in enumerate(slots):
+        word, bit = divmod(number, _BITS_PER_WORD)
+        masks.setdefault(f"_bits_{word}", [0] * width)[slot % width] |= 1 << bit
+    return masks
+
+
+def _with_own_bit(long_terms: DataFrame, long_ids: pa.Table, words: Collection[str]) -> DataFrame:
+    """Add the columns of bits, in which each condition sets only that of its query."""
+    places = [divmod(number, _BITS_PER_WORD) for number in range(len(long_ids))]
+    for word, name in enumerate(words):
+        bits = pa.array([1 << bit if own == word else 0 for own, bit in places], pa.int64())
+        long_ids = long_ids.append_column(name, bits)
+    numbered = long_terms.sparkSession.createDataFrame(long_ids.combine_chunks())
+    return long_terms.join(F.broadcast(numbered), ["slot", "q_id"])
+
+
+def _add_gains(
+    totals: DataFrame, gains: DataFrame, weights: Sequence[str], words: Collection[str]
+) -> DataFrame:
+    """Merge further weights and bits into the totals of their rows, within each pile."""
+    key = ["_pile", "_serial", "first_slot"]
+    gains = gains.select(*key, F.struct(*weights, *words).alias("_gain")).hint("shuffle_hash")
+    operators = dict.fromkeys(weights, "+") | dict.fromkeys(words, "|")
+    merged = {n: F.expr(f"{n} {op} coalesce(_gain.{n}, 0)") for n, op in operators.items()}
+    return totals.join(gains, key, "left").withColumns(merged)
+
+
 def _merged_terms(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``slot, condition, q_id, sign``, with the signs of all but the long queries added up."""
     terms = signed_terms(lines, columns, ["slot"])
     single = with_condition(terms.single_texts, columns).drop("conds")
-    return checkpoint(
-        terms.several.groupBy("slot", "condition", F.expr("if(sign IS NULL, q_id, NULL) AS q_id"))
-        .agg(F.expr("sum(sign) AS sign"))
-        .unionByName(single, allowMissingColumns=True)
-    )
+    query = F.expr("if(sign IS NULL, q_id, NULL) AS q_id")
+    several = terms.several.groupBy("slot", "condition", query).agg(F.expr("sum(sign) AS sign"))
+    return store(several.unionByName(single, allowMissingColumns=True), "terms")

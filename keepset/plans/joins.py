@@ -34,15 +34,20 @@ def row_bytes(rows: DataFrame) -> str:
     return f"(16L + {' + '.join(sizes)})"
 
 
-def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", rare: bool = False
+) -> DataFrame:
     """Join ``rows``, in which any key may be hot, with a derived ``side`` of unknown size.
 
     The side is computed once and measured. It is broadcast if it is small enough; otherwise the
-    join is salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    join is salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If matches
+    are ``rare``, an inner join sheds most other rows before it shuffles.
     """
     side, (size,) = checkpoint_with(side, f"coalesce(sum({row_bytes(side)}), 0)")
     if size <= BROADCAST_BYTES.get(side.sparkSession):
         return rows.join(F.broadcast(side), list(keys), how)
+    if rare and how == "inner":
+        rows = likely_matches(rows, side, ", ".join(map(quoted, keys)))
     return salted_join(rows, side, keys, how)
 
 
