@@ -89,7 +89,10 @@ def _select_by_bounds(scored: DataFrame, features: Sequence[str], budget: int) -
 
         # A row whose importance is surely 0 can only win a tie, by a lower id.
         can_win = (F.col("_bound") > 0) | (F.col("row_id") <= last_id)
-        contenders = contenders.where((F.col("_bound") >= bar) & can_win)
+        # A filter would be pushed down with a copy of a cell's expression for each use of it, which
+        # scores every row twice, in a method too long for the JVM to compile. A generator stays.
+        kept = F.when((F.col("_bound") >= bar) & can_win, F.array("_bound"))
+        contenders = contenders.withColumn("_bound", F.explode(kept))
         contenders, (n_contenders,) = checkpoint_with(contenders, "count(*)")
         if n_contenders <= n_first + _CHEAPER_THAN_TIGHTENING:
             break

@@ -4,6 +4,7 @@ Every draw is a hash of the seed, the row and the purpose, so the result is the
 work is divided or retried.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from keepset.schema import feature_columns, numbered_features
 N_VALUES = 21
 MAX_CLAUSES = 3
 
+# Like a file, a larger table comes in more parts, so that no task grows with it.
+_ROWS_PER_PART = 1_000_000
+
 
 def uniform_table(
     spark: SparkSession, n_rows: int, n_columns: int = 6, seed: int = DEFAULT_SEED
@@ -27,7 +31,8 @@ def uniform_table(
         f"int(pmod(xxhash64({seed}L, 'cell', '{name}', id), {N_VALUES})) AS {name}"
         for name in numbered_features(n_columns)
     )
-    return spark.range(n_rows).selectExpr("id AS row_id", *cells)
+    n_parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_PART))
+    return spark.range(0, n_rows, 1, n_parts).selectExpr("id AS row_id", *cells)
 
 
 def uniform_workload(
