@@ -1,17 +1,20 @@
 """Popularity in a changing table: each query meets the rows as they stood when it ran.
 
-A row is a series of versions, each valid for a span of time. The queries of one condition within a
-span are the difference of a running count at its two ends, so no hit is ever listed.
+A row is a series of versions, each valid for a span of time. The queries that it answers within a
+span are the difference of a running count at its two ends, so no hit is ever shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.functions.text import finite, quoted
-from keepset.operators.alternatives import signed_terms
-from keepset.operators.matching import match, number_conditions, with_condition
+from keepset.operators.alternatives import repeated_lines, signed_terms
+from keepset.operators.matching import match, with_condition
+from keepset.operators.timeline import count_before
 from keepset.plans.joins import lookup
-from keepset.plans.ranking import with_rank, with_running_totals
+from keepset.plans.ranking import with_rank
 from keepset.plans.storage import checkpoint, spread, store
 from keepset.schema import feature_columns, query_columns
 
@@ -26,28 +29,33 @@ def popularity_over_time(table: DataFrame, changes: DataFrame, lines: DataFrame)
     saw each row's latest change up to and including that time, by ``changed_at`` and ``change_id``.
     ``present`` says whether the row exists after all changes.
     """
-    columns = query_columns(table)
-    times = lines.groupBy("q_id").agg(F.expr("min(unix_micros(issued_at)) AS time")).dropna()
-    dated = checkpoint(lookup(lines.select("q_id", "conds"), times, ["q_id"]))
-    terms = signed_terms(dated, columns, ["time"])
-    several = checkpoint(terms.several)
-    single = with_condition(terms.single_texts, columns).drop("conds")
-    events, conditions = number_conditions(single.unionByName(several.dropna().drop("q_id")))
-    events = checkpoint(events)
-
+    events, long_queries = _dated_terms(lines, query_columns(table))
     versions = store(row_versions(table, changes), "row-versions")
     existing = spread(versions.where("_span.exists"))
-    unchanged = f"_span.since = {_ALWAYS} AND _span.until = {_FOREVER}"
-    totals = events.groupBy("_number").agg(F.expr("sum(sign) AS _weight"))
-    gains = match(existing, conditions.join(totals, "_number"))
+    both_ends = f"stack(2, _span.since, -1, nullif(_span.until, {_FOREVER}), 1) AS (_now, _weight)"
+    ends = existing.selectExpr("*", both_ends).where(f"NOT _now <=> {_ALWAYS}").drop("_span")
     return _sum_by_row(
         versions.selectExpr("row_id", f"_span.exists AND _span.until = {_FOREVER} AS present"),
-        gains.where(unchanged).selectExpr("row_id", "_weight AS pop"),
-        _count_within_spans(gains.where(f"NOT ({unchanged})"), events),
-        _count_long_queries(existing, several.where("sign IS NULL")),
+        count_before(ends, events),
+        _count_long_queries(existing, long_queries),
     )
 
 
+def _dated_terms(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``time, sign, condition`` of all signed terms, and the dated conditions of long queries."""
+    lines = lines.selectExpr("q_id", "conds", "unix_micros(issued_at) AS time")
+    repeated = checkpoint(repeated_lines(lines))
+    times = repeated.groupBy("q_id").agg(F.expr("min(time) AS time")).dropna()
+    dated = checkpoint(lookup(repeated.select("q_id", "conds"), times, ["q_id"]))
+    several = checkpoint(signed_terms(dated, columns, ["time"]).several)
+
+    # Queries with one line are all lines less the others, so that the log need not be joined.
+    added = lines.selectExpr("time", "conds", "1L AS sign")
+    single = added.union(repeated.selectExpr("time", "conds", "-1L")).where("time IS NOT NULL")
+    terms = with_condition(single, columns).drop("conds").unionByName(several.dropna().drop("q_id"))
+    return store(terms, "dated-terms"), several.where("sign IS NULL")
+
+
 def row_versions(table: DataFrame, changes: DataFrame) -> DataFrame:
     """Every state of every row, with a ``_span`` of ``since``, ``until`` and whether it ``exists``.
 
@@ -72,21 +80,6 @@ def row_versions(table: DataFrame, changes: DataFrame) -> DataFrame:
     return original.unionByName(spanned(later, "_change.since", "_change.exists"))
 
 
-def _count_within_spans(gains: DataFrame, events: DataFrame) -> DataFrame:
-    """Sort the ends of the spans in among the queries, by condition and time, and count through.
-
-    An end sorts before the queries of its own instant. The counts of earlier conditions are in both
-    ends of a span, and cancel.
-    """
-    ends = gains.selectExpr(
-        "row_id", "_number", "stack(2, _span.since, -1, _span.until, 1) AS (time, side)", "0L sign"
-    )
-    timeline = ends.unionByName(events, allowMissingColumns=True)
-    order = ["_number", "time", F.asc_nulls_last("side"), "row_id"]
-    counted = with_running_totals(timeline, order, {"n_earlier": "sign"})
-    return counted.where("side IS NOT NULL").selectExpr("row_id", "side * n_earlier AS pop")
-
-
 def _count_long_queries(versions: DataFrame, long_queries: DataFrame) -> DataFrame:
     """The rare queries with too many alternatives for signed terms have their hits listed."""
     hits = match(versions, long_queries.selectExpr("struct(q_id, time) AS _query", "condition"))
