@@ -78,7 +78,8 @@ def _most_popular_by_slot(pops: DataFrame, budget: int) -> DataFrame:
     """``slot, rank, row_id, pop``, without sorting the whole table once per slot.
 
     The rows are dealt into a few more piles than the budget. The best rows of the piles are all
-    different, so the last of the top ``budget`` among them is a floor for every pick.
+    different, so the last of the top ``budget`` among them is a floor for every pick. Any number
+    of rows may tie at that floor, so the lowest ids of the piles bound them in the same way.
     """
     scores = pops.selectExpr("*", "posexplode(pops) AS (offset, pop)").selectExpr(
         "first_slot + offset AS slot", "row_id", "pop"
@@ -87,5 +88,11 @@ def _most_popular_by_slot(pops: DataFrame, budget: int) -> DataFrame:
     pile_tops = scores.groupBy("slot", pile).agg(F.expr("max(pop) AS floor"))
     floors = top_per_group(pile_tops, ["slot"], [F.desc("floor")], budget).where(f"rank = {budget}")
     contenders = lookup(scores, floors.select("slot", "floor"), ["slot"], "left")
-    contenders = contenders.where("pop >= coalesce(floor, 0)").drop("floor")
-    return top_per_group(contenders, ["slot"], popularity_order(), budget)
+    contenders = contenders.where("pop >= coalesce(floor, 0)")
+
+    tied = contenders.where("pop = floor AND row_id IS NOT NULL")
+    lowest_ids = tied.groupBy("slot", pile).agg(F.expr("min(row_id) AS last_id"))
+    last_ids = top_per_group(lowest_ids, ["slot"], ["last_id"], budget).where(f"rank = {budget}")
+    contenders = lookup(contenders, last_ids.select("slot", "last_id"), ["slot"], "left")
+    contenders = contenders.where("last_id IS NULL OR pop > floor OR row_id <= last_id")
+    return top_per_group(contenders.drop("floor", "last_id"), ["slot"], popularity_order(), budget)
