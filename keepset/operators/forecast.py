@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from keepset.functions.text import double_literal
 from keepset.functions.vectors import dot
-from keepset.operators.popularity import popularity_by_slot
+from keepset.operators.pooling import has_repeated_ids
+from keepset.operators.popularity import SLOTS_PER_BAND, popularity_by_slot
 from keepset.operators.segments import with_week
 
 _SUMMARIES = ("last", "mean", "median")
@@ -35,9 +36,11 @@ def weekly_history(table: DataFrame, lines: DataFrame) -> DataFrame:
     days = {row.day for row in lines.select("day").distinct().collect()} or {0}
     days = sorted({*days, max(days) - 7}, reverse=True)
     slotted = lines.withColumn("slot", F.array_position(F.lit(days), F.col("day")) - 1)
+    pops = popularity_by_slot(table, slotted, len(days))
+    if len(days) <= SLOTS_PER_BAND and not has_repeated_ids(table):
+        return pops.select("row_id", "pops")
     bands = "flatten(sort_array(collect_list(struct(first_slot, pops))).pops)"
-    by_row = popularity_by_slot(table, slotted, len(days)).groupBy("row_id")
-    return by_row.agg(F.expr(f"slice({bands}, 1, {len(days)}) AS pops"))
+    return pops.groupBy("row_id").agg(F.expr(f"slice({bands}, 1, {len(days)}) AS pops"))
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keepset.jobs.scored_table import ScoredTable
 from keepset.operators import answers, forecast, matching, selection
 from keepset.operators.history import popularity_over_time
-from keepset.plans.storage import checkpoint, new_folder, spread
+from keepset.plans.storage import new_folder, spread, store
 from keepset.sources.catalog import Catalog
 from keepset.sources.sinks import write_table
 
@@ -73,7 +73,7 @@ def forecast_row_popularity(
     """Forecast every row's latest week of the log from the earlier ones, and store the model."""
     output = output or new_folder(spark, "forecast")
     catalog = Catalog(spark, data_dir)
-    history = checkpoint(forecast.weekly_history(catalog.table(), catalog.log_lines()))
-    model, forecasts = forecast.backtest(history)
+    history = store(forecast.weekly_history(catalog.table(), catalog.log_lines()), "history")
+    model, forecasts = forecast.backtest(spread(history))
     write_table(model.to_frame(spark), f"{output}/model.parquet")
     return forecasts
