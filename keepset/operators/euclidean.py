@@ -5,6 +5,7 @@ and its copies drop out of both sum and divisor, and other repeated vectors coun
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +34,19 @@ def point_dissimilarity(points: DataFrame, targets: str = "true") -> DataFrame:
     """``group, vector, n_others, dissimilarity`` of the target points within their groups."""
 
     def reduce_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [distance_sums(left.vectors, *right) for left, right in unpack_tiles(batch)]
-            totals, others = np.hstack(sums)
+        """Successive tiles with the same left block are added up before its vectors are sent on."""
+        singly = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+        for _, run in groupby(singly, lambda tile: tile.select(["group", "left_no"]).to_pylist()):
+            sums = 0
+            for tile in run:
+                ((left, right),) = unpack_tiles(tile)
+                sums += np.array(distance_sums(left.vectors, *right))
             yield pa.record_batch(
                 {
-                    "group": batch["group"].take(batch["left"].value_parent_indices()),
-                    "vector": batch["left"].flatten().field("vector"),
-                    "total": totals,
-                    "others": others,
+                    "group": pa.repeat(tile["group"][0], len(left.vectors)),
+                    "vector": tile["left"].flatten().field("vector"),
+                    "total": sums[0],
+                    "others": sums[1],
                 }
             )
 

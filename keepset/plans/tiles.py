@@ -3,8 +3,12 @@
 A mean over all pairs has to look at every pair, but no pair has to become a row. Vectors are
 packed into blocks, a tile is two blocks of one group, and a task reduces a tile to sums. A small
 group is a single tile; a huge one becomes many, spread over the whole cluster.
+
+Blocks travel in *stripes*, and a task pairs all the blocks of two stripes. So a block is shuffled
+once per stripe that it meets, not once per tile.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,9 +21,12 @@ from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint_with
 from keepset.settings import BLOCK_ROWS, shuffle_partitions
 
-_TILE_KEY = ["group", "left_no", "right_no"]
+_STRIPE_KEY = ["task", "group", "left_stripe", "right_stripe"]
 _BLOCK = "collect_list(struct(vector, weight))"
 
+# A task holds its right stripe in memory while the left one passes by.
+_STRIPE_BLOCKS = 64
+
 
 class Block(NamedTuple):
     vectors: np.ndarray
@@ -62,16 +69,25 @@ def _whole_groups(points: DataFrame, targets: str, tasks: int) -> DataFrame:
 
 def _block_pairs(points: DataFrame, targets: str, tasks: int) -> DataFrame:
     """The tiles of groups that are dealt into ``n_left`` and ``n_right`` blocks."""
+    n_left = f"least(n_left, {math.isqrt(tasks)})"
+    n_right = f"least(n_right, greatest({tasks} DIV {n_left}, ceil(n_right / {_STRIPE_BLOCKS})))"
+    stripes = {"left": n_left, "right": n_right}
+    task = f"int(pmod(hash(group) + left_stripe * {n_right} + right_stripe, {tasks})) AS task"
 
     def blocks(members: DataFrame, side: str, other: str) -> DataFrame:
         number = F.expr(f"pmod(xxhash64(vector), n_{side}) AS {side}_no")
-        packed = members.groupBy("group", f"n_{other}", number).agg(F.expr(f"{_BLOCK} AS `{side}`"))
-        partners = f"explode(sequence(0, n_{other} - 1)) AS {other}_no"
-        copies = packed.selectExpr("group", f"{side}_no", f"`{side}`", partners)
-        return copies.repartition(tasks, *_TILE_KEY)
+        partners = f"explode(sequence(0, {stripes[other]} - 1)) AS {other}_stripe"
+        return (
+            members.groupBy("group", "n_left", "n_right", number)
+            .agg(F.expr(f"{_BLOCK} AS `{side}`"))
+            .selectExpr("*", f"{side}_no % {stripes[side]} AS {side}_stripe", partners)
+            .selectExpr(task, *_STRIPE_KEY[1:], f"{side}_no", f"`{side}`")
+            .repartitionById(tasks, "task")
+        )
 
     left = blocks(points.where(targets), "left", "right")
-    return left.join(blocks(points, "right", "left").hint("merge"), _TILE_KEY)
+    paired = left.join(blocks(points, "right", "left").hint("merge"), _STRIPE_KEY)
+    return paired.select("group", "left_no", "right_no", "left", "right")
 
 
 def unpack_tiles(batch: pa.RecordBatch) -> Iterator[tuple[Block, Block]]:
