@@ -31,11 +31,13 @@ class Terms(NamedTuple):
             too many terms, keeps its conditions with a null sign; see
             :func:`long_query_answers`.
         several_ids: ``keys, q_id`` of those others, also if none of their lines can hold.
+        several_texts: ``keys, q_id, conds`` of those others, each text once.
     """
 
     single_texts: DataFrame
     several: DataFrame
     several_ids: DataFrame
+    several_texts: DataFrame
 
 
 def mark_repeated_ids(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -97,6 +99,7 @@ def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] =
         single_texts=single_texts,
         several=shaped.selectExpr(*query, f"inline({terms})"),
         several_ids=others.select(*query).distinct(),
+        several_texts=others.select(*query, "conds"),
     )
 
 

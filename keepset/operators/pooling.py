@@ -4,11 +4,13 @@ One row must satisfy a whole line, so the cells of different rows never combine.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepset.functions.text import quoted
+from keepset.operators.alternatives import signed_terms
 from keepset.operators.matching import match, number_conditions, with_condition
 from keepset.operators.popularity import bitmap_matcher, with_popularity
 from keepset.operators.workload import valid_lines
@@ -17,6 +19,10 @@ from keepset.plans.ranking import with_rank
 from keepset.plans.storage import checkpoint, store
 from keepset.schema import query_columns
 
+# Queries and pools with more conditions than this have their hits listed, not their pairs.
+_PAIRED_PER_QUERY = 32
+_PAIRED_PER_POOL = 256
+
 
 def has_repeated_ids(table: DataFrame) -> bool:
     """Whether some ``row_id`` is null or occurs twice. Only the ids are shuffled."""
@@ -41,20 +47,24 @@ def with_pooled_popularity(
 ) -> DataFrame:
     """Add the ``pop`` of the rows that agree in ``pool``. A row with a null there stands alone."""
     cells = [quoted(name) for name in dict.fromkeys([*pool, *columns])]
-    variants = checkpoint(rows.dropna(subset=list(pool)).select(*cells).distinct())
-    varied = variants.groupBy(*pool).count().where("count > 1").select(*pool)
-    variants = lookup(variants, varied, pool, "left_semi")
+    in_pools = rows.dropna(subset=list(pool))
+    distinct = checkpoint(in_pools.select(*cells).distinct())
+    varied = distinct.groupBy(*pool).count().where("count > 1").select(*pool)
+    variants = lookup(distinct, varied, pool, "left_semi")
+    kept = [quoted(name) for name in rows.columns]
     if bitmap_matcher(lines, columns):
-        scored = with_popularity(rows, lines, columns)
         hits = match(variants, with_condition(lines, columns).select("q_id", "condition"))
         pooled = hits.groupBy(*pool).agg(F.expr("count(DISTINCT q_id) AS _pooled"))
-    else:
-        scored = store(with_popularity(rows, lines, columns), "unpooled")
-        counts = _count_mixed_pools(variants, lines, columns, pool)
-        best_row = scored.dropna(subset=list(pool)).select(*pool, "pop")
-        pooled = best_row.unionByName(counts).groupBy(*pool).agg(F.expr("max(pop) AS _pooled"))
-    joined = lookup(scored, pooled, pool, "left")
-    return joined.selectExpr(*map(quoted, rows.columns), "coalesce(_pooled, pop) AS pop")
+        joined = lookup(with_popularity(rows, lines, columns), pooled, pool, "left")
+        return joined.selectExpr(*kept, "coalesce(_pooled, pop) AS pop")
+
+    alone = " OR ".join(f"{quoted(name)} IS NULL" for name in pool)
+    unpooled = rows.where(alone).unionByName(distinct, allowMissingColumns=True)
+    scored = store(with_popularity(unpooled, lines, columns), "unpooled")
+    counts = _count_mixed_pools(checkpoint(variants), lines, columns, pool)
+    best_row = scored.where(f"NOT ({alone})").select(*pool, "pop")
+    pooled = best_row.unionByName(counts).groupBy(*pool).agg(F.expr("max(pop) AS pop"))
+    return lookup(in_pools, pooled, pool).select(*kept, "pop").unionByName(scored.where(alone))
 
 
 def _count_mixed_pools(
@@ -62,22 +72,80 @@ def _count_mixed_pools(
 ) -> DataFrame:
     """The ``pop`` of the pools in which no one row satisfies all the conditions that any does.
 
-    Every other pool is as popular as its best row. Queries with the same conditions are counted as
-    one class with a weight, so a pool meets the distinct kinds of queries, not the whole log.
+    Every other pool is as popular as its best row. The signed terms that a pool satisfies count
+    each query once, unless the query is *torn*: no one row satisfies all of its lines that the
+    pool does. So only the queries that may be torn are listed, to put their count right.
     """
-    lines = with_condition(lines, columns).select("q_id", "condition")
-    asked, conditions = number_conditions(lines)
-    asked = checkpoint(asked.distinct())
+    single, several, conditions = _numbered_terms(lines, columns)
     identity = ", ".join(f"{cell} IS NULL, {cell}" for cell in map(quoted, columns))
-    matches = match(variants, conditions)
-    satisfied = checkpoint(matches.selectExpr(*pool, f"xxhash64({identity}) AS _key", "_number"))
+    matches = match(variants, conditions).selectExpr(*pool, f"xxhash64({identity}) _key", "_number")
+    satisfied = store(matches, "satisfied")
     by_row = satisfied.groupBy(*pool, "_key").count().groupBy(*pool).agg(F.expr("max(count) most"))
-    distinct = satisfied.select(*pool, "_number").distinct()
+    distinct = satisfied.groupBy(*pool, "_number").agg(F.expr("min(_key) AS _key"))
     mixed = distinct.groupBy(*pool).count().join(by_row, list(pool)).where("count > most")
+    sized = mixed.selectExpr(*pool, f"count <= {_PAIRED_PER_POOL} AS small")
+    wanted = store(lookup(distinct, sized, pool), "mixed-pools")
+
+    torn = _torn_queries(wanted.where("small"), satisfied, several.where("short AND line"), pool)
+    own = [*pool, "_number"]
+    listed = [
+        lookup(torn, several.where("short"), ["q_id"]).join(wanted, own, "left_semi"),
+        lookup(wanted.where("small"), several.where("NOT short"), ["_number"]),
+        lookup(wanted.where("NOT small"), several, ["_number"]),
+    ]
+    hit = [*pool, "q_id", "weight"]
+    hits = reduce(DataFrame.union, (part.select(*hit, "sign") for part in listed))
+    errors = hits.groupBy(*hit).agg(F.expr("weight * (1 - sum(sign)) AS pop"))
+
+    terms = single.union(several.selectExpr("_number", "sign * weight"))
+    totals = terms.groupBy("_number").agg(F.expr("sum(sign) AS pop"))
+    counts = lookup(wanted, totals, ["_number"]).select(*pool, "pop")
+    return counts.union(errors.select(*pool, "pop")).groupBy(*pool).agg(F.expr("sum(pop) AS pop"))
 
+
+def _numbered_terms(
+    lines: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The terms of the queries with one line, those of the others, and the numbered conditions.
+
+    Of queries with the same lines, one stands for all with a ``weight``. Its terms say whether
+    they are a ``line`` of it, and whether it is ``short`` enough to pair its lines.
+    """
+    terms = signed_terms(lines, columns)
+    texts = terms.several_texts.selectExpr("*", "0L AS sign", "true AS line")
+    texts = with_condition(texts.unionByName(terms.single_texts, allowMissingColumns=True), columns)
+    asked = texts.drop("conds").unionByName(terms.several, allowMissingColumns=True)
+    asked, conditions = number_conditions(asked)
+    merged = ["sum(sign) AS sign", "count(line) > 0 AS line", "any(sign IS NULL) AS long"]
+    asked = checkpoint(asked.groupBy("q_id", "_number").agg(*map(F.expr, merged)))
+
+    several = asked.where("q_id IS NOT NULL")
     kind = "struct(bit_xor(xxhash64(0, _number)), bit_xor(xxhash64(1, _number))) AS kind"
-    by_kind = asked.groupBy("q_id").agg(F.expr(kind)).groupBy("kind")
+    short = f"count(*) <= {_PAIRED_PER_QUERY} AND NOT any(long) AS short"
+    queries = several.where("line").groupBy("q_id").agg(F.expr(kind), F.expr(short))
+    by_kind = queries.groupBy("kind", "short")
     classes = by_kind.agg(F.expr("min(q_id) AS q_id"), F.expr("count(*) AS weight")).drop("kind")
-    wanted = lookup(distinct, mixed.select(*pool), pool, "left_semi")
-    hits = lookup(wanted, lookup(asked, classes, ["q_id"]), ["_number"]).drop("_number").distinct()
-    return hits.groupBy(*pool).agg(F.expr("sum(weight) AS pop"))
+    several = lookup(several, classes, ["q_id"])
+    return asked.where("q_id IS NULL").select("_number", "sign"), checkpoint(several), conditions
+
+
+def _torn_queries(
+    wanted: DataFrame, satisfied: DataFrame, lines: DataFrame, pool: Sequence[str]
+) -> DataFrame:
+    """``pool, q_id`` of all torn queries, and of a few others.
+
+    ``wanted`` has each condition of a pool with the ``_key`` of the first row that satisfies it. A
+    torn query has a line that belongs to a later row, and another line which that row fails.
+    """
+    row = [*pool, "_key"]
+    wanted = wanted.select(*row, "_number")
+    first = F.min("_key").over(Window.partitionBy(*pool))
+    later = wanted.withColumn("_first", first).where("_key > _first")
+    failed = later.select(*row).distinct().join(wanted.drop("_key"), list(pool))
+    failed = failed.join(satisfied, [*row, "_number"], "left_anti")
+    pairs = later.join(failed.withColumnRenamed("_number", "other"), row).selectExpr(
+        *pool, "least(_number, other) AS low", "greatest(_number, other) AS high"
+    )
+    low, high = (lines.selectExpr("q_id", f"_number AS {name}") for name in ("low", "high"))
+    found = lookup(pairs, low.join(high, "q_id").where("low < high"), ["low", "high"], rare=True)
+    return checkpoint(found.select(*pool, "q_id").distinct())
