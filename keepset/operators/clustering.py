@@ -1,16 +1,18 @@
 """A popular yet varied selection: cluster the rows, and keep the best row of each cluster."""
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepset.functions.kernels import as_matrix, nearest
 from keepset.functions.text import quoted
-from keepset.functions.vectors import is_complete, squared_distance_to
+from keepset.functions.vectors import is_complete
 from keepset.operators.features import Scaler
 from keepset.operators.landmarks import distinct_points
 from keepset.plans.ranking import top_rows
@@ -95,18 +97,33 @@ def _starting_centres(points: DataFrame, scaler: Scaler, count: int, seed: int)
     cells = [quoted(name) for name in scaler.features]
     scores, centres = scaler.transform(points), []
     while len(centres) < count:
-        gaps = [squared_distance_to(scaler.features, centre) for centre in centres]
-        rate = f"_copies * array_min(array({', '.join(gaps) or '1D'}))"
+        rate = F.col("_copies") * (_squared_gap(cells, np.array(centres)) if centres else 1.0)
         rounded = ", ".join(f"rint({cell} * 1e{SCORE_DECIMALS}) + 0D" for cell in cells)
         lot = f"shiftrightunsigned(xxhash64({seed}L, {len(centres)}, {rounded}), 11) + 1"
-        arrival = F.expr(f"-ln(({lot}) / {2**53}) / ({rate})")
-        winner = top_rows(scores.where(f"{rate} > 0"), [arrival], 1).select(*cells).collect()
-        if not winner:
+        arrival = F.try_divide(F.expr(f"-ln(({lot}) / {2**53})"), rate)
+        race = scores.select(*cells, arrival.alias("_priority"))
+        winner = top_rows(race, [F.asc_nulls_last("_priority")], 1).collect()
+        if not winner or winner[0][-1] is None:
             break
-        centres += winner
+        centres.append(winner[0][:-1])
     return np.array(centres).reshape(len(centres), len(cells))
 
 
+def _squared_gap(cells: Sequence[str], centres: np.ndarray) -> Column:
+    """The squared distance to the nearest centre.
+
+    Written out in SQL, a dozen centres make a method too long for the JVM to compile.
+    """
+
+    @F.arrow_udf("double")
+    def squared_gap(*columns: pa.Array) -> pa.Array:
+        scores = as_matrix(columns)
+        gaps = (np.square(scores - centre).sum(axis=1) for centre in centres)
+        return pa.array(reduce(np.minimum, gaps))
+
+    return squared_gap(*cells)
+
+
 def mark_representatives(scored: DataFrame, clustering: Clustering) -> DataFrame:
     """The complete rows with their ``cluster``; its most popular row is its ``representative``."""
     complete = scored.where(is_complete(clustering.scaler.features))
