@@ -21,7 +21,7 @@ from keepset.plans.joins import lookup
 from keepset.plans.storage import checkpoint_with
 from keepset.settings import BLOCK_ROWS, shuffle_partitions
 
-_STRIPE_KEY = ["task", "group", "left_stripe", "right_stripe"]
+_STRIPE_KEY = ["task", "group", "stripe_left", "stripe_right"]
 _BLOCK = "collect_list(struct(vector, weight))"
 
 # A task holds its right stripe in memory while the left one passes by.
@@ -72,15 +72,15 @@ def _block_pairs(points: DataFrame, targets: str, tasks: int) -> DataFrame:
     n_left = f"least(n_left, {math.isqrt(tasks)})"
     n_right = f"least(n_right, greatest({tasks} DIV {n_left}, ceil(n_right / {_STRIPE_BLOCKS})))"
     stripes = {"left": n_left, "right": n_right}
-    task = f"int(pmod(hash(group) + left_stripe * {n_right} + right_stripe, {tasks})) AS task"
+    task = f"int(pmod(hash(group) + stripe_left * {n_right} + stripe_right, {tasks})) AS task"
 
     def blocks(members: DataFrame, side: str, other: str) -> DataFrame:
         number = F.expr(f"pmod(xxhash64(vector), n_{side}) AS {side}_no")
-        partners = f"explode(sequence(0, {stripes[other]} - 1)) AS {other}_stripe"
+        partners = f"explode(sequence(0, {stripes[other]} - 1)) AS stripe_{other}"
         return (
             members.groupBy("group", "n_left", "n_right", number)
             .agg(F.expr(f"{_BLOCK} AS `{side}`"))
-            .selectExpr("*", f"{side}_no % {stripes[side]} AS {side}_stripe", partners)
+            .selectExpr("*", f"{side}_no % {stripes[side]} AS stripe_{side}", partners)
             .selectExpr(task, *_STRIPE_KEY[1:], f"{side}_no", f"`{side}`")
             .repartitionById(tasks, "task")
         )
