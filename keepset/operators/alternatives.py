select_with_repeated_ids: compute shared steps once

Symptom: Pooling under a long log reduced the log to terms twice, worked out the rank offsets again for each reader, and shuffled the matches of all pools three times.
Evidence: On 1.5 million rows and 3 million log lines it scanned the whole log 6 times, read 46.7 million rows in 105 stages, shuffled 334 MB and took 123 CPU seconds.
Fix: Keep the terms, the rank offsets and the matches of the mixed pools after their first use, and have the later steps read those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1933 -> 1738 s, shuffle 5.15 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.88 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 9585 -> 6354 s, shuffle 34.69 -> 24.73 GB, spill 3.34 -> 1.61 GB, read 25.59 -> 20.09 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 2384 -> 1779 s, shuffle 6.44 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.24 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keepset.functions.text import quoted
 from keepset.operators.matching import constrained_columns, match, with_condition
 from keepset.plans.joins import lookup
-from keepset.plans.storage import checkpoint
+from keepset.plans.storage import checkpoint, store
 
 # Queries that could expand to more terms than this are left as they are.
 _MAX_TERMS = 4096
@@ -26,6 +26,7 @@ class Terms(NamedTuple):
     Attributes:
         single_texts: ``keys, conds, sign`` of the queries that have one line, as nearly all do.
             The sign counts those with that text.
+        single: ``keys, sign, condition`` of the texts among them that can hold.
         several: ``keys, q_id, condition, sign`` of the others. The signs of the terms that a row
             satisfies add up to 1 if it answers the query, and to 0 if not. A *long* query, with
             too many terms, keeps its conditions with a null sign; see
@@ -35,10 +36,16 @@ class Terms(NamedTuple):
     """
 
     single_texts: DataFrame
+    single: DataFrame
     several: DataFrame
     several_ids: DataFrame
     several_texts: DataFrame
 
+    def stored(self) -> "Terms":
+        """The same terms with ``single`` and ``several`` computed once, for more than one use."""
+        single, several = store(self.single, "single-terms"), store(self.several, "several-terms")
+        return self._replace(single=single, several=several)
+
 
 def mark_repeated_ids(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``repeated`` for a query with several lines, and ``crowded`` for one with hundreds."""
@@ -97,6 +104,7 @@ def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     shaped = choices.selectExpr("*", f"{shapes} AS shapes")
     return Terms(
         single_texts=single_texts,
+        single=with_condition(single_texts, columns).drop("conds"),
         several=shaped.selectExpr(*query, f"inline({terms})"),
         several_ids=others.select(*query).distinct(),
         several_texts=others.select(*query, "conds"),

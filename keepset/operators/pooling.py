@@ -6,11 +6,11 @@ One row must satisfy a whole line, so the cells of different rows never combine.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.functions.text import quoted
-from keepset.operators.alternatives import signed_terms
+from keepset.operators.alternatives import Terms, signed_terms
 from keepset.operators.matching import match, number_conditions, with_condition
 from keepset.operators.popularity import bitmap_matcher, with_popularity
 from keepset.operators.workload import valid_lines
@@ -60,15 +60,20 @@ def with_pooled_popularity(
 
     alone = " OR ".join(f"{quoted(name)} IS NULL" for name in pool)
     unpooled = rows.where(alone).unionByName(distinct, allowMissingColumns=True)
-    scored = store(with_popularity(unpooled, lines, columns), "unpooled")
-    counts = _count_mixed_pools(checkpoint(variants), lines, columns, pool)
+    terms = signed_terms(lines, columns).stored()
+    scored = store(with_popularity(unpooled, lines, columns, terms), "unpooled")
+    counts = _count_mixed_pools(checkpoint(variants), lines, columns, pool, terms)
     best_row = scored.where(f"NOT ({alone})").select(*pool, "pop")
     pooled = best_row.unionByName(counts).groupBy(*pool).agg(F.expr("max(pop) AS pop"))
     return lookup(in_pools, pooled, pool).select(*kept, "pop").unionByName(scored.where(alone))
 
 
 def _count_mixed_pools(
-    variants: DataFrame, lines: DataFrame, columns: Sequence[str], pool: Sequence[str]
+    variants: DataFrame,
+    lines: DataFrame,
+    columns: Sequence[str],
+    pool: Sequence[str],
+    terms: Terms | None = None,
 ) -> DataFrame:
     """The ``pop`` of the pools in which no one row satisfies all the conditions that any does.
 
@@ -76,15 +81,13 @@ def _count_mixed_pools(
     each query once, unless the query is *torn*: no one row satisfies all of its lines that the
     pool does. So only the queries that may be torn are listed, to put their count right.
     """
-    single, several, conditions = _numbered_terms(lines, columns)
+    single, several, conditions = _numbered_terms(terms or signed_terms(lines, columns), columns)
     identity = ", ".join(f"{cell} IS NULL, {cell}" for cell in map(quoted, columns))
     matches = match(variants, conditions).selectExpr(*pool, f"xxhash64({identity}) _key", "_number")
-    satisfied = store(matches, "satisfied")
-    by_row = satisfied.groupBy(*pool, "_key").count().groupBy(*pool).agg(F.expr("max(count) most"))
-    distinct = satisfied.groupBy(*pool, "_number").agg(F.expr("min(_key) AS _key"))
-    mixed = distinct.groupBy(*pool).count().join(by_row, list(pool)).where("count > most")
-    sized = mixed.selectExpr(*pool, f"count <= {_PAIRED_PER_POOL} AS small")
-    wanted = store(lookup(distinct, sized, pool), "mixed-pools")
+    matches = store(matches, "matches")
+    satisfied = store(lookup(matches, _mixed_pools(matches, pool), pool), "satisfied")
+    owner = F.expr("if(any(_key = _best), NULL, min(_key)) AS _key")
+    wanted = store(satisfied.groupBy(*pool, "small", "_number").agg(owner), "mixed-pools")
 
     torn = _torn_queries(wanted.where("small"), satisfied, several.where("short AND line"), pool)
     own = [*pool, "_number"]
@@ -97,23 +100,32 @@ def _count_mixed_pools(
     hits = reduce(DataFrame.union, (part.select(*hit, "sign") for part in listed))
     errors = hits.groupBy(*hit).agg(F.expr("weight * (1 - sum(sign)) AS pop"))
 
-    terms = single.union(several.selectExpr("_number", "sign * weight"))
-    totals = terms.groupBy("_number").agg(F.expr("sum(sign) AS pop"))
+    signs = single.union(several.selectExpr("_number", "sign * weight"))
+    totals = signs.groupBy("_number").agg(F.expr("sum(sign) AS pop"))
     counts = lookup(wanted, totals, ["_number"]).select(*pool, "pop")
     return counts.union(errors.select(*pool, "pop")).groupBy(*pool).agg(F.expr("sum(pop) AS pop"))
 
 
-def _numbered_terms(
-    lines: DataFrame, columns: Sequence[str]
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _mixed_pools(matches: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """The pools that satisfy more conditions than their ``_best`` row.
+
+    Each says whether it is ``small`` enough to pair its conditions.
+    """
+    by_row = matches.groupBy(*pool, "_key").count()
+    best = by_row.groupBy(*pool).agg(F.expr("max(count) most"), F.expr("max_by(_key, count) _best"))
+    sizes = matches.select(*pool, "_number").distinct().groupBy(*pool).count()
+    mixed = sizes.join(best, list(pool)).where("count > most")
+    return mixed.selectExpr(*pool, "_best", f"count <= {_PAIRED_PER_POOL} AS small")
+
+
+def _numbered_terms(terms: Terms, columns: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The terms of the queries with one line, those of the others, and the numbered conditions.
 
     Of queries with the same lines, one stands for all with a ``weight``. Its terms say whether
     they are a ``line`` of it, and whether it is ``short`` enough to pair its lines.
     """
-    terms = signed_terms(lines, columns)
     texts = terms.several_texts.selectExpr("*", "0L AS sign", "true AS line")
-    texts = with_condition(texts.unionByName(terms.single_texts, allowMissingColumns=True), columns)
+    texts = with_condition(texts, columns).unionByName(terms.single, allowMissingColumns=True)
     asked = texts.drop("conds").unionByName(terms.several, allowMissingColumns=True)
     asked, conditions = number_conditions(asked)
     merged = ["sum(sign) AS sign", "count(line) > 0 AS line", "any(sign IS NULL) AS long"]
@@ -134,16 +146,15 @@ def _torn_queries(
 ) -> DataFrame:
     """``pool, q_id`` of all torn queries, and of a few others.
 
-    ``wanted`` has each condition of a pool with the ``_key`` of the first row that satisfies it. A
-    torn query has a line that belongs to a later row, and another line which that row fails.
+    ``wanted`` has each condition of a pool. One that the best row fails belongs to another row,
+    whose ``_key`` it has. A torn query has such a line, and another line which that row fails.
     """
     row = [*pool, "_key"]
     wanted = wanted.select(*row, "_number")
-    first = F.min("_key").over(Window.partitionBy(*pool))
-    later = wanted.withColumn("_first", first).where("_key > _first")
-    failed = later.select(*row).distinct().join(wanted.drop("_key"), list(pool))
+    owned = wanted.where("_key IS NOT NULL")
+    failed = owned.select(*row).distinct().join(wanted.drop("_key"), list(pool))
     failed = failed.join(satisfied, [*row, "_number"], "left_anti")
-    pairs = later.join(failed.withColumnRenamed("_number", "other"), row).selectExpr(
+    pairs = owned.join(failed.withColumnRenamed("_number", "other"), row).selectExpr(
         *pool, "least(_number, other) AS low", "greatest(_number, other) AS high"
     )
     low, high = (lines.selectExpr("q_id", f"_number AS {name}") for name in ("low", "high"))

@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 from keepset.functions.bitmaps import BitmapMatcher
 from keepset.functions.kernels import as_matrix
 from keepset.functions.text import as_double, quoted
-from keepset.operators.alternatives import long_query_answers, number_long_queries, signed_terms
-from keepset.operators.matching import ConditionIndex, with_condition
+from keepset.operators.alternatives import (
+    Terms,
+    long_query_answers,
+    number_long_queries,
+    signed_terms,
+)
+from keepset.operators.matching import ConditionIndex
 from keepset.operators.workload import valid_lines, with_satisfiable_clauses
 from keepset.plans.storage import checkpoint, spread, store
 from keepset.schema import query_columns
@@ -39,18 +44,21 @@ def score(table: DataFrame, workload: DataFrame) -> DataFrame:
     lines = valid_lines(workload, columns)
     if matcher := bitmap_matcher(lines, columns):
         return _count_in_scan(table, matcher, columns)
-    return checkpoint(_count_by_join(table, lines, columns))
+    return checkpoint(_count_by_join(table, signed_terms(lines, columns), columns))
 
 
-def with_popularity(table: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_popularity(
+    table: DataFrame, lines: DataFrame, columns: Sequence[str], terms: Terms | None = None
+) -> DataFrame:
     """Add ``pop`` to every row, 0 where no query matches.
 
     A workload of a few thousand lines is applied during the scan, without any shuffle. A larger
-    one is joined, which shuffles each row once.
+    one is joined, which shuffles each row once. If the caller already has the signed ``terms`` of
+    the lines, they are joined and the lines are not read again.
     """
-    if matcher := bitmap_matcher(lines, columns):
+    if terms is None and (matcher := bitmap_matcher(lines, columns)):
         return _count_in_scan(table, matcher, columns)
-    return _count_by_join(table, lines, columns)
+    return _count_by_join(table, terms or signed_terms(lines, columns), columns)
 
 
 def bitmap_matcher(lines: DataFrame, columns: Sequence[str]) -> BitmapMatcher | None:
@@ -68,8 +76,8 @@ def _count_in_scan(table: DataFrame, matcher: BitmapMatcher, columns: Sequence[s
     return table.withColumn("pop", popularity(*(F.expr(as_double(name)) for name in columns)))
 
 
-def _count_by_join(table: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    one_slot = lines.selectExpr("q_id", "conds", "0 AS slot")
+def _count_by_join(table: DataFrame, terms: Terms, columns: Sequence[str]) -> DataFrame:
+    one_slot = _merged_terms(terms).selectExpr("*", "0 AS slot")
     counted = _count_by_slot(table, table.columns, one_slot, columns, n_slots=1)
     return counted.selectExpr(*map(quoted, table.columns), "pops[0] AS pop")
 
@@ -90,11 +98,13 @@ def popularity_by_slot(table: DataFrame, lines: DataFrame, n_slots: int) -> Data
     Each line has a ``slot`` from 0 to ``n_slots - 1``, and ``pops[i]`` is the row's popularity
     under the lines of slot ``first_slot + i``. A row appears once per ``SLOTS_PER_BAND`` slots.
     """
-    return _count_by_slot(table, ["row_id"], lines, query_columns(table), n_slots)
+    columns = query_columns(table)
+    merged = _merged_terms(signed_terms(lines, columns, ["slot"]), ["slot"])
+    return _count_by_slot(table, ["row_id"], merged, columns, n_slots)
 
 
 def _count_by_slot(
-    table: DataFrame, kept: Sequence[str], lines: DataFrame, columns: Sequence[str], n_slots: int
+    table: DataFrame, kept: Sequence[str], terms: DataFrame, columns: Sequence[str], n_slots: int
 ) -> DataFrame:
     spark = table.sparkSession
     width = max(1, min(n_slots, SLOTS_PER_BAND))
@@ -106,7 +116,6 @@ def _count_by_slot(
         own = (f"if(_offset = {i}, {weight}, 0L) AS {name}" for i, name in enumerate(weights))
         return rows.selectExpr("*", *band).selectExpr(*keys, "first_slot", *own)
 
-    terms = _merged_terms(lines, columns)
     long_terms = terms.where("sign IS NULL")
     long_ids = long_terms.select("slot", "q_id").distinct().limit(_CARRIED_QUERIES + 1).toArrow()
     long_queries = None
@@ -203,10 +212,8 @@ def _add_gains(
     return totals.join(gains, key, "left").withColumns(merged)
 
 
-def _merged_terms(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``slot, condition, q_id, sign``, with the signs of all but the long queries added up."""
-    terms = signed_terms(lines, columns, ["slot"])
-    single = with_condition(terms.single_texts, columns).drop("conds")
+def _merged_terms(terms: Terms, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys, condition, q_id, sign``, with the signs of all but the long queries added up."""
     query = F.expr("if(sign IS NULL, q_id, NULL) AS q_id")
-    several = terms.several.groupBy("slot", "condition", query).agg(F.expr("sum(sign) AS sign"))
-    return store(several.unionByName(single, allowMissingColumns=True), "terms")
+    several = terms.several.groupBy(*keys, "condition", query).agg(F.expr("sum(sign) AS sign"))
+    return store(several.unionByName(terms.single, allowMissingColumns=True), "terms")

@@ -86,7 +86,8 @@ def with_rank(rows: DataFrame, order: Order, name: str = "rank") -> DataFrame:
         F.expr("count(*) AS _size"), F.expr("min(_serial) AS _first")
     )
     shifts = sizes.selectExpr("_part", f"{_sum_before('_size')} - _first + 1 AS _shift")
-    ranked = _join_parts(parts, shifts).withColumn(name, F.expr("_serial + _shift"))
+    # Left lazy, the shifts would cost every reader of the ranks a second scan of the rows.
+    ranked = _join_parts(parts, checkpoint(shifts)).withColumn(name, F.expr("_serial + _shift"))
     return ranked.drop("_part", "_serial", "_shift")
 
 

@@ -1,13 +1,19 @@
 import pytest
 
+from keepset import settings
 from keepset.operators import pooling
 from keepset.operators.workload import valid_lines
+from keepset.plans.ranking import with_rank
 from tests.support import (
     brute_pops,
+    counting_reads,
+    physical_plan,
     random_rows,
     random_workload,
+    record_calls,
     shuffled_rows,
     table_of,
+    tuples,
     workload_of,
 )
 
@@ -33,3 +39,33 @@ def test_queries_torn_between_rows_count_once(spark, monkeypatch, per_pool, per_
     assert set(pooled.select("row_id", "pop").collect()) == set(
         brute_pops(rows, workload, "abcd").items()
     )
+
+
+def test_a_long_log_is_reduced_once_and_only_mixed_pools_are_paired(spark, monkeypatch, configure):
+    configure(settings.BITMAP_LINES.key, 0)
+    paired = record_calls(monkeypatch, pooling, "_torn_queries")
+    lines = [(0, "a=1"), (0, "a=2"), *((q_id, "b=0") for q_id in range(1, 99))]
+    workload, n_read = counting_reads(workload_of(spark, lines))
+    table = table_of(spark, [(1, 1, 0), (1, 2, 0), (2, 1, 0), (2, 1, 5)])
+    pooled = pooling.score_pooled(table, workload)
+    assert tuples(pooled.select("row_id", "pop").distinct()) == [(1, 99), (2, 99)]
+    assert n_read.value <= 4 * len(lines)
+    ((_, satisfied, *_),) = paired
+    assert tuples(satisfied.select("row_id").distinct()) == [(1,)]
+
+
+def test_a_reader_of_ranks_scans_the_rows_once(spark):
+    assert physical_plan(with_rank(spark.range(100), ["id"])).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("n_rows", [0, 90])
+def test_odd_rows_are_pooled_under_a_long_log(spark, configure, both_plans, n_rows):
+    configure(settings.BITMAP_LINES.key, 0)
+    rows = [(i % 25 or None, *cells) for i, *cells in random_rows(seed=7, count=n_rows, width=3)]
+    rows += rows[:10]
+    lines = random_workload(seed=8, count=200, n_ids=90, features="abc")
+    lines += [*lines[:20], (None, "a=1"), (500, None), (501, "a=1;a=2")]
+    pooled = pooling.score_pooled(table_of(spark, rows, "abc"), workload_of(spark, lines))
+    pops = brute_pops(rows, lines, "abc") | {None: 0}
+    expected = sorted(((row_id, pops[row_id]) for row_id, *_ in rows), key=repr)
+    assert tuples(pooled.select("row_id", "pop")) == expected

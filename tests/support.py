@@ -100,6 +100,18 @@ def shuffled_rows(rows):
     return written(rows._jdf.queryExecution().executedPlan())
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator that counts them whenever a job reads them."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), n_read
+
+
 def record_calls(monkeypatch, module, name):
     """A list that receives the arguments of each call that the module makes to a function."""
     calls, function = [], getattr(module, name)
