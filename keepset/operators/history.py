@@ -15,8 +15,9 @@ from keepset.operators.matching import match, with_condition
 from keepset.operators.timeline import count_before
 from keepset.plans.joins import lookup
 from keepset.plans.ranking import with_rank
-from keepset.plans.storage import checkpoint, spread, store
+from keepset.plans.storage import checkpoint, spread, store_counting
 from keepset.schema import feature_columns, query_columns
+from keepset.settings import overridden
 
 # Times are microseconds, and these two lie before and after all others.
 _ALWAYS, _FOREVER = f"{-(2**63)}L", f"{2**63 - 1}L"
@@ -29,20 +30,46 @@ def popularity_over_time(table: DataFrame, changes: DataFrame, lines: DataFrame)
     saw each row's latest change up to and including that time, by ``changed_at`` and ``change_id``.
     ``present`` says whether the row exists after all changes.
     """
-    events, long_queries = _dated_terms(lines, query_columns(table))
-    versions = store(row_versions(table, changes), "row-versions")
-    existing = spread(versions.where("_span.exists"))
-    both_ends = f"stack(2, _span.since, -1, nullif(_span.until, {_FOREVER}), 1) AS (_now, _weight)"
-    ends = existing.selectExpr("*", both_ends).where(f"NOT _now <=> {_ALWAYS}").drop("_span")
+    events, n_events, long_queries = _dated_terms(lines, query_columns(table))
+    versions, n_ends = _store_versions(row_versions(table, changes))
+    existing = versions.where("_span.exists")
+    absent = versions.where("NOT _span.exists OR _span.exists IS NULL")
+    counts = count_before(_ends(existing), events, n_events + n_ends, carried=["_latest"])
     return _sum_by_row(
-        versions.selectExpr("row_id", f"_span.exists AND _span.until = {_FOREVER} AS present"),
-        count_before(ends, events),
-        _count_long_queries(existing, long_queries),
+        absent.selectExpr("row_id", f"_span.exists AND _span.until = {_FOREVER} AS present"),
+        counts.withColumnRenamed("_latest", "present"),
+        _count_long_queries(spread(existing.drop("_change")), long_queries),
+    )
+
+
+def _store_versions(versions: DataFrame) -> tuple[DataFrame, int]:
+    """The stored versions, and the number of dated ends that the existing ones have.
+
+    Those that begin or end with a ``_change`` have their own folder, so they can be read alone.
+    """
+    dated = [f"NOT _span.since <=> {_ALWAYS}", f"_span.until != {_FOREVER}"]
+    marked = versions.withColumn("_change", F.expr(" OR ".join(dated)))
+    n_ends = " + ".join(f"count_if(_span.exists AND {end})" for end in dated)
+    # Allowed more open files than there are folders, a task writes its rows without sorting them.
+    with overridden(versions.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        return store_counting(marked, n_ends, "row-versions", "_change")
+
+
+def _ends(versions: DataFrame) -> DataFrame:
+    """Each version at its start, if any, with ``_weight`` -1, and at its end with 1."""
+    versions = versions.withColumn("_latest", F.expr(f"_span.until = {_FOREVER}"))
+    both_ends = f"stack(2, _span.since, -1, nullif(_span.until, {_FOREVER}), 1) AS (_now, _weight)"
+    changed = spread(versions.where("_change")).selectExpr("*", both_ends)
+    unchanged = spread(versions.where("NOT _change"))
+    return (
+        changed.where(f"NOT _now <=> {_ALWAYS}")
+        .unionByName(unchanged.selectExpr("*", "bigint(NULL) AS _now", "1 AS _weight"))
+        .drop("_span", "_change")
     )
 
 
-def _dated_terms(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """``time, sign, condition`` of all signed terms, and the dated conditions of long queries."""
+def _dated_terms(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int, DataFrame]:
+    """``time, sign, condition`` of all signed terms, their number, and the dated long queries."""
     lines = lines.selectExpr("q_id", "conds", "unix_micros(issued_at) AS time")
     repeated = checkpoint(repeated_lines(lines))
     times = repeated.groupBy("q_id").agg(F.expr("min(time) AS time")).dropna()
@@ -53,7 +80,7 @@ def _dated_terms(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, D
     added = lines.selectExpr("time", "conds", "1L AS sign")
     single = added.union(repeated.selectExpr("time", "conds", "-1L")).where("time IS NOT NULL")
     terms = with_condition(single, columns).drop("conds").unionByName(several.dropna().drop("q_id"))
-    return store(terms, "dated-terms"), several.where("sign IS NULL")
+    return *store_counting(terms, "count(*)", "dated-terms"), several.where("sign IS NULL")
 
 
 def row_versions(table: DataFrame, changes: DataFrame) -> DataFrame:

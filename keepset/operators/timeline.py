@@ -6,6 +6,7 @@ neither a moment nor an event is shuffled once per match.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,17 +23,22 @@ from keepset.settings import GATHER_ROWS
 _STEP_PER_GATHERED = 10
 
 
-def count_before(moments: DataFrame, events: DataFrame) -> DataFrame:
+def count_before(
+    moments: DataFrame, events: DataFrame, n_times: int, carried: Sequence[str] = ()
+) -> DataFrame:
     """``row_id, pop``: parts that add up to each moment's count times its ``_weight``.
 
     ``moments`` are rows of a table with a time ``_now``, or null for the end of time. ``events``
     has ``condition, time, sign``. A count sums the signs of the earlier events that the row
-    satisfies. Both inputs are scanned several times.
+    satisfies. Both inputs are scanned several times. ``n_times`` is how many of their rows have a
+    time, which sizes the steps.
+
+    Every moment has at least one part with its ``carried`` columns. Other parts have nulls there.
     """
     spark = moments.sparkSession
     step_rows = _STEP_PER_GATHERED * max(1, GATHER_ROWS.get(spark))
-    times = events.select("time").union(moments.select("_now").dropna())
-    n_steps = max(spark.sparkContext.defaultParallelism, math.ceil(times.count() / step_rows))
+    times = events.select("time").union(moments.select("_now").where("_now IS NOT NULL"))
+    n_steps = max(spark.sparkContext.defaultParallelism, math.ceil(n_times / step_rows))
     shares = [step / n_steps for step in range(1, n_steps + 1)]
     ends = np.unique(np.array(times.approxQuantile("time", shares, 0.1 / n_steps), dtype=np.int64))
 
@@ -46,13 +52,24 @@ def count_before(moments: DataFrame, events: DataFrame) -> DataFrame:
 
     moments = moments.withColumn("_step", step_of("_now"))
     events = events.withColumn("_step", step_of("time"))
-    within = _count_within_step(moments.dropna(subset="_now"), events, n_steps)
-    return _count_earlier_steps(moments, events, 2 * len(ends) + 1).unionByName(within)
+    within = _count_within_step(moments.where("_now IS NOT NULL"), events, n_steps)
+    earlier = _count_earlier_steps(moments, events, 2 * len(ends) + 1, carried)
+    return earlier.unionByName(within, allowMissingColumns=True)
 
 
-def _count_earlier_steps(moments: DataFrame, events: DataFrame, n_steps: int) -> DataFrame:
+def _count_earlier_steps(
+    moments: DataFrame, events: DataFrame, n_steps: int, carried: Sequence[str]
+) -> DataFrame:
+    # A weightless event that always holds keeps the moments without hits.
+    columns = events.schema["condition"].dataType.names
+    anything = ", ".join(f"double(NULL) AS {quoted(name)}" for name in columns)
+    always = events.sparkSession.range(0, 1, 1, 1).selectExpr(
+        f"struct({anything}) AS condition", "0 AS _step", "0L AS sign"
+    )
     running = (
-        events.groupBy("condition", "_step")
+        events.drop("time")
+        .unionByName(always)
+        .groupBy("condition", "_step")
         .agg(F.expr("sum(sign) AS sign"))
         .selectExpr("*", "sum(sign) OVER (PARTITION BY condition ORDER BY _step) AS _total")
         .groupBy("condition")
@@ -65,7 +82,7 @@ def _count_earlier_steps(moments: DataFrame, events: DataFrame, n_steps: int) ->
         further = f"_offset + if(_step > get(_order, _offset + {jump - 1}), {jump}, 0)"
         found = found.withColumn("_offset", F.expr(further))
     count = "get(_total, if(_step IS NULL, size(_total), _offset) - 1)"
-    return found.selectExpr("row_id", f"_weight * coalesce({count}, 0) AS pop")
+    return found.selectExpr("row_id", *carried, f"_weight * coalesce({count}, 0) AS pop")
 
 
 def _count_within_step(moments: DataFrame, events: DataFrame, n_steps: int) -> DataFrame:

@@ -59,6 +59,15 @@ def store(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def store_counting(
+    rows: DataFrame, count: str, purpose: str, *partition_by: str
+) -> tuple[DataFrame, int]:
+    """A :func:`store`, and the value of a SQL ``count`` over the rows, from the same pass."""
+    observation = Observation()
+    stored = store(rows.observe(observation, F.expr(count).alias("n")), purpose, *partition_by)
+    return stored, observation.get["n"]
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each query's shuffle files when it ends, not at some later collection."""
     return overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

@@ -1,10 +1,12 @@
 import itertools
 from datetime import timedelta
 
+import pytest
+
 from keepset.operators.history import popularity_over_time
 from keepset.operators.workload import valid_lines
 from tests.odd_tables import MONDAY
-from tests.support import frame, shuffled_rows, table_of
+from tests.support import frame, scanned_rows, shuffled_rows, table_of, tuples
 
 FEATURES = "abcde"
 
@@ -24,3 +26,52 @@ def test_a_change_is_not_shuffled_once_per_condition_that_it_satisfies(spark):
     assert shuffled_rows(pops) < 20 * len(changes)
     expected = {i: sum(5 * query >= i for query in range(len(log))) for i in range(300)}
     assert {row.row_id: row["pop"] for row in pops.collect()} == expected
+
+
+def over_time(spark, rows, changes, log):
+    """Score a table with the one feature ``a``. Changes and lines end with a time in seconds."""
+
+    def dated(entries, schema):
+        times = (None if e[-1] is None else MONDAY + timedelta(seconds=e[-1]) for e in entries)
+        return frame(spark, [(*e[:-1], time) for e, time in zip(entries, times)], schema)
+
+    change = "change_id bigint, row_id bigint, op string, a double, changed_at timestamp"
+    lines = valid_lines(dated(log, "q_id bigint, conds string, issued_at timestamp"), ["a"])
+    return popularity_over_time(table_of(spark, rows, "a"), dated(changes, change), lines)
+
+
+def test_rows_that_never_change_are_scanned_once_for_the_result(spark):
+    rows = [(i, 1) for i in range(1000)]
+    pops = over_time(spark, rows, [(1, 0, "delete", None, 5)], [(1, "a=1", 0), (2, "a=1", 9)])
+    assert len(rows) <= scanned_rows(pops) < 1.1 * len(rows)
+    assert set(tuples(pops)) == {(0, 1, False), *((i, 2, True) for i in range(1, 1000))}
+
+
+def test_odd_rows_keep_their_popularity_and_presence(spark, both_plans):
+    rows = [(1, 1), (2, None), (3, 7), (4, 1), (4, 1), (5, 1), (None, 1)]
+    changes = [
+        *[(1, 1, "update", 7, 5)] * 2,
+        (2, 5, None, 1, 5),
+        (3, 6, "delete", None, 5),
+        (4, 7, "insert", 7, 5),
+        (5, 8, "insert", 1, None),
+        (6, 9, None, 1, 5),
+    ]
+    log = [(1, "a=1", 0), (1, "a=1", 0), (2, "a=1", 9), (3, None, None), (None, "a=7", 9)]
+    assert tuples(over_time(spark, rows, changes, log)) == [
+        (1, 1, True),
+        (2, 0, True),
+        (3, 0, True),
+        (4, 4, True),
+        (5, 1, False),
+        (6, 0, False),
+        (7, 0, True),
+        (8, 0, True),
+        (9, 0, None),
+        (None, 2, True),
+    ]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 1)]])
+def test_no_changes_and_no_queries(spark, rows):
+    assert tuples(over_time(spark, rows, [], [])) == [(row_id, 0, True) for row_id, _ in rows]

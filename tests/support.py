@@ -84,20 +84,28 @@ def physical_plan(rows):
 
 def shuffled_rows(rows):
     """Run the rows' own plan, and count the rows that its shuffles write."""
+    return _summed_metric(rows, "Exchange", "shuffleRecordsWritten")
 
-    def written(node):
+
+def scanned_rows(rows):
+    """Run the rows' own plan, and count the rows that it reads from Parquet files."""
+    return _summed_metric(rows, "Scan parquet", "numOutputRows")
+
+
+def _summed_metric(rows, node_name, metric):
+    def total(node):
         if node.nodeName() == "AdaptiveSparkPlan":
-            return written(node.executedPlan())
+            return total(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
-            return written(node.plan())
+            return total(node.plan())
         children = node.children()
-        below = sum(written(children.apply(i)) for i in range(children.size()))
-        if node.nodeName() != "Exchange":
+        below = sum(total(children.apply(i)) for i in range(children.size()))
+        if node.nodeName().strip() != node_name:
             return below
-        return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below + node.metrics().apply(metric).value()
 
     rows.collect()
-    return written(rows._jdf.queryExecution().executedPlan())
+    return total(rows._jdf.queryExecution().executedPlan())
 
 
 def counting_reads(rows):
