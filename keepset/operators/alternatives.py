@@ -73,7 +73,10 @@ def _repeated_ids(lines: DataFrame, query: Sequence[str]) -> DataFrame:
 def signed_terms(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Terms:
     """Split valid lines into :class:`Terms`. A query is one ``q_id`` within ``keys``."""
     query = [*keys, "q_id"]
-    repeated = repeated_lines(lines.select(*query, "conds"), keys)
+    # Text keys are shuffled as hashes. A query mistaken for a repeated one still counts once.
+    texts = {name for name, kind in lines.dtypes if kind == "string"}
+    short = {f"_key_{n}": F.hash(key) if key in texts else F.col(key) for n, key in enumerate(keys)}
+    repeated = repeated_lines(lines.select(*query, "conds").withColumns(short), list(short))
     others = checkpoint(repeated.groupBy(*query, "conds", "crowded").count())
 
     # Counted as all lines less the others, so that the log need not be joined a second time.

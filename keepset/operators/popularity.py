@@ -92,15 +92,16 @@ def popularity_gain(table: DataFrame, before: DataFrame, after: DataFrame) -> Da
     return popularity_by_slot(table, both, 2).selectExpr("row_id", "pops[1] - pops[0] AS pop")
 
 
-def popularity_by_slot(table: DataFrame, lines: DataFrame, n_slots: int) -> DataFrame:
+def popularity_by_slot(table: DataFrame, lines: DataFrame | Terms, n_slots: int) -> DataFrame:
     """Score the table under many sub-workloads in one pass: ``row_id, first_slot, pops``.
 
     Each line has a ``slot`` from 0 to ``n_slots - 1``, and ``pops[i]`` is the row's popularity
     under the lines of slot ``first_slot + i``. A row appears once per ``SLOTS_PER_BAND`` slots.
+    Signed terms with a ``slot`` can stand in for the lines.
     """
     columns = query_columns(table)
-    merged = _merged_terms(signed_terms(lines, columns, ["slot"]), ["slot"])
-    return _count_by_slot(table, ["row_id"], merged, columns, n_slots)
+    terms = lines if isinstance(lines, Terms) else signed_terms(lines, columns, ["slot"])
+    return _count_by_slot(table, ["row_id"], _merged_terms(terms, ["slot"]), columns, n_slots)
 
 
 def _count_by_slot(

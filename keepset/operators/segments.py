@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepset.functions.periods import utc_week
+from keepset.operators.alternatives import Terms, signed_terms
+from keepset.operators.matching import with_condition
 from keepset.operators.popularity import popularity_by_slot
 from keepset.operators.selection import popularity_order
 from keepset.plans.joins import lookup
 from keepset.plans.ranking import ranked_top_rows, top_per_group
 from keepset.plans.storage import checkpoint_with, store
-from keepset.schema import check_budget
+from keepset.schema import check_budget, query_columns
 
 
 def select_per_segment(table: DataFrame, lines: DataFrame, segment: str, budget: int) -> DataFrame:
@@ -19,7 +21,15 @@ def select_per_segment(table: DataFrame, lines: DataFrame, segment: str, budget:
     """
     check_budget(budget)
     lines = lines.where(f"{segment} IS NOT NULL").select(segment, "q_id", "conds")
-    slots, pops = _score_segments(table, lines, segment, lines.select(segment).distinct())
+    columns = query_columns(table)
+    terms = signed_terms(lines, columns, [segment])
+
+    # The texts name all segments, even those where no line can hold. That saves a log scan.
+    texts = store(terms.single_texts, "segment-texts")
+    terms = terms._replace(single_texts=texts, single=with_condition(texts, columns).drop("conds"))
+    segments = texts.select(segment).union(terms.several_texts.select(segment)).distinct()
+
+    slots, pops = _score_segments(table, terms, segment, segments)
     picks = _most_popular_by_slot(pops, budget)
     return picks.join(slots, "slot").select(segment, "rank", "row_id", "pop")
 
@@ -39,7 +49,8 @@ def weekly_drift(table: DataFrame, lines: DataFrame, budget: int) -> DataFrame:
     check_budget(budget)
     lines = with_week(lines)
     volumes = lines.groupBy("week_start").agg(F.expr("count(DISTINCT q_id) AS n_queries"))
-    weeks, pops = _score_segments(table, lines, "week_start", volumes)
+    terms = signed_terms(lines, query_columns(table), ["week_start"])
+    weeks, pops = _score_segments(table, terms, "week_start", volumes)
 
     picks = _most_popular_by_slot(pops, budget)
     roles = (
@@ -64,13 +75,15 @@ def weekly_drift(table: DataFrame, lines: DataFrame, budget: int) -> DataFrame:
 
 
 def _score_segments(
-    table: DataFrame, lines: DataFrame, segment: str, segments: DataFrame
+    table: DataFrame, terms: Terms, segment: str, segments: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The segments with a ``slot`` from 0 in their order, and the table's popularity by slot."""
     segments, (count,) = checkpoint_with(segments, "count(*)")
     ranked = ranked_top_rows(segments, [segment], count)
     slots = ranked.selectExpr("*", "rank - 1L AS slot").drop("rank")
-    slotted = lookup(lines, slots.select(segment, "slot"), [segment])
+    numbers = slots.select(segment, "slot")
+    single, several = (lookup(part, numbers, [segment]) for part in (terms.single, terms.several))
+    slotted = terms._replace(single=single.drop(segment), several=several.drop(segment))
     return slots, store(popularity_by_slot(table, slotted, count), "segment-popularity")
 
 
@@ -79,20 +92,27 @@ def _most_popular_by_slot(pops: DataFrame, budget: int) -> DataFrame:
 
     The rows are dealt into a few more piles than the budget. The best rows of the piles are all
     different, so the last of the top ``budget`` among them is a floor for every pick. Any number
-    of rows may tie at that floor, so the lowest ids of the piles bound them in the same way.
+    of rows may tie at that floor. Where they are so many that every pile reaches it, a further scan
+    finds the lowest ids of the piles, which bound them in the same way.
     """
     scores = pops.selectExpr("*", "posexplode(pops) AS (offset, pop)").selectExpr(
         "first_slot + offset AS slot", "row_id", "pop"
     )
-    pile = F.expr(f"pmod(hash(row_id), {2 * budget + 1})")
-    pile_tops = scores.groupBy("slot", pile).agg(F.expr("max(pop) AS floor"))
-    floors = top_per_group(pile_tops, ["slot"], [F.desc("floor")], budget).where(f"rank = {budget}")
+    n_piles = 2 * budget + 1
+    pile = F.expr(f"pmod(hash(row_id), {n_piles})")
+    pile_tops = scores.groupBy("slot", pile).agg(F.expr("max(pop) AS top"))
+    ranked_tops = top_per_group(pile_tops, ["slot"], [F.desc("top")], n_piles)
+    floors = ranked_tops.groupBy("slot").agg(
+        F.expr(f"max(if(rank = {budget}, top, NULL)) AS floor"), F.expr("min(top) AS lowest_top")
+    )
+    floors, (n_crowded,) = checkpoint_with(floors, "count_if(lowest_top = floor)")
     contenders = lookup(scores, floors.select("slot", "floor"), ["slot"], "left")
     contenders = contenders.where("pop >= coalesce(floor, 0)")
 
-    tied = contenders.where("pop = floor AND row_id IS NOT NULL")
-    lowest_ids = tied.groupBy("slot", pile).agg(F.expr("min(row_id) AS last_id"))
-    last_ids = top_per_group(lowest_ids, ["slot"], ["last_id"], budget).where(f"rank = {budget}")
-    contenders = lookup(contenders, last_ids.select("slot", "last_id"), ["slot"], "left")
-    contenders = contenders.where("last_id IS NULL OR pop > floor OR row_id <= last_id")
+    if n_crowded:
+        tied = contenders.where("pop = floor AND row_id IS NOT NULL")
+        lowest = tied.groupBy("slot", pile).agg(F.expr("min(row_id) AS last_id"))
+        last_ids = top_per_group(lowest, ["slot"], ["last_id"], budget).where(f"rank = {budget}")
+        contenders = lookup(contenders, last_ids.select("slot", "last_id"), ["slot"], "left")
+        contenders = contenders.where("last_id IS NULL OR pop > floor OR row_id <= last_id")
     return top_per_group(contenders.drop("floor", "last_id"), ["slot"], popularity_order(), budget)

@@ -1,6 +1,8 @@
+import pytest
+
 from keepset.operators import segments
 from keepset.operators.workload import valid_lines
-from tests.support import frame, record_calls, table_of, tuples
+from tests.support import counting_reads, frame, record_calls, table_of, tuples
 
 
 def test_rows_that_tie_for_the_last_pick_are_not_all_ranked(spark, monkeypatch):
@@ -10,3 +12,44 @@ def test_rows_that_tie_for_the_last_pick_are_not_all_ranked(spark, monkeypatch):
     picks = segments.select_per_segment(table, valid_lines(log, ["a", "b"]), "week", 3)
     assert tuples(picks) == [(7, 1, 4999, 2), (7, 2, 0, 1), (7, 3, 1, 1)]
     assert max(rows.count() for rows, *_ in ranked) < 50
+
+
+def log_of(spark, lines):
+    return valid_lines(frame(spark, lines, "q_id bigint, conds string, app string"), ["a", "b"])
+
+
+def test_listing_the_segments_takes_no_scan_of_the_log(spark):
+    lines, n_read = counting_reads(log_of(spark, [(1, "a=1", "x"), (1, "b=2", "x"), (2, "", "y")]))
+    picks = segments.select_per_segment(table_of(spark, [(0, 0, 0), (1, 1, 2)]), lines, "app", 1)
+    assert tuples(picks) == [("x", 1, 1, 1), ("y", 1, 0, 1)]
+    assert n_read.value <= 3 * 3
+
+
+def test_a_few_ties_take_no_scan_of_their_own(spark):
+    rows = spark.range(1000).selectExpr("id AS row_id", "0L first_slot", "array(id DIV 2) AS pops")
+    pops, n_read = counting_reads(rows)
+    picks = segments._most_popular_by_slot(pops, 3).select("rank", "row_id")
+    assert tuples(picks) == [(1, 998), (2, 999), (3, 996)]
+    assert n_read.value == 2 * 1000
+
+
+def test_odd_lines_and_rows_keep_their_picks(spark, both_plans):
+    table = table_of(spark, [(1, 1, None), (1, 1, None), (2, 2, 0), (None, 2, 0)])
+    lines = [
+        *[(1, "a=2", "x")] * 2,
+        (1, None, "X"),
+        (2, "a=1;a=2", "never"),
+        *[(3, "b=1;b=2", "never twice")] * 2,
+        (4, "a=1", None),
+        (None, "a=1", "invalid"),
+    ]
+    picks = segments.select_per_segment(table, log_of(spark, lines), "app", 2)
+    unasked = [(app, rank, 1, 0) for app in ("never", "never twice") for rank in (1, 2)]
+    asked = [("x", 1, 2, 1), ("x", 2, None, 1), ("X", 1, 1, 1), ("X", 2, 1, 1)]
+    assert tuples(picks) == sorted(asked + unasked, key=repr)
+
+
+@pytest.mark.parametrize("n_rows, n_lines, budget", [(0, 1, 1), (1, 0, 1), (1, 1, 0)])
+def test_nothing_is_picked_without_rows_lines_or_budget(spark, n_rows, n_lines, budget):
+    table, lines = table_of(spark, [(1, 1, 1)] * n_rows), log_of(spark, [(1, "a=1", "x")] * n_lines)
+    assert tuples(segments.select_per_segment(table, lines, "app", budget)) == []
